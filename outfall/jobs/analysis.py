@@ -10,7 +10,7 @@ from outfall.operators.context import distinct_events
 from outfall.operators.narratives import Model
 from outfall.sources import files, stores
 from outfall.sources.readers import NoInputError, read_billing, read_input
-from outfall.sources.schemas import AUDIT_EVENTS, CONFIG_HISTORY, WORKFLOW_EVENTS
+from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, AUDIT_EVENTS, CONFIG_HISTORY, WORKFLOW_EVENTS
 from outfall.sources.tables import StoredTable
 from outfall.workspace import materialize
 
@@ -52,7 +52,7 @@ def build_prompts(
         _events_to_analyze(spark, events),
         read_input(spark, config_history, CONFIG_HISTORY),
         read_input(spark, audit_events, AUDIT_EVENTS),
-        read_billing(spark, billing, require=("line_item_usage_account_id", "line_item_blended_cost")),
+        read_billing(spark, billing, require=ACCOUNT_COST_COLUMNS),
         text,
     )
     table = stores.PROMPTS.at(spark, target)

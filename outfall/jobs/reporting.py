@@ -1,4 +1,4 @@
-"""Jobs that explore the stored daily cost and hourly flow tables."""
+"""Jobs that report on cost and traffic: the threshold alarm, the standard charts and ad-hoc SQL."""
 
 import logging
 from collections.abc import Mapping
@@ -6,7 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from outfall.operators import exploration
+from outfall.operators.alarms import AlarmRule, cost_alarm
 from outfall.sources import stores
+from outfall.sources.readers import read_billing
+from outfall.sources.schemas import ACCOUNT_COST_COLUMNS
 from outfall.sources.tables import Layout, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -15,6 +18,11 @@ COSTS_VIEW = "daily_egress_costs"
 FLOWS_VIEW = "hourly_egress_flows"
 
 
+def judge_cost_alarm(spark: SparkSession, source: str, rule: AlarmRule = AlarmRule()) -> DataFrame:
+    """Judge each account's daily blended cost of one service and usage type against a threshold."""
+    return cost_alarm(read_billing(spark, source, require=ACCOUNT_COST_COLUMNS), rule)
+
+
 def _read_or_warn(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     table = layout.at(spark, path)
     if not table.exists():

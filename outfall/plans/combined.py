@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from outfall.jobs import reporting
 from outfall.operators import attribution, flows
-from outfall.plans.costs import billing_lines, cost_lines, daily_rows, stored_daily_costs
-from outfall.plans.traffic import egress_traffic, flow_records, stored_hourly_flows
+from outfall.plans.inputs import (
+    billing_lines,
+    cost_lines,
+    daily_rows,
+    egress_traffic,
+    flow_records,
+    stored_daily_costs,
+    stored_hourly_flows,
+)
 from outfall.sources.readers import concat_batches, load_table
 from outfall.workspace import new_folder
 

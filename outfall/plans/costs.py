@@ -5,32 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from outfall.jobs import aggregation
 from outfall.operators import alarms, billing, cost_reports
 from outfall.operators.billing import COST, COST_KEYS, DAILY_COST_COLUMNS, USAGE
+from outfall.plans.inputs import billing_lines, cost_lines, daily_rows, stored_daily_costs
 from outfall.sources.readers import load_table, table_path
-from outfall.sources.tables import StoredTable
 from outfall.workspace import new_folder
 
 
-def billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw billing lines."""
-    return load_table(spark, data_dir, "billing_line_items")
-
-
-def cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed egress lines."""
-    return billing.egress_costs(billing_lines(spark, data_dir))
-
-
-def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily cost rows, without storing them."""
-    return billing.daily_egress_costs(billing_lines(spark, data_dir))
-
-
-def stored_daily_costs(spark: SparkSession, data_dir: str) -> StoredTable:
-    """The daily cost table, built by its job in a new folder."""
-    source = table_path(data_dir, "billing_line_items")
-    return aggregation.build_daily_costs(spark, source, new_folder(spark, "daily-costs"))
-
-
 def daily_egress_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's egress cost and usage per day, as the billing job stores it."""
     return stored_daily_costs(spark, data_dir).read().select(*DAILY_COST_COLUMNS)

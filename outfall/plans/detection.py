@@ -14,9 +14,7 @@ from outfall.operators.features import feature_rows, numeric_features, split_rec
 from outfall.operators.forest import TooFewRowsError
 from outfall.operators.preprocessing import Preprocessor
 from outfall.operators.traffic_reports import interface_hours
-from outfall.plans.costs import daily_rows
-from outfall.plans.features import stored_features, usable_rows
-from outfall.plans.traffic import egress_traffic
+from outfall.plans.inputs import daily_rows, egress_traffic, stored_features, usable_rows
 from outfall.sources import records, stores
 from outfall.sources.readers import concat_batches, table_path
 from outfall.workspace import new_folder

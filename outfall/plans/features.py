@@ -2,23 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outfall.jobs import training
 from outfall.operators import features
 from outfall.operators.billing import COST_KEYS, USAGE
 from outfall.operators.preprocessing import Preprocessor, read_positions
-from outfall.plans.costs import cost_lines, daily_rows, stored_daily_costs
-from outfall.sources.tables import StoredTable
-from outfall.workspace import materialize, new_folder
-
-
-def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily cost rows that a model can use, materialized."""
-    return materialize(features.feature_rows(daily_rows(spark, data_dir)))
-
-
-def stored_features(spark: SparkSession, data_dir: str) -> StoredTable:
-    """The feature table, built by the billing job and the feature job in new folders."""
-    return training.build_features(spark, stored_daily_costs(spark, data_dir).path, new_folder(spark, "features"))
+from outfall.plans.inputs import cost_lines, daily_rows, stored_features, usable_rows
+from outfall.workspace import new_folder
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

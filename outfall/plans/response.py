@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outfall.jobs import analysis, response
+from outfall.jobs import response
 from outfall.operators import context, security_groups, triage
-from outfall.plans.costs import billing_lines, cost_outliers
-from outfall.plans.traffic import egress_traffic, flow_records
+from outfall.plans.costs import cost_outliers
+from outfall.plans.inputs import billing_lines, egress_traffic, flow_records, stored_prompts
 from outfall.sources.readers import load_table, table_path
-from outfall.sources.tables import StoredTable
 from outfall.workspace import new_folder
 
 
@@ -19,13 +18,6 @@ def _changes_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return load_table(spark, data_dir, "config_history"), load_table(spark, data_dir, "audit_events")
 
 
-def stored_prompts(spark: SparkSession, data_dir: str, template: str) -> StoredTable:
-    """The prompt table, built by its job in a new folder."""
-    names = ("workflow_events", "config_history", "audit_events", "billing_line_items")
-    sources = (table_path(data_dir, name) for name in names)
-    return analysis.build_prompts(spark, *sources, new_folder(spark, "prompts"), template)
-
-
 def recent_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest configuration changes of each anomaly's resource at or before the anomaly."""
     history = load_table(spark, data_dir, "config_history")

@@ -2,29 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outfall.jobs import aggregation, ingestion
+from outfall.jobs import ingestion
 from outfall.operators import flows, networks, text_logs, traffic_reports
 from outfall.operators.flows import HOURLY_FLOW_COLUMNS
+from outfall.plans.inputs import egress_traffic, flow_records, stored_hourly_flows
 from outfall.sources.readers import load_table, table_path
-from outfall.sources.tables import StoredTable
 from outfall.workspace import new_folder
 
 
-def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw flow records."""
-    return load_table(spark, data_dir, "flow_logs")
-
-
-def egress_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The egress records, in the columns of the hourly table."""
-    return flows.egress_traffic(flow_records(spark, data_dir))
-
-
-def stored_hourly_flows(spark: SparkSession, data_dir: str) -> StoredTable:
-    """The hourly flow table, built by its job in a new folder."""
-    return aggregation.build_hourly_flows(spark, table_path(data_dir, "flow_logs"), new_folder(spark, "hourly-flows"))
-
-
 def hourly_egress_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted traffic to public addresses per hour and connection, as the flow job stores it."""
     return stored_hourly_flows(spark, data_dir).read().select(*HOURLY_FLOW_COLUMNS)

@@ -48,6 +48,9 @@ BILLING = InputSchema(
     ),
 )
 
+# Optional billing columns that the jobs about an account's cost require.
+ACCOUNT_COST_COLUMNS = ("line_item_usage_account_id", "line_item_blended_cost")
+
 FLOW_LOGS = InputSchema(
     "flow records",
     {

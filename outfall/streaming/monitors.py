@@ -14,7 +14,7 @@ from outfall.operators.features import feature_rows
 from outfall.operators.joins import lookup
 from outfall.operators.traffic_reports import merge_sightings, sightings
 from outfall.sources import stores
-from outfall.sources.schemas import BILLING, FLOW_LOGS
+from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, BILLING, FLOW_LOGS
 from outfall.streaming.runtime import batch_identity, file_stream, for_each_batch
 from outfall.workspace import materialize
 
@@ -51,7 +51,7 @@ def start_cost_alarm(
         stores.OUTBOX.at(lines.sparkSession, outbox).append_new(_alarm_notices(changed, rule, change_id))
         states.upsert(changed, change_id)
 
-    lines = file_stream(spark, source, BILLING, require=("line_item_usage_account_id", "line_item_blended_cost"))
+    lines = file_stream(spark, source, BILLING, require=ACCOUNT_COST_COLUMNS)
     return for_each_batch(lines, revise, checkpoint, interval)
 
 

@@ -37,3 +37,13 @@ def for_each_batch(
 def batch_identity(batch: DataFrame, number: int) -> str:
     """Inside a handler: an id that stays the same when the batch is repeated, and differs between checkpoints."""
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
