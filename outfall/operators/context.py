@@ -1,7 +1,6 @@
 """What happened around an anomaly: configuration changes, API calls, account cost and traffic.
 
-``events`` has one row per event, with ``resource_id`` and ``event_time``. The ``with_`` functions add one
-array column and keep every event, so they can be chained.
+``events`` have a ``resource_id`` and an ``event_time``. An event is kept even if nothing is found for it.
 """
 
 from datetime import timedelta
@@ -42,6 +41,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def _moments(events: DataFrame, subject: str = "resource_id") -> DataFrame:
+    """Each event once, reduced to its id, its time and what it is about, so that no details are shuffled."""
+    return events.select("event_id", subject, "event_time").distinct()
+
+
 def _within(items: str, time_field: str, lookback: timedelta) -> Column:
     earliest = F.unix_micros("event_time") - lookback // timedelta(microseconds=1)
     return F.filter(items, lambda item: F.unix_micros(item[time_field]) >= earliest)
@@ -101,11 +105,25 @@ def by_recency(events: DataFrame, items: str) -> DataFrame:
     return rows.select("event_id", (F.col("index") + 1).alias("recency"), "item.*")
 
 
+def recent_config_changes(
+    events: DataFrame, history: DataFrame, n: int = CONTEXT_ROWS, lookback: timedelta | None = None
+) -> DataFrame:
+    """:func:`with_recent_changes`, as one row per event and change."""
+    return by_recency(with_recent_changes(_moments(events), history, n, lookback), "changes")
+
+
+def recent_audit_events(
+    events: DataFrame, audit: DataFrame, n: int = CONTEXT_ROWS, lookback: timedelta = CALL_LOOKBACK
+) -> DataFrame:
+    """:func:`with_recent_calls`, as one row per event and call."""
+    return by_recency(with_recent_calls(_moments(events), audit, n, lookback), "calls")
+
+
 def cost_context(events: DataFrame, billing: DataFrame, days: int = COST_DAYS) -> DataFrame:
     """One row per event and each of the ``days`` that end with it, with the account's total cost or null."""
     date = utc_date(F.col("event_time"))
     dates = F.when(date.isNotNull(), F.array(*(F.date_sub(date, offset) for offset in range(days))))
-    wanted = events.select("event_id", "account_id", F.explode_outer(dates).alias("cost_date"))
+    wanted = _moments(events, "account_id").withColumn("cost_date", F.explode_outer(dates))
     found = lookup(wanted, _account_totals(billing), ["account_id", "cost_date"])
     return found.select("event_id", "cost_date", F.col("total").cast("double").alias("total_cost_usd"))
 
@@ -115,7 +133,7 @@ def flow_context(events: DataFrame, records: DataFrame, seconds: int = HOUR, n:
     instance = resource_name(F.col("resource_id"))
     second = F.unix_seconds("event_time")
     has_fraction = (F.unix_micros("event_time") % MICROS != 0).cast("int")
-    spans = events.select(
+    spans = _moments(events).select(
         "event_id",
         F.when(~instance.isin("", "-"), instance).alias("key"),
         (second + has_fraction - seconds).alias("first"),
@@ -142,7 +160,7 @@ def flow_context(events: DataFrame, records: DataFrame, seconds: int = HOUR, n:
 
 
 def with_context_text(events: DataFrame, history: DataFrame, audit: DataFrame, billing: DataFrame) -> DataFrame:
-    """Add ``context_text``: changes, calls and costs as sections of text. Empty sections are left out."""
+    """Each event once, with ``context_text``: a section each for its changes, calls and costs, if it has any."""
 
     def section(items: str, layout: tuple[str, str], values) -> Column:
         heading, line = layout
@@ -164,12 +182,11 @@ def with_context_text(events: DataFrame, history: DataFrame, audit: DataFrame, b
         section("calls", _CALLS_SECTION, call_values),
         section("costs", _COSTS_SECTION, cost_values),
     )
-    # Each kind of context is found for a narrow copy of the events, so long details are shuffled once.
-    moments = events.select("event_id", "account_id", "resource_id", "event_time")
     return (
-        events.join(with_recent_changes(moments, history).select("event_id", "changes"), "event_id")
-        .join(with_recent_calls(moments, audit).select("event_id", "calls"), "event_id")
-        .join(with_account_costs(moments, billing).select("event_id", "costs"), "event_id")
+        distinct_events(events)
+        .join(with_recent_changes(_moments(events), history).select("event_id", "changes"), "event_id")
+        .join(with_recent_calls(_moments(events), audit).select("event_id", "calls"), "event_id")
+        .join(with_account_costs(_moments(events, "account_id"), billing).select("event_id", "costs"), "event_id")
         .select(*events.columns, text.alias("context_text"))
     )
 

@@ -4,7 +4,7 @@ A planned change is checked if it creates or updates a resource whose name conta
 text. An attribute that is missing, null or of the wrong type meets no condition.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -163,57 +163,51 @@ _COMPANIONS = {
 }
 
 
-def _finding(address: Column, rule_name: str, passed: Column, is_own: bool) -> Column:
-    return F.struct(
-        address.alias("address"),
-        F.lit(rule_name).alias("rule_name"),
-        passed.eqNullSafe(True).alias("passed"),
-        F.lit(is_own).alias("is_own"),
-    )
+def _by_type(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("type") == name, value) for name, value in values.items()))
+
 
+def _own_outcomes(after: Column, check: _Check, policy: Policy) -> Column:
+    """A change's rules with whether it passes each by itself; null if the change is not checked."""
+    is_deployed = F.arrays_overlap("actions", F.lit(["create", "update"]))
+    in_scope = text_at(after, f"$.{check.name_attribute}").contains(policy.scope)
+    outcomes = [
+        F.struct(F.lit(rule_name).alias("rule_name"), passed.eqNullSafe(True).alias("passed"))
+        for rule_name, passed in check.rules(after, policy).items()
+    ]
+    return F.when(is_deployed & in_scope, F.array(*outcomes))
 
-def audit_resources(changes: DataFrame, policy: Policy = Policy(), types: Iterable[str] = tuple(_CHECKS)) -> DataFrame:
+
+def audit_resources(changes: DataFrame, policy: Policy = Policy(), types: Sequence[str] = tuple(_CHECKS)) -> DataFrame:
     """One verdict per plan, checked resource of ``types`` and rule, with the resource's ``account_id``.
 
-    Each change gives findings, either about itself or, as a companion, about a bucket of its plan. One
-    aggregation then brings buckets and companions together and removes repeated changes, so the table is
-    scanned and each document parsed once for all rules.
+    A companion is filed under the address of the bucket that it names. One aggregation then brings the
+    two together and removes repeated changes, so each document is read and parsed once for all rules.
     """
     after, kind = F.col("attributes"), F.col("type")
-    findings = {}
-    for name in types:
-        check = _CHECKS[name]
-        in_scope = F.arrays_overlap("actions", F.lit(["create", "update"])) & text_at(
-            after, f"$.{check.name_attribute}"
-        ).contains(policy.scope)
-        own = [_finding(F.col("address"), rule, passed, True) for rule, passed in check.rules(after, policy).items()]
-        findings[name] = F.when(in_scope, F.array(*own))
-    if BUCKET in findings:
-        for name, companion in _COMPANIONS.items():
-            findings[name] = F.array(
-                _finding(text_at(after, "$.bucket"), companion.rule_name, companion.condition(after), False)
-            )
-
-    document = F.when(kind == ROLE, text_at(after, "$.assume_role_policy")).when(
-        kind == ROLE_POLICY, text_at(after, "$.policy")
-    )
-    of_its_type = F.coalesce(*(F.when(kind == name, found) for name, found in findings.items()))
-    return (
-        changes.where(kind.isin(*findings))
+    companions = _COMPANIONS if BUCKET in types else {}
+    document = _by_type({ROLE: text_at(after, "$.assume_role_policy"), ROLE_POLICY: text_at(after, "$.policy")})
+    findings = (
+        changes.where(kind.isin(*types, *companions))
         .withColumn("attributes", parse_document(F.col("after")))
         .withColumn("document", parse_document(document))
         .withColumn("statements", one_or_many_at(F.col("document"), "$.Statement"))
-        .withColumn("findings", of_its_type)
-        .select("plan_id", "account_id", F.inline_outer("findings"))
-        .where(F.col("address").isNotNull())
-        .groupBy("plan_id", "address", "rule_name")
-        .agg(
-            F.bool_or("passed").alias("passed"),
-            F.max(F.when(F.col("is_own"), F.col("account_id"))).alias("account_id"),
-            F.bool_or("is_own").alias("is_checked"),
+        .select(
+            "plan_id",
+            F.when(kind.isin(*types), F.col("address")).otherwise(text_at(after, "$.bucket")).alias("address"),
+            F.when(kind.isin(*types), F.col("account_id")).alias("account_id"),
+            _by_type({name: _own_outcomes(after, _CHECKS[name], policy) for name in types}).alias("outcomes"),
+            *(((kind == name) & it.condition(after)).alias(it.rule_name) for name, it in companions.items()),
         )
-        .where("is_checked")
-        .drop("is_checked")
+    )
+    delegated = [companion.rule_name for companion in companions.values()]
+    resources = findings.groupBy("plan_id", "address").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("account_id", "outcomes")),
+        *(F.bool_or(name).alias(name) for name in delegated),
+    )
+    by_companion = (F.when(F.col("rule_name") == name, F.col(name)) for name in delegated)
+    return resources.select("*", F.inline("outcomes")).select(
+        "plan_id", "address", "rule_name", F.coalesce(*by_companion, "passed").alias("passed"), "account_id"
     )
 
 

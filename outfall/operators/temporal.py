@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.text import has_text
-from outfall.functions.times import MICROS
+from outfall.functions.times import HOUR, MICROS
 from outfall.operators.joins import first_per_group, lookup
 
-SLICE_SECONDS = 600
+SLICE_SECONDS = HOUR
 
 # How many cells of one width make a cell of the next.
 _CHILDREN = 20
@@ -32,54 +32,47 @@ def with_latest(
     """Add ``name``: the ``n`` latest items of ``history`` with a row's ``key`` at or before ``at``.
 
     ``history`` has the columns ``key``, ``time``, ``sequence`` (the greater is the later among equal
-    times) and ``item``. The array is latest first, and null without a match. Null and empty keys and
-    null times match nothing.
+    times) and ``item``. The array is latest first. It is null where the key is null or empty, or the
+    time is null.
 
     Requests and history are sorted together within slices of time, and each request takes the items that
-    precede it in its slice. A second scan, over one row per slice, supplies those of earlier slices.
+    precede it in its slice. A second scan, over a few rows per slice, supplies those of earlier slices.
     """
     rows = rows.withColumns({"_key": key, "_time": F.unix_micros(at)})
     requests = rows.select("_key", "_time").where(has_text(F.col("_key")) & F.col("_time").isNotNull()).distinct()
     items = (
         history.where(F.col("time").isNotNull())
-        .select(F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", F.array("item").alias("items"))
+        .select(F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", "item")
         .join(requests, "_key", "left_semi")
     )
-    timeline = items.unionByName(requests, allowMissingColumns=True).withColumns(
-        {"slice": F.floor(F.col("_time") / (slice_seconds * MICROS)), "is_request": F.col("items").isNull()}
+    timeline = (
+        items.unionByName(requests, allowMissingColumns=True)
+        .withColumn("slice", F.col("_time") - F.pmod("_time", slice_seconds * MICROS))
+        .withColumn("is_request", F.col("item").isNull())
+        .repartition("_key", "slice")
     )
-
-    order = ("_time", "is_request", "sequence")
-    in_slice = Window.partitionBy("_key", "slice").orderBy(*order)
-    scanned = _running_latest(timeline, ("_key", "slice"), order, n, through=0)
-    slices = (
-        scanned.withColumns({"next": F.lead("_time").over(in_slice), "asked": F.max("is_request").over(in_slice)})
-        .where(F.col("next").isNull())
-        .select("_key", "slice", "asked", "items")
-    )
-    carried = (
-        _running_latest(slices, ("_key",), ("slice",), n, through=-1)
-        .where("asked")
-        .select("_key", "slice", F.col("items").alias("earlier"))
+    within = _preceding(timeline, ("_key", "slice"), n).select("_key", "slice", "_time", "items")
+
+    # The outline of a slice is its last n items, and one request just before it starts if it has any.
+    is_request = F.col("is_request")
+    from_end = Window.partitionBy("_key", "slice", is_request).orderBy(F.desc("_time"), F.desc("sequence"))
+    outline = (
+        timeline.withColumn("place", F.row_number().over(from_end))
+        .where(F.col("place") <= F.when(is_request, 1).otherwise(n))
+        .withColumn("_time", F.when(is_request, F.col("slice") - 1).otherwise(F.col("_time")))
     )
+    before = _preceding(outline, ("_key",), n).select("_key", "slice", F.col("items").alias("earlier"))
 
-    latest = F.slice(F.coalesce(F.concat("items", "earlier"), "items", "earlier"), 1, n)
-    answers = lookup(scanned.where("is_request"), carried, ("_key", "slice")).select("_key", "_time", latest.alias(name))
+    latest = F.slice(F.concat("items", "earlier"), 1, n)
+    answers = lookup(within, before, ("_key", "slice")).select("_key", "_time", latest.alias(name))
     return lookup(rows, answers, ("_key", "_time")).drop("_key", "_time")
 
 
-def _running_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, through: int) -> DataFrame:
-    """Replace ``items`` by the latest ``n`` items of all rows up to the row at offset ``through``.
-
-    The first window sorts rows without items out of the way, so that ``n`` adjacent rows hold at least
-    ``n`` items. The second hands each result on to the rows that had none.
-    """
-    series, items = Window.partitionBy(*keys), F.col("items")
-    neighbours = F.collect_list(items).over(series.orderBy(items.isNull(), *order).rowsBetween(1 - n, 0))
-    so_far = series.orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
-    return rows.withColumn(
-        "items", F.when(items.isNotNull(), F.slice(F.flatten(F.reverse(neighbours)), 1, n))
-    ).withColumn("items", F.last(items, ignorenulls=True).over(so_far))
+def _preceding(timeline: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The requests of a timeline, each with the ``n`` ``items`` that precede it in its group, latest first."""
+    in_order = Window.partitionBy(*keys).orderBy("_time", "is_request", "sequence")
+    previous = [F.expr(f"lag(item, {back}) IGNORE NULLS").over(in_order) for back in range(1, n + 1)]
+    return timeline.withColumn("items", F.array_compact(F.array(*previous))).where("is_request")
 
 
 def best_in_span(spans: DataFrame, items: DataFrame, n: int, longest_span: int) -> DataFrame:

@@ -78,10 +78,12 @@ def parse_flow_lines(files: DataFrame, prefix: str = FLOW_PREFIX) -> DataFrame:
     unreadable = F.greatest(*(texts[name].isNotNull() & F.col(name).isNull() for name in _ESSENTIAL_NUMBERS))
     status = F.when(F.size("fields") != F.col("width"), "field_count").when(unreadable, "bad_number").otherwise("ok")
     is_ok = F.col("status") == "ok"
+    parsed = F.struct("status", *(F.when(is_ok, F.col(name)).alias(name) for name in values))
+    # Spark would copy the whole parse into each condition of a later filter, but not through a generator.
     return (
         lines.withColumns(values)
-        .withColumns({"status": status, "line_no": F.col("index") + 1})
-        .select("object_key", "line_no", "status", "line", *(F.when(is_ok, F.col(name)).alias(name) for name in values))
+        .withColumn("status", status)
+        .select("object_key", (F.col("index") + 1).alias("line_no"), "line", F.inline(F.array(parsed)))
     )
 
 

@@ -11,7 +11,7 @@ from outfall.workspace import new_folder
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return context.distinct_events(load_table(spark, data_dir, "workflow_events"))
+    return load_table(spark, data_dir, "workflow_events")
 
 
 def _changes_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,14 +20,12 @@ def _changes_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def recent_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest configuration changes of each anomaly's resource at or before the anomaly."""
-    history = load_table(spark, data_dir, "config_history")
-    return context.by_recency(context.with_recent_changes(_events(spark, data_dir), history), "changes")
+    return context.recent_config_changes(_events(spark, data_dir), load_table(spark, data_dir, "config_history"))
 
 
 def recent_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest API calls on each anomaly's resource in the day before the anomaly."""
-    audit = load_table(spark, data_dir, "audit_events")
-    return context.by_recency(context.with_recent_calls(_events(spark, data_dir), audit), "calls")
+    return context.recent_audit_events(_events(spark, data_dir), load_table(spark, data_dir, "audit_events"))
 
 
 def cost_context(spark: SparkSession, data_dir: str) -> DataFrame:
