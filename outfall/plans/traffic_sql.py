@@ -189,3 +189,10 @@ WHERE len(fields) = len(header) AND host IS NOT NULL AND uri_path IS NOT NULL AN
   AND regexp_full_match(size, '[0-9]{{1,18}}')
 GROUP BY host, uri_path
 """
+
+INTERFACE_HOURS = f"""
+SELECT network_interface_id, hour_start, sum(bytes)::BIGINT AS total_egress_bytes,
+       coalesce(sum(packets), 0)::BIGINT AS total_egress_packets, count(*) AS flow_count,
+       count(DISTINCT destination_ip) AS destination_count
+FROM ({EGRESS_RECORDS}) GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outfall.functions.times import epoch_date
+from outfall.functions.times import epoch_date, start_of
 from outfall.jobs.aggregation import with_processing_time
 from outfall.operators.flows import FLOW_KEYS, FLOWS, MEASURES, egress_traffic, hourly_egress_flows, sum_traffic, sums
 from outfall.operators.joins import lookup
@@ -87,9 +87,11 @@ def backfill_late_flows(spark: SparkSession, late_records: str, target: str, sin
     """
     table = stores.WINDOWED_FLOWS.at(spark, target)
     table.recover()
-    late = stores.FLOW_RECORDS.at(spark, late_records)
-    days = [partition for partition in late.partitions() if since is None or partition >= f"flow_date={since}"]
-    missed = materialize(hourly_egress_flows(late.read(days)))
+    # Read from its root, where the stream's own log tells committed files from those of a stopped batch.
+    late = stores.FLOW_RECORDS.at(spark, late_records).read()
+    if since is not None:
+        late = late.where(F.col("start_epoch") >= F.unix_seconds(start_of(F.lit(since))))
+    missed = materialize(hourly_egress_flows(late))
 
     merged_before = table.read(table.partitions_of(missed)).select(*_HOUR, (-F.col("missed_count")).alias(FLOWS))
     outstanding = missed.select(*_HOUR, FLOWS).union(merged_before).groupBy(*_HOUR).agg(*sums(FLOWS))
