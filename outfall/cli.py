@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import UnionType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from outfall.jobs import aggregation, analysis, audit, detection, ingestion, reporting, response, training
@@ -46,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "preview-revocations": response.preview_revocations,
     "policy-gate": audit.run_policy_gate,
     "stream-daily-costs": incremental.start_daily_costs,
+    "stream-restatements": incremental.start_restatements,
     "stream-hourly-flows": incremental.start_hourly_flows,
     "stream-windows": windows.start_hourly_windows,
     "backfill-windows": windows.backfill_late_flows,
@@ -73,16 +74,19 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
         if isinstance(kind, UnionType):
             kind = typing.get_args(kind)[0]
+        if parameter.default is parameter.empty:
+            presence = {"required": True}
+        else:
+            presence = {"default": parameter.default, "help": "default: %(default)s"}
+
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         elif typing.get_origin(kind) is tuple:
-            parser.add_argument(flag, nargs="+", default=parameter.default, help="default: %(default)s")
-        elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=_PARSERS.get(kind, kind), required=True)
+            parser.add_argument(flag, nargs="+", **presence)
         else:
-            parser.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, type=_PARSERS.get(kind, kind), **presence)
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:
@@ -103,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(command, function)
         if inspect.signature(function).return_annotation is DataFrame:
-            command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
+            command.add_argument("--output", help="a new Parquet folder for the result, instead of showing its start")
     return parser
 
 

@@ -59,8 +59,11 @@ def address_class(address: Column) -> Column:
 
 def address_number(address: Column) -> Column:
     """A valid address as a number from 0 to 2**32 - 1."""
-    octets = [F.substring_index(F.substring_index(address, ".", n), ".", -1) for n in (1, 2, 3, 4)]
-    return reduce(lambda high, low: high * 256 + low, (octet.try_cast("short") for octet in octets), F.lit(0).cast("long"))
+    number = F.lit(0).cast("long")
+    for place in (1, 2, 3, 4):
+        octet = F.substring_index(F.substring_index(address, ".", place), ".", -1)
+        number = number * 256 + octet.try_cast("short")
+    return number
 
 
 def address_text(number: Column) -> Column:

@@ -1,5 +1,7 @@
 """The parts of resource identifiers, and identifiers of our own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def arn_parts(resource_id: Column) -> dict[str, Column]:
     }
 
 
+def row_hash(seed: int, columns: Sequence[str]) -> Column:
+    """A 64-bit hash of columns. Spark's own skips nulls, so which columns are null is hashed as well."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
 def stable_id(*parts: Column) -> Column:
     """A text id that depends only on ``parts`` and tells null from empty text, so reruns recognise a row."""
     return F.sha2(F.to_json(F.array(*(part.cast("string") for part in parts))), 256)

@@ -66,13 +66,17 @@ def apply_restatements(spark: SparkSession, source: str, target: str, run_time:
     """
     table = stores.DAILY_COSTS.at(spark, target)
     lines = read_billing(spark, source, require=("delivered_at",))
-    deliveries = lines.select(F.unix_micros("delivered_at")).dropna().distinct().collect()
-    # Newest first, so that a date restated several times is written only once.
-    for (micros,) in sorted(deliveries, reverse=True):
-        apply_report(lines.where(F.col("delivered_at") == F.timestamp_micros(F.lit(micros))), table, run_time)
+    for delivery in deliveries(lines):
+        apply_report(lines.where(delivery), table, run_time)
     return table
 
 
+def deliveries(lines: DataFrame) -> list[Column]:
+    """A filter for each report among billing lines. Newest first, so that a date is restated only once."""
+    times = lines.select(F.unix_micros("delivered_at")).dropna().distinct().collect()
+    return [F.col("delivered_at") == F.timestamp_micros(F.lit(micros)) for (micros,) in sorted(times, reverse=True)]
+
+
 def apply_report(report: DataFrame, table: StoredTable, run_time: datetime | None = None) -> None:
     """Replace the dates that a report lists, except those that a newer report has claimed.
 

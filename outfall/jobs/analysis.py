@@ -43,20 +43,20 @@ def build_prompts(
     target: str,
     template: str = "root_cause",
 ) -> StoredTable:
-    """Gather the changes, API calls and costs around each event to analyze, and store its prompt.
+    """Gather the changes, API calls and costs around each new event to analyze, and store its prompt.
 
     The events may be the raw reports or the queue that triage fills.
     """
     text = load_template(spark, template)
+    table = stores.PROMPTS.at(spark, target)
     prompts = narratives.with_prompts(
-        _events_to_analyze(spark, events),
+        materialize(table.unseen(_events_to_analyze(spark, events))),
         read_input(spark, config_history, CONFIG_HISTORY),
         read_input(spark, audit_events, AUDIT_EVENTS),
         read_billing(spark, billing, require=ACCOUNT_COST_COLUMNS),
         text,
     )
-    table = stores.PROMPTS.at(spark, target)
-    table.upsert(prompts)
+    table.write(prompts, mode="append")
     return table
 
 

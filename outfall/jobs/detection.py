@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outfall.jobs.aggregation import build_daily_costs
 from outfall.jobs.training import build_features, train_model
 from outfall.operators import alerts, context, triage
-from outfall.operators.billing import COST, USAGE
+from outfall.operators.billing import COST, COST_KEYS, USAGE
 from outfall.operators.detection import CostModel, anomaly_events
 from outfall.operators.forest import ForestSettings
 from outfall.sources import records, stores
@@ -44,7 +44,7 @@ def score_record_files(
     output_format = records.record_format(output_format or input_format)
     rows = records.read_records(spark, source, input_format, stores.DAILY_COST_TYPES)
     require_columns(rows.columns, (COST, USAGE), "records")
-    absent = {name: F.lit(None).cast(kind) for name, kind in stores.DAILY_COST_TYPES.items() if name not in rows.columns}
+    absent = {name: F.lit(None).cast(stores.DAILY_COST_TYPES[name]) for name in COST_KEYS if name not in rows.columns}
     scored = CostModel.load(spark, model).score(rows.withColumns(absent))
     records.write_records(scored.drop("raw_score", *absent), target, output_format)
 
@@ -125,9 +125,10 @@ def run_detection_chain(
     Every step gives the same rows for the same input, and events and alerts are recognised by their ids,
     so the way to resume after a stop is to run the chain again.
     """
-    daily_costs, features, model, scores = (f"{folder}/{name}" for name in ("daily_costs", "features", "model", "scores"))
+    steps = ("daily_costs", "features", "model", "scores", "events", "outbox")
+    daily_costs, features, model, scores, events, outbox = (f"{folder}/{step}" for step in steps)
     build_daily_costs(spark, billing, daily_costs, run_time)
     build_features(spark, daily_costs, features)
     train_model(spark, features, model, settings)
     score_features(spark, model, features, scores)
-    return raise_alerts(spark, scores, config_history, audit_events, f"{folder}/events", f"{folder}/outbox")
+    return raise_alerts(spark, scores, config_history, audit_events, events, outbox)

@@ -12,6 +12,7 @@ from outfall.sources import stores
 from outfall.sources.readers import concat_batches, read_input, read_log_tree
 from outfall.sources.schemas import LOG_FILES
 from outfall.sources.tables import StoredTable
+from outfall.workspace import materialize
 
 
 def _read_files(spark: SparkSession, source: str, from_files: bool) -> DataFrame:
@@ -26,11 +27,12 @@ def ingest_flow_text(
     The typed table can be the source of every job that reads flow records. Lines that either table holds
     already are not added again. Returns the lines of both tables, each with its ``status``.
     """
-    lines = text_logs.parse_flow_lines(_read_files(spark, source, from_files), prefix)
+    files = _read_files(spark, source, from_files)
+    lines = text_logs.parse_flow_lines(files, prefix)
     records = stores.TEXT_FLOW_RECORDS.at(spark, target)
     rejects = stores.QUARANTINED_LINES.at(spark, quarantine)
-    records.append_new(lines.where("status = 'ok'"))
-    rejects.append_new(lines.where("status != 'ok'").withColumnRenamed("status", "reason"))
+    records.append_new(lines.where("status = 'ok'"), made_from=files)
+    rejects.append_new(lines.where("status != 'ok'").withColumnRenamed("status", "reason"), made_from=files)
     return concat_batches(
         records.read().withColumn("status", F.lit("ok")), rejects.read().withColumnRenamed("reason", "status")
     )
@@ -41,5 +43,5 @@ def catalog_logs(
 ) -> StoredTable:
     """Record each log folder's date, size and merged schema, adding new folders and updating known ones."""
     catalog = stores.LOG_CATALOG.at(spark, target)
-    catalog.upsert(text_logs.catalog_folders(_read_files(spark, source, from_files), prefix))
+    catalog.upsert(materialize(text_logs.catalog_folders(_read_files(spark, source, from_files), prefix)))
     return catalog

@@ -27,7 +27,7 @@ def _read_or_warn(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     table = layout.at(spark, path)
     if not table.exists():
         logger.warning("There is no table in %s, so it is taken to be empty.", path)
-    return table.read()
+    return table.scan()
 
 
 def build_report(spark: SparkSession, daily_costs: str, hourly_flows: str, target: str) -> StoredTable:
@@ -46,7 +46,10 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 
 def ask(spark: SparkSession, daily_costs: str, hourly_flows: str, question: str) -> DataFrame:
-    """Answer a SQL question about the views ``daily_egress_costs`` and ``hourly_egress_flows``."""
+    """Answer a SQL question about the views ``daily_egress_costs`` and ``hourly_egress_flows``.
+
+    Filters on ``usage_date``, and on the flows' ``year``, ``month``, ``day`` and ``hour``, skip whole folders.
+    """
     register_views(
         {
             COSTS_VIEW: _read_or_warn(spark, stores.DAILY_COSTS, daily_costs),

@@ -27,7 +27,8 @@ class AlarmRule:
 def watched_costs(billing: DataFrame, rule: AlarmRule) -> DataFrame:
     """The account, date and exact ``blended_cost`` of each dated line that the rule watches."""
     watched = (F.col("service_code") == rule.service) & (F.col("usage_type") == rule.usage_type)
-    return normalize_billing(billing).where(watched & F.col("usage_date").isNotNull()).select(*ALARM_KEYS, "blended_cost")
+    lines = normalize_billing(billing).where(watched & F.col("usage_date").isNotNull())
+    return lines.select(*ALARM_KEYS, "blended_cost")
 
 
 def judge_days(costs: DataFrame, rule: AlarmRule) -> DataFrame:

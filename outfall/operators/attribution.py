@@ -12,7 +12,7 @@ from outfall.functions.text import has_text
 from outfall.operators.billing import COST, USAGE
 from outfall.operators.cost_reports import dated
 from outfall.operators.flows import BYTES, FLOWS, PACKETS, sums
-from outfall.operators.joins import lookup
+from outfall.operators.joins import broadcast_if_small, lookup
 from outfall.workspace import materialize
 
 _RESOURCE_DAY = ["resource_id", "usage_date"]
@@ -29,7 +29,7 @@ def combine_costs_flows(daily: DataFrame, traffic: DataFrame) -> DataFrame:
         )
         .transform(dated)
     )
-    return lookup(daily, days, ["usage_date"])
+    return lookup(daily, broadcast_if_small(days), ["usage_date"])
 
 
 def with_owners(traffic: DataFrame, interfaces: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The cost anomaly model, and the events that it raises."""
 
-import uuid
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -54,36 +53,40 @@ class CostModel:
         A row without a cost or usage amount is kept, with null scores and no flag.
         """
         require_columns(rows.columns, DAILY_COST_COLUMNS, "rows to score")
-        scores = forest.raw_scores(rows.sparkSession, self.nodes, self.preprocessor.vector(), [self.settings.n_estimators])
+        vector = self.preprocessor.vector()
+        scores = forest.raw_scores(rows.sparkSession, self.nodes, vector, [self.settings.n_estimators])
         raw_score = F.when(is_finite(F.col(COST)) & is_finite(F.col(USAGE)), scores[0])
         return forest.flag_anomalies(rows.withColumn("raw_score", raw_score), self.offset)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a new version under ``path`` and make it the current one.
+        """Store the model as the next version under ``path``.
 
-        Versions are Parquet tables and never change, so a detector that is loading one is not disturbed.
+        Versions are Parquet tables and never change. One counts only once its ``model.json`` is complete,
+        so neither a save in progress nor a failed one disturbs a detector.
         """
-        version = f"version-{uuid.uuid4().hex}"
-        spark.createDataFrame(self.nodes).coalesce(1).write.parquet(f"{path}/{version}/nodes")
-        self.preprocessor.save(spark, f"{path}/{version}/preprocessor")
-        current = {"version": version, "offset": self.offset, "settings": asdict(self.settings)}
-        files.write_json(spark, f"{path}/model.json", current)
+        folder = f"{path}/version-{max(_version_numbers(spark, path), default=0) + 1}"
+        spark.createDataFrame(self.nodes).write.parquet(f"{folder}/nodes")
+        self.preprocessor.save(spark, f"{folder}/preprocessor")
+        files.write_json(spark, f"{folder}/model.json", {"offset": self.offset, "settings": asdict(self.settings)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CostModel":
-        """The current model under ``path``."""
-        current = _current_version(spark, path)
-        folder = f"{path}/{current['version']}"
+        """The newest model under ``path``."""
+        folder, description = _newest_version(spark, path)
         nodes = _read_nodes(spark, folder).toArrow()
         preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
-        return cls(preprocessor, nodes, current["offset"], ForestSettings(**current["settings"]))
+        return cls(preprocessor, nodes, description["offset"], ForestSettings(**description["settings"]))
 
 
-def _current_version(spark: SparkSession, path: str) -> dict:
-    current = files.read_json(spark, f"{path}/model.json")
-    if current is None:
-        raise NoInputError(f"No saved model in {path}")
-    return current
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    return [int(folder.rpartition("-")[2]) for folder in files.matches(spark, f"{path}/version-*")]
+
+
+def _newest_version(spark: SparkSession, path: str) -> tuple[str, dict]:
+    for number in sorted(_version_numbers(spark, path), reverse=True):
+        if description := files.read_json(spark, f"{path}/version-{number}/model.json"):
+            return f"{path}/version-{number}", description
+    raise NoInputError(f"No saved model in {path}")
 
 
 def _read_nodes(spark: SparkSession, version_folder: str) -> DataFrame:
@@ -91,8 +94,9 @@ def _read_nodes(spark: SparkSession, version_folder: str) -> DataFrame:
 
 
 def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """The trees of the current model under ``path``, one row per node."""
-    return _read_nodes(spark, f"{path}/{_current_version(spark, path)['version']}")
+    """The trees of the newest model under ``path``, one row per node."""
+    folder, _ = _newest_version(spark, path)
+    return _read_nodes(spark, folder)
 
 
 def detect_anomalies(daily: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:

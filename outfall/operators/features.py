@@ -57,7 +57,8 @@ def region_share(daily: DataFrame) -> DataFrame:
     region_day = ("usage_date", "region")
     usage = daily.select(*COST_KEYS, USAGE)
     totals = usage.groupBy(*region_day).agg(total(USAGE).alias("region_usage_amount"))
-    return lookup(usage, totals, region_day).withColumn("usage_share", ratio(F.col(USAGE), F.col("region_usage_amount")))
+    share = ratio(F.col(USAGE), F.col("region_usage_amount"))
+    return lookup(usage, totals, region_day).withColumn("usage_share", share)
 
 
 def feature_rows(daily: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def split_recent(rows: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
 
 def numeric_features(rows: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Add ``features``: all numeric columns but ``exclude``, in column order. None is an error."""
-    names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
+    names = [field.name for field in rows.drop(*exclude).schema if isinstance(field.dataType, NumericType)]
     if not names:
         raise ValueError(f"No numeric features among the columns {', '.join(rows.columns)}")
     return rows.withColumn("features", F.array(*(F.col(name).cast("double") for name in names)))

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outfall.functions.addresses import PRIVATE_RANGES, address_class, is_private, is_public
+from outfall.functions.identifiers import row_hash
 from outfall.functions.times import epoch_date, epoch_hour
+from outfall.operators.joins import first_per_group
 
 FLOW_KEYS = (
     "flow_date",
@@ -24,6 +26,7 @@ PACKETS = "total_egress_packets"
 FLOWS = "flow_count"
 MEASURES = (BYTES, PACKETS, FLOWS)
 HOURLY_FLOW_COLUMNS = (*FLOW_KEYS, *MEASURES)
+DIGEST = ("digest_high", "digest_low")
 
 
 def is_accepted() -> Column:
@@ -94,6 +97,17 @@ def hourly_flows_by_source(typed: DataFrame, from_text: DataFrame) -> DataFrame:
     return egress_traffic(records).groupBy(*FLOW_KEYS).agg(*sums(*MEASURES, "text_flow_count"))
 
 
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """The earliest of each set of records that differ only in ``delivered_at``.
+
+    Records are told apart by a 128-bit digest, which is kept so that later copies can be recognised
+    without reading whole records again. A trillion records collide with a chance of about 1e-15.
+    """
+    content = [name for name in records.columns if name != "delivered_at"]
+    digested = records.withColumns({name: row_hash(seed, content) for seed, name in enumerate(DIGEST)})
+    return first_per_group(digested, DIGEST, ["delivered_at"], 1).drop("place")
+
+
 def address_classes(records: DataFrame) -> DataFrame:
     """All records by date, verdict and the class of both endpoints: what the egress filter keeps and drops."""
     return records.groupBy(

@@ -14,8 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.functions.identifiers import row_hash
 from outfall.operators import trees
-from outfall.operators.joins import first_per_group, lookup
+from outfall.operators.joins import broadcast_if_small, first_per_group, lookup
 from outfall.operators.quantiles import exact_quantiles
 from outfall.sources.schemas import ddl
 from outfall.workspace import materialize
@@ -36,7 +37,7 @@ NODE_COLUMNS = {
 MAX_SAMPLED_ROWS = 1 << 20
 
 # When each group has its own forest, a task scores about this many rows of one group at a time.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 50_000
 
 
 class TooFewRowsError(ValueError):
@@ -82,7 +83,7 @@ def draw_samples(
     chance = (2 * settings.max_samples + 100) / row_count
     skipped_trees = F.floor(F.log(_uniform("identity")) / F.log1p(-chance))
     return first_per_group(
-        rows.withColumn("identity", F.xxhash64(F.lit(settings.seed), *keys, *map(F.isnull, keys)))
+        rows.withColumn("identity", row_hash(settings.seed, keys))
         .withColumn("first_tree", F.when(chance < 1, skipped_trees).otherwise(0))
         .where(F.col("first_tree") < settings.n_estimators)
         .withColumn("tree_id", F.explode(F.sequence(F.col("first_tree").cast("int"), F.lit(settings.n_estimators - 1))))
@@ -189,7 +190,7 @@ def fit_and_score_groups(
         return members.drop_columns(["features", "slice"]).append_column("raw_score", scores)
 
     rows = materialize(rows)
-    sizes = materialize(rows.groupBy(*by).agg(F.count("*").alias("group_rows")))
+    sizes = broadcast_if_small(rows.groupBy(*by).agg(F.count("*").alias("group_rows")))
     sized = lookup(rows, sizes, by)
     slice_count = F.ceil(F.col("group_rows") / slice_rows)
     slices = sized.withColumn("slice", F.pmod(F.xxhash64(*keys), slice_count)).drop("group_rows")
@@ -201,7 +202,7 @@ def fit_and_score_groups(
     schema = rows.drop("features").schema.add("raw_score", "double")
     scored = materialize(slices.groupBy(*by, "slice").cogroup(copies.groupBy(*by, "slice")).applyInArrow(score, schema))
     offsets = exact_quantiles(scored, "raw_score", {"offset": settings.contamination}, by).drop("row_count")
-    return flag_anomalies(lookup(scored, offsets, by), F.col("offset")).drop("offset")
+    return flag_anomalies(lookup(scored, broadcast_if_small(offsets), by), F.col("offset")).drop("offset")
 
 
 def sweep_parameters(
@@ -230,7 +231,7 @@ def sweep_parameters(
     cutoffs = F.explode(F.map_from_arrays(F.lit(list(permilles)), F.array(*shares)))
     flagged = F.col("raw_score") < F.col("score_offset")
     return (
-        lookup(by_forest, offsets, ["n_estimators"])
+        lookup(by_forest, broadcast_if_small(offsets), ["n_estimators"])
         .select("*", cutoffs.alias("contamination_permille", "score_offset"))
         .groupBy("n_estimators", "contamination_permille", "row_count", "score_offset")
         .agg(

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outfall.operators.joins import BROADCAST_ROWS
 from outfall.workspace import materialize
 
-# Up to this many nodes, a frontier is sent to the edges instead of shuffling the edges to it.
-BROADCAST_NODES = 200_000
-
 # The levels found so far are merged this often, so that a deep graph does not grow the plan.
 _LEVELS_PER_MERGE = 8
 
 
-def nearest_origins(origins: DataFrame, edges: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+def nearest_origins(origins: DataFrame, edges: DataFrame, broadcast_nodes: int = BROADCAST_ROWS) -> DataFrame:
     """For each reachable ``node``, the least number of ``hops`` from any origin and the least such ``origin``.
 
     ``origins`` has the column ``node``; ``edges`` lead from ``node`` to ``neighbour``. There is no depth
     limit. Only the nodes first reached in one step are expanded in the next, so every edge is followed
-    once, and a node with many edges into it is reduced to one row before the shuffle.
+    once, and a node with many edges into it is reduced to one row before the shuffle. A frontier of up to
+    ``broadcast_nodes`` is sent to the edges; for a larger one both are shuffled.
     """
     edges = materialize(edges.select("node", "neighbour").distinct())
     frontier = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()

@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outfall.workspace import materialize
+
+# Up to this many short rows, some tens of megabytes, may be sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialize and count a table of short rows, and mark it for broadcast if it is small enough.
+
+    Adaptive execution would broadcast it too, but only after it has begun to shuffle the large side.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the other columns of the one ``table`` row with its keys. Null matches null.

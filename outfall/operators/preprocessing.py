@@ -19,6 +19,8 @@ CATEGORY_TYPES = {"service_code": str, "region": str, "usage_type": str, "day_of
 # Vectors are dense, so at this width one row takes 800 KB. More means that a column holds identifiers.
 MAX_CATEGORIES = 100_000
 
+_FIXED_POINT = 2.0**62
+
 POSITION_COLUMNS = {
     "feature_index": "int",
     "feature_name": "string",
@@ -108,7 +110,7 @@ def fit_scaler(rows: DataFrame) -> dict[str, tuple[float, float]]:
     """The mean and population standard deviation of each scaled column; a constant column has scale 1.
 
     Sums of doubles depend on row order, and a last-digit change here would change every tree. So both
-    moments are summed as decimals, the squares in units of the column's range so that they always fit.
+    moments are summed in fixed point, the squares in units of the column's range so that they always fit.
     """
     summaries = [F.struct(F.count(name), total(name), F.min(name), F.max(name)) for name in SCALED_COLUMNS]
     scaling, mean_squares = {}, {}
@@ -117,8 +119,8 @@ def fit_scaler(rows: DataFrame) -> dict[str, tuple[float, float]]:
             scaling[name] = (least or 0.0, 1.0)
         else:
             mean, spread = scaling[name] = (column_sum / count, greatest - least)
-            square = (((F.col(name) - mean) / spread) ** 2).cast("decimal(26,24)")
-            mean_squares[name] = F.sum(square).cast("double") / count
+            steps = (((F.col(name) - mean) / spread) ** 2 * _FIXED_POINT).cast("long")
+            mean_squares[name] = F.sum(steps.cast("decimal(28)")).cast("double") / _FIXED_POINT / count
     if mean_squares:
         for name, mean_square in zip(mean_squares, rows.agg(*mean_squares.values()).first(), strict=True):
             mean, spread = scaling[name]

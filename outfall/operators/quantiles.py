@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.amounts import exact_literal, is_finite
-from outfall.operators.joins import lookup
+from outfall.operators.joins import broadcast_if_small, lookup
 from outfall.workspace import materialize
 
 CELLS = 65_536
@@ -77,7 +77,7 @@ def _whole_range(values: DataFrame, quantiles: Mapping[str, float], by: Sequence
 
 def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str], cells: int) -> DataFrame:
     if by:
-        paired = lookup(values, brackets, by, "inner")
+        paired = lookup(values, broadcast_if_small(brackets), by, "inner")
     else:
         one_per_quantile = brackets.agg(F.collect_list(F.struct(*_BRACKET))).scalar()
         paired = values.withColumn("brackets", one_per_quantile).select("value", F.inline("brackets"))

@@ -57,7 +57,7 @@ def remediation_plan(requests: DataFrame, groups: DataFrame) -> DataFrame:
         .when(status == "skipped", text("There is no fix called '{action}', so {resource_id} is left alone."))
         .when(status == "failed", text("Security group {target} ({resource_id}) is not in the inventory."))
         .when(status == "no_action", text("Security group {target} ({resource_id}) is not open to the internet."))
-        .when(action == CLOSE_GROUP, text("Close {open_rules} open rule(s) of security group {target} ({resource_id})."))
+        .when(action == CLOSE_GROUP, text("Close {open_rules} open rule(s) of group {target} ({resource_id})."))
         .otherwise(text("Block all public access to bucket {target} ({resource_id})."))
     )
     return judged.withColumns({"subject": subject, "message": message}).drop("_group")

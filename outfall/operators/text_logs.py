@@ -39,7 +39,7 @@ def _lines(files: DataFrame, prefix: str) -> DataFrame:
     return wanted.select("object_key", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
 
 
-def _position(names: Column, name: str) -> Column:
+def _position(names: Column, name: Column | str) -> Column:
     """Where a header first names a field, from 0; -1 if it does not, at which ``get`` finds null."""
     return F.array_position(names, name).cast("int") - 1
 
@@ -60,30 +60,31 @@ def parse_flow_lines(files: DataFrame, prefix: str = FLOW_PREFIX) -> DataFrame:
     The status is ``ok``, ``field_count`` or ``bad_number``. Lines that are ok fill the columns of a flow
     record; ``-`` and fields that the layout lacks are null.
     """
-    header_names = {name: FLOW_LOGS.aliases.get(name, name.replace("_", "-")) for name in FLOW_FIELDS}
-    positions = F.struct(*(_position(F.col("header"), text).alias(name) for name, text in header_names.items()))
-    lines = (
+    names = list(FLOW_FIELDS)
+    header_names = F.lit([FLOW_LOGS.aliases.get(name, name.replace("_", "-")) for name in names])
+    positions = F.transform(header_names, lambda name: _position(F.col("header"), name))
+    in_record_order = F.transform("positions", lambda at: F.nullif(F.get("fields", at), F.lit(_NO_VALUE)))
+
+    def is_unreadable(name: str) -> Column:
+        text = F.col("texts")[names.index(name)]
+        return text.isNotNull() & (~text.rlike(r"\A\d+\z") | text.try_cast(FLOW_FIELDS[name]).isNull())
+
+    bad_number = F.greatest(*map(is_unreadable, _ESSENTIAL_NUMBERS))
+    status = F.when(F.size("fields") != F.col("width"), "field_count").when(bad_number, "bad_number").otherwise("ok")
+    judged = F.struct("status", F.when(F.col("status") == "ok", F.col("texts")).alias("texts"))
+    return (
         _lines(files, prefix)
         .withColumn("header", F.split(F.col("lines")[0], " "))
-        .withColumns({"width": F.size("header"), "position": positions})
-        .select("object_key", "width", "position", F.posexplode_outer("lines").alias("index", "line"))
+        .withColumns({"width": F.size("header"), "positions": positions})
+        .select("object_key", "width", "positions", F.posexplode_outer("lines").alias("index", "line"))
         .where("index > 0 AND line != ''")
         .withColumn("fields", F.split("line", " "))
-    )
-    texts = {name: F.nullif(F.get("fields", F.col("position")[name]), F.lit(_NO_VALUE)) for name in FLOW_FIELDS}
-    values = {
-        name: text if FLOW_FIELDS[name] == "string" else F.when(text.rlike(r"\A\d+\z"), text.try_cast(FLOW_FIELDS[name]))
-        for name, text in texts.items()
-    }
-    unreadable = F.greatest(*(texts[name].isNotNull() & F.col(name).isNull() for name in _ESSENTIAL_NUMBERS))
-    status = F.when(F.size("fields") != F.col("width"), "field_count").when(unreadable, "bad_number").otherwise("ok")
-    is_ok = F.col("status") == "ok"
-    parsed = F.struct("status", *(F.when(is_ok, F.col(name)).alias(name) for name in values))
-    # Spark would copy the whole parse into each condition of a later filter, but not through a generator.
-    return (
-        lines.withColumns(values)
+        .withColumn("texts", in_record_order)
         .withColumn("status", status)
-        .select("object_key", (F.col("index") + 1).alias("line_no"), "line", F.inline(F.array(parsed)))
+        # Spark would copy the whole parse into each condition of a later filter, but not through a generator.
+        .select("object_key", (F.col("index") + 1).alias("line_no"), "line", F.inline(F.array(judged)))
+        .withColumns({name: F.col("texts")[index].try_cast(FLOW_FIELDS[name]) for index, name in enumerate(names)})
+        .drop("texts")
     )
 
 

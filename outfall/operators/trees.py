@@ -56,41 +56,50 @@ def grow_tree(points: np.ndarray, seed: int, tree_id: int) -> pa.Table:
 
 
 class PackedForest:
-    """A forest's nodes laid out as complete binary trees in flat arrays, for scoring without branches.
+    """A forest laid out level by level as complete binary trees, for scoring without branches.
 
-    A leaf above the bottom level gets an infinite threshold, so its rows keep going left, and its path
-    length is filed under the bottom node at which they arrive.
+    The children of place p on one level are 2p and 2p + 1 on the next, in whichever tree. A leaf above the
+    bottom level gets an infinite threshold, so its rows keep going left, and its path length is filed
+    under the bottom place at which they arrive.
     """
 
     def __init__(self, nodes: pa.Table):
         tree, node, depth, size = (nodes[name].to_numpy().astype(np.intp) for name in NODE_SCHEMA.names[:4])
-        self.height = int(depth.max())
-        self.roots = np.arange(tree.max() + 1) << (self.height + 1)
+        feature = nodes["feature_index"].fill_null(0).to_numpy()
+        threshold = nodes["threshold"].fill_null(np.inf).to_numpy()
+        place = ((tree - 1) << depth) + node
+        height = depth.max()
+        self.tree_count = tree.max() + 1
         self.typical_length = float(expected_depth(size.max()))
-        slots = len(self.roots) << (self.height + 1)
-        self.feature = np.zeros(slots, np.intp)
-        self.threshold = np.full(slots, np.inf)
-        self.length = np.zeros(slots)
-
-        is_leaf = nodes["threshold"].is_null().to_numpy(zero_copy_only=False)
-        place = self.roots[tree] + node
-        self.feature[place] = nodes["feature_index"].fill_null(0).to_numpy()
-        self.threshold[place] = nodes["threshold"].fill_null(np.inf).to_numpy()
-        arrival = self.roots[tree] + (node << (self.height - depth))
-        self.length[arrival[is_leaf]] = (depth + expected_depth(size))[is_leaf]
+
+        self.levels = []
+        for level in range(height):
+            here, width = depth == level, self.tree_count << level
+            features, thresholds = np.zeros(width, np.intp), np.full(width, np.inf)
+            features[place[here]], thresholds[place[here]] = feature[here], threshold[here]
+            self.levels.append((features, thresholds))
+
+        is_leaf = np.isinf(threshold)
+        self.lengths = np.zeros(self.tree_count << height)
+        self.lengths[(place << (height - depth))[is_leaf]] = (depth + expected_depth(size))[is_leaf]
 
     def raw_scores(self, points: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
         """Each point's score from -1 (isolated at once) to 0, under the first k trees for each k given."""
-        lengths = np.empty((len(points), len(tree_counts)))
-        block_rows = max(1, _BLOCK_PAIRS // len(self.roots))
-        for start in range(0, len(points), block_rows):
-            block = points[start : start + block_rows]
-            cells, row_starts = block.ravel(), np.arange(0, block.size, block.shape[1])[:, None]
-            place = np.tile(self.roots + 1, (len(block), 1))
-            for _ in range(self.height):
-                goes_right = cells.take(row_starts + self.feature.take(place)) > self.threshold.take(place)
-                place += place - self.roots + goes_right
-            per_tree = self.length.take(place)
+        means = np.empty((len(points), len(tree_counts)))
+        step = max(1, _BLOCK_PAIRS // self.tree_count)
+        for start in range(0, len(points), step):
+            lengths = self._path_lengths(points[start : start + step])
             for column, count in enumerate(tree_counts):
-                lengths[start : start + block_rows, column] = per_tree[:, :count].mean(axis=1)
-        return -np.exp2(-lengths / self.typical_length)
+                means[start : start + step, column] = lengths[:, :count].mean(axis=1)
+        return -np.exp2(-means / self.typical_length)
+
+    def _path_lengths(self, points: np.ndarray) -> np.ndarray:
+        cells, row_starts = points.ravel(), np.arange(0, points.size, points.shape[1])[:, None]
+        place = np.tile(np.arange(self.tree_count), (len(points), 1))
+        # Every index is in range. Wrapping is merely the fastest of NumPy's ways to check that.
+        for features, thresholds in self.levels:
+            values = cells.take(features.take(place, mode="wrap") + row_starts, mode="wrap")
+            goes_right = values > thresholds.take(place, mode="wrap")
+            place += place
+            place += goes_right
+        return self.lengths.take(place)

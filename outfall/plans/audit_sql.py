@@ -2,7 +2,8 @@
 
 # The JSON string or number at a path of a document, or null.
 _TEXT = "(CASE json_type({0}, '$.{1}') WHEN 'VARCHAR' THEN json_extract_string({0}, '$.{1}') END)".format
-_NUMBER = "(CASE WHEN json_type({0}, '$.{1}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({0} ->> '$.{1}')::DOUBLE END)".format
+_NUMBER = """(CASE WHEN json_type({0}, '$.{1}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                   THEN ({0} ->> '$.{1}')::DOUBLE END)""".format
 
 # Whether there is a list at a path of doc, and each entry of it meets a condition.
 _EVERY = """(json_type(doc, '$.{0}') = 'ARRAY' AND
@@ -64,7 +65,8 @@ AUDIT_ROLES = " UNION ALL ".join(
                 len(list_filter(statements, lambda s: {_ALLOWS_ANY_ACTION} AND {_TEXT("s", "Resource")} = '*')) = 0,
             'policy_no_wildcard_action':
                 len(list_filter(statements, lambda s: {_ALLOWS_ANY_ACTION})) = 0 OR statements IS NOT NULL AND
-                regexp_matches({_TEXT("doc", "role_arn")}, 'service-role/(AWSGlueServiceRole|AmazonSageMakerFullAccess)')
+                regexp_matches({_TEXT("doc", "role_arn")},
+                               'service-role/(AWSGlueServiceRole|AmazonSageMakerFullAccess)')
             """,
         ),
     ]

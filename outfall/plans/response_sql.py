@@ -88,8 +88,9 @@ FROM ({EVENTS})
 """
 
 ANALYSIS_PROMPTS = f"""
-SELECT event_id, concat_ws(chr(10), 'Explain this egress anomaly.', 'Type: ' || type_text, 'Resource: ' || resource_text,
-                           'Cost: $' || cost_text, 'Details: ' || details_text, context_text) AS prompt
+SELECT event_id,
+       concat_ws(chr(10), 'Explain this egress anomaly.', 'Type: ' || type_text, 'Resource: ' || resource_text,
+                 'Cost: $' || cost_text, 'Details: ' || details_text, context_text) AS prompt
 FROM ({EVENT_TEXTS}) JOIN ({ANOMALY_CONTEXT_TEXT}) USING (event_id) WHERE anomaly_type = 'High_Data_Transfer_EC2'
 """
 
@@ -100,7 +101,8 @@ SELECT * EXCLUDE (latest), latest.change_id AS last_change_id, latest.capture_ti
            (SELECT count(*) FROM changes c WHERE c.resource_id = o.resource_id AND capture_time::DATE = usage_date)
                AS changes_that_day,
            (SELECT count(*) FROM calls
-            WHERE resource_name = split_part(o.resource_id, '/', -1) AND call_time::DATE = usage_date) AS calls_that_day,
+            WHERE resource_name = split_part(o.resource_id, '/', -1) AND call_time::DATE = usage_date)
+               AS calls_that_day,
            (SELECT max(struct_pack(capture_time, change_id)) FROM changes c
             WHERE c.resource_id = o.resource_id AND capture_time::DATE <= usage_date) AS latest
     FROM ({COST_OUTLIERS}) o WHERE side = 'high' AND usage_date IS NOT NULL
@@ -109,7 +111,8 @@ SELECT * EXCLUDE (latest), latest.change_id AS last_change_id, latest.capture_ti
 
 GROUP_RULES = """
 SELECT *, coalesce(list_contains(rule.cidrs, '0.0.0.0/0'), false) AS is_open FROM (
-    SELECT group_id, vpc_id, unnest(permissions) AS rule, (generate_subscripts(permissions, 1) - 1)::INTEGER AS rule_index
+    SELECT group_id, vpc_id, unnest(permissions) AS rule,
+           (generate_subscripts(permissions, 1) - 1)::INTEGER AS rule_index
     FROM security_groups
 ) WHERE rule IS NOT NULL
 """
@@ -146,7 +149,7 @@ SELECT request_id, status, target, open_rules, subject, CASE
     WHEN status = 'skipped' THEN printf('There is no fix called ''%s'', so %s is left alone.', action, resource_id)
     WHEN status = 'failed' THEN printf('Security group %s (%s) is not in the inventory.', target, resource_id)
     WHEN status = 'no_action' THEN printf('Security group %s (%s) is not open to the internet.', target, resource_id)
-    WHEN open_rules > 0 THEN printf('Close %d open rule(s) of security group %s (%s).', open_rules, target, resource_id)
+    WHEN open_rules > 0 THEN printf('Close %d open rule(s) of group %s (%s).', open_rules, target, resource_id)
     ELSE printf('Block all public access to bucket %s (%s).', target, resource_id) END AS message
 FROM ({_JUDGED})
 """
@@ -161,8 +164,9 @@ WITH requests AS (
 SELECT event_id, anomaly_type, resource_id, action AS route,
        CASE action WHEN 'analyze' THEN 'analysis_requested' WHEN 'manual_review' THEN 'notified' ELSE status END
            AS outcome,
-       CASE action WHEN 'analyze' THEN printf('Egress Anomaly Detected: %s on %s', anomaly_type, ifnull(resource_id, 'N/A'))
-                   WHEN 'manual_review' THEN 'Egress Anomaly: Manual Review Required' ELSE subject END AS subject
+       CASE action
+           WHEN 'analyze' THEN printf('Egress Anomaly Detected: %s on %s', anomaly_type, ifnull(resource_id, 'N/A'))
+           WHEN 'manual_review' THEN 'Egress Anomaly: Manual Review Required' ELSE subject END AS subject
 FROM ({_JUDGED})
 """
 

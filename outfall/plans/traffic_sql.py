@@ -18,7 +18,8 @@ CASE WHEN {0} IS NULL THEN 'unknown'
 _DERIVED_COLUMNS = f"""
     {_NUMBER.format("srcaddr")} AS source_number, {_NUMBER.format("dstaddr")} AS destination_number,
     {_CLASS.format("source_number")} AS source_class, {_CLASS.format("destination_number")} AS destination_class,
-    coalesce(action = 'ACCEPT' AND bytes > 0, false) AS accepted, accepted AND destination_class = 'public' AS is_egress,
+    coalesce(action = 'ACCEPT' AND bytes > 0, false) AS accepted,
+    accepted AND destination_class = 'public' AS is_egress,
     make_timestamp(start_epoch * 1000000) AS started, started::DATE AS flow_date, hour(started)::INTEGER AS flow_hour,
     date_trunc('hour', started) AS hour_start, srcaddr AS source_ip, dstaddr AS destination_ip,
     dstport AS destination_port, interface_id AS network_interface_id"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from outfall.functions.amounts import EXACT
 from outfall.functions.times import epoch_date, utc_date, utc_month
 from outfall.operators.billing import COST, COST_KEYS, USAGE
-from outfall.operators.flows import BYTES, FLOW_KEYS, MEASURES
+from outfall.operators.flows import BYTES, DIGEST, FLOW_KEYS, MEASURES
 from outfall.operators.remediation import PUBLIC_ACCESS_FLAGS
 from outfall.operators.text_logs import FLOW_FIELDS, folder_date, folder_of
 from outfall.sources import schemas
@@ -100,13 +100,17 @@ HOURLY_FLOWS = Layout(
 MISSED_MEASURES = ("missed_bytes", "missed_packets", "missed_count")
 WINDOWED_FLOWS = replace(HOURLY_FLOWS, columns=HOURLY_FLOWS.columns | _typed("bigint", *MISSED_MEASURES))
 
-FLOW_RECORDS = Layout(
+LATE_FLOW_RECORDS = Layout(
     {**schemas.FLOW_LOGS.columns, "flow_date": "date"},
-    key=tuple(FLOW_FIELDS),
+    key=(),
     partition_by=("flow_date",),
     derived={"flow_date": lambda: epoch_date(F.col("start_epoch"))},
 )
 
+UNIQUE_FLOW_RECORDS = replace(
+    LATE_FLOW_RECORDS, columns=LATE_FLOW_RECORDS.columns | _typed("bigint", *DIGEST), key=DIGEST
+)
+
 DELIVERY_TALLIES = Layout(
     {"hour_start": "timestamp", "delivered_count": "bigint", "delivered_egress_bytes": "bigint", "batch": "bigint"},
     key=("batch", "hour_start"),

@@ -4,15 +4,15 @@ A table is an ordinary folder of ``name=value`` partitions that any Parquet read
 expects one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.operators.joins import lookup
 from outfall.sources import files
 from outfall.sources.schemas import ddl
-from outfall.workspace import materialize
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,14 +38,30 @@ class Layout:
         return StoredTable(spark, path, self)
 
 
+@dataclass(frozen=True)
+class BatchId:
+    """One batch of a stream. A batch that is repeated after a stop keeps its id."""
+
+    stream: str
+    number: int
+
+    def is_among(self, applied: Mapping[str, int]) -> bool:
+        """Whether a table whose streams have got this far holds the batch."""
+        return self.number <= applied.get(self.stream, -1)
+
+
 def empty_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with them."""
-    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())).limit(0)
+    return spark.range(1).selectExpr([f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]).limit(0)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table on shared storage. Partitions are named by their folders, as in ``usage_date=2025-01-07``."""
+    """A table on shared storage. Partitions are named by their folders, as in ``usage_date=2025-01-07``.
+
+    The methods that compare rows with stored ones first look at which partitions the rows belong to, and
+    so read them twice. Materialize rows that are costly to compute.
+    """
 
     spark: SparkSession
     path: str
@@ -55,24 +71,11 @@ class StoredTable:
         """Whether any partition has been written."""
         return files.any_match(self.spark, f"{self.path}/{self.layout.partition_by[0]}=*")
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions. What was never written reads as empty."""
-        if partitions is None:
-            where, found = self.path, self.exists()
-        else:
-            where = f"{self.path}/{{{','.join(partitions)}}}"
-            found = bool(partitions) and files.any_match(self.spark, where)
-        if found:
-            rows = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path).parquet(where)
-        else:
-            rows = empty_rows(self.spark, self.layout.columns)
-        return self._own_columns(rows)
-
     def partitions(self) -> list[str]:
         """The stored partitions in text order, found by listing folders."""
-        pattern = "/".join(f"{name}=*" for name in self.layout.partition_by)
-        depth = len(self.layout.partition_by)
-        return sorted("/".join(path.split("/")[-depth:]) for path in files.matches(self.spark, f"{self.path}/{pattern}"))
+        levels = [f"{name}=*" for name in self.layout.partition_by]
+        folders = files.matches(self.spark, "/".join([self.path, *levels]))
+        return sorted("/".join(folder.split("/")[-len(levels) :]) for folder in folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. Their number is bounded by the calendar or a bucket count."""
@@ -83,6 +86,20 @@ class StoredTable:
             for row in rows.select(values).distinct().collect()
         )
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions. What was never written reads as empty."""
+        return self._own_columns(self.scan(partitions))
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """:meth:`read` with the derived partition columns, on which a filter skips whole folders."""
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = self._existing_folders(partitions)
+        if not folders:
+            return empty_rows(self.spark, self.layout.columns)
+        return self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path).parquet(*folders)
+
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone, or ``append``.
 
@@ -96,34 +113,36 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
         else:
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(partition_by))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
-        stale = set(self.partitions())
-        if stale:
-            rows = materialize(self._own_columns(rows))
-            self._empty(stale - set(self.partitions_of(rows)))
+        before = set(self.partitions())
         self.write(rows)
+        if before:
+            self._empty(before - set(self.partitions_of(rows)))
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet. Only the partitions they belong to are searched."""
+    def unseen(self, rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        Only the partitions that they belong to are searched. Those can be told from the input that the
+        rows were ``made_from`` instead, where that is cheaper to read.
+        """
         if not self.exists():
             return rows
-        rows = materialize(rows)
-        return self._without_keys(rows, self.read(self.partitions_of(rows)))
+        return self._without_keys(rows, self.read(self.partitions_of(rows if made_from is None else made_from)))
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, made_from: DataFrame | None = None) -> None:
         """Append the :meth:`unseen` rows, so that a rerun adds only what an earlier run did not."""
-        self.write(self.unseen(self._own_columns(rows)), mode="append")
+        self.write(self.unseen(rows, made_from), mode="append")
 
-    def upsert(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Store ``rows`` in place of any stored rows with the same keys, as one :meth:`rewrite`."""
-        rows = materialize(self._own_columns(rows))
-        self.rewrite(self.partitions_of(rows), lambda stored: self._without_keys(stored, rows).union(rows), change_id)
+        rows = self._own_columns(rows)
+        self.rewrite(self.partitions_of(rows), lambda stored: self._without_keys(stored, rows).union(rows), batch)
 
     def rewrite(
-        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], change_id: str | None = None
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], batch: BatchId | None = None
     ) -> None:
         """Replace the rows of ``partitions`` by ``change`` of those rows.
 
@@ -131,45 +150,52 @@ class StoredTable:
         So the result is first staged in full, then noted down, then copied into place. A stop before the
         note leaves the table as it was; after it, :meth:`recover` finishes the copy.
 
-        A change that must not be applied twice passes a ``change_id``, and is skipped if that is the id
-        of the table's latest change.
+        A change that must not be applied twice, such as adding sums, names the ``batch`` it comes from and
+        is skipped if that batch is in the table already. Any other change has nothing to lose in new
+        partitions, and is written to them directly.
         """
-        latest = self.recover()
-        if not partitions or (change_id is not None and change_id == latest):
+        applied = self.recover()
+        if not partitions or (batch and batch.is_among(applied)):
+            return
+        changed = change(self.read(partitions))
+        if not batch and not self._existing_folders(partitions):
+            self.write(changed)
             return
+        if batch:
+            applied[batch.stream] = batch.number
         with files.staging_folder(self.spark, self._staging) as name:
-            changed = self._in_layout(change(self.read(partitions)))
-            changed.write.parquet(f"{self._staging}/{name}/rows")
-            note = {"folder": name, "change_id": change_id, "partitions": list(partitions)}
+            self._in_layout(changed).write.parquet(f"{self._staging}/{name}/rows")
+            note = {"folder": name, "partitions": list(partitions), "applied": applied}
             files.write_json(self.spark, f"{self._staging}/staged.json", note)
             self._publish(note)
 
-    def recover(self) -> str | None:
-        """Finish a :meth:`rewrite` that was stopped half way, and return the latest change's id."""
-        note = files.read_json(self.spark, f"{self._staging}/staged.json")
-        if note is None:
-            return None
-        if files.read_text(self.spark, f"{self._staging}/published") != note["folder"]:
-            self._publish(note)
-        return note["change_id"]
+    def recover(self) -> dict[str, int]:
+        """Finish a :meth:`rewrite` that was stopped half way. Returns each stream's last applied batch."""
+        staged = files.read_json(self.spark, f"{self._staging}/staged.json")
+        published = files.read_json(self.spark, f"{self._staging}/published.json")
+        if staged and staged != published:
+            self._publish(staged)
+        return (staged or published or {}).get("applied", {})
 
     def _publish(self, note: dict) -> None:
         staged = self.spark.read.schema(ddl(self.layout.columns)).parquet(f"{self._staging}/{note['folder']}/rows")
         self.write(staged)
         self._empty(set(note["partitions"]) - set(self.partitions_of(staged)))
-        files.write_text(self.spark, f"{self._staging}/published", note["folder"])
+        files.write_json(self.spark, f"{self._staging}/published.json", note)
 
-    def _empty(self, partitions: Iterable[str]) -> None:
+    def _empty(self, partitions: Collection[str]) -> None:
         """Spark leaves a partition alone when no row goes to it, so those left empty are written as such."""
-        for partition in partitions:
-            if files.exists(self.spark, f"{self.path}/{partition}"):
-                no_rows = empty_rows(self.spark, self.layout.columns).drop(*self.layout.partition_by)
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        for folder in self._existing_folders(partitions):
+            no_rows = empty_rows(self.spark, self.layout.columns).drop(*self.layout.partition_by)
+            no_rows.write.parquet(folder, "overwrite")
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
+    def _existing_folders(self, partitions: Collection[str]) -> list[str]:
+        return files.matches(self.spark, f"{self.path}/{{{','.join(partitions)}}}") if partitions else []
+
     def _column(self, name: str) -> Column:
         return self.layout.derived[name]().alias(name) if name in self.layout.derived else F.col(name)
 
@@ -180,6 +206,4 @@ class StoredTable:
         return rows.select([self._column(name).cast(kind) for name, kind in self.layout.columns.items()])
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        # Structs compare null fields as equal, which keys with null parts need.
-        key = F.struct(*self.layout.key)
-        return rows.join(others.select(key.alias("_taken")), key == F.col("_taken"), "left_anti")
+        return lookup(rows, others.select(*self.layout.key), self.layout.key, "left_anti")

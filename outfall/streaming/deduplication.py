@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outfall.functions.times import epoch_date, epoch_hour, start_of
-from outfall.operators.flows import is_egress, sums
+from outfall.operators.flows import first_deliveries, is_egress, sums
 from outfall.sources import stores
 from outfall.sources.schemas import FLOW_LOGS
+from outfall.sources.tables import BatchId
 from outfall.streaming.runtime import file_stream, for_each_batch
 
 
@@ -25,13 +26,13 @@ def start_flow_deduplication(
     """Keep the first delivery of each flow record, and tally all deliveries by hour.
 
     A copy may come at any time, so no watermark could expire it. Copies share their start time, though,
-    so a batch is compared only with the stored records of the dates that it touches.
+    so a batch is compared only with the stored digests of the dates that it touches.
     """
 
-    def keep_first(records: DataFrame, number: int) -> None:
-        kept = stores.FLOW_RECORDS.at(records.sparkSession, target)
-        kept.append_new(records.groupBy(*kept.layout.key).agg(F.min("delivered_at").alias("delivered_at")))
-        tally = _hourly_tally(records, "delivered").withColumn("batch", F.lit(number))
+    def keep_first(records: DataFrame, batch: BatchId) -> None:
+        kept = stores.UNIQUE_FLOW_RECORDS.at(records.sparkSession, target)
+        kept.append_new(first_deliveries(records), made_from=records)
+        tally = _hourly_tally(records, "delivered").withColumn("batch", F.lit(batch.number))
         stores.DELIVERY_TALLIES.at(records.sparkSession, tallies).write(tally)
 
     return for_each_batch(file_stream(spark, source, FLOW_LOGS), keep_first, checkpoint, interval)
@@ -40,7 +41,7 @@ def start_flow_deduplication(
 def redelivery_report(spark: SparkSession, target: str, tallies: str) -> DataFrame:
     """Per hour: the records delivered and kept, and the egress bytes that copies would have added."""
     delivered = stores.DELIVERY_TALLIES.at(spark, tallies).read()
-    kept = _hourly_tally(stores.FLOW_RECORDS.at(spark, target).read(), "kept")
+    kept = _hourly_tally(stores.UNIQUE_FLOW_RECORDS.at(spark, target).read(), "kept")
     return (
         delivered.unionByName(kept, allowMissingColumns=True)
         .groupBy("hour_start")

@@ -5,23 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from outfall.jobs.aggregation import with_processing_time
+from outfall.jobs.aggregation import apply_report, deliveries, with_processing_time
 from outfall.operators import billing, flows
 from outfall.sources import stores
+from outfall.sources.readers import read_billing
 from outfall.sources.schemas import BILLING, FLOW_LOGS
-from outfall.sources.tables import StoredTable
-from outfall.streaming.runtime import batch_identity, file_stream, for_each_batch
+from outfall.sources.tables import BatchId, StoredTable
+from outfall.streaming.runtime import file_stream, for_each_batch
 from outfall.workspace import materialize
 
 
-def _add_sums(table: StoredTable, sums: DataFrame, add_up: Callable[[DataFrame], DataFrame], change_id: str) -> None:
-    """Add a batch's sums to the partitions they fall into, unless this batch was the last one added."""
+def _add_sums(table: StoredTable, sums: DataFrame, add_up: Callable[[DataFrame], DataFrame], batch: BatchId) -> None:
+    """Add a batch's sums to the partitions they fall into, unless they were added before a stop."""
     sums = materialize(sums)
 
     def merged(stored: DataFrame) -> DataFrame:
         return with_processing_time(add_up(stored.select(sums.columns).unionByName(sums)))
 
-    table.rewrite(table.partitions_of(sums), merged, change_id)
+    table.rewrite(table.partitions_of(sums), merged, batch)
 
 
 def start_daily_costs(
@@ -29,20 +30,38 @@ def start_daily_costs(
 ) -> StreamingQuery:
     """Merge each new billing delivery into the daily cost table, however late its lines are."""
 
-    def merge(lines: DataFrame, number: int) -> None:
+    def merge(lines: DataFrame, batch: BatchId) -> None:
         table = stores.DAILY_COSTS.at(lines.sparkSession, target)
-        _add_sums(table, billing.daily_egress_costs(lines), billing.sum_costs, batch_identity(lines, number))
+        _add_sums(table, billing.daily_egress_costs(lines), billing.sum_costs, batch)
 
     return for_each_batch(file_stream(spark, source, BILLING), merge, checkpoint, interval)
 
 
+def start_restatements(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Apply each refreshed billing report to the daily cost table as it arrives.
+
+    A report may come as several files, in different batches. So new files only say which reports to
+    apply, and each of those is read again from all of its files.
+    """
+
+    def restate(new_lines: DataFrame, batch: BatchId) -> None:
+        table = stores.DAILY_COSTS.at(new_lines.sparkSession, target)
+        all_lines = read_billing(new_lines.sparkSession, source)
+        for delivery in deliveries(new_lines):
+            apply_report(all_lines.where(delivery), table)
+
+    return for_each_batch(file_stream(spark, source, BILLING, require=("delivered_at",)), restate, checkpoint, interval)
+
+
 def start_hourly_flows(
     spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Merge each new flow file into the hourly flow table, however late its records are."""
 
-    def merge(records: DataFrame, number: int) -> None:
+    def merge(records: DataFrame, batch: BatchId) -> None:
         table = stores.HOURLY_FLOWS.at(records.sparkSession, target)
-        _add_sums(table, flows.hourly_egress_flows(records), flows.sum_traffic, batch_identity(records, number))
+        _add_sums(table, flows.hourly_egress_flows(records), flows.sum_traffic, batch)
 
     return for_each_batch(file_stream(spark, source, FLOW_LOGS), merge, checkpoint, interval)

@@ -15,7 +15,8 @@ from outfall.operators.joins import lookup
 from outfall.operators.traffic_reports import merge_sightings, sightings
 from outfall.sources import stores
 from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, BILLING, FLOW_LOGS
-from outfall.streaming.runtime import batch_identity, file_stream, for_each_batch
+from outfall.sources.tables import BatchId
+from outfall.streaming.runtime import file_stream, for_each_batch
 from outfall.workspace import materialize
 
 _ALARM_SUBJECT = "{state}: daily egress cost of account {account_id} on {usage_date}"
@@ -37,9 +38,9 @@ def start_cost_alarm(
     a batch are judged again over all their days, and the days that came out differently are stored.
     """
 
-    def revise(lines: DataFrame, number: int) -> None:
-        states, change_id = stores.ALARM_STATES.at(lines.sparkSession, target), batch_identity(lines, number)
-        if states.recover() == change_id:
+    def revise(lines: DataFrame, batch: BatchId) -> None:
+        states = stores.ALARM_STATES.at(lines.sparkSession, target)
+        if batch.is_among(states.recover()):
             return
         arrived = materialize(alarms.judge_days(alarms.watched_costs(lines, rule), rule))
         known = lookup(states.read(), arrived.select("account_id").distinct(), ["account_id"], "left_semi")
@@ -48,14 +49,14 @@ def start_cost_alarm(
         compared = lookup(judged, known.select(*ALARM_KEYS, outcome.alias("before")), ALARM_KEYS)
         changed = materialize(compared.where(~outcome.eqNullSafe(F.col("before"))))
         # Notices go first: until the states are stored, a repeated batch finds the same changes again.
-        stores.OUTBOX.at(lines.sparkSession, outbox).append_new(_alarm_notices(changed, rule, change_id))
-        states.upsert(changed, change_id)
+        stores.OUTBOX.at(lines.sparkSession, outbox).append_new(_alarm_notices(changed, rule, batch))
+        states.upsert(changed, batch)
 
     lines = file_stream(spark, source, BILLING, require=ACCOUNT_COST_COLUMNS)
     return for_each_batch(lines, revise, checkpoint, interval)
 
 
-def _alarm_notices(changed: DataFrame, rule: AlarmRule, change_id: str) -> DataFrame:
+def _alarm_notices(changed: DataFrame, rule: AlarmRule, batch: BatchId) -> DataFrame:
     """A notice for each day that became a transition, and for each announced day whose state was revised."""
     was_announced = F.col("before.is_transition").eqNullSafe(True)
     is_news = F.when(was_announced, F.col("state") != F.col("before.state")).otherwise(F.col("is_transition"))
@@ -63,7 +64,7 @@ def _alarm_notices(changed: DataFrame, rule: AlarmRule, change_id: str) -> DataF
     values |= {"cost": two_decimals(F.col("blended_cost")), "threshold": two_decimals(F.lit(rule.threshold))}
     notices = changed.where(is_news).withColumns(
         {
-            "notice_id": F.concat_ws("/", *ALARM_KEYS, F.lit(change_id)),
+            "notice_id": F.concat_ws("/", *ALARM_KEYS, F.lit(f"{batch.stream}/{batch.number}")),
             "day_start": start_of(F.col("usage_date")),
             "route": F.lit("alarm"),
             "outcome": F.col("state"),
@@ -83,7 +84,7 @@ def start_anomaly_scoring(
     """
     detector = CostModel.load(spark, model)
 
-    def store(scored: DataFrame, number: int) -> None:
+    def store(scored: DataFrame, batch: BatchId) -> None:
         scored = materialize(scored)
         stores.SCORES.at(scored.sparkSession, target).append_new(scored)
         stores.ANOMALY_EVENTS.at(scored.sparkSession, events).append_new(anomaly_events(scored))
@@ -97,7 +98,7 @@ def start_destination_watch(
 ) -> StreamingQuery:
     """Keep the outside addresses that each network has sent to, with one notice for each new pair."""
 
-    def record(records: DataFrame, number: int) -> None:
+    def record(records: DataFrame, batch: BatchId) -> None:
         seen = materialize(sightings(records))
         stores.KNOWN_DESTINATIONS.at(seen.sparkSession, notices).append_new(seen)
         known = stores.KNOWN_DESTINATIONS.at(seen.sparkSession, target)

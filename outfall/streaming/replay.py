@@ -1,6 +1,7 @@
 """Feeding an archived table to a streaming job, to fill its tables from history or to try it out."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ def deliver(archive: DataFrame, time: Column, folder: str, waves: int = 2, newes
 
     Yields how many waves are still to come. Rows without a time go with the newest wave.
     """
-    first, last = (micros or 0 for micros in archive.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
+    first, last = archive.agg(*(F.zeroifnull(F.unix_micros(end(time))) for end in (F.min, F.max))).first()
     bounds = [F.timestamp_micros(F.lit(first + (last - first) * wave // waves)) for wave in range(waves)]
-    spans = [(time >= start) & (time < end) for start, end in zip(bounds, bounds[1:], strict=False)]
+    spans = [(time >= start) & (time < end) for start, end in pairwise(bounds)]
     spans.append((time >= bounds[-1]) | time.isNull())
     for number, span in enumerate(reversed(spans) if newest_first else spans, start=1):
         archive.where(span).write.parquet(f"{folder}/wave-{number}")

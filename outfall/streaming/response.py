@@ -12,6 +12,7 @@ from outfall.operators.triage import triage
 from outfall.sources import stores
 from outfall.sources.readers import concat_batches, read_input
 from outfall.sources.schemas import AUDIT_EVENTS, SECURITY_GROUPS, WORKFLOW_EVENTS
+from outfall.sources.tables import BatchId
 from outfall.streaming.runtime import file_stream, for_each_batch
 from outfall.workspace import materialize
 
@@ -26,10 +27,10 @@ def start_alert_outbox(
     Alerts have the same ids as those of the batch triage job, so both can share an outbox.
     """
 
-    def notify(events: DataFrame, number: int) -> None:
+    def notify(events: DataFrame, batch: BatchId) -> None:
+        events = alerts.with_origin(events, "triage", "event_id", "event_time")
         outcomes = triage(distinct_events(events), read_input(events.sparkSession, groups, SECURITY_GROUPS))
-        notices = alerts.outbox_rows(alerts.with_origin(outcomes, "triage", "event_id", "event_time"))
-        stores.OUTBOX.at(events.sparkSession, outbox).append_new(notices)
+        stores.OUTBOX.at(events.sparkSession, outbox).append_new(alerts.outbox_rows(outcomes), made_from=events)
 
     return for_each_batch(file_stream(spark, source, WORKFLOW_EVENTS), notify, checkpoint, interval)
 
@@ -56,7 +57,7 @@ def start_call_context(
     the calls of just their days and the days before.
     """
 
-    def update(arrived: DataFrame, number: int) -> None:
+    def update(arrived: DataFrame, batch: BatchId) -> None:
         arrived = materialize(arrived.distinct())
         new_calls = arrived.where(F.col("audit_id").isNotNull())
         calls = stores.API_CALLS.at(arrived.sparkSession, call_history)
@@ -75,9 +76,8 @@ def start_call_context(
         affected = materialize(revisited.select(_EVENT_COLUMNS).union(new_events.select(_EVENT_COLUMNS)).distinct())
 
         nearby_calls = calls.read(calls.partitions_of(_with_neighbouring_day(affected, -1)))
-        context.upsert(with_recent_calls(affected, nearby_calls))
+        context.upsert(materialize(with_recent_calls(affected, nearby_calls)))
 
-    both = concat_batches(
-        file_stream(spark, events, WORKFLOW_EVENTS).select(_EVENT_COLUMNS), file_stream(spark, audit_events, AUDIT_EVENTS)
-    )
+    event_stream = file_stream(spark, events, WORKFLOW_EVENTS).select(_EVENT_COLUMNS)
+    both = concat_batches(event_stream, file_stream(spark, audit_events, AUDIT_EVENTS))
     return for_each_batch(both, update, checkpoint, interval)

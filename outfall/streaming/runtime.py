@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from outfall.sources.readers import NoInputError, conform, read_dataset, scan_options, stored_columns
 from outfall.sources.schemas import InputSchema, ddl
+from outfall.sources.tables import BatchId
 
 
 def file_stream(spark: SparkSession, folder: str, schema: InputSchema, require: Sequence[str] = ()) -> DataFrame:
@@ -28,22 +29,23 @@ def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> Da
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, BatchId], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number. After a stop, the last batch may be handed over again."""
-    return checkpointed(stream, checkpoint, interval).foreachBatch(handle).start()
+    """Call ``handle`` with each batch and its id. After a stop, the last batch may be handed over again."""
 
+    def identify(rows: DataFrame, number: int) -> None:
+        # Spark keeps a query's id in its checkpoint, so it is the same after a restart.
+        handle(rows, BatchId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-def batch_identity(batch: DataFrame, number: int) -> str:
-    """Inside a handler: an id that stays the same when the batch is repeated, and differs between checkpoints."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+    return checkpointed(stream, checkpoint, interval).foreachBatch(identify).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

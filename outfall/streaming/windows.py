@@ -14,7 +14,7 @@ from outfall.sources import files, stores
 from outfall.sources.readers import concat_batches
 from outfall.sources.schemas import FLOW_LOGS
 from outfall.sources.stores import MISSED_MEASURES
-from outfall.sources.tables import StoredTable
+from outfall.sources.tables import BatchId, StoredTable
 from outfall.streaming.runtime import checkpointed, file_stream, for_each_batch
 from outfall.workspace import materialize
 
@@ -57,7 +57,7 @@ def start_hourly_windows(
         timed.withWatermark("start_time", f"{lateness_seconds} seconds"), [F.window("start_time", "1 hour"), *FLOW_KEYS]
     )
 
-    def store(closed: DataFrame, number: int) -> None:
+    def store(closed: DataFrame, batch: BatchId) -> None:
         # An hour closes in one batch, so writing its partition again after a stop changes nothing.
         rows = materialize(closed.where(F.col(FLOWS).isNotNull()))
         rows = rows.withColumns(dict.fromkeys(MISSED_MEASURES, F.lit(None)))
@@ -88,7 +88,7 @@ def backfill_late_flows(spark: SparkSession, late_records: str, target: str, sin
     table = stores.WINDOWED_FLOWS.at(spark, target)
     table.recover()
     # Read from its root, where the stream's own log tells committed files from those of a stopped batch.
-    late = stores.FLOW_RECORDS.at(spark, late_records).read()
+    late = stores.LATE_FLOW_RECORDS.at(spark, late_records).read()
     if since is not None:
         late = late.where(F.col("start_epoch") >= F.unix_seconds(start_of(F.lit(since))))
     missed = materialize(hourly_egress_flows(late))
@@ -99,10 +99,10 @@ def backfill_late_flows(spark: SparkSession, late_records: str, target: str, sin
     pairs = list(zip(MEASURES, MISSED_MEASURES, strict=True))
 
     def repair(stored: DataFrame) -> DataFrame:
-        on_time = stored.select(*FLOW_KEYS, *((F.col(whole) - F.zeroifnull(part)).alias(whole) for whole, part in pairs))
+        on_time = stored.withColumns({whole: F.col(whole) - F.zeroifnull(part) for whole, part in pairs})
         additions = lookup(missed, hours, _HOUR, "left_semi").withColumns({part: F.col(whole) for whole, part in pairs})
-        repaired = concat_batches(on_time, additions).groupBy(*FLOW_KEYS).agg(*sums(*MEASURES, *MISSED_MEASURES))
-        return with_processing_time(repaired)
+        parts = concat_batches(on_time.drop(*MISSED_MEASURES), additions)
+        return with_processing_time(parts.groupBy(*FLOW_KEYS).agg(*sums(*MEASURES, *MISSED_MEASURES)))
 
     table.rewrite(table.partitions_of(hours), repair)
     return table

@@ -8,11 +8,25 @@ from tests.builders import call, change, epoch, event, flow, group, line, log_fi
 INSTANCE = "arn:aws:ec2:us-east-1:000000000001:instance/i-1"
 OPEN = "0.0.0.0/0"
 
-AMOUNTS = ["1.5", " 2 ", "-0.25", "+3", "1e2", "1.5E-3", ".5", "5.", "", " ", None, "NaN", "Infinity", "1,204.50", "1d", "\t1"]
-TIMES = ["2024-12-30T23:59:59Z", "2025-02-30 00:00:00", "2025-01-07", "2025-01-07 24:00:00", "2025-01-07T13:00:00", "", None]
-NEAR_TYPES = ["EU-S3-Bytes-Out", "USW2-RDS-DataTransfer-Out-Bytes", "RDS-S3-Bytes-Out", "eu-S3-Bytes-Out", "S3-Bytes-Out ", None]
+AMOUNTS = [
+    "1.5", " 2 ", "-0.25", "+3", "1e2", "1.5E-3", ".5", "5.", "", " ", None, "NaN", "Infinity", "1,204.50", "1d", "\t1"
+]
+TIMES = [
+    "2024-12-30T23:59:59Z", "2025-02-30 00:00:00", "2025-01-07", "2025-01-07 24:00:00", "2025-01-07T13:00:00", "", None
+]
+NEAR_TYPES = [
+    "EU-S3-Bytes-Out", "USW2-RDS-DataTransfer-Out-Bytes", "RDS-S3-Bytes-Out", "eu-S3-Bytes-Out", "S3-Bytes-Out ", None
+]
 NAMES = [None, "", " ", "null", "None", "Shop", "café", "café", "\U0001f600", "～", 'a,"b"\\']
-IDS = [INSTANCE, "arn:aws:s3:::logs", "arn:aws:rds:eu:1:db:main", "arn:aws:s3::::x", "arn:too:few:colons", "ends/", "a:::b:::c"]
+IDS = [
+    INSTANCE,
+    "arn:aws:s3:::logs",
+    "arn:aws:rds:eu:1:db:main",
+    "arn:aws:s3::::x",
+    "arn:too:few:colons",
+    "ends/",
+    "a:::b:::c",
+]
 ADDRESSES = [
     *("9.255.255.255", "10.0.0.0", "10.255.255.255", "11.0.0.0", "172.15.255.255", "172.16.0.0", "172.31.255.255"),
     *("172.32.0.0", "192.167.255.255", "192.168.0.0", "192.169.0.0", "0.0.0.0", "255.255.255.255", "100.64.15.255"),
@@ -25,11 +39,18 @@ BILLING = [
     *(line(usage_type=kind, service="S3") for kind in [*EGRESS_USAGE_TYPES, *NEAR_TYPES]),
     *(line(service=name, region=name, resource=name, application=name, cost="7") for name in NAMES),
     *(line(resource=resource, cost="900") for resource in [*IDS, None, ""]),
-    *(line(f"2025-01-{day:02} 00:00:00", "0.1", resource="steady", amount=str(day)) for day in range(8, 20, 1) if day != 11),
+    *(
+        line(f"2025-01-{day:02} 00:00:00", "0.1", resource="steady", amount=str(day))
+        for day in range(8, 20, 1)
+        if day != 11
+    ),
     line("2025-01-20 00:00:00", "0.5", resource="steady", amount="n/a"),
     line("2025-01-22 00:00:00", "50", resource="steady"),
     *(line("2025-01-01 00:00:00", cost, account="2") for cost in ("33.3", "33.3", "33.4")),
-    *(line(f"2025-01-0{day} 00:00:00", cost, account="2") for day, cost in enumerate(("100.01", "n/a", "150", "-20"), 2)),
+    *(
+        line(f"2025-01-0{day} 00:00:00", cost, account="2")
+        for day, cost in enumerate(("100.01", "n/a", "150", "-20"), 2)
+    ),
     line("2025-01-06 00:00:00", "-0.005", account="2", usage_type="BoxUsage"),
     *(line("2025-02-01 00:00:00", cost, resource=INSTANCE, region="new", amount=cost) for cost in ("4", "-4")),
     line("2025-02-01 00:00:00", "3", resource="i-2"),
@@ -55,7 +76,10 @@ FLOWS = [
     *(flow(_TEN + 661 * step, interface_id="eni-3", instance_id="") for step in range(7)),
     flow("2025-02-01 23:30", interface_id="eni-9", duration=3600),
     flow("2025-02-01 23:31", interface_id="eni-9", duration=-500),
-    *(flow(srcaddr=f"10.9.0.{host}", dstaddr=f"10.9.0.{relay}") for host, relay in [(1, 2), (2, 1), (2, 9), (2, 10), (7, 8)]),
+    *(
+        flow(srcaddr=f"10.9.0.{host}", dstaddr=f"10.9.0.{relay}")
+        for host, relay in [(1, 2), (2, 1), (2, 9), (2, 10), (7, 8)]
+    ),
     *(flow(srcaddr=f"10.9.0.{host}") for host in (9, 10)),
     *(flow("2025-02-01 03:00", delay=delay) for delay in (-1, 0, 7200, 7200.5, 400_000)),
 ]
@@ -98,7 +122,12 @@ LOG_FILES = [
 ]
 
 INTERFACES = [
-    {"interface_id": "eni-1", "resource_id": INSTANCE, "application": "shop", "group_ids": ["sg-a", "sg-a", "sg-b", None]},
+    {
+        "interface_id": "eni-1",
+        "resource_id": INSTANCE,
+        "application": "shop",
+        "group_ids": ["sg-a", "sg-a", "sg-b", None],
+    },
     {"interface_id": "eni-2", "resource_id": None, "application": None, "group_ids": ["sg-gone", "sg-c"]},
     {"interface_id": "eni-3", "resource_id": "", "application": "", "group_ids": None},
     {"interface_id": "eni-4", "resource_id": "i-2", "application": "idle", "group_ids": ["sg-b"]},
@@ -106,12 +135,17 @@ INTERFACES = [
 
 RANGES = [
     *({"vpc_id": "vpc-1", "cidr": cidr} for cidr in ("10.0.0.7/24", "10.0.0.0/24", "10.0.0.0/30", "172.16.0.0/12")),
-    *({"vpc_id": "vpc-2", "cidr": cidr} for cidr in ("10.0.0.0/24", "100.64.0.0/20", "11.0.0.0/32", "255.255.255.254/31")),
+    *(
+        {"vpc_id": "vpc-2", "cidr": cidr}
+        for cidr in ("10.0.0.0/24", "100.64.0.0/20", "11.0.0.0/32", "255.255.255.254/31")
+    ),
     *({"vpc_id": "vpc-2", "cidr": cidr} for cidr in ("9.0.0.0/33", "9.0.0.0", "::/0", "", None)),
 ]
 
 GROUPS = [
-    group("sg-a", None, permission(OPEN, OPEN), permission("10.0.0.0/8", None, OPEN), permission(OPEN, groups=["sg-a"])),
+    group(
+        "sg-a", None, permission(OPEN, OPEN), permission("10.0.0.0/8", None, OPEN), permission(OPEN, groups=["sg-a"])
+    ),
     group("sg-b", permission(OPEN, port=None), permission(OPEN, port=None)),
     group("sg-c", permission("::/0", f" {OPEN}", None, groups=["sg-b", "sg-a", "sg-d", None, "sg-gone"])),
     group("sg-d", permission(groups=["sg-c", "sg-d"]), permission() | {"cidrs": None}),
@@ -185,7 +219,9 @@ def _documents(*statements) -> list:
 _NAMED = {"name": "netspend-x"}
 _ANY = {"Effect": "Allow", "Action": "*", "Resource": "*"}
 _ASSUME = {"Effect": "Deny", "Action": "sts:AssumeRole", "Principal": {"AWS": "*"}}
-_BLOCK = dict.fromkeys(("block_public_acls", "block_public_policy", "ignore_public_acls", "restrict_public_buckets"), True)
+_BLOCK = dict.fromkeys(
+    ("block_public_acls", "block_public_policy", "ignore_public_acls", "restrict_public_buckets"), True
+)
 _VARIANT = {"instance_type": "ml.t2.large", "volume_kms_key_id": "k"}
 _HTTPS = {"viewer_protocol_policy": "https-only"}
 _FUNCTION = {"function_name": "netspend", "runtime": "python3.9", "s3_bucket": "b"}
@@ -194,7 +230,9 @@ RESOURCE_CHANGES = [
     planned("aws_s3_bucket", "b", '{ "acl" : "Private", "bucket": "net\\u0073pend" }', account=None),
     *(
         planned("aws_s3_bucket", f"skipped{index}", after, "p3")
-        for index, after in enumerate(('{"bucket":"netspend"', '{"bucket":"netspend"} x', {"bucket": ["netspend"]}, None))
+        for index, after in enumerate(
+            ('{"bucket":"netspend"', '{"bucket":"netspend"} x', {"bucket": ["netspend"]}, None)
+        )
     ),
     planned("aws_s3_bucket", "deleted", {"bucket": "netspend"}, "p3", ("delete", None)),
     planned("aws_s3_bucket_server_side_encryption_configuration", "a", {"bucket": "aws_s3_bucket.a"}, actions=()),
@@ -204,25 +242,42 @@ RESOURCE_CHANGES = [
         "versioning_configuration",
         [[{"status": "Suspended"}], [{"status": "Enabled"}]],
     ),
-    planned("aws_s3_bucket_versioning", "b", {"bucket": "aws_s3_bucket.b", "versioning_configuration": {"status": "Enabled"}}),
+    planned(
+        "aws_s3_bucket_versioning",
+        "b",
+        {"bucket": "aws_s3_bucket.b", "versioning_configuration": {"status": "Enabled"}},
+    ),
     planned("aws_s3_bucket_public_access_block", "a", _BLOCK | {"bucket": "aws_s3_bucket.a"}),
-    planned("aws_s3_bucket_public_access_block", "b", _BLOCK | {"bucket": "aws_s3_bucket.b", "block_public_acls": "true"}),
+    planned(
+        "aws_s3_bucket_public_access_block", "b", _BLOCK | {"bucket": "aws_s3_bucket.b", "block_public_acls": "true"}
+    ),
     *_variations(
         "aws_iam_role",
         _NAMED,
         "assume_role_policy",
         _documents([], _ASSUME, [None, 1, _ASSUME], [_ASSUME | {"Principal": "*"}], "text", None),
     ),
-    *_variations("aws_iam_role_policy", _NAMED, "policy", _documents(_ANY, [_ANY | {"Resource": ["*"]}], [_ANY | {"Effect": "Deny"}])),
+    *_variations(
+        "aws_iam_role_policy",
+        _NAMED,
+        "policy",
+        _documents(_ANY, [_ANY | {"Resource": ["*"]}], [_ANY | {"Effect": "Deny"}]),
+    ),
     *(
-        planned("aws_iam_role_policy", f"exempt{index}", _NAMED | {"policy": text, "role_arn": "x/service-role/AWSGlueServiceRole"})
+        planned(
+            "aws_iam_role_policy",
+            f"exempt{index}",
+            _NAMED | {"policy": text, "role_arn": "x/service-role/AWSGlueServiceRole"},
+        )
         for index, text in enumerate(_documents(_ANY))
     ),
     *_variations("aws_lambda_function", _FUNCTION, "memory_size", [1024, 1024.5, 1e3, -1, "128", None, True]),
     *_variations("aws_lambda_function", _FUNCTION, "timeout", [600, 601]),
     *_variations("aws_lambda_function", _FUNCTION, "runtime", ["Python3.9"]),
     *_variations("aws_lambda_function", _FUNCTION, "s3_key", ["k", "", 5]),
-    *_variations("aws_lambda_function", _FUNCTION, "dead_letter_config", [[{"target_arn": "q"}], [], {"target_arn": "q"}]),
+    *_variations(
+        "aws_lambda_function", _FUNCTION, "dead_letter_config", [[{"target_arn": "q"}], [], {"target_arn": "q"}]
+    ),
     *_variations(
         "aws_sagemaker_endpoint_configuration",
         {"name_prefix": "netspend"},

@@ -34,11 +34,15 @@ def test_daily_costs_are_stamped_partitioned_and_ordered(spark, tmp_path):
 
 
 def test_hourly_flows_are_stamped_partitioned_and_ordered(spark, tmp_path):
-    source = write_file(tmp_path / "flows.parquet", "flow_logs", [flow(bytes=size, dstport=size) for size in (30, 10, 20)])
+    source = write_file(
+        tmp_path / "flows.parquet", "flow_logs", [flow(bytes=size, dstport=size) for size in (30, 10, 20)]
+    )
     for _ in range(2):
         table = aggregation.build_hourly_flows(spark, source, str(tmp_path / "hourly"), RUN_TIME)
     assert values(table.read(), "processing_timestamp") == [RUN_TIME] * 3
-    assert stored_order(tmp_path / "hourly/year=2025/month=2/day=1/hour=10", "total_egress_bytes") == [(10,), (20,), (30,)]
+    assert stored_order(
+        tmp_path / "hourly/year=2025/month=2/day=1/hour=10", "total_egress_bytes"
+    ) == [(10,), (20,), (30,)]
 
 
 def test_unreadable_billing_lines_are_kept_unchanged_with_their_reasons(spark, tmp_path):
@@ -54,14 +58,18 @@ def test_an_older_report_never_overwrites_a_newer_one(spark, tmp_path):
         return line(f"2025-01-0{day} 00:00:00", cost, **columns)
 
     target = str(tmp_path / "costs")
-    aggregation.build_daily_costs(spark, billing_file(tmp_path, "first", [on(day, "1") for day in (1, 2, 3, 4)]), target)
+    aggregation.build_daily_costs(
+        spark, billing_file(tmp_path, "first", [on(day, "1") for day in (1, 2, 3, 4)]), target
+    )
     untouched = {path for path in data_files(target) if "01-04" in str(path)}
     newer = [on(1, "3", delivered="2025-02-02"), on(2, "3", delivered="2025-02-02", usage_type="BoxUsage")]
     older = [on(day, "2", delivered="2025-02-01") for day in (1, 2, 3)]
     for name, report in [("newer", newer), ("older", older), ("newer again", newer)]:
         table = aggregation.apply_restatements(spark, billing_file(tmp_path, name, report), target)
         if name != "newer":
-            assert values(table.read(), "usage_date", COST) == [(date(2025, 1, d), c) for d, c in [(1, 3), (3, 2), (4, 1)]]
+            assert values(table.read(), "usage_date", COST) == [
+                (date(2025, 1, d), c) for d, c in [(1, 3), (3, 2), (4, 1)]
+            ]
     assert untouched < data_files(target)
 
 
@@ -84,7 +92,9 @@ def test_gzip_files_ingest_like_their_table_and_only_once(spark, tmp_path, odd_d
 def test_the_catalog_adds_and_updates_folders(spark, tmp_path):
     def crawl(name, keys):
         files = [log_file(f"vpc_flow_logs/2025/02/{key}", f"field-{key[-1]}\nx\n") for key in keys]
-        return ingestion.catalog_logs(spark, write_file(tmp_path / name, "raw_log_files", files), str(tmp_path / "catalog"))
+        return ingestion.catalog_logs(
+            spark, write_file(tmp_path / name, "raw_log_files", files), str(tmp_path / "catalog")
+        )
 
     crawl("first", ["01/a", "02/a"])
     catalog = crawl("second", ["02/a", "02/b", "03/c"]).read()
@@ -96,7 +106,9 @@ def test_the_catalog_adds_and_updates_folders(spark, tmp_path):
 
 
 def test_a_missing_table_is_a_warning_for_reports_and_sql(spark, tmp_path, caplog):
-    costs = aggregation.build_daily_costs(spark, billing_file(tmp_path, "lines", [line()]), str(tmp_path / "costs")).path
+    costs = aggregation.build_daily_costs(
+        spark, billing_file(tmp_path, "lines", [line()]), str(tmp_path / "costs")
+    ).path
     missing = str(tmp_path / "missing")
     report = reporting.build_report(spark, costs, missing, str(tmp_path / "report"))
     assert set(values(report.read(), "section")) == {"daily_cost", "service_cost", "cost_box"}

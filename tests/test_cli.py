@@ -34,7 +34,15 @@ def test_jobs_take_folders_times_and_settings(spark, run, tmp_path):
 
 def test_a_stream_command_runs_until_it_has_caught_up(spark, run, tmp_path):
     write_file(tmp_path / "inbox" / "lines.parquet", "billing_line_items", [line()])
-    run("stream-daily-costs", "--source", tmp_path / "inbox", "--target", tmp_path / "costs", "--checkpoint", tmp_path / "c")
+    run(
+        "stream-daily-costs",
+        "--source",
+        tmp_path / "inbox",
+        "--target",
+        tmp_path / "costs",
+        "--checkpoint",
+        tmp_path / "c",
+    )
     assert spark.read.parquet(str(tmp_path / "costs")).count() == 1
 
 

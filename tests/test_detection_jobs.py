@@ -1,7 +1,7 @@
 """The feature, training and detection jobs: what they store, how they fail, and that reruns repeat nothing."""
 
-import csv
 import json
+from dataclasses import replace
 from datetime import date
 
 import pyarrow as pa
@@ -56,7 +56,9 @@ def test_the_chain_raises_one_event_and_alert_however_often_it_runs(spark, chain
     assert found == [(900.0, "manual_review", [1], [7])]
     (message,) = values(spark.read.parquet(str(chain / "outbox")), "message")
     assert "Resource ID: x/spike, Cost Impact: 900.00" in message
-    assert [spark.read.parquet(str(chain / name)).count() for name in ("daily_costs", "features", "scores")] == [151] * 3
+    assert [
+        spark.read.parquet(str(chain / name)).count() for name in ("daily_costs", "features", "scores")
+    ] == [151] * 3
 
 
 def test_training_writes_its_metrics(chain):
@@ -69,8 +71,18 @@ def test_a_saved_model_scores_like_one_that_was_never_stored(spark, chain):
     assert values(stored) == values(detect_anomalies(daily_of(spark, LINES[::-1]), SETTINGS))
 
 
+def test_the_newest_complete_model_version_is_loaded(spark, chain, tmp_path):
+    model = CostModel.load(spark, str(chain / "model"))
+    for offset in (-0.1, -0.2, -0.3):
+        replace(model, offset=offset).save(spark, str(tmp_path))
+    (tmp_path / "version-3" / "model.json").unlink()
+    assert CostModel.load(spark, str(tmp_path)).offset == -0.2
+
+
 def test_a_preprocessor_survives_saving_and_ignores_unseen_categories(spark, tmp_path):
-    fitted = Preprocessor.fit(daily_of(spark, [line("2024-10-01 00:00:00", "1", region=None), line("2025-02-04 00:00:00", "3")]))
+    fitted = Preprocessor.fit(
+        daily_of(spark, [line("2024-10-01 00:00:00", "1", region=None), line("2025-02-04 00:00:00", "3")])
+    )
     fitted.save(spark, str(tmp_path / "saved"))
     assert Preprocessor.load(spark, str(tmp_path / "saved")) == fitted
     assert (fitted.categories["month"], fitted.categories["region"]) == (("2", "10"), ("us-east-1", None))
@@ -95,18 +107,21 @@ def test_jobs_without_usable_input_fail_clearly(spark, tmp_path):
         training.train_model(spark, empty, target)
 
 
-@pytest.mark.parametrize(("lines", "counts"), [([line("soon")], (0, 1, 0)), ([line(), line(cost="", resource="b")], (1, 1, 7))])
+@pytest.mark.parametrize(
+    ("lines", "counts"), [([line("soon")], (0, 1, 0)), ([line(), line(cost="", resource="b")], (1, 1, 7))]
+)
 def test_too_few_rows_is_a_status_of_the_summary(spark, lines, counts):
     assert values(run_summary(daily_of(spark, lines))) == [("too_few_rows", *counts, 0, None)]
 
 
 def test_records_are_scored_by_column_name(spark, chain, tmp_path):
     (tmp_path / "in.csv").write_text("note,daily_egress_usage_amount,daily_egress_cost_usd\nbig,900000,900\nblank,,1\n")
-    detection.score_record_files(spark, str(chain / "model"), str(tmp_path / "in.csv"), str(tmp_path / "out"), "csv", "json")
+    detection.score_record_files(
+        spark, str(chain / "model"), str(tmp_path / "in.csv"), str(tmp_path / "out"), "csv", "json"
+    )
     (written,) = (tmp_path / "out").glob("part-*")
     big, blank = json.loads(written.read_text())
-    header = next(csv.reader((tmp_path / "in.csv").read_text().splitlines()))
-    assert list(big) == [*header, "anomaly_score", "is_anomaly"]
+    assert list(big) == ["note", "daily_egress_usage_amount", "daily_egress_cost_usd", "anomaly_score", "is_anomaly"]
     assert (big["is_anomaly"], blank["is_anomaly"], blank["anomaly_score"]) == (1, 0, None)
 
 
@@ -125,7 +140,9 @@ def test_the_detector_raises_the_newest_batchs_events_once(spark, chain, tmp_pat
     for _ in range(2):
         scored = detection.detect_latest_batch(spark, *folders)
     assert values(scored, "usage_date") == [date(2025, 1, 3)] * 51
-    assert values(spark.read.parquet(folders[2]), "anomaly_type", "details.resource_id") == [("EgressCostSpike", "x/spike")]
+    assert values(spark.read.parquet(folders[2]), "anomaly_type", "details.resource_id") == [
+        ("EgressCostSpike", "x/spike")
+    ]
 
 
 def test_the_detector_idles_without_batches_and_alerts_when_it_fails(spark, chain, tmp_path):

@@ -61,7 +61,9 @@ def test_the_saved_trees_are_well_formed_and_give_the_scores(spark, data_dir, sc
 def test_record_files_score_exactly_like_rows(spark, data_dir, scores):
     through_files = detection.record_file_scoring(spark, data_dir)
     for name in ("json", "csv"):
-        assert_same_rows(through_files.where(F.col("record_format") == name).drop("record_format"), scores.drop("raw_score"))
+        assert_same_rows(
+            through_files.where(F.col("record_format") == name).drop("record_format"), scores.drop("raw_score")
+        )
 
 
 def test_the_summary_describes_the_scoring_run(spark, data_dir, scored_features):
@@ -76,7 +78,9 @@ def test_the_summary_describes_the_scoring_run(spark, data_dir, scored_features)
 
 
 def test_the_sweep_agrees_with_the_default_model(spark, data_dir, scored_features):
-    sweep = detection.forest_parameter_sweep(spark, data_dir).orderBy("n_estimators", "contamination_permille").toPandas()
+    sweep = detection.forest_parameter_sweep(spark, data_dir).orderBy(
+        "n_estimators", "contamination_permille"
+    ).toPandas()
     raw, flagged = scored_features.raw_score, scored_features.is_anomaly.sum()
     assert list(sweep.n_estimators) == [50] * 3 + [100] * 3 + [200] * 3
     assert set(sweep.row_count) == {len(raw)}
@@ -101,7 +105,9 @@ def test_the_chain_alerts_on_the_flagged_rows_with_their_context(spark, data_dir
         earlier = (changes.resource_id == resource) & (changes.capture_time <= midnight)
         on_name = calls.resource_name == (resource or "").rpartition("/")[2]
         recent = on_name & (calls.resource_name != "") & calls.call_time.between(midnight - timedelta(days=1), midnight)
-        assert (event["change_count"], event["call_count"]) == (min(5, earlier.sum()) if resource else 0, min(5, recent.sum()))
+        assert (event["change_count"], event["call_count"]) == (
+            min(5, earlier.sum()) if resource else 0, min(5, recent.sum())
+        )
         assert event["event_time"] == midnight.tz_localize("UTC")
         assert event["event_resource_id"] == ("unknown" if resource is None else resource)
         assert (event["anomaly_type"], event["route"]) == ("EgressCostSpike", "manual_review")

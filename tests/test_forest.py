@@ -19,7 +19,9 @@ POINTS = np.vstack([PLANTED, CLUSTER])
 
 
 def rows_of(spark, points, **columns):
-    return spark.createDataFrame(pa.table({"id": range(len(points)), "features": np.array(points, float).tolist(), **columns}))
+    return spark.createDataFrame(
+        pa.table({"id": range(len(points)), "features": np.array(points, float).tolist(), **columns})
+    )
 
 
 def test_planted_outliers_score_lowest(spark):
@@ -46,7 +48,9 @@ def test_neighbouring_doubles_are_still_split():
 def test_trees_depend_on_the_seed_and_not_on_partitioning_or_tree_count(spark):
     rows = rows_of(spark, POINTS)
     nodes = forest.fit_isolation_forest(rows, ["id"], ForestSettings(10))
-    reshuffled = forest.fit_isolation_forest(rows.repartition(5).sortWithinPartitions(F.desc("id")), ["id"], ForestSettings(20))
+    reshuffled = forest.fit_isolation_forest(
+        rows.repartition(5).sortWithinPartitions(F.desc("id")), ["id"], ForestSettings(20)
+    )
     assert reshuffled.slice(0, len(nodes)) == nodes
     assert forest.fit_isolation_forest(rows, ["id"], ForestSettings(10, seed=1)) != nodes
 
@@ -59,7 +63,9 @@ def test_samples_are_uniform_independent_and_without_replacement(spark):
     assert Counter(tree for tree, _ in drawn) == dict.fromkeys(range(400), 256)
     # How often a row is drawn is binomial only if the trees draw uniformly and independently.
     chance = 256 / size
-    assert np.bincount([row for _, row in drawn], minlength=size).var() == pytest.approx(400 * chance * (1 - chance), rel=0.1)
+    assert np.bincount([row for _, row in drawn], minlength=size).var() == pytest.approx(
+        400 * chance * (1 - chance), rel=0.1
+    )
 
 
 def test_identical_rows_are_no_anomalies(spark):
@@ -89,7 +95,9 @@ def test_rows_without_numbers_have_no_features(spark):
         numeric_features(spark.range(3).withColumn("name", F.lit("a")), exclude=["id"])
 
 
-@pytest.mark.parametrize("settings", [{"n_estimators": 0}, {"contamination": 0.6}, {"n_estimators": 10**6}, {"max_samples": 1}])
+@pytest.mark.parametrize(
+    "settings", [{"n_estimators": 0}, {"contamination": 0.6}, {"n_estimators": 10**6}, {"max_samples": 1}]
+)
 def test_unusable_settings_are_rejected(settings):
     with pytest.raises(ValueError):
         ForestSettings(**settings)

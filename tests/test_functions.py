@@ -40,7 +40,9 @@ def test_two_decimals_go_half_away_from_zero(spark):
 
 def test_billing_times_have_two_exact_forms(spark):
     readable = {"2024-02-29 23:59:59": date(2024, 2, 29), "2025-03-09T02:30:00Z": date(2025, 3, 9)}
-    unreadable = ["2025-02-29 00:00:00", "2025-01-07 24:00:00", "2025-01-07", "2025-01-07 13:00:00Z", "2025-1-7 13:00:00"]
+    unreadable = [
+        "2025-02-29 00:00:00", "2025-01-07 24:00:00", "2025-01-07", "2025-01-07 13:00:00Z", "2025-1-7 13:00:00"
+    ]
     assert_maps(spark, times.billing_date, readable | dict.fromkeys(unreadable))
 
 
@@ -51,7 +53,9 @@ def test_epoch_arithmetic_is_utc(spark, seconds):
         return F.struct(times.epoch_date(second), times.epoch_hour(second), times.utc_text(F.timestamp_seconds(second)))
 
     instants = [datetime.fromtimestamp(second, UTC) for second in seconds]
-    assert evaluate(spark, parts, seconds, "long") == [(it.date(), it.hour, f"{it:%Y-%m-%d %H:%M:%S}") for it in instants]
+    assert evaluate(spark, parts, seconds, "long") == [
+        (it.date(), it.hour, f"{it:%Y-%m-%d %H:%M:%S}") for it in instants
+    ]
 
 
 def test_epochs_beyond_the_calendar_have_no_date(spark):
@@ -111,8 +115,12 @@ def test_inserted_text_is_not_searched_for_placeholders(spark):
 def test_json_values_keep_their_types(spark):
     def typed(value):
         document = documents.parse_document(value)
-        return F.struct(*(read(document, "$.a") for read in (documents.text_at, documents.number_at, documents.boolean_at)))
+        return F.struct(
+            *(read(document, "$.a") for read in (documents.text_at, documents.number_at, documents.boolean_at))
+        )
 
-    nothing = ['{"a":null}', '{"a":[1]}', '{"A":1}', '{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},2', "{'a':1}", "", None]
+    nothing = [
+        '{"a":null}', '{"a":[1]}', '{"A":1}', '{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},2', "{'a':1}", "", None
+    ]
     expected = {'{"a":"1"}': ("1", None, None), ' {"a":1.5e1}\n': (None, 15.0, None), '{"a":true}': (None, None, True)}
     assert_maps(spark, typed, expected | dict.fromkeys(nothing, (None, None, None)))

@@ -43,7 +43,9 @@ def configured(spark, settings):
 )
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, name, pushed, column_count):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        (scan,) = re.findall(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", final_plan(QUERIES[name](spark, small_dir)))
+        (scan,) = re.findall(
+            r"PushedFilters: (.*), ReadSchema: struct<(.*)>", final_plan(QUERIES[name](spark, small_dir))
+        )
     assert pushed in scan[0]
     assert len(scan[1].split(",")) == column_count
 
@@ -102,14 +104,18 @@ class TestAKeyWithAThirdOfAllRowsIsSplit:
         )
 
     def test_when_events_find_their_changes(self, spark, rows, small_dir):
-        assert "skew=true" in final_plan(context.recent_config_changes(rows, load_table(spark, small_dir, "config_history")))
+        assert "skew=true" in final_plan(
+            context.recent_config_changes(rows, load_table(spark, small_dir, "config_history"))
+        )
 
     def test_when_events_find_their_costs(self, spark, rows, small_dir):
         assert "skew=true" in final_plan(context.cost_context(rows, load_table(spark, small_dir, "billing_line_items")))
 
     def test_when_requests_find_their_group(self, spark, rows, small_dir):
         requests = rows.withColumn("action", F.lit(remediation.CLOSE_GROUP))
-        assert "skew=true" in final_plan(remediation.remediation_plan(requests, load_table(spark, small_dir, "security_groups")))
+        assert "skew=true" in final_plan(
+            remediation.remediation_plan(requests, load_table(spark, small_dir, "security_groups"))
+        )
 
     def test_when_rows_find_their_regions_total(self, rows):
         daily = rows.selectExpr(

@@ -76,7 +76,9 @@ class TestEstimates:
     def test_flow_sizes(self, spark, request, folder):
         data_dir = request.getfixturevalue(folder)
         groups = grouped(traffic_sql.EGRESS_RECORDS, data_dir, ["dstport", "protocol"], "bytes")
-        for port, protocol, count, greatest, *estimates in traffic.approx_flow_size_percentiles(spark, data_dir).collect():
+        for port, protocol, count, greatest, *estimates in traffic.approx_flow_size_percentiles(
+            spark, data_dir
+        ).collect():
             sample = groups.pop((port, protocol))
             assert (count, greatest) == (len(sample), max(sample))
             assert_within_rank_error(sample, estimates, [0.5, 0.9, 0.99])
@@ -101,5 +103,7 @@ def test_distinct_estimates_hold_once_the_sketch_is_full(spark):
         "CAST(id DIV 2 + 100000 * (id % 2) AS STRING) AS destination_ip",
         "1L AS flow_count",
     )
-    estimates = sorted(row.destination_estimate for row in approximate_distinct_destinations(overlapping_days).collect())
+    estimates = sorted(
+        row.destination_estimate for row in approximate_distinct_destinations(overlapping_days).collect()
+    )
     assert estimates == pytest.approx([300_000, 300_000, 400_000], rel=0.05)

@@ -20,7 +20,9 @@ def daily_of(spark, rows):
 
 
 def on_days(costs, **columns):
-    return [line(f"2025-01-{day:02} 00:00:00", cost, amount=cost, **columns) for day, cost in enumerate(costs, 1) if cost]
+    return [
+        line(f"2025-01-{day:02} 00:00:00", cost, amount=cost, **columns) for day, cost in enumerate(costs, 1) if cost
+    ]
 
 
 def test_only_the_ten_listed_types_count_unless_prefixes_are_allowed(spark):
@@ -41,7 +43,9 @@ def test_a_flow_counts_in_the_hour_it_starts_in(spark):
 
 
 def test_egress_can_use_other_ranges_and_test_the_source(spark):
-    records = frame(spark, "flow_logs", [flow(bytes=1), flow(bytes=2, srcaddr="198.51.100.1"), flow(bytes=3, dstaddr="100.64.0.1")])
+    records = frame(
+        spark, "flow_logs", [flow(bytes=1), flow(bytes=2, srcaddr="198.51.100.1"), flow(bytes=3, dstaddr="100.64.0.1")]
+    )
     assert values(flows.egress_flows(records, internal_source=True), "bytes") == [1, 3]
     assert values(flows.egress_flows(records, ["10.0.0.0/8", "100.64.0.0/10"]), "bytes") == [1, 2]
 
@@ -54,7 +58,9 @@ def test_box_plot(spark):
 
 def test_equal_spenders_rank_by_id(spark):
     lines = [line(cost=cost, resource=name) for name, cost in [("c", "0.3"), ("b", "0.1"), ("b", "0.2"), ("a", "0.3")]]
-    assert values(cost_reports.top_spenders(daily_of(spark, lines), k=2), "place", "resource_id") == [(1, "a"), (2, "b")]
+    assert values(
+        cost_reports.top_spenders(daily_of(spark, lines), k=2), "place", "resource_id"
+    ) == [(1, "a"), (2, "b")]
 
 
 def test_a_breakdown_of_nothing_still_has_a_total(spark):
@@ -65,8 +71,12 @@ def test_a_breakdown_of_nothing_still_has_a_total(spark):
 def test_the_alarm_goes_off_strictly_above_its_threshold(spark):
     lines = lines_of(spark, on_days(["100", "100.01", "n/a", "150", "20"]) + on_days(["30"], service="S3"))
     alarm = alarms.cost_alarm(lines)
-    assert [state for _, state in values(alarm, "usage_date", "state")] == ["OK", "ALARM", "INSUFFICIENT_DATA", "ALARM", "OK"]
-    assert values(alarms.alarm_transitions(alarm), "usage_date", "state") == [(date(2025, 1, 2), "ALARM"), (date(2025, 1, 5), "OK")]
+    assert [state for _, state in values(alarm, "usage_date", "state")] == [
+        "OK", "ALARM", "INSUFFICIENT_DATA", "ALARM", "OK"
+    ]
+    assert values(alarms.alarm_transitions(alarm), "usage_date", "state") == [
+        (date(2025, 1, 2), "ALARM"), (date(2025, 1, 5), "OK")
+    ]
     assert values(alarms.cost_alarm(lines, AlarmRule(29.99, "S3")), "state") == ["ALARM"]
 
 
@@ -90,15 +100,27 @@ def test_changes_can_be_limited_to_a_lookback(spark):
 
 
 def test_routes_can_be_replaced(spark):
-    events = frame(spark, "workflow_events", [event(1, anomaly_type="EgressCostSpike"), event(2), event(3, anomaly_type=None)])
+    events = frame(
+        spark, "workflow_events", [event(1, anomaly_type="EgressCostSpike"), event(2), event(3, anomaly_type=None)]
+    )
     routed = triage.route_anomalies(events, {"EgressCostSpike": "analyze"})
     assert values(routed, "event_id", "route") == [(1, "analyze"), (2, "manual_review"), (3, "manual_review")]
 
 
 def test_alerts_take_any_table_of_analyses(spark):
-    rows = [event(1), event(2), event(3, resource_id=None), event(4, anomaly_type=None), event(5, anomaly_type="S3_Public_Access")]
-    analyses = spark.createDataFrame([(1, "A {resource_id} loop"), (2, ""), (9, "unrelated")], "event_id long, analysis string")
-    alerts = values(triage.alert_messages(frame(spark, "workflow_events", rows), analyses), "event_id", "kind", "message")
+    rows = [
+        event(1),
+        event(2),
+        event(3, resource_id=None),
+        event(4, anomaly_type=None),
+        event(5, anomaly_type="S3_Public_Access"),
+    ]
+    analyses = spark.createDataFrame(
+        [(1, "A {resource_id} loop"), (2, ""), (9, "unrelated")], "event_id long, analysis string"
+    )
+    alerts = values(
+        triage.alert_messages(frame(spark, "workflow_events", rows), analyses), "event_id", "kind", "message"
+    )
     assert [kind for _, kind, _ in alerts] == ["enriched", "analysis_failed", "analysis_failed", "manual_review"]
     assert "Cost Impact: $12.50\n" in alerts[0][2] and "---\nA {resource_id} loop\n\n" in alerts[0][2]
     assert alerts[3][2] == "Anomaly Type: N/A, Resource ID: i-1, Cost Impact: 12.50. Full details: {}"

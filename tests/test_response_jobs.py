@@ -10,7 +10,9 @@ from outfall.sources.readers import NoInputError, table_path
 from tests.builders import data_files, data_folder, event, group, permission, request, values
 
 OPEN = "0.0.0.0/0"
-GROUPS = [group("sg-1", permission("10.0.0.0/8"), permission(OPEN, port=22), permission("10.1.0.0/16", OPEN)), group("sg-2")]
+GROUPS = [
+    group("sg-1", permission("10.0.0.0/8"), permission(OPEN, port=22), permission("10.1.0.0/16", OPEN)), group("sg-2")
+]
 EVENTS = [
     *(event(1, resource_id="i-flaky") for _ in range(2)),
     event(2, None, resource_id="i-broken"),
@@ -28,7 +30,9 @@ REQUESTS = [
 
 @pytest.fixture
 def source(tmp_path):
-    folder = data_folder(tmp_path / "raw", security_groups=GROUPS, workflow_events=EVENTS, remediation_requests=REQUESTS)
+    folder = data_folder(
+        tmp_path / "raw", security_groups=GROUPS, workflow_events=EVENTS, remediation_requests=REQUESTS
+    )
     return lambda name: table_path(folder, name)
 
 
@@ -37,7 +41,9 @@ def test_triage_and_remediation_share_their_tables_and_repeat_nothing(spark, tmp
     for _ in range(2):
         response.run_triage(spark, source("workflow_events"), source("security_groups"), actions, queue, outbox)
         response.plan_remediation(spark, source("remediation_requests"), source("security_groups"), actions, outbox)
-    planned = values(spark.read.parquet(actions), "target", "public_access_block.block_public_acls", "revocations.rule_index")
+    planned = values(
+        spark.read.parquet(actions), "target", "public_access_block.block_public_acls", "revocations.rule_index"
+    )
     assert planned == [("logs", True, None), ("sg-1", None, [1, 2])]
     assert values(spark.read.parquet(queue), "event_id") == [1, 2]
     alerts = values(spark.read.parquet(outbox), "origin", "origin_id", "outcome", "message")
@@ -55,7 +61,9 @@ def test_revoking_twice_changes_the_copy_once(spark, tmp_path, source):
     second = response.preview_revocations(spark, source("remediation_requests"), copy.path)
     assert values(first, "rule_index", "effect") == [(0, "unchanged"), (1, "removed"), (2, "narrowed")]
     assert values(second, "effect") == ["unchanged"] * 2
-    assert values(copy.read(), "group_id", "permissions.cidrs") == [("sg-1", [["10.0.0.0/8"], ["10.1.0.0/16"]]), ("sg-2", [])]
+    assert values(copy.read(), "group_id", "permissions.cidrs") == [
+        ("sg-1", [["10.0.0.0/8"], ["10.1.0.0/16"]]), ("sg-2", [])
+    ]
     assert data_files(copy.path) == written
 
 

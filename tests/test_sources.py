@@ -35,9 +35,9 @@ def test_a_missing_required_column_is_named(spark, tmp_path):
 
 
 @pytest.mark.parametrize("start", [at("2025-01-07 00:30"), datetime(2025, 1, 7, 23, 30, 0, 5)])
-def test_billing_may_come_in_native_types(spark, tmp_path, start):
-    native = {name: value for name, value in line(start, 0.25, amount=4096).items() if "blended_cost" != name[-12:]}
-    pq.write_table(pa.Table.from_pylist([native | {"line_item_unblended_cost": 0.25}]), tmp_path / "lines.parquet")
+def test_billing_may_come_in_native_types_and_without_optional_columns(spark, tmp_path, start):
+    native = pa.Table.from_pylist([line(start, 0.25, amount=4096)])
+    pq.write_table(native.drop_columns(["line_item_blended_cost", "delivered_at"]), tmp_path / "lines.parquet")
     (row,) = values(daily_egress_costs(readers.read_billing(spark, str(tmp_path))))
     assert (row[0], *row[-2:]) == (date(2025, 1, 7), 0.25, 4096.0)
 
@@ -68,7 +68,9 @@ def test_a_log_tree_gives_each_file_whole_under_its_key(spark, tmp_path):
 
 @pytest.mark.parametrize("format_name", ["json", "text/csv"])
 def test_records_survive_being_written_and_read(spark, tmp_path, format_name):
-    texts = [None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", "a\nb", "a\r\nb", "#x", "null", "007", "\U0001f600"]
+    texts = [
+        None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", "a\nb", "a\r\nb", "#x", "null", "007", "\U0001f600"
+    ]
     types = {"text": "string", "day": "date", "amount": "double"}
     rows = [(text, date(2025, 1, 7), 0.1 + 0.2) for text in texts] + [(None, None, None)]
     written = spark.createDataFrame(rows, "text string, day date, amount double")
@@ -76,7 +78,9 @@ def test_records_survive_being_written_and_read(spark, tmp_path, format_name):
     assert_same_rows(records.read_records(spark, str(tmp_path / "out"), format_name, types).select(*types), written)
 
 
-@pytest.mark.parametrize("text", [json.dumps([{"a": 1}, {"a": 2}], indent=2), '{"a":1}\n{"a":2}\n', '[{"a":1},{"a":"2"}]'])
+@pytest.mark.parametrize(
+    "text", [json.dumps([{"a": 1}, {"a": 2}], indent=2), '{"a":1}\n{"a":2}\n', '[{"a":1},{"a":"2"}]']
+)
 def test_json_records_may_be_laid_out_in_any_way(spark, tmp_path, text):
     (tmp_path / "records.json").write_text(text)
     assert values(records.read_records(spark, str(tmp_path), "application/json", {"a": "double"})) == [(1.0,), (2.0,)]

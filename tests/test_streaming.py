@@ -64,6 +64,15 @@ def test_late_flow_files_merge_into_their_hour(spark, place, arrive):
     assert untouched < data_files(folders[1])
 
 
+def test_a_report_that_arrives_in_parts_replaces_its_dates_whole(spark, place, arrive):
+    folders = place("billing_restatements", "costs", "checkpoint")
+    arrive("billing_restatements", line(cost="1", delivered="2025-02-02"))
+    incremental.start_restatements(spark, *folders).awaitTermination()
+    arrive("billing_restatements", line(cost="2", delivered="2025-02-02"), line(cost="50", delivered="2025-02-01"))
+    run_and_repeat(incremental.start_restatements, spark, *folders)
+    assert values(spark.read.parquet(folders[1]), COST) == [3.0]
+
+
 def test_a_second_source_with_its_own_checkpoint_adds_to_the_same_table(spark, tmp_path, place):
     for name in ("east", "west"):
         write_file(tmp_path / name / "part.parquet", "billing_line_items", [line()])
@@ -80,7 +89,9 @@ def test_windows_close_once_and_the_backfill_completes_them(spark, place, arrive
         await_all(queries)
         return queries[0].lastProgress.stateOperators[0].numRowsTotal
 
-    arrive("flow_logs", flow("2025-02-01 01:00", packets=None), flow("2025-02-01 02:00"), flow("2025-02-01 06:00", delay=0))
+    arrive(
+        "flow_logs", flow("2025-02-01 01:00", packets=None), flow("2025-02-01 02:00"), flow("2025-02-01 06:00", delay=0)
+    )
     assert run() == 1
     closed = data_files(target)
     assert values(table.read(), "flow_hour") == [1, 2]
@@ -130,13 +141,17 @@ def test_copies_are_recognised_however_late_they_come(spark, place, arrive):
 
 def test_a_late_credit_revises_the_alarm(spark, place, arrive):
     folders = place("billing_line_items", "states", "outbox", "checkpoint")
-    arrive("billing_line_items", line("2024-12-31 00:00:00", "150"), line("2025-01-02 00:00:00", "150"), line(account="2"))
+    arrive(
+        "billing_line_items", line("2024-12-31 00:00:00", "150"), line("2025-01-02 00:00:00", "150"), line(account="2")
+    )
     run_and_repeat(monitors.start_cost_alarm, spark, *folders)
     arrive("billing_line_items", line("2024-12-31 00:00:00", "-50"))
     run_and_repeat(monitors.start_cost_alarm, spark, *folders)
     states = values(spark.read.parquet(folders[1]), "usage_date", "blended_cost_usd", "state", "is_transition")
     assert [state[1:] for state in states] == [(100, "OK", False), (150, "ALARM", True), (1, "OK", False)]
-    notices = [(outcome, subject[-10:]) for outcome, subject in values(spark.read.parquet(folders[2]), "outcome", "subject")]
+    notices = [
+        (outcome, subject[-10:]) for outcome, subject in values(spark.read.parquet(folders[2]), "outcome", "subject")
+    ]
     assert notices == [("ALARM", "2024-12-31"), ("ALARM", "2025-01-02"), ("OK", "2024-12-31")]
 
 
@@ -148,7 +163,9 @@ def test_a_late_record_moves_a_first_sighting_without_a_second_notice(spark, pla
     run_and_repeat(monitors.start_destination_watch, spark, *folders)
     known = values(spark.read.parquet(folders[1]), "vpc_id", "first_seen", "last_seen", "first_interface_id")
     assert known[0] == (None, at("2025-02-01"), at("2025-02-02"), "eni-9")
-    assert values(spark.read.parquet(folders[2]), "vpc_id", "first_seen") == [(None, at("2025-02-02")), ("vpc-1", at("2025-02-03"))]
+    assert values(spark.read.parquet(folders[2]), "vpc_id", "first_seen") == [
+        (None, at("2025-02-02")), ("vpc-1", at("2025-02-03"))
+    ]
 
 
 def test_a_redelivered_event_adds_no_alert(spark, tmp_path, place, arrive):
@@ -168,7 +185,9 @@ def test_the_streamed_outbox_holds_the_alerts_of_triage(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     outbox = streams.stream_alert_outbox(spark, data_dir).orderBy("event_id").toArrow()
     expected = run_sql(f"FROM ({response_sql.TRIAGE_WORKFLOW}) WHERE subject IS NOT NULL ORDER BY event_id", data_dir)
-    assert_same_rows(outbox.drop_columns(["alert_id", "message"]), expected.drop_columns(["anomaly_type", "resource_id"]))
+    assert_same_rows(
+        outbox.drop_columns(["alert_id", "message"]), expected.drop_columns(["anomaly_type", "resource_id"])
+    )
     assert len(outbox["alert_id"].unique()) == len(outbox)
     for message, resource_id in zip(outbox["message"].to_pylist(), expected["resource_id"].to_pylist(), strict=True):
         assert message and (resource_id or "") in message
@@ -191,12 +210,12 @@ def test_calls_reach_their_events_in_either_order(spark, place, arrive):
 
 
 def test_one_failing_query_stops_those_that_run_with_it(spark, place, arrive):
-    def fail(batch, number):
+    def fail(rows, batch):
         raise OSError("disk full")
 
     arrive("flow_logs", flow())
     records = file_stream(spark, *place("flow_logs"), FLOW_LOGS)
-    healthy = for_each_batch(records, lambda batch, number: None, *place("healthy"), "1 hour")
+    healthy = for_each_batch(records, lambda rows, batch: None, *place("healthy"), "1 hour")
     with pytest.raises(StreamingQueryException, match="disk full"):
         await_all([healthy, for_each_batch(records, fail, *place("failing"), "1 hour")])
     assert not healthy.isActive

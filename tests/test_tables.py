@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from outfall.sources import files
-from outfall.sources.tables import Layout, StoredTable
+from outfall.sources.tables import BatchId, Layout, StoredTable
 from tests.builders import data_files, values
 
 LAYOUT = Layout({"name": "string", "amount": "int", "day": "date"}, key=("name", "day"), partition_by=("day",))
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
+FIRST, SECOND = BatchId("stream", 0), BatchId("stream", 1)
 ROWS = [(None, 1, None), ("", 2, MONDAY), ("a", 3, TUESDAY)]
 
 
@@ -65,15 +66,15 @@ def test_replacing_everything_empties_stale_partitions(spark, table):
     assert values(spark.read.parquet(table.path)) == [("b", 9, TUESDAY)]
 
 
-def test_a_change_is_applied_once(table):
-    for change_id in ("first", "first", "second"):
-        table.rewrite(table.partitions(), add_ten, change_id)
-    assert values(table.read(), "amount") == [21, 22, 23]
+def test_a_batch_is_applied_once_whatever_happens_in_between(table):
+    for batch in (FIRST, BatchId("another stream", 0), None, FIRST):
+        table.rewrite(table.partitions(), add_ten, batch)
+    assert values(table.read(), "amount") == [31, 32, 33]
 
 
-@pytest.mark.parametrize("torn_file", ["staged.json", "published"])
+@pytest.mark.parametrize("torn_file", ["staged.json", "published.json"])
 def test_a_stop_while_noting_progress_loses_and_doubles_nothing(table, monkeypatch, torn_file):
-    table.rewrite(table.partitions(), add_ten, "earlier")
+    table.rewrite(table.partitions(), add_ten, FIRST)
     write_text = files.write_text
 
     def tear(spark, path, text):
@@ -84,8 +85,8 @@ def test_a_stop_while_noting_progress_loses_and_doubles_nothing(table, monkeypat
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(files, "write_text", tear)
-        table.rewrite(table.partitions(), add_ten, "stopped")
-    table.rewrite(table.partitions(), add_ten, "stopped")
+        table.rewrite(table.partitions(), add_ten, SECOND)
+    table.rewrite(table.partitions(), add_ten, SECOND)
     assert values(table.read(), "amount") == [21, 22, 23]
 
 
@@ -98,6 +99,6 @@ def test_a_stop_that_destroys_a_partition_is_repaired(spark, table, monkeypatch)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(StoredTable, "write", half_write)
-        table.rewrite(table.partitions(), add_ten, "stopped")
-    assert table.recover() == "stopped"
+        table.rewrite(table.partitions(), add_ten, SECOND)
+    assert SECOND.is_among(table.recover())
     assert values(table.read(), "amount") == [11, 12, 13]

@@ -23,7 +23,9 @@ def test_latest_items_equal_brute_force(spark, n, slice_seconds):
         return [number for time, number in sorted(known, reverse=True) if second is not None and time <= second][:n]
 
     items = spark.createDataFrame(history, "key string, second int, sequence int")
-    items = items.select("key", F.timestamp_seconds("second").alias("time"), "sequence", F.col("sequence").alias("item"))
+    items = items.select(
+        "key", F.timestamp_seconds("second").alias("time"), "sequence", F.col("sequence").alias("item")
+    )
     rows = spark.createDataFrame(requests, "id int, key string, second int")
     found = with_latest(rows, "latest", items, F.col("key"), F.timestamp_seconds("second"), n, slice_seconds)
     assert [(number, items or []) for number, items in values(found, "id", "latest")] == [
@@ -36,7 +38,9 @@ def test_best_items_in_a_span_equal_brute_force(spark, longest):
     pick, reach = random.Random(longest), 2 * longest + 10
     items = [(pick.choice(KEYS), pick.randint(-reach, reach), pick.randrange(200)) for _ in range(1500)]
     starts = [0, *(pick.randint(-reach, reach) for _ in range(200))]
-    spans = [(pick.choice(KEYS), first, first + length) for first in starts for length in (longest, pick.randint(0, longest))]
+    spans = [
+        (pick.choice(KEYS), first, first + length) for first in starts for length in (longest, pick.randint(0, longest))
+    ]
 
     expected = [
         (key, first, last, item, place)
