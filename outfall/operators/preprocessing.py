@@ -77,7 +77,7 @@ class Preprocessor:
         return F.coalesce(F.array_position(known, value), F.lit(len(values) if None in values else 0)).cast("int")
 
     def _one_hot(self, name: str) -> Column:
-        # A window over 0 … 0 1 0 … 0 shows the 1 at the wanted place, and misses it for place 0.
+        # A window over 0 ... 0 1 0 ... 0 shows the 1 at the wanted place, and misses it for place 0.
         size = len(self.categories[name])
         zeros = F.array_repeat(F.lit(0.0), size)
         return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), size + 2 - self._place(name), size)

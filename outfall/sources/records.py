@@ -14,7 +14,7 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 # Spark reads its null marker as null even when it is quoted, so the marker must not be the empty text.
 # Unquoted empty fields are null whatever the marker is. U+FFFF is reserved never to be a character.
-_CSV_READING = {**_CSV, "nullValue": "￿", "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_CSV_READING = {**_CSV, "nullValue": "\uffff", "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 _UNPARSED = "_corrupt_record"
 

@@ -17,7 +17,7 @@ TIMES = [
 NEAR_TYPES = [
     "EU-S3-Bytes-Out", "USW2-RDS-DataTransfer-Out-Bytes", "RDS-S3-Bytes-Out", "eu-S3-Bytes-Out", "S3-Bytes-Out ", None
 ]
-NAMES = [None, "", " ", "null", "None", "Shop", "café", "café", "\U0001f600", "～", 'a,"b"\\']
+NAMES = [None, "", " ", "null", "None", "Shop", "caf\u00e9", "caf\u00e9", "\U0001f600", "\uff5e", 'a,"b"\\']
 IDS = [
     INSTANCE,
     "arn:aws:s3:::logs",
@@ -165,7 +165,7 @@ CHANGES = [
 CALLS = [
     *(call(1, "2025-01-06 12:00", username=None) for _ in range(3)),
     call(2, "2025-01-06 11:59:59.999999"),
-    *(call(number, "2025-01-07 12:00", username="zoë {x} $1 \\") for number in (3, 4)),
+    *(call(number, "2025-01-07 12:00", username="zo\u00eb {x} $1 \\") for number in (3, 4)),
     *(call(5 + index, "2025-01-07", name) for index, name in enumerate(("", None))),
 ]
 

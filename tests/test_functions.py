@@ -24,7 +24,7 @@ def assert_maps(spark, function, expected: dict, kind="string") -> None:
 
 def test_amounts_are_finite_decimal_numbers(spark):
     readable = {" 1.5 ": "1.5", "-.5": "-0.5", "+2.": "2", "1.1647E-01": "0.11647", "1e20": "1e20"}
-    unreadable = ["", None, "n/a", "NaN", "Infinity", "1,204.50", "$1", "1\n", "0x10", "1e", "١", "1e999999999"]
+    unreadable = ["", None, "n/a", "NaN", "Infinity", "1,204.50", "$1", "1\n", "0x10", "1e", "\u0661", "1e999999999"]
     assert_maps(spark, amounts.parse_amount, {k: Decimal(v) for k, v in readable.items()} | dict.fromkeys(unreadable))
 
 

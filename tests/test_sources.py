@@ -59,7 +59,7 @@ def test_a_dataset_aligns_columns_by_name_and_needs_files(spark, tmp_path):
 
 def test_a_log_tree_gives_each_file_whole_under_its_key(spark, tmp_path):
     root = tmp_path / "landing zone"
-    bodies = {"logs/2025/02/01/a+b c%.log.gz": "x\r\ny\n", "logs/replayed/é.gz": "", "logs/plain.log": "z"}
+    bodies = {"logs/2025/02/01/a+b c%.log.gz": "x\r\ny\n", "logs/replayed/\u00e9.gz": "", "logs/plain.log": "z"}
     for key, body in bodies.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(gzip.compress(body.encode()) if key.endswith(".gz") else body.encode())
