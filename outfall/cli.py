@@ -17,6 +17,7 @@ from outfall.jobs import aggregation, analysis, audit, detection, ingestion, rep
 from outfall.operators.narratives import Model
 from outfall.plans.catalog import run_query
 from outfall.session import build_session
+from outfall.sources.readers import NoInputError
 from outfall.streaming import deduplication, incremental, monitors, windows
 from outfall.streaming import response as live_response
 from outfall.streaming.runtime import await_all
@@ -112,11 +113,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if the policy gate fails a plan, and 0 on any other success."""
-    options = build_parser().parse_args(argv)
+    """Run one subcommand. The exit status is 1 if the policy gate fails a plan, and 2 for unusable input."""
+    parser = build_parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     function = COMMANDS[options.command]
-    result = function(build_session(f"outfall {options.command}"), **_arguments(function, options))
+    try:
+        arguments = _arguments(function, options)
+        result = function(build_session(f"outfall {options.command}"), **arguments)
+    except (ValueError, NoInputError) as error:
+        parser.exit(2, f"outfall {options.command}: error: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, list):

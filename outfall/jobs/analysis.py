@@ -10,7 +10,7 @@ from outfall.operators.context import distinct_events
 from outfall.operators.narratives import Model
 from outfall.sources import files, stores
 from outfall.sources.readers import NoInputError, read_billing, read_input
-from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, AUDIT_EVENTS, CONFIG_HISTORY, WORKFLOW_EVENTS
+from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, ANY_EVENTS, AUDIT_EVENTS, CONFIG_HISTORY
 from outfall.sources.tables import StoredTable
 from outfall.workspace import materialize
 
@@ -31,7 +31,7 @@ def load_template(spark: SparkSession, template: str) -> str:
 
 
 def _events_to_analyze(spark: SparkSession, events: str) -> DataFrame:
-    return distinct_events(triage.on_route(read_input(spark, events, WORKFLOW_EVENTS), triage.ANALYZE))
+    return distinct_events(triage.on_route(read_input(spark, events, ANY_EVENTS), triage.ANALYZE))
 
 
 def build_prompts(

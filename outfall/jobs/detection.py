@@ -12,7 +12,7 @@ from outfall.jobs.aggregation import build_daily_costs
 from outfall.jobs.training import build_features, train_model
 from outfall.operators import alerts, context, triage
 from outfall.operators.billing import COST, COST_KEYS, USAGE
-from outfall.operators.detection import CostModel, anomaly_events
+from outfall.operators.detection import COST_SPIKE, CostModel, anomaly_events
 from outfall.operators.forest import ForestSettings
 from outfall.sources import records, stores
 from outfall.sources.readers import read_input, require_columns
@@ -68,10 +68,13 @@ def critical_alert_on_failure(spark: SparkSession, outbox: str, job: str) -> Ite
         raise
 
 
-def detect_latest_batch(spark: SparkSession, model: str, features: str, events: str, outbox: str) -> DataFrame:
+def detect_latest_batch(
+    spark: SparkSession, model: str, features: str, events: str, outbox: str, anomaly_type: str = COST_SPIKE
+) -> DataFrame:
     """Score the newest feature batch and raise an event for each anomaly. Meant to run on a timer.
 
-    Only that batch's folder is read. Without any batch there is nothing to do. Returns the scored rows.
+    Only that batch's folder is read. Without any batch there is nothing to do. The event table is a
+    source for triage, where ``anomaly_type`` decides the route. Returns the scored rows.
     """
     locations = {"model": model, "features": features, "events": events, "outbox": outbox}
     if missing := [name for name, location in locations.items() if not location]:
@@ -82,7 +85,7 @@ def detect_latest_batch(spark: SparkSession, model: str, features: str, events:
             newest = batches.read([partition]).drop("features")
             if not newest.isEmpty():
                 scored = materialize(CostModel.load(spark, model).score(newest))
-                stores.ANOMALY_EVENTS.at(spark, events).append_new(anomaly_events(scored))
+                stores.ANOMALY_EVENTS.at(spark, events).append_new(anomaly_events(scored, anomaly_type))
                 return scored
         return empty_rows(spark, stores.SCORES.columns)
 
@@ -106,7 +109,7 @@ def raise_alerts(
         .join(wording.select("event_id", "route", "subject", "message"), "event_id")
     )
     stores.ROUTED_ANOMALIES.at(spark, events).append_new(routed)
-    notices = alerts.with_origin(routed, "detection", "event_id", "event_time").withColumn("outcome", F.lit("notified"))
+    notices = alerts.with_origin(routed, "triage", "event_id", "event_time").withColumn("outcome", F.lit("notified"))
     stores.OUTBOX.at(spark, outbox).append_new(alerts.outbox_rows(notices))
     return routed
 

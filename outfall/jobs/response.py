@@ -7,14 +7,14 @@ from outfall.operators import alerts, remediation, security_groups, triage
 from outfall.operators.context import distinct_events
 from outfall.sources import stores
 from outfall.sources.readers import read_input
-from outfall.sources.schemas import REMEDIATION_REQUESTS, SECURITY_GROUPS, WORKFLOW_EVENTS
+from outfall.sources.schemas import ANY_EVENTS, REMEDIATION_REQUESTS, SECURITY_GROUPS
 from outfall.sources.tables import StoredTable
 from outfall.workspace import materialize
 
 
 def run_triage(spark: SparkSession, events: str, groups: str, actions: str, queue: str, outbox: str) -> DataFrame:
     """Route each anomaly event: plan its fix, queue it for analysis or hand it to a person, and alert."""
-    reported = distinct_events(read_input(spark, events, WORKFLOW_EVENTS))
+    reported = distinct_events(read_input(spark, events, ANY_EVENTS))
     outcomes = materialize(triage.triage(reported, read_input(spark, groups, SECURITY_GROUPS)))
     outcomes = alerts.with_origin(outcomes, "triage", "event_id", "event_time")
     stores.PLANNED_ACTIONS.at(spark, actions).append_new(remediation.planned_actions(outcomes))

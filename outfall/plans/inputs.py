@@ -55,6 +55,11 @@ def stored_hourly_flows(spark: SparkSession, data_dir: str) -> StoredTable:
     return aggregation.build_hourly_flows(spark, table_path(data_dir, "flow_logs"), new_folder(spark, "hourly-flows"))
 
 
+def with_numeric_ids(events: DataFrame) -> DataFrame:
+    """Jobs keep event ids as text. This gives them back the type that they have in the data folder."""
+    return events.withColumn("event_id", events["event_id"].cast("long"))
+
+
 def stored_prompts(spark: SparkSession, data_dir: str, template: str) -> StoredTable:
     """The prompt table, built by its job in a new folder."""
     names = ("workflow_events", "config_history", "audit_events", "billing_line_items")

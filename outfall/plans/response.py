@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outfall.jobs import response
 from outfall.operators import context, security_groups, triage
 from outfall.plans.costs import cost_outliers
-from outfall.plans.inputs import billing_lines, egress_traffic, flow_records, stored_prompts
+from outfall.plans.inputs import billing_lines, egress_traffic, flow_records, stored_prompts, with_numeric_ids
 from outfall.sources.readers import load_table, table_path
 from outfall.workspace import new_folder
 
@@ -47,7 +47,7 @@ def anomaly_context_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brief root-cause prompt of each event sent to analysis, as the prompt job stores it."""
-    return stored_prompts(spark, data_dir, "brief").read().select("event_id", "prompt")
+    return with_numeric_ids(stored_prompts(spark, data_dir, "brief").read()).select("event_id", "prompt")
 
 
 def outlier_change_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def triage_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "triage")
     sources = (table_path(data_dir, name) for name in ("workflow_events", "security_groups"))
     outcomes = response.run_triage(spark, *sources, f"{folder}/actions", f"{folder}/queue", f"{folder}/outbox")
-    return outcomes.select("event_id", "anomaly_type", "resource_id", "route", "outcome", "subject")
+    return with_numeric_ids(outcomes).select("event_id", "anomaly_type", "resource_id", "route", "outcome", "subject")
 
 
 def remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,8 @@ def _convert(column: Column, found: str, declared: str) -> Column:
         return F.substring_index(column.cast("string"), ".", 1)
     if (found, declared) == ("timestamp_ntz", "timestamp"):
         return F.concat(column.cast("string"), F.lit("Z")).cast("timestamp")
+    if found.startswith("struct") and declared == "string":
+        return F.to_json(column)
     return column.cast(declared)
 
 

@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -156,6 +156,10 @@ WORKFLOW_EVENTS = InputSchema(
     optional=("account_id", "cost_impact", "details"),
 )
 
+# What the response jobs read. Monitors number their events while the detector names its own, and text
+# ids hold both.
+ANY_EVENTS = replace(WORKFLOW_EVENTS, columns={**WORKFLOW_EVENTS.columns, "event_id": "string"})
+
 REMEDIATION_REQUESTS = InputSchema(
     "remediation requests",
     {

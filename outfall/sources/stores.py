@@ -211,11 +211,11 @@ PLANNED_ACTIONS = Layout(
 
 
 def _per_event(columns: dict[str, str]) -> Layout:
-    identity = {"event_id": "bigint", "event_time": "timestamp", "month": "date"}
+    identity = {"event_id": "string", "event_time": "timestamp", "month": "date"}
     return Layout(identity | columns, key=("event_id",), partition_by=("month",), derived=_month_of("event_time"))
 
 
-ANALYSIS_QUEUE = _per_event(dict(schemas.WORKFLOW_EVENTS.columns))
+ANALYSIS_QUEUE = _per_event(dict(schemas.ANY_EVENTS.columns))
 PROMPTS = _per_event({"prompt": "string"})
 NARRATIVES = _per_event({"analysis": "string", "error": "string"})
 
@@ -228,7 +228,7 @@ API_CALLS = Layout(
 
 CALL_CONTEXT = replace(
     API_CALLS,
-    columns={"event_id": "bigint", "resource_id": "string", "event_time": "timestamp", "calls": _CALLS, "day": "date"},
+    columns={"event_id": "string", "resource_id": "string", "event_time": "timestamp", "calls": _CALLS, "day": "date"},
     key=("event_id",),
 )
 

@@ -11,7 +11,7 @@ from outfall.operators.context import distinct_events, with_recent_calls
 from outfall.operators.triage import triage
 from outfall.sources import stores
 from outfall.sources.readers import concat_batches, read_input
-from outfall.sources.schemas import AUDIT_EVENTS, SECURITY_GROUPS, WORKFLOW_EVENTS
+from outfall.sources.schemas import ANY_EVENTS, AUDIT_EVENTS, SECURITY_GROUPS
 from outfall.sources.tables import BatchId
 from outfall.streaming.runtime import file_stream, for_each_batch
 from outfall.workspace import materialize
@@ -32,7 +32,7 @@ def start_alert_outbox(
         outcomes = triage(distinct_events(events), read_input(events.sparkSession, groups, SECURITY_GROUPS))
         stores.OUTBOX.at(events.sparkSession, outbox).append_new(alerts.outbox_rows(outcomes), made_from=events)
 
-    return for_each_batch(file_stream(spark, source, WORKFLOW_EVENTS), notify, checkpoint, interval)
+    return for_each_batch(file_stream(spark, source, ANY_EVENTS), notify, checkpoint, interval)
 
 
 def _with_neighbouring_day(rows: DataFrame, step: int) -> DataFrame:
@@ -78,6 +78,6 @@ def start_call_context(
         nearby_calls = calls.read(calls.partitions_of(_with_neighbouring_day(affected, -1)))
         context.upsert(materialize(with_recent_calls(affected, nearby_calls)))
 
-    event_stream = file_stream(spark, events, WORKFLOW_EVENTS).select(_EVENT_COLUMNS)
+    event_stream = file_stream(spark, events, ANY_EVENTS).select(_EVENT_COLUMNS)
     both = concat_batches(event_stream, file_stream(spark, audit_events, AUDIT_EVENTS))
     return for_each_batch(both, update, checkpoint, interval)

@@ -56,5 +56,6 @@ def test_a_named_query_is_shown_or_written(spark, run, tmp_path, odd_dir, capsys
     assert "total_cost_usd" in capsys.readouterr().out
     run("query", "--name", "top_spenders", "--data-dir", odd_dir, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
-    with pytest.raises(ValueError, match="top_spenders"):
+    with pytest.raises(SystemExit) as stopped:
         run("query", "--name", "nonsense", "--data-dir", odd_dir)
+    assert stopped.value.code == 2 and "top_spenders" in capsys.readouterr().err

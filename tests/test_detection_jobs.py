@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from outfall.jobs import detection, training
+from outfall.jobs import detection, response, training
 from outfall.operators import preprocessing
 from outfall.operators.billing import daily_egress_costs
 from outfall.operators.detection import CostModel, detect_anomalies, run_summary
@@ -61,6 +61,13 @@ def test_the_chain_raises_one_event_and_alert_however_often_it_runs(spark, chain
     ] == [151] * 3
 
 
+def test_triage_takes_the_detectors_events_and_knows_their_alerts(spark, chain, tmp_path):
+    groups = table_path(chain / "raw", "security_groups")
+    folders = (str(tmp_path / name) for name in ("actions", "queue", "outbox"))
+    response.run_triage(spark, str(chain / "events"), groups, *folders)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "outbox")), spark.read.parquet(str(chain / "outbox")))
+
+
 def test_training_writes_its_metrics(chain):
     metrics = json.loads((chain / "model" / "metrics.json").read_text())
     assert (metrics["training_status"], metrics["num_features"], metrics["n_estimators"]) == ("success", 9, 30)

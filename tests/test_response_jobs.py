@@ -45,7 +45,7 @@ def test_triage_and_remediation_share_their_tables_and_repeat_nothing(spark, tmp
         spark.read.parquet(actions), "target", "public_access_block.block_public_acls", "revocations.rule_index"
     )
     assert planned == [("logs", True, None), ("sg-1", None, [1, 2])]
-    assert values(spark.read.parquet(queue), "event_id") == [1, 2]
+    assert values(spark.read.parquet(queue), "event_id") == ["1", "2"]
     alerts = values(spark.read.parquet(outbox), "origin", "origin_id", "outcome", "message")
     assert [alert[1:3] for alert in alerts] == [
         *[("3", "planned"), ("4", "no_action"), ("5", "failed")],
@@ -97,8 +97,8 @@ def test_each_event_is_narrated_and_alerted_on_once(spark, tmp_path, source):
         analysis.alert_on_narratives(spark, sources[0], narratives, outbox)
     assert sorted(path.stem for path in calls.iterdir()) == ["i-broken"] * 3 + ["i-flaky"] * 2
     assert values(stored.read(), "event_id", "analysis", "error") == [
-        (1, "A backup loop on i-flaky.", None),
-        (2, None, "TimeoutError: no answer"),
+        ("1", "A backup loop on i-flaky.", None),
+        ("2", None, "TimeoutError: no answer"),
     ]
     enriched, failed = values(spark.read.parquet(outbox), "origin_id", "outcome", "message")
     assert (enriched[1], failed[1]) == ("enriched", "analysis_failed")

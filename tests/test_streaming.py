@@ -203,7 +203,7 @@ def test_calls_reach_their_events_in_either_order(spark, place, arrive):
     arrive("audit_events", call(9, "2025-01-06 23:00"), call(5, "2025-01-06 15:00"), call(8, "2025-01-06 12:00", "i-2"))
     run_and_repeat(response.start_call_context, spark, *folders)
     context = values(by_recency(spark.read.parquet(folders[2]), "calls"), "event_id", "recency", "audit_id")
-    assert [(event_id, audit_id) for event_id, _, audit_id in context] == [
+    assert [(int(event_id), audit_id) for event_id, _, audit_id in context] == [
         *((1, audit_id) for audit_id in (9, 5, 4, 3, 2)),
         *[(2, 8), (3, None), (4, 1)],
     ]
