@@ -1,5 +1,6 @@
 """What all streaming jobs share: a file source, and a checkpointed handler for each batch."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,10 @@ from outfall.sources.readers import NoInputError, conform, read_dataset, scan_op
 from outfall.sources.schemas import InputSchema, ddl
 from outfall.sources.tables import BatchId
 
+logger = logging.getLogger(__name__)
+
+_POLL_SECONDS = 5
+
 
 def file_stream(spark: SparkSession, folder: str, schema: InputSchema, require: Sequence[str] = ()) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, each read once, in the declared schema.
@@ -41,11 +46,27 @@ def for_each_batch(
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Spark drops rows behind a watermark silently, so each batch that did so is logged.
+    """
+    reported = set()
     try:
         running = queries
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for query_id, number in (dropping := _dropping_batches(queries)) - reported:
+                logger.warning("Batch %d of stream %s dropped rows whose window had closed.", number, query_id)
+            reported = dropping
     finally:
         for query in queries:
             query.stop()
+
+
+def _dropping_batches(queries: Sequence[StreamingQuery]) -> set[tuple[str, int]]:
+    return {
+        (query.id, progress.batchId)
+        for query in queries
+        for progress in query.recentProgress
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    }

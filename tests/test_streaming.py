@@ -117,6 +117,15 @@ def test_windows_close_once_and_the_backfill_completes_them(spark, place, arrive
     assert {path for path in closed if "hour=2" in str(path)} < repaired == data_files(target)
 
 
+def test_a_file_out_of_delivery_order_is_reported(spark, place, arrive, caplog):
+    folders = place("flow_logs", "windows", "late", "checkpoint")
+    for start in ("2025-02-02", "2025-02-01"):
+        assert "dropped rows" not in caplog.text
+        arrive("flow_logs", flow(start))
+        await_all(windows.start_hourly_windows(spark, *folders))
+    assert caplog.text.count("dropped rows") == 1
+
+
 def test_late_records_of_a_repeated_batch_are_set_aside_once(spark, tmp_path, place, arrive):
     folders = place("flow_logs", "windows", "late", "checkpoint")
     arrive("flow_logs", flow(delay=90_000), flow(delay=90_000))
