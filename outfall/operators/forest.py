@@ -18,6 +18,7 @@ from outfall.functions.identifiers import row_hash
 from outfall.operators import trees
 from outfall.operators.joins import broadcast_if_small, first_per_group, lookup
 from outfall.operators.quantiles import exact_quantiles
+from outfall.operators.trees import PackedForest, as_matrix, grow_tree
 from outfall.sources.schemas import ddl
 from outfall.workspace import materialize
 
@@ -82,22 +83,18 @@ def draw_samples(
     # Fewer than max_samples of this many expected candidates has a probability below 1e-30.
     chance = (2 * settings.max_samples + 100) / row_count
     skipped_trees = F.floor(F.log(_uniform("identity")) / F.log1p(-chance))
-    return first_per_group(
+    candidates = (
         rows.withColumn("identity", row_hash(settings.seed, keys))
         .withColumn("first_tree", F.when(chance < 1, skipped_trees).otherwise(0))
         .where(F.col("first_tree") < settings.n_estimators)
         .withColumn("tree_id", F.explode(F.sequence(F.col("first_tree").cast("int"), F.lit(settings.n_estimators - 1))))
         .where((F.col("tree_id") == F.col("first_tree")) | (_uniform("identity", "tree_id") < chance))
-        .select(*by, "tree_id", F.xxhash64("tree_id", "identity").alias("priority"), "features"),
-        (*by, "tree_id"),
-        ["priority"],
-        settings.max_samples,
-    ).select(*by, "tree_id", "features")
+        .select(*by, "tree_id", F.xxhash64("tree_id", "identity").alias("priority"), "features")
+    )
+    return first_per_group(candidates, (*by, "tree_id"), ["priority"], settings.max_samples).drop("priority", "place")
 
 
 def _grow(samples: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
-    grow_tree, as_matrix = trees.grow_tree, trees.as_matrix
-
     def grow(sample: pa.Table) -> pa.Table:
         nodes = grow_tree(as_matrix(sample["features"]), seed, sample["tree_id"][0].as_py())
         for name in by:
@@ -119,11 +116,11 @@ def fit_isolation_forest(rows: DataFrame, keys: Sequence[str], settings: ForestS
 
 def raw_scores(spark: SparkSession, nodes: pa.Table, features: Column, tree_counts: Sequence[int]) -> Column:
     """An array with the raw score of ``features`` under the forest's first k trees, for each k given."""
-    forest, as_matrix = spark.sparkContext.broadcast(cloudpickle.dumps(trees.PackedForest(nodes))), trees.as_matrix
+    shared_nodes = spark.sparkContext.broadcast(nodes)
 
     @F.arrow_udf("array<double>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed = cloudpickle.loads(forest.value)
+        packed = PackedForest(shared_nodes.value)
         for vectors in batches:
             scores = packed.raw_scores(as_matrix(vectors), tree_counts)
             yield pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(tree_counts)), scores.ravel())
@@ -181,12 +178,12 @@ def fit_and_score_groups(
     The forests together grow with the data, so they are neither collected nor broadcast. Each group is
     cut into slices of bounded size, and each slice meets its own copy of the group's forest in a shuffle.
     """
-    packed_forest, as_matrix, tree_counts = trees.PackedForest, trees.as_matrix, [settings.n_estimators]
+    tree_counts = [settings.n_estimators]
 
     def score(members: pa.Table, nodes: pa.Table) -> pa.Table:
         scores = pa.nulls(len(members), pa.float64())
         if len(members) and len(nodes):
-            scores = pa.array(packed_forest(nodes).raw_scores(as_matrix(members["features"]), tree_counts)[:, 0])
+            scores = pa.array(PackedForest(nodes).raw_scores(as_matrix(members["features"]), tree_counts)[:, 0])
         return members.drop_columns(["features", "slice"]).append_column("raw_score", scores)
 
     rows = materialize(rows)

@@ -43,10 +43,13 @@ def with_latest(
     items = (
         history.where(F.col("time").isNotNull())
         .select(F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", "item")
-        .join(requests, "_key", "left_semi")
+        .join(requests.select("_key").distinct(), "_key", "left_semi")
     )
+    # No slice can divide items of the same instant, but only the last n of those can ever be wanted.
     timeline = (
-        items.unionByName(requests, allowMissingColumns=True)
+        first_per_group(items, ("_key", "_time"), [F.desc("sequence")], n)
+        .drop("place")
+        .unionByName(requests, allowMissingColumns=True)
         .withColumn("slice", F.col("_time") - F.pmod("_time", slice_seconds * MICROS))
         .withColumn("is_request", F.col("item").isNull())
         .repartition("_key", "slice")
@@ -93,19 +96,22 @@ def best_in_span(spans: DataFrame, items: DataFrame, n: int, longest_span: int)
     def fits(cell: str, seconds: Column) -> Column:
         return (F.col(cell) * seconds >= first) & ((F.col(cell) + 1) * seconds - 1 <= last)
 
+    each_width = F.explode(F.lit(widths).cast("array<long>"))
     ends = F.array_distinct(F.array(*(F.floor(end / (width * _CHILDREN)) for end in (first, last))))
     parents = (
         spans.select("key", "first", "last")
         .distinct()
-        .withColumn("width", F.explode(F.lit(widths).cast("array<long>")))
+        .withColumn("width", each_width)
         .withColumn("parent", F.explode(ends))
         .where(~fits("parent", width * _CHILDREN))
     )
-    nearby = items.withColumn("parent", F.floor(F.col("second") / (widths[-1] * _CHILDREN))).join(
-        parents.where(width == widths[-1]), ["key", "parent"], "left_semi"
+    searched = parents.where(width == widths[-1]).select("key", "parent").distinct()
+    cells = (
+        items.withColumn("parent", F.floor(F.col("second") / (widths[-1] * _CHILDREN)))
+        .join(searched, ["key", "parent"], "left_semi")
+        .withColumn("width", each_width)
+        .select("key", "width", F.floor(F.col("second") / width).alias("cell"), "item")
     )
-    cells = nearby.select("key", "second", "item", F.explode(F.lit(widths).cast("array<long>")).alias("width"))
-    cells = cells.select("key", "width", F.floor(F.col("second") / width).alias("cell"), "item")
     leaders = first_per_group(cells, ("key", "width", "cell"), ["item"], n)
     leaders = leaders.withColumn("parent", F.floor(F.col("cell") / _CHILDREN))
     candidates = parents.join(leaders, ["key", "width", "parent"]).where(fits("cell", width))

@@ -1,7 +1,9 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +15,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir() or ""
+    if named and not posixpath.dirname(current).endswith(posixpath.normpath(urlsplit(named).path)):
+        context.setCheckpointDir(named)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="outfall-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="outfall-"))
     return context.getCheckpointDir()
 
 

@@ -4,7 +4,7 @@ import gzip
 import json
 from datetime import date, datetime
 from types import SimpleNamespace
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -86,14 +86,18 @@ def test_json_records_may_be_laid_out_in_any_way(spark, tmp_path, text):
     assert values(records.read_records(spark, str(tmp_path), "application/json", {"a": "double"})) == [(1.0,), (2.0,)]
 
 
-def cluster_session(settings: dict):
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+def cluster_session(settings: dict, current: str | None = None):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": current})
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster_session({}))
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+
+
+@pytest.mark.parametrize(("current", "is_set"), [(None, True), ("file:/tmp/1", True), ("hdfs://host/shared/1", False)])
+def test_the_named_folder_is_used_and_set_only_once(current, is_set):
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}, current)
     workspace.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///shared/")] * is_set
