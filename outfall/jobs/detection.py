@@ -15,22 +15,18 @@ from outfall.operators.billing import COST, COST_KEYS, USAGE
 from outfall.operators.detection import COST_SPIKE, CostModel, anomaly_events
 from outfall.operators.forest import ForestSettings
 from outfall.sources import records, stores
-from outfall.sources.readers import read_input, require_columns
+from outfall.sources.readers import conform, read_dataset, read_input, require_columns
 from outfall.sources.schemas import AUDIT_EVENTS, CONFIG_HISTORY
 from outfall.sources.tables import StoredTable, empty_rows
 from outfall.workspace import materialize
 
 
-def store_scores(rows: DataFrame, model: str, target: str) -> StoredTable:
-    """Score daily cost rows with the saved model, and make them the content of the score table."""
-    table = stores.SCORES.at(rows.sparkSession, target)
-    table.replace_all(CostModel.load(rows.sparkSession, model).score(rows))
-    return table
-
-
 def score_features(spark: SparkSession, model: str, features: str, target: str) -> StoredTable:
     """Score all stored feature rows with the saved model."""
-    return store_scores(stores.FEATURES.at(spark, features).read(), model, target)
+    rows = conform(read_dataset(spark, features), stores.DAILY_COST_ROWS)
+    table = stores.SCORES.at(spark, target)
+    table.replace_all(CostModel.load(spark, model).score(rows), clustered=True)
+    return table
 
 
 def score_record_files(

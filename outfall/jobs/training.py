@@ -28,7 +28,7 @@ def build_features(spark: SparkSession, daily_costs: str, target: str) -> Stored
     # Vectors mean nothing without the preprocessor that made them, so it is withdrawn while they change.
     name, pointer = uuid.uuid4().hex, f"{target}/_preprocessors/current.json"
     files.write_json(spark, pointer, {})
-    table.replace_all(preprocessor.transform(rows))
+    table.replace_all(preprocessor.transform(rows), clustered=True)
     preprocessor.save(spark, f"{target}/_preprocessors/{name}")
     files.write_json(spark, pointer, {"name": name})
     return table

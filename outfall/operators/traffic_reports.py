@@ -139,18 +139,20 @@ def sustained_transfers(records: DataFrame, gap_seconds: int = 600, min_seconds:
 
 
 def sightings(records: DataFrame) -> DataFrame:
-    """When each network first and last sent to each outside address, and from which interface first."""
-    seen = F.timestamp_seconds("start_epoch")
-    per_interface = (
-        egress_traffic(records)
-        .groupBy("vpc_id", "destination_ip", F.col("network_interface_id").alias("first_interface_id"))
-        .agg(F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
+    """Each egress record as a sighting of its destination by its network."""
+    return egress_traffic(records).select(
+        "vpc_id",
+        "destination_ip",
+        *(F.timestamp_seconds("start_epoch").alias(name) for name in ("first_seen", "last_seen")),
+        F.col("network_interface_id").alias("first_interface_id"),
     )
-    return merge_sightings(per_interface)
 
 
 def merge_sightings(rows: DataFrame) -> DataFrame:
-    """Combine :func:`sightings` of the same pairs. Merging a sighting twice changes nothing."""
+    """When each network first and last sent to each address, and from which interface first.
+
+    The result can be merged with further :func:`sightings`, and merging one twice changes nothing.
+    """
     earliest = F.min(F.struct("first_seen", "first_interface_id"))
     return rows.groupBy("vpc_id", "destination_ip").agg(
         earliest["first_seen"].alias("first_seen"),

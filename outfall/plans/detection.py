@@ -31,7 +31,9 @@ def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource-day scored by a saved model, with the most unusual one percent flagged."""
     folder, rows = new_folder(spark, "scoring"), usable_rows(spark, data_dir)
     CostModel.fit(rows).save(spark, f"{folder}/model")
-    return jobs.store_scores(rows, f"{folder}/model", f"{folder}/scores").read()
+    scores = stores.SCORES.at(spark, f"{folder}/scores")
+    scores.write(CostModel.load(spark, f"{folder}/model").score(rows))
+    return scores.read()
 
 
 def record_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

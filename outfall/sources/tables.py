@@ -100,10 +100,11 @@ class StoredTable:
             return empty_rows(self.spark, self.layout.columns)
         return self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path).parquet(*folders)
 
-    def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+    def write(self, rows: DataFrame, mode: str = "overwrite", clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone, or ``append``.
 
-        Both ways of arranging the rows spread a large partition over many tasks and files.
+        Rows are shuffled so that a small partition gets one file and a large one many tasks. Rows that are
+        ``clustered`` already, having been read from a table that is partitioned alike, stay where they are.
         """
         partition_by, order_by = self.layout.partition_by, self.layout.order_by
         rows = self._in_layout(rows)
@@ -111,14 +112,14 @@ class StoredTable:
             spread = F.xxhash64(*self.layout.key)
             rows = rows.repartitionByRange(*partition_by, *order_by, spread)
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
-        else:
+        elif not clustered:
             rows = rows.hint("rebalance", *partition_by)
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(partition_by))
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the table's only rows."""
         before = set(self.partitions())
-        self.write(rows)
+        self.write(rows, clustered=clustered)
         if before:
             self._empty(before - set(self.partitions_of(rows)))
 

@@ -10,6 +10,7 @@ from outfall.sources import stores
 from outfall.sources.schemas import FLOW_LOGS
 from outfall.sources.tables import BatchId
 from outfall.streaming.runtime import file_stream, for_each_batch
+from outfall.workspace import materialize
 
 
 def _hourly_tally(records: DataFrame, name: str) -> DataFrame:
@@ -30,10 +31,11 @@ def start_flow_deduplication(
     """
 
     def keep_first(records: DataFrame, batch: BatchId) -> None:
-        kept = stores.UNIQUE_FLOW_RECORDS.at(records.sparkSession, target)
-        kept.append_new(first_deliveries(records), made_from=records)
-        tally = _hourly_tally(records, "delivered").withColumn("batch", F.lit(batch.number))
+        tally = materialize(_hourly_tally(records, "delivered").withColumn("batch", F.lit(batch.number)))
         stores.DELIVERY_TALLIES.at(records.sparkSession, tallies).write(tally)
+        hours = tally.select(F.unix_seconds("hour_start").alias("start_epoch"))
+        kept = stores.UNIQUE_FLOW_RECORDS.at(records.sparkSession, target)
+        kept.append_new(first_deliveries(records), made_from=hours)
 
     return for_each_batch(file_stream(spark, source, FLOW_LOGS), keep_first, checkpoint, interval)
 

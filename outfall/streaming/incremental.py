@@ -10,31 +10,39 @@ from outfall.operators import billing, flows
 from outfall.sources import stores
 from outfall.sources.readers import read_billing
 from outfall.sources.schemas import BILLING, FLOW_LOGS
-from outfall.sources.tables import BatchId, StoredTable
-from outfall.streaming.runtime import file_stream, for_each_batch
+from outfall.sources.tables import BatchId, Layout
+from outfall.streaming.runtime import BatchHandler, file_stream, for_each_batch
 from outfall.workspace import materialize
 
 
-def _add_sums(table: StoredTable, sums: DataFrame, add_up: Callable[[DataFrame], DataFrame], batch: BatchId) -> None:
-    """Add a batch's sums to the partitions they fall into, unless they were added before a stop."""
-    sums = materialize(sums)
+def _adding_to(layout: Layout, target: str, add_up: Callable[[DataFrame], DataFrame]) -> BatchHandler:
+    """A handler that adds a batch's sums to the partitions they fall into, unless it did so before a stop."""
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return with_processing_time(add_up(stored.select(sums.columns).unionByName(sums)))
+    def add(rows: DataFrame, batch: BatchId) -> None:
+        table, sums = layout.at(rows.sparkSession, target), materialize(add_up(rows))
 
-    table.rewrite(table.partitions_of(sums), merged, batch)
+        def merged(stored: DataFrame) -> DataFrame:
+            return with_processing_time(add_up(stored.select(sums.columns).union(sums)))
+
+        table.rewrite(table.partitions_of(sums), merged, batch)
+
+    return add
 
 
 def start_daily_costs(
     spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Merge each new billing delivery into the daily cost table, however late its lines are."""
+    lines = billing.egress_costs(file_stream(spark, source, BILLING)).select(*billing.DAILY_COST_COLUMNS)
+    return for_each_batch(lines, _adding_to(stores.DAILY_COSTS, target, billing.sum_costs), checkpoint, interval)
 
-    def merge(lines: DataFrame, batch: BatchId) -> None:
-        table = stores.DAILY_COSTS.at(lines.sparkSession, target)
-        _add_sums(table, billing.daily_egress_costs(lines), billing.sum_costs, batch)
 
-    return for_each_batch(file_stream(spark, source, BILLING), merge, checkpoint, interval)
+def start_hourly_flows(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Merge each new flow file into the hourly flow table, however late its records are."""
+    traffic = flows.egress_traffic(file_stream(spark, source, FLOW_LOGS)).select(*flows.HOURLY_FLOW_COLUMNS)
+    return for_each_batch(traffic, _adding_to(stores.HOURLY_FLOWS, target, flows.sum_traffic), checkpoint, interval)
 
 
 def start_restatements(
@@ -52,16 +60,5 @@ def start_restatements(
         for delivery in deliveries(new_lines):
             apply_report(all_lines.where(delivery), table)
 
-    return for_each_batch(file_stream(spark, source, BILLING, require=("delivered_at",)), restate, checkpoint, interval)
-
-
-def start_hourly_flows(
-    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Merge each new flow file into the hourly flow table, however late its records are."""
-
-    def merge(records: DataFrame, batch: BatchId) -> None:
-        table = stores.HOURLY_FLOWS.at(records.sparkSession, target)
-        _add_sums(table, flows.hourly_egress_flows(records), flows.sum_traffic, batch)
-
-    return for_each_batch(file_stream(spark, source, FLOW_LOGS), merge, checkpoint, interval)
+    arrivals = file_stream(spark, source, BILLING, require=("delivered_at",)).select("delivered_at")
+    return for_each_batch(arrivals, restate, checkpoint, interval)

@@ -42,7 +42,7 @@ def start_cost_alarm(
         states = stores.ALARM_STATES.at(lines.sparkSession, target)
         if batch.is_among(states.recover()):
             return
-        arrived = materialize(alarms.judge_days(alarms.watched_costs(lines, rule), rule))
+        arrived = materialize(alarms.judge_days(lines, rule))
         known = lookup(states.read(), arrived.select("account_id").distinct(), ["account_id"], "left_semi")
         judged = alarms.mark_transitions(alarms.judge_days(known.drop("is_transition").unionByName(arrived), rule))
         outcome = F.struct("blended_cost", "state", "is_transition")
@@ -52,8 +52,8 @@ def start_cost_alarm(
         stores.OUTBOX.at(lines.sparkSession, outbox).append_new(_alarm_notices(changed, rule, batch))
         states.upsert(changed, batch)
 
-    lines = file_stream(spark, source, BILLING, require=ACCOUNT_COST_COLUMNS)
-    return for_each_batch(lines, revise, checkpoint, interval)
+    watched = alarms.watched_costs(file_stream(spark, source, BILLING, require=ACCOUNT_COST_COLUMNS), rule)
+    return for_each_batch(watched, revise, checkpoint, interval)
 
 
 def _alarm_notices(changed: DataFrame, rule: AlarmRule, batch: BatchId) -> DataFrame:
@@ -98,10 +98,10 @@ def start_destination_watch(
 ) -> StreamingQuery:
     """Keep the outside addresses that each network has sent to, with one notice for each new pair."""
 
-    def record(records: DataFrame, batch: BatchId) -> None:
-        seen = materialize(sightings(records))
+    def record(arrived: DataFrame, batch: BatchId) -> None:
+        seen = materialize(merge_sightings(arrived))
         stores.KNOWN_DESTINATIONS.at(seen.sparkSession, notices).append_new(seen)
         known = stores.KNOWN_DESTINATIONS.at(seen.sparkSession, target)
         known.rewrite(known.partitions_of(seen), lambda stored: merge_sightings(stored.unionByName(seen)))
 
-    return for_each_batch(file_stream(spark, source, FLOW_LOGS), record, checkpoint, interval)
+    return for_each_batch(sightings(file_stream(spark, source, FLOW_LOGS)), record, checkpoint, interval)

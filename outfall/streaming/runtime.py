@@ -12,6 +12,8 @@ from outfall.sources.tables import BatchId
 
 logger = logging.getLogger(__name__)
 
+BatchHandler = Callable[[DataFrame, BatchId], None]
+
 _POLL_SECONDS = 5
 
 
@@ -33,10 +35,11 @@ def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> Da
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, BatchId], None], checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Call ``handle`` with each batch and its id. After a stop, the last batch may be handed over again."""
+def for_each_batch(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Call ``handle`` with each batch and its id. After a stop, the last batch may be handed over again.
+
+    Nothing that the handler does is pushed down to the files, so filter and select on ``stream``.
+    """
 
     def identify(rows: DataFrame, number: int) -> None:
         # Spark keeps a query's id in its checkpoint, so it is the same after a restart.

@@ -1,6 +1,7 @@
 """Every named query whose result SQL can state equals that SQL, on ordinary and on awkward rows."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -39,10 +40,27 @@ def sql_of(name: str) -> str:
     return OTHER_NAMES.get(name) or getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """A future for each selected case. Queries over few rows mostly wait, so several run at a time."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    # PySpark sets up its support for batch handlers on first use, in a way that is not thread-safe.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(lambda rows, number: None)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_equals_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(sql_of(name), data_dir)
+def test_query_equals_its_sql(results, request, name, folder):
+    expected = run_sql(sql_of(name), request.getfixturevalue(folder))
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
