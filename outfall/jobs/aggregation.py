@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outfall.functions.addresses import PRIVATE_RANGES
 from outfall.operators import billing, flows
-from outfall.operators.joins import lookup
+from outfall.operators.joins import broadcast_if_small, lookup
 from outfall.sources import stores
 from outfall.sources.readers import read_billing, read_flow_logs
 from outfall.sources.tables import StoredTable
@@ -84,12 +84,11 @@ def apply_report(report: DataFrame, table: StoredTable, run_time: datetime | Non
     dates before it writes them, and may write them again, so repeating it completes a stopped attempt.
     """
     ledger = stores.APPLIED_REPORTS.at(table.spark, f"{table.path}/_restatements/ledger")
-    listed = materialize(billing.restated_dates(report))
     claims = ledger.read().toDF("claimed_date", "claimed_at")
     superseded = (F.col("usage_date") == F.col("claimed_date")) & (F.col("delivered_at") < F.col("claimed_at"))
-    current = materialize(listed.join(claims, superseded, "left_anti"))
+    current = materialize(billing.restated_dates(report).join(claims, superseded, "left_anti"))
     ledger.append_new(current)
 
-    lines = lookup(billing.egress_costs(report), current, ["usage_date", "delivered_at"], "left_semi")
+    lines = lookup(billing.egress_costs(report), broadcast_if_small(current), ["usage_date"], "left_semi")
     replacement = with_processing_time(billing.sum_costs(lines), run_time)
     table.rewrite(table.partitions_of(current), lambda stored: replacement)

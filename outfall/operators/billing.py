@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outfall.functions.amounts import exact_sum, parse_amount, total
 from outfall.functions.text import has_text
 from outfall.functions.times import billing_date, billing_hour
-from outfall.operators.joins import lookup
+from outfall.operators.joins import broadcast_if_small, lookup
 
 # The usage types under which outbound data is billed.
 EGRESS_USAGE_TYPES = (
@@ -143,7 +143,7 @@ def restatement_deltas(billing: DataFrame, restatements: DataFrame) -> DataFrame
 
     Both versions go through one aggregation, so null keys meet and costs are compared as exact sums.
     """
-    newest = restated_dates(restatements)
+    newest = broadcast_if_small(restated_dates(restatements))
     old = lookup(egress_costs(billing), newest, ["usage_date"], "left_semi")
     new = lookup(egress_costs(restatements), newest, ["usage_date", "delivered_at"], "left_semi")
     versions = old.select(*COST_KEYS, F.col(COST).alias("old"), F.lit(False).alias("restated")).unionByName(

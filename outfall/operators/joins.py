@@ -12,20 +12,21 @@ BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialize and count a table of short rows, and mark it for broadcast if it is small enough.
+    """Materialize and count a table of short rows. Joins broadcast it if it is small, and shuffle it if not.
 
-    Adaptive execution would broadcast it too, but only after it has begun to shuffle the large side.
+    Left alone, Spark goes by an estimate that knows nothing of aggregation or explosion, and corrects it
+    only after it has begun to shuffle the large side.
     """
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return table.hint("broadcast" if table.count() <= max_rows else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Give each row the other columns of the one ``table`` row with its keys. Null matches null.
+    """Join each row to the one ``table`` row with its keys. Null matches null.
 
-    ``table`` is usually an aggregate over the same keys. A plain join would reuse that aggregate's
-    partitioning, and adaptive execution cannot split a hot key when it does. The null-safe comparison
-    gives both sides an exchange of their own, so a small table is broadcast and a hot key is split.
+    Adaptive execution does not split a hot key if the join shares its partitioning with an aggregate
+    before it or a window after it. The null-safe comparison gives the join exchanges of its own, so a
+    small table is broadcast and a hot key is split.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -17,6 +17,7 @@ from outfall.functions.addresses import (
 from outfall.functions.times import epoch_date
 from outfall.operators.flows import accepted_flows
 from outfall.operators.graph import nearest_origins
+from outfall.operators.joins import broadcast_if_small
 from outfall.workspace import materialize
 
 # Ranges are filed under each /16 block that they touch, which turns a range test into an equi-join.
@@ -50,7 +51,7 @@ def _mark_in_range(records: DataFrame, name: str, vpc_ranges: DataFrame, scope:
         F.shiftright(address, _BLOCK_BITS) == found["block"],
         address.between(found["first"], found["last"]),
     ]
-    joined = records.join(_widest_ranges(vpc_ranges, scope), matches, "left")
+    joined = records.join(broadcast_if_small(_widest_ranges(vpc_ranges, scope)), matches, "left")
     return joined.withColumn(name, found.isNotNull()).drop("range")
 
 

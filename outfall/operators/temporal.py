@@ -40,11 +40,10 @@ def with_latest(
     """
     rows = rows.withColumns({"_key": key, "_time": F.unix_micros(at)})
     requests = rows.select("_key", "_time").where(has_text(F.col("_key")) & F.col("_time").isNotNull()).distinct()
-    items = (
-        history.where(F.col("time").isNotNull())
-        .select(F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", "item")
-        .join(requests.select("_key").distinct(), "_key", "left_semi")
+    items = history.where(F.col("time").isNotNull()).select(
+        F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", "item"
     )
+    items = lookup(items, requests.select("_key").distinct(), ["_key"], "left_semi")
     # No slice can divide items of the same instant, but only the last n of those can ever be wanted.
     timeline = (
         first_per_group(items, ("_key", "_time"), [F.desc("sequence")], n)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from outfall.operators import context, features, remediation
+from outfall.operators.joins import broadcast_if_small
 from outfall.plans.catalog import named_queries
 from outfall.sources.readers import load_table
+from tests.builders import event, frame
 
 QUERIES = named_queries()
 
@@ -74,6 +76,12 @@ def test_text_lines_are_split_once_whatever_filters_follow(spark, small_dir):
     assert final_plan(QUERIES["hourly_flows_all_sources"](spark, small_dir)).count("split(line#") == 1
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+def test_a_table_is_broadcast_by_its_count_and_not_by_sparks_estimate(spark, max_rows, join):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(99))).alias("id"))
+    assert join in final_plan(spark.range(2_000_000).join(broadcast_if_small(exploded, max_rows), "id", "left_semi"))
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Thresholds under which a few thousand rows are treated as billions would be."""
@@ -108,6 +116,13 @@ class TestAKeyWithAThirdOfAllRowsIsSplit:
             context.recent_config_changes(rows, load_table(spark, small_dir, "config_history"))
         )
 
+    def test_when_a_history_is_searched(self, spark, rows):
+        history = rows.selectExpr(
+            "id AS change_id", "resource_id", "timestamp_seconds(id) AS capture_time", "'' change_type", "'' status"
+        )
+        events = frame(spark, "workflow_events", [event(1, resource_id="hot")])
+        assert "skew=true" in final_plan(context.recent_config_changes(events, history))
+
     def test_when_events_find_their_costs(self, spark, rows, small_dir):
         assert "skew=true" in final_plan(context.cost_context(rows, load_table(spark, small_dir, "billing_line_items")))
 
