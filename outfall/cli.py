@@ -33,6 +33,7 @@ COMMANDS: dict[str, Callable] = {
     "report": reporting.build_report,
     "sql": reporting.ask,
     "features": training.build_features,
+    "extend-features": training.extend_features,
     "train": training.train_model,
     "score": detection.score_features,
     "score-records": detection.score_record_files,
@@ -46,6 +47,7 @@ COMMANDS: dict[str, Callable] = {
     "copy-groups": response.copy_security_groups,
     "preview-revocations": response.preview_revocations,
     "policy-gate": audit.run_policy_gate,
+    "stream-flow-text": incremental.start_flow_text_ingest,
     "stream-daily-costs": incremental.start_daily_costs,
     "stream-restatements": incremental.start_restatements,
     "stream-hourly-flows": incremental.start_hourly_flows,

@@ -27,17 +27,21 @@ def ingest_flow_text(
     The typed table can be the source of every job that reads flow records. Lines that either table holds
     already are not added again. Returns the lines of both tables, each with its ``status``.
     """
-    files = _read_files(spark, source, from_files)
-    lines = text_logs.parse_flow_lines(files, prefix)
-    records = stores.TEXT_FLOW_RECORDS.at(spark, target)
-    rejects = stores.QUARANTINED_LINES.at(spark, quarantine)
-    records.append_new(lines.where("status = 'ok'"), made_from=files)
-    rejects.append_new(lines.where("status != 'ok'").withColumnRenamed("status", "reason"), made_from=files)
+    store_flow_lines(_read_files(spark, source, from_files), target, quarantine, prefix)
     return concat_batches(
-        records.read().withColumn("status", F.lit("ok")), rejects.read().withColumnRenamed("reason", "status")
+        stores.TEXT_FLOW_RECORDS.at(spark, target).read().withColumn("status", F.lit("ok")),
+        stores.QUARANTINED_LINES.at(spark, quarantine).read().withColumnRenamed("reason", "status"),
     )
 
 
+def store_flow_lines(files: DataFrame, target: str, quarantine: str, prefix: str = FLOW_PREFIX) -> None:
+    """Add each line of ``files`` to the typed table or the quarantine, unless it is there already."""
+    spark, lines = files.sparkSession, text_logs.parse_flow_lines(files, prefix)
+    rejects = lines.where("status != 'ok'").withColumnRenamed("status", "reason")
+    stores.TEXT_FLOW_RECORDS.at(spark, target).append_new(lines.where("status = 'ok'"), made_from=files)
+    stores.QUARANTINED_LINES.at(spark, quarantine).append_new(rejects, made_from=files)
+
+
 def catalog_logs(
     spark: SparkSession, source: str, target: str, from_files: bool = False, prefix: str = FLOW_PREFIX
 ) -> StoredTable:

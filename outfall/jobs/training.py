@@ -2,8 +2,10 @@
 
 import uuid
 from dataclasses import asdict
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outfall.operators.detection import CostModel
 from outfall.operators.features import feature_rows
@@ -17,12 +19,16 @@ from outfall.sources.tables import StoredTable
 _FEATURE_ROWS = InputSchema("feature rows", stores.FEATURES.columns)
 
 
+def _usable_rows(spark: SparkSession, daily_costs: str) -> DataFrame:
+    return feature_rows(conform(read_dataset(spark, daily_costs), stores.DAILY_COST_ROWS))
+
+
 def build_features(spark: SparkSession, daily_costs: str, target: str) -> StoredTable:
     """Fit the preprocessor on the daily cost table and store every usable row's feature vector.
 
     Each ``usage_date`` is one batch. The preprocessor is kept beside the table, for training to pick up.
     """
-    rows = feature_rows(conform(read_dataset(spark, daily_costs), stores.DAILY_COST_ROWS))
+    rows = _usable_rows(spark, daily_costs)
     preprocessor = Preprocessor.fit(rows)
     table = stores.FEATURES.at(spark, target)
     # Vectors mean nothing without the preprocessor that made them, so it is withdrawn while they change.
@@ -34,6 +40,18 @@ def build_features(spark: SparkSession, daily_costs: str, target: str) -> Stored
     return table
 
 
+def extend_features(spark: SparkSession, daily_costs: str, target: str, since: date) -> StoredTable:
+    """Encode the days from ``since`` on with the feature table's saved preprocessor, without refitting.
+
+    Earlier batches stay as they are, and a category that the preprocessor has not seen gives all zeros.
+    """
+    preprocessor = Preprocessor.load(spark, preprocessor_path(spark, target))
+    rows = _usable_rows(spark, daily_costs).where(F.col("usage_date") >= since)
+    table = stores.FEATURES.at(spark, target)
+    table.write(preprocessor.transform(rows), clustered=True)
+    return table
+
+
 def preprocessor_path(spark: SparkSession, features: str) -> str:
     """Where the preprocessor of a stored feature table is saved."""
     current = files.read_json(spark, f"{features}/_preprocessors/current.json")

@@ -1,7 +1,7 @@
 """Text logs: flow records, bucket requests and CDN requests.
 
-``files`` has one row per file, with its ``object_key`` and ``body``. Whatever a header decides is worked
-out once per file, before the lines are split off, so no step needs a join or a shuffle of text.
+``files`` has one row per file, with its ``object_key``, ``delivered_at`` and ``body``. Whatever a header
+decides is worked out once per file, before the lines are split off, so no step joins or shuffles text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ FLOW_FIELDS = {name: kind for name, kind in FLOW_LOGS.columns.items() if name !=
 # A line is set aside if one of these is unreadable. Other unreadable numbers are not worth losing it for.
 _ESSENTIAL_NUMBERS = ("start_epoch", "dstport", "protocol", "bytes", "packets")
 
+_FILE_COLUMNS = ("object_key", "delivered_at")
 _NO_VALUE = "-"
 _BYTE_COUNT = r"\A\d{1,18}\z"
 
@@ -36,7 +37,7 @@ _CDN_FIELDS = {"host": "cs(Host)", "uri_path": "cs-uri-stem", "size": "sc-bytes"
 
 def _lines(files: DataFrame, prefix: str) -> DataFrame:
     wanted = files.where(F.col("object_key").startswith(prefix))
-    return wanted.select("object_key", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
+    return wanted.withColumn("lines", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"))
 
 
 def _position(names: Column, name: Column | str) -> Column:
@@ -76,13 +77,13 @@ def parse_flow_lines(files: DataFrame, prefix: str = FLOW_PREFIX) -> DataFrame:
         _lines(files, prefix)
         .withColumn("header", F.split(F.col("lines")[0], " "))
         .withColumns({"width": F.size("header"), "positions": positions})
-        .select("object_key", "width", "positions", F.posexplode_outer("lines").alias("index", "line"))
+        .select(*_FILE_COLUMNS, "width", "positions", F.posexplode_outer("lines").alias("index", "line"))
         .where("index > 0 AND line != ''")
         .withColumn("fields", F.split("line", " "))
         .withColumn("texts", in_record_order)
         .withColumn("status", status)
         # Spark would copy the whole parse into each condition of a later filter, but not through a generator.
-        .select("object_key", (F.col("index") + 1).alias("line_no"), "line", F.inline(F.array(judged)))
+        .select(*_FILE_COLUMNS, (F.col("index") + 1).alias("line_no"), "line", F.inline(F.array(judged)))
         .withColumns({name: F.col("texts")[index].try_cast(FLOW_FIELDS[name]) for index, name in enumerate(names)})
         .drop("texts")
     )

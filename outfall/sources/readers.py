@@ -101,7 +101,7 @@ def read_flow_logs(spark: SparkSession, source: str, require: Sequence[str] = ()
     return read_input(spark, source, FLOW_LOGS, require)
 
 
-def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_log_tree(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
     """The plain or GZIP text files below ``root``, one row each, keyed by their path from ``root``.
 
     A file is read whole because its header decides how its lines are read. Log deliveries are a few
@@ -110,7 +110,8 @@ def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
     root_length = len(files.absolute_path(spark, root).rstrip("/"))
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+    reader = spark.readStream if as_stream else spark.read
+    return reader.text(root, wholetext=True, recursiveFileLookup=True).select(
         F.substr(path, F.lit(root_length + 2)).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("body"),

@@ -15,7 +15,7 @@ from outfall.functions.times import epoch_date, utc_date, utc_month
 from outfall.operators.billing import COST, COST_KEYS, USAGE
 from outfall.operators.flows import BYTES, DIGEST, FLOW_KEYS, MEASURES
 from outfall.operators.remediation import PUBLIC_ACCESS_FLAGS
-from outfall.operators.text_logs import FLOW_FIELDS, folder_date, folder_of
+from outfall.operators.text_logs import folder_date, folder_of
 from outfall.sources import schemas
 from outfall.sources.schemas import InputSchema, ddl
 from outfall.sources.tables import Layout
@@ -118,7 +118,7 @@ DELIVERY_TALLIES = Layout(
 )
 
 TEXT_FLOW_RECORDS = Layout(
-    {"object_key": "string", "line_no": "int", **FLOW_FIELDS, "folder_date": "date"},
+    {"object_key": "string", "line_no": "int", **schemas.FLOW_LOGS.columns, "folder_date": "date"},
     key=("object_key", "line_no"),
     partition_by=("folder_date",),
     derived={"folder_date": lambda: folder_date(folder_of(F.col("object_key")))},

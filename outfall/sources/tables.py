@@ -106,20 +106,14 @@ class StoredTable:
         Rows are shuffled so that a small partition gets one file and a large one many tasks. Rows that are
         ``clustered`` already, having been read from a table that is partitioned alike, stay where they are.
         """
-        partition_by, order_by = self.layout.partition_by, self.layout.order_by
-        rows = self._in_layout(rows)
-        if order_by:
-            spread = F.xxhash64(*self.layout.key)
-            rows = rows.repartitionByRange(*partition_by, *order_by, spread)
-            rows = rows.sortWithinPartitions(*partition_by, *order_by)
-        elif not clustered:
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(partition_by))
+        self.recover()
+        self._write(rows, mode, clustered)
 
     def replace_all(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the table's only rows."""
+        self.recover()
         before = set(self.partitions())
-        self.write(rows, clustered=clustered)
+        self._write(rows, clustered=clustered)
         if before:
             self._empty(before - set(self.partitions_of(rows)))
 
@@ -160,7 +154,7 @@ class StoredTable:
             return
         changed = change(self.read(partitions))
         if not batch and not self._existing_folders(partitions):
-            self.write(changed)
+            self._write(changed)
             return
         if batch:
             applied[batch.stream] = batch.number
@@ -178,9 +172,20 @@ class StoredTable:
             self._publish(staged)
         return (staged or published or {}).get("applied", {})
 
+    def _write(self, rows: DataFrame, mode: str = "overwrite", clustered: bool = False) -> None:
+        partition_by, order_by = self.layout.partition_by, self.layout.order_by
+        rows = self._in_layout(rows)
+        if order_by:
+            spread = F.xxhash64(*self.layout.key)
+            rows = rows.repartitionByRange(*partition_by, *order_by, spread)
+            rows = rows.sortWithinPartitions(*partition_by, *order_by)
+        elif not clustered:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(partition_by))
+
     def _publish(self, note: dict) -> None:
         staged = self.spark.read.schema(ddl(self.layout.columns)).parquet(f"{self._staging}/{note['folder']}/rows")
-        self.write(staged)
+        self._write(staged)
         self._empty(set(note["partitions"]) - set(self.partitions_of(staged)))
         files.write_json(self.spark, f"{self._staging}/published.json", note)
 

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over folders of arriving Parquet files.
+"""Structured Streaming jobs over folders of arriving files.
 
 Each ``start_`` function returns a running query that keeps its progress in a checkpoint. Without an
 ``interval`` it processes the files that are there and ends, which suits a scheduler; with one, such as

@@ -1,4 +1,4 @@
-"""Keeping the daily cost and hourly flow tables current, counting every delivered file exactly once."""
+"""Keeping the cost and flow tables current, counting every delivered file exactly once."""
 
 from collections.abc import Callable
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from outfall.jobs.aggregation import apply_report, deliveries, with_processing_time
+from outfall.jobs.ingestion import store_flow_lines
 from outfall.operators import billing, flows
+from outfall.operators.text_logs import FLOW_PREFIX
 from outfall.sources import stores
-from outfall.sources.readers import read_billing
+from outfall.sources.readers import read_billing, read_log_tree
 from outfall.sources.schemas import BILLING, FLOW_LOGS
 from outfall.sources.tables import BatchId, Layout
 from outfall.streaming.runtime import BatchHandler, file_stream, for_each_batch
@@ -62,3 +64,22 @@ def start_restatements(
 
     arrivals = file_stream(spark, source, BILLING, require=("delivered_at",)).select("delivered_at")
     return for_each_batch(arrivals, restate, checkpoint, interval)
+
+
+def start_flow_text_ingest(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None = None,
+    prefix: str = FLOW_PREFIX,
+) -> StreamingQuery:
+    """Read each new flow-log text file of a landing zone into the typed table, and never the old ones again."""
+    files = read_log_tree(spark, source, as_stream=True)
+    return for_each_batch(
+        files.where(files["object_key"].startswith(prefix)),
+        lambda new_files, batch: store_flow_lines(new_files, target, quarantine, prefix),
+        checkpoint,
+        interval,
+    )

@@ -1,6 +1,7 @@
 """What the billing, flow, ingest and reporting jobs leave in storage, also when they run again."""
 
 import gzip
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -78,6 +79,7 @@ def test_gzip_files_ingest_like_their_table_and_only_once(spark, tmp_path, odd_d
         path = tmp_path / "landing" / f"{file['object_key']}.gz"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress(file["body"].encode()))
+        os.utime(path, (0, file["delivered_at"].timestamp()))
     landing, typed, quarantine, other = (str(tmp_path / name) for name in ("landing", "typed", "quarantine", "other"))
     from_table = ingestion.ingest_flow_text(spark, table_path(odd_dir, "raw_log_files"), f"{other}/a", f"{other}/b")
     for _ in range(2):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outfall.jobs import detection, response, training
+from outfall.jobs.aggregation import with_processing_time
 from outfall.operators import preprocessing
 from outfall.operators.billing import daily_egress_costs
 from outfall.operators.detection import CostModel, detect_anomalies, run_summary
@@ -18,7 +19,7 @@ from outfall.operators.preprocessing import Preprocessor
 from outfall.sources import stores
 from outfall.sources.readers import MissingColumnsError, NoInputError, table_path
 from outfall.streaming.monitors import start_anomaly_scoring
-from tests.builders import call, change, data_folder, frame, line, values
+from tests.builders import call, change, data_files, data_folder, frame, line, values
 from tests.comparison import assert_same_rows
 from tests.restarts import forget_last_commit
 
@@ -97,6 +98,17 @@ def test_a_preprocessor_survives_saving_and_ignores_unseen_categories(spark, tmp
     assert new.select("features", fitted.unseen_count()).first() == ([1, 0, 0, 0, 1, 1, 0, 0, 1], 2)
 
 
+def test_new_days_extend_the_feature_table_without_refitting(spark, tmp_path):
+    costs, features = stores.DAILY_COSTS.at(spark, str(tmp_path / "costs")), str(tmp_path / "features")
+    costs.write(with_processing_time(daily_of(spark, [line(cost="1"), line(cost="3", resource="i-2")])))
+    training.build_features(spark, costs.path, features)
+    earlier = data_files(features)
+    costs.write(with_processing_time(daily_of(spark, [line("2025-01-08 00:00:00", "10")])))
+    extended = training.extend_features(spark, costs.path, features, date(2025, 1, 8))
+    assert values(extended.read(), "features")[-1] == [8, 0, 1, 1, 1, 0, 1]
+    assert earlier < data_files(features)
+
+
 def test_too_many_categories_are_an_error_and_never_cut(spark):
     with pytest.raises(ValueError, match="More than 5 categories"):
         preprocessing.fit_vocabulary(daily_of(spark, LINES), max_categories=5)

@@ -1,5 +1,6 @@
 """Streams under late data, redelivery and a stop between writing a batch and committing it."""
 
+import gzip
 from datetime import date
 from itertools import count
 
@@ -73,6 +74,19 @@ def test_a_report_that_arrives_in_parts_replaces_its_dates_whole(spark, place, a
     assert values(spark.read.parquet(folders[1]), COST) == [3.0]
 
 
+def test_text_files_flow_through_two_streams_into_the_hourly_table(spark, tmp_path, place):
+    # Made-up log text, with a torn line.
+    for day, body in [("01", "start dstaddr bytes action\n0 1.1.1.1 5 ACCEPT\ntorn"), ("02", "bytes\n7\n")]:
+        path = tmp_path / "landing" / f"vpc_flow_logs/2025/02/{day}/delivery.log.gz"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(gzip.compress(body.encode()))
+        run_and_repeat(incremental.start_flow_text_ingest, spark, *place("landing", "typed", "quarantine", "ingest"))
+        incremental.start_hourly_flows(spark, *place("typed", "hourly", "merge")).awaitTermination()
+    assert values(spark.read.parquet(*place("typed")).where("delivered_at IS NOT NULL"), "bytes") == [5, 7]
+    assert values(spark.read.parquet(*place("quarantine")), "line") == ["torn"]
+    assert values(spark.read.parquet(*place("hourly")), "total_egress_bytes") == [5]
+
+
 def test_a_second_source_with_its_own_checkpoint_adds_to_the_same_table(spark, tmp_path, place):
     for name in ("east", "west"):
         write_file(tmp_path / name / "part.parquet", "billing_line_items", [line()])

@@ -90,15 +90,26 @@ def test_a_stop_while_noting_progress_loses_and_doubles_nothing(table, monkeypat
     assert values(table.read(), "amount") == [21, 22, 23]
 
 
-def test_a_stop_that_destroys_a_partition_is_repaired(spark, table, monkeypatch):
-    write = StoredTable.write
+@pytest.fixture
+def half_rewritten(spark, table, monkeypatch):
+    write = StoredTable._write
 
     def half_write(self, rows):
         write(self, rows_of(spark, [("half written", 0, TUESDAY)]))
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(StoredTable, "write", half_write)
+        patch.setattr(StoredTable, "_write", half_write)
         table.rewrite(table.partitions(), add_ten, SECOND)
-    assert SECOND.is_among(table.recover())
-    assert values(table.read(), "amount") == [11, 12, 13]
+    return table
+
+
+def test_a_stop_that_destroys_a_partition_is_repaired(half_rewritten):
+    assert SECOND.is_among(half_rewritten.recover())
+    assert values(half_rewritten.read(), "amount") == [11, 12, 13]
+
+
+def test_recovery_never_undoes_a_later_write(spark, half_rewritten):
+    half_rewritten.write(rows_of(spark, [("rebuilt", 99, MONDAY)]))
+    half_rewritten.recover()
+    assert values(half_rewritten.read(), "amount") == [11, 13, 99]
