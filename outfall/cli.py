@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from outfall.jobs import aggregation, analysis, audit, detection, ingestion, reporting, response, training
 from outfall.operators.narratives import Model
-from outfall.plans.catalog import run_query
+from outfall.plans.catalog import named_queries, run_query
 from outfall.session import build_session
 from outfall.sources.readers import NoInputError
 from outfall.streaming import deduplication, incremental, monitors, windows
@@ -101,13 +101,23 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict:
     }
 
 
+def _query_list() -> str:
+    return "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in named_queries().items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands, with each job's docstring as its help."""
     parser = argparse.ArgumentParser("outfall", description="Find, explain and respond to cloud egress spending.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            epilog=_query_list() if function is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, function)
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--output", help="a new Parquet folder for the result, instead of showing its start")

@@ -1,19 +1,21 @@
 """The job that checks deployment plans against the security policy."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from outfall.operators.policy import Policy, audit_resources, gate_plans
-from outfall.sources import stores
 from outfall.sources.readers import read_input
 from outfall.sources.schemas import RESOURCE_CHANGES
+from outfall.sources.versions import new_version
 
 
 def run_policy_gate(spark: SparkSession, source: str, target: str, policy: Policy = Policy()) -> DataFrame:
     """Store one verdict per plan, resource and rule, and return whether each plan passes.
 
-    The table holds the verdicts of the latest run only.
+    Each run's verdicts are a version of their own, described by the policy that they were judged under.
     """
     changes = read_input(spark, source, RESOURCE_CHANGES)
-    verdicts = stores.VERDICTS.at(spark, target)
-    verdicts.replace_all(audit_resources(changes, policy))
-    return gate_plans(changes, verdicts.read())
+    with new_version(spark, target, **asdict(policy)) as folder:
+        audit_resources(changes, policy).write.parquet(folder, "append")
+    return gate_plans(changes, spark.read.parquet(folder))

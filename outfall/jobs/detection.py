@@ -1,5 +1,6 @@
 """Jobs that score daily costs with a saved model and raise events for what it flags."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,23 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.jobs.aggregation import build_daily_costs
-from outfall.jobs.training import build_features, train_model
+from outfall.jobs.training import build_features, newest_features, train_model
 from outfall.operators import alerts, context, triage
 from outfall.operators.billing import COST, COST_KEYS, USAGE
 from outfall.operators.detection import COST_SPIKE, CostModel, anomaly_events
 from outfall.operators.forest import ForestSettings
 from outfall.sources import records, stores
-from outfall.sources.readers import conform, read_dataset, read_input, require_columns
+from outfall.sources.readers import NoInputError, read_input, require_columns
 from outfall.sources.schemas import AUDIT_EVENTS, CONFIG_HISTORY
 from outfall.sources.tables import StoredTable, empty_rows
+from outfall.sources.versions import new_version
 from outfall.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def score_features(spark: SparkSession, model: str, features: str, target: str) -> StoredTable:
-    """Score all stored feature rows with the saved model."""
-    rows = conform(read_dataset(spark, features), stores.DAILY_COST_ROWS)
-    table = stores.SCORES.at(spark, target)
-    table.replace_all(CostModel.load(spark, model).score(rows), clustered=True)
+    """Score all stored feature rows with the saved model, as a new version of the score table."""
+    scored = CostModel.load(spark, model).score(newest_features(spark, features).read())
+    with new_version(spark, target) as folder:
+        table = stores.SCORES.at(spark, folder)
+        table.write(scored, clustered=True)
     return table
 
 
@@ -64,40 +69,47 @@ def critical_alert_on_failure(spark: SparkSession, outbox: str, job: str) -> Ite
         raise
 
 
+def latest_features(spark: SparkSession, features: str) -> DataFrame | None:
+    """The newest stored feature batch, or None if there is none. Only that batch's folder is read."""
+    try:
+        table = newest_features(spark, features)
+    except NoInputError:
+        return None
+    batches = table.partitions()
+    return table.read(batches[-1:]) if batches else None
+
+
 def detect_latest_batch(
     spark: SparkSession, model: str, features: str, events: str, outbox: str, anomaly_type: str = COST_SPIKE
 ) -> DataFrame:
     """Score the newest feature batch and raise an event for each anomaly. Meant to run on a timer.
 
-    Only that batch's folder is read. Without any batch there is nothing to do. The event table is a
-    source for triage, where ``anomaly_type`` decides the route. Returns the scored rows.
+    Without any batch there is nothing to do. The event table is a source for triage, where
+    ``anomaly_type`` decides the route. Returns the scored rows.
     """
     locations = {"model": model, "features": features, "events": events, "outbox": outbox}
     if missing := [name for name, location in locations.items() if not location]:
         raise ValueError(f"The detector needs a location for: {', '.join(missing)}")
     with critical_alert_on_failure(spark, outbox, "Egress Anomaly Detector"):
-        batches = stores.FEATURES.at(spark, features)
-        for partition in reversed(batches.partitions()):
-            newest = batches.read([partition]).drop("features")
-            if not newest.isEmpty():
-                scored = materialize(CostModel.load(spark, model).score(newest))
-                stores.ANOMALY_EVENTS.at(spark, events).append_new(anomaly_events(scored, anomaly_type))
-                return scored
-        return empty_rows(spark, stores.SCORES.columns)
-
-
-def raise_alerts(
-    spark: SparkSession, scores: str, config_history: str, audit_events: str, events: str, outbox: str
-) -> DataFrame:
+        newest = latest_features(spark, features)
+        if newest is None:
+            logger.warning("There is no feature batch in %s, so nothing is scored.", features)
+            return empty_rows(spark, stores.SCORES.columns)
+        scored = materialize(CostModel.load(spark, model).score(newest.drop("features")))
+        stores.ANOMALY_EVENTS.at(spark, events).append_new(anomaly_events(scored, anomaly_type))
+        return scored
+
+
+def raise_alerts(scored: DataFrame, history: DataFrame, audit: DataFrame, events: str, outbox: str) -> DataFrame:
     """Turn flagged rows into routed events with their recent changes and API calls, and alert on each.
 
     Returns those events with the ``subject`` and ``message`` of their alerts.
     """
-    raised = materialize(anomaly_events(stores.SCORES.at(spark, scores).read()))
+    spark, raised = scored.sparkSession, materialize(anomaly_events(scored))
     # Context goes by the row's own resource id, not by the placeholder that an event shows for a missing one.
     moments = raised.select("event_id", "details.resource_id", "event_time")
-    changes = context.with_recent_changes(moments, read_input(spark, config_history, CONFIG_HISTORY))
-    calls = context.with_recent_calls(moments, read_input(spark, audit_events, AUDIT_EVENTS))
+    changes = context.with_recent_changes(moments, history)
+    calls = context.with_recent_calls(moments, audit)
     wording = triage.alert_messages(raised.withColumn("details", F.to_json("details")))
     routed = materialize(
         raised.join(changes.select("event_id", "changes"), "event_id")
@@ -126,8 +138,9 @@ def run_detection_chain(
     """
     steps = ("daily_costs", "features", "model", "scores", "events", "outbox")
     daily_costs, features, model, scores, events, outbox = (f"{folder}/{step}" for step in steps)
+    history, audit = read_input(spark, config_history, CONFIG_HISTORY), read_input(spark, audit_events, AUDIT_EVENTS)
     build_daily_costs(spark, billing, daily_costs, run_time)
     build_features(spark, daily_costs, features)
     train_model(spark, features, model, settings)
-    score_features(spark, model, features, scores)
-    return raise_alerts(spark, scores, config_history, audit_events, events, outbox)
+    scored = score_features(spark, model, features, scores).read()
+    return raise_alerts(scored, history, audit, events, outbox)

@@ -10,7 +10,8 @@ from outfall.operators.alarms import AlarmRule, cost_alarm
 from outfall.sources import stores
 from outfall.sources.readers import read_billing
 from outfall.sources.schemas import ACCOUNT_COST_COLUMNS
-from outfall.sources.tables import Layout, StoredTable
+from outfall.sources.tables import Layout
+from outfall.sources.versions import new_version
 
 logger = logging.getLogger(__name__)
 
@@ -30,13 +31,16 @@ def _read_or_warn(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     return table.scan()
 
 
-def build_report(spark: SparkSession, daily_costs: str, hourly_flows: str, target: str) -> StoredTable:
-    """Store the numbers behind the five standard charts. A missing table only leaves its charts out."""
+def build_report(spark: SparkSession, daily_costs: str, hourly_flows: str, target: str) -> DataFrame:
+    """Store the numbers behind the five standard charts as a new version of the report.
+
+    A missing table gives a warning, and only its charts are left out.
+    """
     costs = exploration.cost_charts(_read_or_warn(spark, stores.DAILY_COSTS, daily_costs))
     traffic = exploration.traffic_charts(_read_or_warn(spark, stores.HOURLY_FLOWS, hourly_flows))
-    report = stores.REPORT.at(spark, target)
-    report.replace_all(costs.unionByName(traffic))
-    return report
+    with new_version(spark, target) as folder:
+        costs.unionByName(traffic).hint("rebalance").write.parquet(folder, "append")
+    return spark.read.parquet(folder)
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

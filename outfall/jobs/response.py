@@ -37,9 +37,11 @@ def plan_remediation(spark: SparkSession, requests: str, groups: str, actions: s
 
 
 def copy_security_groups(spark: SparkSession, groups: str, copy: str) -> StoredTable:
-    """Store a copy of the security groups to preview revocations on."""
+    """Store a copy of the security groups in a new folder, to preview revocations on."""
     table = stores.SECURITY_GROUPS.at(spark, copy)
-    table.replace_all(read_input(spark, groups, SECURITY_GROUPS))
+    if table.exists():
+        raise ValueError(f"There is a copy in {copy} already")
+    table.write(read_input(spark, groups, SECURITY_GROUPS))
     return table
 
 

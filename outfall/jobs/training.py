@@ -1,6 +1,5 @@
 """Jobs that turn the daily cost table into features, and features into a model."""
 
-import uuid
 from dataclasses import asdict
 from datetime import date
 
@@ -12,32 +11,39 @@ from outfall.operators.features import feature_rows
 from outfall.operators.forest import ForestSettings
 from outfall.operators.preprocessing import Preprocessor
 from outfall.sources import files, stores
-from outfall.sources.readers import NoInputError, conform, read_dataset
+from outfall.sources.readers import conform, read_dataset
 from outfall.sources.schemas import InputSchema
 from outfall.sources.tables import StoredTable
+from outfall.sources.versions import new_version, newest_version
 
 _FEATURE_ROWS = InputSchema("feature rows", stores.FEATURES.columns)
 
+# Vectors mean nothing without the preprocessor that made them, so each version of the features holds its own.
+_PREPROCESSOR = "_fitted/preprocessor"
+
 
 def _usable_rows(spark: SparkSession, daily_costs: str) -> DataFrame:
     return feature_rows(conform(read_dataset(spark, daily_costs), stores.DAILY_COST_ROWS))
 
 
-def build_features(spark: SparkSession, daily_costs: str, target: str) -> StoredTable:
-    """Fit the preprocessor on the daily cost table and store every usable row's feature vector.
+def store_features(rows: DataFrame, preprocessor: Preprocessor, target: str, clustered: bool = False) -> StoredTable:
+    """Store feature rows with their vectors as a new version, in which each ``usage_date`` is one batch."""
+    with new_version(rows.sparkSession, target, num_features=preprocessor.width) as folder:
+        table = stores.FEATURES.at(rows.sparkSession, folder)
+        table.write(preprocessor.transform(rows), clustered=clustered)
+        preprocessor.save(rows.sparkSession, f"{folder}/{_PREPROCESSOR}")
+    return table
 
-    Each ``usage_date`` is one batch. The preprocessor is kept beside the table, for training to pick up.
-    """
+
+def newest_features(spark: SparkSession, features: str) -> StoredTable:
+    """The newest version of the feature table."""
+    return stores.FEATURES.at(spark, newest_version(spark, features, "stored features").folder)
+
+
+def build_features(spark: SparkSession, daily_costs: str, target: str) -> StoredTable:
+    """Fit the preprocessor on the daily cost table and store every usable row's feature vector."""
     rows = _usable_rows(spark, daily_costs)
-    preprocessor = Preprocessor.fit(rows)
-    table = stores.FEATURES.at(spark, target)
-    # Vectors mean nothing without the preprocessor that made them, so it is withdrawn while they change.
-    name, pointer = uuid.uuid4().hex, f"{target}/_preprocessors/current.json"
-    files.write_json(spark, pointer, {})
-    table.replace_all(preprocessor.transform(rows), clustered=True)
-    preprocessor.save(spark, f"{target}/_preprocessors/{name}")
-    files.write_json(spark, pointer, {"name": name})
-    return table
+    return store_features(rows, Preprocessor.fit(rows), target, clustered=True)
 
 
 def extend_features(spark: SparkSession, daily_costs: str, target: str, since: date) -> StoredTable:
@@ -45,27 +51,20 @@ def extend_features(spark: SparkSession, daily_costs: str, target: str, since: d
 
     Earlier batches stay as they are, and a category that the preprocessor has not seen gives all zeros.
     """
-    preprocessor = Preprocessor.load(spark, preprocessor_path(spark, target))
+    table = newest_features(spark, target)
+    preprocessor = Preprocessor.load(spark, f"{table.path}/{_PREPROCESSOR}")
     rows = _usable_rows(spark, daily_costs).where(F.col("usage_date") >= since)
-    table = stores.FEATURES.at(spark, target)
     table.write(preprocessor.transform(rows), clustered=True)
     return table
 
 
-def preprocessor_path(spark: SparkSession, features: str) -> str:
-    """Where the preprocessor of a stored feature table is saved."""
-    current = files.read_json(spark, f"{features}/_preprocessors/current.json")
-    if not current:
-        raise NoInputError(f"No finished feature job has written to {features}")
-    return f"{features}/_preprocessors/{current['name']}"
-
-
 def train_model(
     spark: SparkSession, features: str, model: str, settings: ForestSettings = ForestSettings()
 ) -> CostModel:
     """Fit and calibrate an isolation forest on all stored features, and save it with its metrics."""
-    rows = conform(read_dataset(spark, features), _FEATURE_ROWS)
-    preprocessor = Preprocessor.load(spark, preprocessor_path(spark, features))
+    folder = newest_features(spark, features).path
+    rows = conform(read_dataset(spark, folder), _FEATURE_ROWS)
+    preprocessor = Preprocessor.load(spark, f"{folder}/{_PREPROCESSOR}")
     fitted = CostModel.fit(rows, settings, preprocessor)
     fitted.save(spark, model)
     metrics = {

@@ -14,9 +14,9 @@ from outfall.operators.billing import COST, COST_KEYS, DAILY_COST_COLUMNS, USAGE
 from outfall.operators.features import feature_rows
 from outfall.operators.forest import NODE_COLUMNS, ForestSettings, TooFewRowsError
 from outfall.operators.preprocessing import Preprocessor
-from outfall.sources import files
-from outfall.sources.readers import NoInputError, require_columns
+from outfall.sources.readers import require_columns
 from outfall.sources.schemas import ddl
+from outfall.sources.versions import new_version, newest_version
 from outfall.workspace import materialize
 
 COST_SPIKE = "EgressCostSpike"
@@ -59,44 +59,27 @@ class CostModel:
         return forest.flag_anomalies(rows.withColumn("raw_score", raw_score), self.offset)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as the next version under ``path``.
-
-        Versions are Parquet tables and never change. One counts only once its ``model.json`` is complete,
-        so neither a save in progress nor a failed one disturbs a detector.
-        """
-        folder = f"{path}/version-{max(_version_numbers(spark, path), default=0) + 1}"
-        spark.createDataFrame(self.nodes).write.parquet(f"{folder}/nodes")
-        self.preprocessor.save(spark, f"{folder}/preprocessor")
-        files.write_json(spark, f"{folder}/model.json", {"offset": self.offset, "settings": asdict(self.settings)})
+        """Store the model as the next version under ``path``, in Parquet tables."""
+        with new_version(spark, path, offset=self.offset, settings=asdict(self.settings)) as folder:
+            spark.createDataFrame(self.nodes).write.parquet(f"{folder}/nodes")
+            self.preprocessor.save(spark, f"{folder}/preprocessor")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CostModel":
         """The newest model under ``path``."""
-        folder, description = _newest_version(spark, path)
+        folder, description = newest_version(spark, path, "saved model")
         nodes = _read_nodes(spark, folder).toArrow()
         preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
         return cls(preprocessor, nodes, description["offset"], ForestSettings(**description["settings"]))
 
 
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    return [int(folder.rpartition("-")[2]) for folder in files.matches(spark, f"{path}/version-*")]
-
-
-def _newest_version(spark: SparkSession, path: str) -> tuple[str, dict]:
-    for number in sorted(_version_numbers(spark, path), reverse=True):
-        if description := files.read_json(spark, f"{path}/version-{number}/model.json"):
-            return f"{path}/version-{number}", description
-    raise NoInputError(f"No saved model in {path}")
-
-
 def _read_nodes(spark: SparkSession, version_folder: str) -> DataFrame:
     return spark.read.schema(ddl(NODE_COLUMNS)).parquet(f"{version_folder}/nodes")
 
 
 def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The trees of the newest model under ``path``, one row per node."""
-    folder, _ = _newest_version(spark, path)
-    return _read_nodes(spark, folder)
+    return _read_nodes(spark, newest_version(spark, path, "saved model").folder)
 
 
 def detect_anomalies(daily: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:

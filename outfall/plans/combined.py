@@ -78,7 +78,7 @@ def resource_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the five standard charts, from freshly built cost and flow tables."""
     costs, traffic = stored_daily_costs(spark, data_dir), stored_hourly_flows(spark, data_dir)
-    return reporting.build_report(spark, costs.path, traffic.path, new_folder(spark, "report")).read()
+    return reporting.build_report(spark, costs.path, traffic.path, new_folder(spark, "report"))
 
 
 def sql_monthly_dashboard(spark: SparkSession, data_dir: str, question: str = MONTHLY_DASHBOARD_QUESTION) -> DataFrame:

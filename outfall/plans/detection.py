@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.jobs import detection as jobs
-from outfall.jobs.training import train_model
+from outfall.jobs.training import store_features, train_model
 from outfall.operators import detection, forest
 from outfall.operators.billing import COST_KEYS, DAILY_COST_COLUMNS
 from outfall.operators.detection import CostModel
@@ -22,8 +22,9 @@ from outfall.workspace import new_folder
 
 def isolation_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree nodes of the model that the training job fits on the stored features and saves."""
-    model = new_folder(spark, "model")
-    train_model(spark, stored_features(spark, data_dir).path, model)
+    features, model = new_folder(spark, "features"), new_folder(spark, "model")
+    stored_features(spark, data_dir, features)
+    train_model(spark, features, model)
     return detection.saved_nodes(spark, model)
 
 
@@ -58,7 +59,7 @@ def latest_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(TooFewRowsError):
         fitted = CostModel.fit(earlier)
         fitted.save(spark, model)
-        stores.FEATURES.at(spark, features).write(fitted.preprocessor.transform(rows))
+        store_features(rows, fitted.preprocessor, features)
     scored = jobs.detect_latest_batch(spark, model, features, f"{folder}/events", f"{folder}/outbox")
     return detection.with_event_fields(scored).select(
         *COST_KEYS, "event_resource_id", "cost_impact", "event_time", "anomaly_score", "is_anomaly", "anomaly_type"

@@ -31,7 +31,7 @@ def region_usage_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cost rows with their scaled and one-hot features, as the feature job stores them."""
-    return stored_features(spark, data_dir).read()
+    return stored_features(spark, data_dir, new_folder(spark, "features")).read()
 
 
 def fitted_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features.feature_rows(daily_rows(spark, data_dir)))
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> StoredTable:
-    """The feature table, built by the billing job and the feature job in new folders."""
-    return training.build_features(spark, stored_daily_costs(spark, data_dir).path, new_folder(spark, "features"))
+def stored_features(spark: SparkSession, data_dir: str, target: str) -> StoredTable:
+    """The feature table, built under ``target`` by the billing job and the feature job."""
+    return training.build_features(spark, stored_daily_costs(spark, data_dir).path, target)
 
 
 def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,16 +238,3 @@ SECURITY_GROUPS = Layout(
     partition_by=("bucket",),
     derived=_bucket_of("group_id"),
 )
-
-# Audit and reports
-
-VERDICTS = Layout(
-    _typed("string", "plan_id", "address", "rule_name", "account_id") | {"passed": "boolean", "bucket": "int"},
-    key=("plan_id", "address", "rule_name"),
-    partition_by=("bucket",),
-    derived=_bucket_of("plan_id"),
-)
-
-REPORT = Layout(
-    {"section": "string", "label": "string", "value": "double"}, key=("section", "label"), partition_by=("section",)
-)

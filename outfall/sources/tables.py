@@ -109,14 +109,6 @@ class StoredTable:
         self.recover()
         self._write(rows, mode, clustered)
 
-    def replace_all(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Make ``rows`` the table's only rows."""
-        self.recover()
-        before = set(self.partitions())
-        self._write(rows, clustered=clustered)
-        if before:
-            self._empty(before - set(self.partitions_of(rows)))
-
     def unseen(self, rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
         """The rows whose key is not stored yet.
 

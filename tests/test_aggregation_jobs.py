@@ -113,7 +113,7 @@ def test_a_missing_table_is_a_warning_for_reports_and_sql(spark, tmp_path, caplo
     ).path
     missing = str(tmp_path / "missing")
     report = reporting.build_report(spark, costs, missing, str(tmp_path / "report"))
-    assert set(values(report.read(), "section")) == {"daily_cost", "service_cost", "cost_box"}
+    assert set(values(report, "section")) == {"daily_cost", "service_cost", "cost_box"}
     assert missing in caplog.text
     question = "SELECT (SELECT count(*) FROM daily_egress_costs) AS costs, (SELECT count(*) FROM hourly_egress_flows)"
     assert reporting.ask(spark, costs, missing, question).first() == (1, 0)

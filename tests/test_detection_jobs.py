@@ -18,6 +18,7 @@ from outfall.operators.forest import ForestSettings
 from outfall.operators.preprocessing import Preprocessor
 from outfall.sources import stores
 from outfall.sources.readers import MissingColumnsError, NoInputError, table_path
+from outfall.sources.versions import new_version
 from outfall.streaming.monitors import start_anomaly_scoring
 from tests.builders import call, change, data_files, data_folder, frame, line, values
 from tests.comparison import assert_same_rows
@@ -57,9 +58,8 @@ def test_the_chain_raises_one_event_and_alert_however_often_it_runs(spark, chain
     assert found == [(900.0, "manual_review", [1], [7])]
     (message,) = values(spark.read.parquet(str(chain / "outbox")), "message")
     assert "Resource ID: x/spike, Cost Impact: 900.00" in message
-    assert [
-        spark.read.parquet(str(chain / name)).count() for name in ("daily_costs", "features", "scores")
-    ] == [151] * 3
+    steps = ("daily_costs", "features/version=2", "scores/version=2")
+    assert [spark.read.parquet(str(chain / step)).count() for step in steps] == [151] * 3
 
 
 def test_triage_takes_the_detectors_events_and_knows_their_alerts(spark, chain, tmp_path):
@@ -75,7 +75,7 @@ def test_training_writes_its_metrics(chain):
 
 
 def test_a_saved_model_scores_like_one_that_was_never_stored(spark, chain):
-    stored = stores.SCORES.at(spark, str(chain / "scores")).read()
+    stored = stores.SCORES.at(spark, str(chain / "scores" / "version=1")).read()
     assert values(stored) == values(detect_anomalies(daily_of(spark, LINES[::-1]), SETTINGS))
 
 
@@ -83,7 +83,7 @@ def test_the_newest_complete_model_version_is_loaded(spark, chain, tmp_path):
     model = CostModel.load(spark, str(chain / "model"))
     for offset in (-0.1, -0.2, -0.3):
         replace(model, offset=offset).save(spark, str(tmp_path))
-    (tmp_path / "version-3" / "model.json").unlink()
+    (tmp_path / "version=3" / "_version.json").unlink()
     assert CostModel.load(spark, str(tmp_path)).offset == -0.2
 
 
@@ -116,12 +116,13 @@ def test_too_many_categories_are_an_error_and_never_cut(spark):
 
 def test_jobs_without_usable_input_fail_clearly(spark, tmp_path):
     empty, target = str(tmp_path), str(tmp_path / "target")
-    for job in (training.build_features, training.train_model):
-        with pytest.raises(NoInputError, match="No input files"):
+    for job, message in [(training.build_features, "No input files"), (training.train_model, "No stored features")]:
+        with pytest.raises(NoInputError, match=message):
             job(spark, empty, target)
     with pytest.raises(NoInputError, match="No saved model"):
         CostModel.load(spark, empty)
-    pq.write_table(pa.table({"resource_id": ["i-1"]}), tmp_path / "rows.parquet")
+    with new_version(spark, empty) as folder:
+        pq.write_table(pa.table({"resource_id": ["i-1"]}), f"{folder}/rows.parquet")
     with pytest.raises(MissingColumnsError, match="features"):
         training.train_model(spark, empty, target)
 
@@ -176,7 +177,7 @@ def test_the_detector_idles_without_batches_and_alerts_when_it_fails(spark, chai
 
 
 def test_streamed_scores_equal_batch_scores_despite_a_repeated_batch(spark, chain, tmp_path):
-    batch = stores.SCORES.at(spark, str(chain / "scores")).read()
+    batch = stores.SCORES.at(spark, str(chain / "scores" / "version=1")).read()
     inbox, scores, events, checkpoint = (str(tmp_path / name) for name in ("inbox", "scores", "events", "checkpoint"))
 
     def run():

@@ -105,10 +105,11 @@ def test_each_event_is_narrated_and_alerted_on_once(spark, tmp_path, source):
     assert "A backup loop on i-flaky." in enriched[2]
 
 
-def test_the_gate_stores_the_verdicts_of_its_latest_run(spark, tmp_path, odd_dir):
+def test_the_gate_keeps_each_runs_verdicts_apart(spark, tmp_path, odd_dir):
     changes, verdicts = table_path(odd_dir, "resource_changes"), str(tmp_path / "verdicts")
     audit.run_policy_gate(spark, changes, verdicts)
     outcomes = set(values(spark.read.parquet(verdicts), "rule_name", "passed"))
     assert len({rule for rule, _ in outcomes}) == 18 and len(outcomes) == 36
     assert values(audit.run_policy_gate(spark, changes, verdicts, Policy(scope="elsewhere")), "passed") == [True] * 3
-    assert spark.read.parquet(verdicts).isEmpty()
+    assert spark.read.parquet(f"{verdicts}/version=2").isEmpty()
+    assert set(values(spark.read.parquet(verdicts), "rule_name", "passed")) == outcomes

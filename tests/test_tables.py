@@ -61,9 +61,9 @@ def test_upsert_replaces_by_key_and_leaves_other_partitions_alone(spark, table):
     assert untouched < data_files(table.path)
 
 
-def test_replacing_everything_empties_stale_partitions(spark, table):
-    table.replace_all(rows_of(spark, [("b", 9, TUESDAY)]))
-    assert values(spark.read.parquet(table.path)) == [("b", 9, TUESDAY)]
+def test_a_rewrite_can_leave_a_partition_without_rows(spark, table):
+    table.rewrite(["day=2025-01-06", "day=2025-01-07"], lambda stored: stored.where("amount = 3"))
+    assert values(spark.read.parquet(table.path)) == [ROWS[0], ROWS[2]]
 
 
 def test_a_batch_is_applied_once_whatever_happens_in_between(table):
