@@ -7,7 +7,7 @@ boolean. These accessors give null unless the value at the path has the type tha
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+_END_MARK = "end_of_document"
 
 
 def parse_document(text: Column) -> Column:
@@ -16,11 +16,11 @@ def parse_document(text: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing ``[text, mark]`` and
     finding the mark in second place shows that nothing followed.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
     # The one-element array binds the parsed value to a name, so that it is parsed once.
     unwrapped = F.transform(
         F.array(wrapped),
-        lambda pair: F.when(text_at(pair, "$[1]") == _END_MARK, value_at(pair, "$[0]")),
+        lambda pair: F.when(value_at(pair, f"$[1].{_END_MARK}").isNotNull(), value_at(pair, "$[0]")),
     )
     return unwrapped[0]
 

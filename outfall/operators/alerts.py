@@ -49,7 +49,7 @@ class Wording(NamedTuple):
         )
 
 
-# The alerts about an anomaly. Mail rules and tickets match on this wording.
+# The subjects and messages of the alerts about an anomaly.
 MANUAL_REVIEW = Wording(
     "manual_review",
     "Egress Anomaly: Manual Review Required",

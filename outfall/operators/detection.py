@@ -88,6 +88,11 @@ def detect_anomalies(daily: DataFrame, settings: ForestSettings = ForestSettings
     return CostModel.fit(rows, settings).score(rows)
 
 
+def anomalies(scored: DataFrame) -> DataFrame:
+    """The flagged rows."""
+    return scored.where("is_anomaly = 1")
+
+
 def with_event_fields(scored: DataFrame, anomaly_type: str = COST_SPIKE) -> DataFrame:
     """Add what an event about each row would say. ``anomaly_type`` is null for rows that are not flagged."""
     return scored.withColumns(
@@ -103,7 +108,7 @@ def with_event_fields(scored: DataFrame, anomaly_type: str = COST_SPIKE) -> Data
 
 def anomaly_events(scored: DataFrame, anomaly_type: str = COST_SPIKE) -> DataFrame:
     """One event per flagged row, with the scored row as nested ``details``."""
-    return with_event_fields(scored.where("is_anomaly = 1"), anomaly_type).select(
+    return with_event_fields(anomalies(scored), anomaly_type).select(
         "event_id",
         "anomaly_type",
         F.col("event_resource_id").alias("resource_id"),

@@ -37,6 +37,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     """The first ``n`` rows of each group, numbered from 1 as ``place``.
 
     Spark applies the limit before the shuffle as well, so a hot group sends ``n`` rows per input task.
+    It sorts by ``keys`` to do so, which is fastest with the most varied one first.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)

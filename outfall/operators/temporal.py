@@ -46,7 +46,7 @@ def with_latest(
     items = lookup(items, requests.select("_key").distinct(), ["_key"], "left_semi")
     # No slice can divide items of the same instant, but only the last n of those can ever be wanted.
     timeline = (
-        first_per_group(items, ("_key", "_time"), [F.desc("sequence")], n)
+        first_per_group(items, ("_time", "_key"), [F.desc("sequence")], n)
         .drop("place")
         .unionByName(requests, allowMissingColumns=True)
         .withColumn("slice", F.col("_time") - F.pmod("_time", slice_seconds * MICROS))
@@ -111,7 +111,7 @@ def best_in_span(spans: DataFrame, items: DataFrame, n: int, longest_span: int)
         .withColumn("width", each_width)
         .select("key", "width", F.floor(F.col("second") / width).alias("cell"), "item")
     )
-    leaders = first_per_group(cells, ("key", "width", "cell"), ["item"], n)
+    leaders = first_per_group(cells, ("cell", "width", "key"), ["item"], n)
     leaders = leaders.withColumn("parent", F.floor(F.col("cell") / _CHILDREN))
     candidates = parents.join(leaders, ["key", "width", "parent"]).where(fits("cell", width))
-    return first_per_group(candidates.select("key", "first", "last", "item"), ("key", "first", "last"), ["item"], n)
+    return first_per_group(candidates.select("key", "first", "last", "item"), ("first", "last", "key"), ["item"], n)

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named and not posixpath.dirname(current).endswith(posixpath.normpath(urlsplit(named).path)):
         context.setCheckpointDir(named)
     elif not current:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="outfall-"))
     return context.getCheckpointDir()

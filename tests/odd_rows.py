@@ -17,7 +17,7 @@ TIMES = [
 NEAR_TYPES = [
     "EU-S3-Bytes-Out", "USW2-RDS-DataTransfer-Out-Bytes", "RDS-S3-Bytes-Out", "eu-S3-Bytes-Out", "S3-Bytes-Out ", None
 ]
-NAMES = [None, "", " ", "null", "None", "Shop", "caf\u00e9", "caf\u00e9", "\U0001f600", "\uff5e", 'a,"b"\\']
+NAMES = [None, "", " ", "null", "None", "Shop", "caf\u00e9", "cafe\u0301", "\U0001f600", "\uff5e", 'a,"b"\\']
 IDS = [
     INSTANCE,
     "arn:aws:s3:::logs",
@@ -41,7 +41,7 @@ BILLING = [
     *(line(resource=resource, cost="900") for resource in [*IDS, None, ""]),
     *(
         line(f"2025-01-{day:02} 00:00:00", "0.1", resource="steady", amount=str(day))
-        for day in range(8, 20, 1)
+        for day in range(8, 20)
         if day != 11
     ),
     line("2025-01-20 00:00:00", "0.5", resource="steady", amount="n/a"),

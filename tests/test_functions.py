@@ -79,12 +79,12 @@ def test_ranges_agree_with_the_standard_library(spark, bases):
     bounds = [(int(network[0]), int(network[-1])) for network in networks]
     edges = [IPv4Address((end + step) % 2**32) for pair in bounds for end in pair for step in (-1, 0, 1)]
 
-    def judge(address):
+    def describe(address):
         number = addresses.address_number(address)
         return F.struct(addresses.in_ranges(address, ranges), number, addresses.address_text(number))
 
     expected = [(any(edge in network for network in networks), int(edge), str(edge)) for edge in edges]
-    assert evaluate(spark, judge, map(str, edges)) == expected
+    assert evaluate(spark, describe, map(str, edges)) == expected
     assert evaluate(spark, lambda cidr: F.struct(*addresses.range_bounds(cidr)), ranges) == bounds
 
 
