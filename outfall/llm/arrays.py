@@ -8,6 +8,7 @@ import pyarrow as pa
 
 # Kernels work on this much at a time, which bounds their memory by some tens of times as much.
 SLICE_BYTES = 4 << 20
+_ROW_BYTES = 16
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -63,7 +64,7 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes or list items of ``column`` each."""
     for batch in batches:
-        starts = _stored_offsets(batch[column])[:-1]
+        starts = _stored_offsets(batch[column])[:-1] + _ROW_BYTES * np.arange(len(batch))
         firsts = np.flatnonzero(np.diff((starts - starts[:1]) // limit, prepend=-1))
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -90,3 +91,9 @@ class SpanHasher:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scramble((self.sums[ends] - self.sums[starts]) * self.inverse_powers[starts])
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    data, offsets = bytes_of(strings)
+    return SpanHasher(data)(offsets[:-1], offsets[1:])

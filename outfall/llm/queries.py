@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.llm import bpe, exact_dedup, mixing, token_counts
-from outfall.llm.documents import read_table
+from outfall.llm import bpe, exact_dedup, languages, mixing, near_dedup, shards, token_counts, toxicity
+from outfall.llm.documents import held_out, read_table
+from outfall.workspace import new_folder
 
 CONTEXT_TOKENS = 512
 TRAINING_MIX = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), total=1.5, max_passes=2)
@@ -36,3 +37,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one of its copies that stays."""
     return exact_dedup.exact_copies(read_table(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near copies, and whether it is the one that stays."""
+    return near_dedup.near_copies(read_table(spark, data_dir))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the labels that are not held out."""
+    return toxicity.fit_toxicity(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. The held-out ones show how well the model generalizes."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted, "toxic_words", "spans")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, as learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir)
+    identified = languages.identify_languages(docs, languages.fit_languages(docs.where(~held_out())))
+    return identified.select("doc_id", held_out(), "lang_pred", "score", "languages")
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus written as shards in training order: each slot's place and documents, and a hash of its ids as read back."""
+    vocabulary, folder = bpe.load_vocabulary(), new_folder(spark, "shards")
+    layout = shards.Layout(vocabulary.size, separator=vocabulary.specials["<|endoftext|>"])
+    index = shards.write_shards(bpe.encode(read_table(spark, data_dir), vocabulary), folder, layout)
+    stored = shards.read_shards(spark, folder).select("slot", F.xxhash64("token_ids").alias("ids_xxhash64"))
+    return index.withColumn("byte_offset", F.col("slot") % layout.shard_sequences * layout.stride).join(stored, "slot")

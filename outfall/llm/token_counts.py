@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outfall.llm.arrays import SLICE_BYTES, SpanHasher, bytes_of, lists_of, offsets_of, row_sums, slices
+from outfall.llm.arrays import SLICE_BYTES, hash_strings, lists_of, offsets_of, row_sums, slices
 from outfall.llm.documents import doc_id, task_count, whole_text
 from outfall.llm.segments import pre_tokens
 from outfall.llm.vocabulary import Vocabulary
@@ -40,8 +40,7 @@ def _unpack_numbers(packed: bytes) -> np.ndarray:
 def _index_block(batch: pa.RecordBatch, specials: list[str], buckets: int) -> pa.RecordBatch:
     """One row for a block. The columns of its matrix are its pre-tokens, in the order of their buckets."""
     pieces = pre_tokens(batch["text"], specials)
-    data, offsets = bytes_of(pieces.distinct)
-    bucket = (SpanHasher(data)(offsets[:-1], offsets[1:]) % np.uint64(buckets)).astype(np.int32)
+    bucket = (hash_strings(pieces.distinct) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     used, sizes = np.unique(bucket, return_counts=True)
     grouped = lists_of(pieces.distinct.take(order).cast(pa.binary()), offsets_of(sizes))
