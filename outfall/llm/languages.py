@@ -72,8 +72,8 @@ def estimate_shares(likelihoods: np.ndarray, offsets: np.ndarray, allowed: np.nd
     return shares, row_sums(np.log(_responsibilities(likelihoods, offsets, shares)[1]), offsets)
 
 
-def select_languages(likelihoods: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """Each document's shares, 0 for a language that does not earn ``penalty`` plus half the log of the phrases."""
+def select_languages(likelihoods: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's shares of the languages that earn ``penalty`` plus half the log of its phrases, and of all."""
     phrases = np.diff(offsets)
     free, ceiling = estimate_shares(likelihoods, offsets, np.ones((len(phrases), likelihoods.shape[1]), bool))
     rank, cost = np.argsort(-free, axis=1, kind="stable").argsort(axis=1), penalty + np.log(phrases) / 2
@@ -85,7 +85,7 @@ def select_languages(likelihoods: np.ndarray, offsets: np.ndarray, penalty: floa
         better = wider_fit - fit[growing] > cost[growing]
         growing[growing] = better
         shares[growing], fit[growing] = wider[better], wider_fit[better]
-    return shares
+    return shares, free
 
 
 @dataclass(frozen=True)
@@ -113,9 +113,9 @@ class LanguageModel:
         worded = np.flatnonzero(phrases)
         offsets, counts = offsets_of(phrases[worded]), phrases[worded, None]
         shares, confidence = np.zeros((2, len(texts), len(self.names)))
-        shares[worded] = select_languages(likelihoods, offsets, penalty)
+        shares[worded], free = select_languages(likelihoods, offsets, penalty)
         # One imagined phrase of each language leaves room for doubt about short texts.
-        confidence[worded] = row_sums(_responsibilities(likelihoods, offsets, shares[worded] * counts + 1)[0], offsets) / counts
+        confidence[worded] = row_sums(_responsibilities(likelihoods, offsets, free * counts + 1)[0], offsets) / counts
 
         names, best, (text, lang) = pa.array([*self.names, UNDETERMINED]), shares.argmax(axis=1), np.nonzero(shares)
         order = np.lexsort((-shares[text, lang], text))

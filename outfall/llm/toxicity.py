@@ -2,8 +2,7 @@
 
 The field learns from labelled words. Where labels come with spans, those label the words. Where they only say that
 a document is toxic, its toxic words are taken to be those whose form or stem is significantly more common in toxic
-documents than in clean ones. A document's score is a logistic function of its expected number of toxic words and
-its length.
+documents than in clean ones. A document's score is a logistic function of its words' marginals and its length.
 """
 
 from collections.abc import Iterator
@@ -35,8 +34,9 @@ def _character_bounds(texts: pa.Array, found: Segments, chosen: np.ndarray) -> t
 
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What a score is made from. Squaring keeps faint doubts about the many words of a long text from adding up."""
     lengths = np.diff(offsets)
-    return np.stack([np.log1p(row_sums(marginals, offsets)), np.log1p(lengths / 100), np.ones(len(lengths))], axis=1)
+    return np.stack([np.log1p(row_sums(marginals**2, offsets)), np.log1p(lengths / 100), np.ones(len(lengths))], axis=1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -119,14 +119,14 @@ def _word_tags(sample: pa.RecordBatch, found: Segments, toxic: np.ndarray) -> np
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray, penalty: float = 0.05) -> np.ndarray:
-    """Weighted logistic regression by damped Newton steps. Without examples, nothing is toxic."""
+    """Weighted logistic regression by damped Newton steps. Without examples nothing is toxic, and never by length."""
     prior = calibration = np.array([0.0, 0.0, -3.0])
     for _ in range(60):
         score = _logistic(evidence @ calibration)
         gradient = evidence.T @ (weight * (toxic - score)) - penalty * (calibration - prior)
         curvature = evidence.T * (weight * score * (1 - score)) @ evidence + penalty * np.eye(len(prior))
         calibration = calibration + np.linalg.solve(curvature, gradient) / 2
-    return calibration
+    return _calibrate(evidence * [1, 0, 1], toxic, weight, penalty) if calibration[1] > 0 else calibration
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
