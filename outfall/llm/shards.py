@@ -26,6 +26,7 @@ from outfall.sources import files
 from outfall.workspace import materialize
 
 _FEISTEL_ROUNDS = 6
+_SAMPLE_ROWS, _SAMPLE_IDS = 256, 512
 _SEQUENCES = "number long, n_tokens long, doc_ids array<long>, doc_starts array<long>, tokens binary"
 
 
@@ -69,19 +70,30 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return images.astype(np.int64)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _ids_by_frequency(rows: DataFrame, layout: Layout) -> np.ndarray:
+    """All ids, most frequent first as far as the first rows show.
+
+    Sequences travel to their shards as places in this list, which compress better than ids. No result depends on it.
+    """
+    sample = [token for (ids,) in rows.select(F.slice("token_ids", 1, _SAMPLE_IDS)).take(_SAMPLE_ROWS) for token in ids]
+    known = np.array([token for token in sample if token in range(layout.vocabulary_size)], np.int64)
+    return np.argsort(-np.bincount(known, minlength=layout.vocabulary_size), kind="stable").astype(layout.id_type)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], layout: Layout, by_frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut one partition's documents into numbered sequences, compressed for the way to their shards."""
     length, compressor, done = layout.sequence_length, zstandard.ZstdCompressor(), 0
     tokens, doc_ids, bounds = np.empty(0, layout.id_type), pa.array([], pa.int64()), np.zeros(1, np.int64)
+    place_of = np.argsort(by_frequency).astype(layout.id_type)
     for batch in chain(slices(batches, "token_ids", SLICE_BYTES // 4), [None]):
         if batch is None:
-            tokens = np.pad(tokens, (0, -len(tokens) % length), constant_values=layout.separator)
+            tokens = np.pad(tokens, (0, -len(tokens) % length), constant_values=place_of[layout.separator])
         else:
             sizes = batch["token_ids"].value_lengths().to_numpy()
             ids = np.insert(batch["token_ids"].flatten().fill_null(-1).to_numpy(), np.cumsum(sizes), layout.separator)
             if ids.min() < 0 or ids.max() >= layout.vocabulary_size:
                 raise ValueError(f"A token id is null or outside the vocabulary of {layout.vocabulary_size}.")
-            tokens, doc_ids = np.concatenate([tokens, ids.astype(layout.id_type)]), pa.concat_arrays([doc_ids, batch["doc_id"]])
+            tokens, doc_ids = np.concatenate([tokens, place_of.take(ids)]), pa.concat_arrays([doc_ids, batch["doc_id"]])
             bounds = np.append(bounds, bounds[-1] + np.cumsum(sizes + 1))
 
         starts = np.arange(len(tokens) // length) * length
@@ -106,7 +118,7 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/tokens/{shard:07d}.bin"
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, by_frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Write the one shard whose sorted sequences this partition holds, and pass on their index rows."""
     if (first := next(batches, None)) is None:
         return
@@ -114,7 +126,8 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     with new_file(_shard_path(folder, first["shard"][0].as_py())) as file:
         for batch in chain([first], batches):
             for packed in batch["tokens"]:
-                file.write(decompressor.decompress(packed.as_buffer()))
+                places = np.frombuffer(decompressor.decompress(packed.as_buffer()), by_frequency.dtype)
+                file.write(by_frequency.take(places))
             yield batch.drop_columns("tokens")
 
 
@@ -132,7 +145,8 @@ def write_shards(encoded: DataFrame, folder: str, layout: Layout) -> DataFrame:
     spark = encoded.sparkSession
     claim_folder(spark, folder)
     rows = encoded.select(doc_id(), F.coalesce("token_ids", F.array()).alias("token_ids"))
-    packed = rows.mapInArrow(lambda batches: _pack(batches, layout), _SEQUENCES)
+    by_frequency = _ids_by_frequency(rows, layout)
+    packed = rows.mapInArrow(lambda batches: _pack(batches, layout, by_frequency), _SEQUENCES)
     sequences = materialize(packed.withColumn("part", F.spark_partition_id()))
     sizes = dict(sequences.groupBy("part").count().collect())
     firsts = offsets_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)]))
@@ -146,7 +160,7 @@ def write_shards(encoded: DataFrame, folder: str, layout: Layout) -> DataFrame:
         "slot", f"int(slot div {layout.shard_sequences}) AS shard", "n_tokens", "doc_ids", "doc_starts", "tokens"
     )
     ranges = placed.repartitionById(max(-(-count // layout.shard_sequences), 1), "shard").sortWithinPartitions("slot")
-    index = ranges.mapInArrow(lambda batches: _write_shard(batches, folder), placed.drop("tokens").schema)
+    index = ranges.mapInArrow(lambda batches: _write_shard(batches, folder, by_frequency), placed.drop("tokens").schema)
     index.write.parquet(f"{folder}/index")
     manifest = {"layout": dataclasses.asdict(layout), "id_type": layout.id_type.str, "sequences": count}
     files.write_json(spark, f"{folder}/manifest.json", manifest)
