@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import pkgutil
 import typing
@@ -13,22 +14,27 @@ from types import UnionType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from outfall.jobs import aggregation, analysis, audit, detection, ingestion, reporting, response, training
+from outfall.jobs import aggregation, analysis, audit, backfill, detection, ingestion, reporting, response, training
 from outfall.operators.narratives import Model
 from outfall.plans.catalog import named_queries, run_query
 from outfall.session import build_session
 from outfall.sources.readers import NoInputError
 from outfall.streaming import deduplication, incremental, monitors, windows
 from outfall.streaming import response as live_response
-from outfall.streaming.runtime import await_all
 
 COMMANDS: dict[str, Callable] = {
     "ingest-flow-text": ingestion.ingest_flow_text,
+    "ingest-access-logs": ingestion.ingest_access_logs,
+    "ingest-billing-csv": ingestion.ingest_billing_csv,
     "catalog-logs": ingestion.catalog_logs,
     "validate-billing": aggregation.validate_billing,
     "daily-costs": aggregation.build_daily_costs,
     "restate-costs": aggregation.apply_restatements,
     "hourly-flows": aggregation.build_hourly_flows,
+    "backfill-history": backfill.backfill_history,
+    "compact": aggregation.compact_table,
+    "bucket-egress": reporting.report_bucket_egress,
+    "cache-misses": reporting.report_cache_misses,
     "cost-alarm": reporting.judge_cost_alarm,
     "report": reporting.build_report,
     "sql": reporting.ask,
@@ -39,6 +45,7 @@ COMMANDS: dict[str, Callable] = {
     "score-records": detection.score_record_files,
     "detect": detection.detect_latest_batch,
     "billing-to-alerts": detection.run_detection_chain,
+    "explain-spikes": detection.explain_spikes,
     "triage": response.run_triage,
     "prompts": analysis.build_prompts,
     "narratives": analysis.write_narratives,
@@ -63,8 +70,13 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-# How option text becomes a value. A language model is named as package.module:function.
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, Model: pkgutil.resolve_name}
+# How option text becomes a value. A language model is named as package.module:function, and a table is JSON.
+_PARSERS = {
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    Model: pkgutil.resolve_name,
+    dict[str, str]: json.loads,
+}
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
@@ -137,8 +149,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.exit(2, f"outfall {options.command}: error: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, list):
-        await_all(result)
     elif isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):

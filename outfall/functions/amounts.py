@@ -1,22 +1,33 @@
 """Money and usage amounts.
 
-Amounts are added as decimals, so a total is the same in any row order and can be compared exactly with
-a threshold. They become doubles only in results.
+A line's amount stays the text that it came as until it is added up. An exact sum has two parts. Its ``fixed`` part
+is a decimal, so a total is the same in any row order and can be compared exactly with a threshold. Its ``rest`` is
+a double for whatever does not fit there: amounts of 1e15 or more, and digits past the twelfth decimal place.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-EXACT = "decimal(38,12)"
+_ONE_AMOUNT = "decimal(27,12)"
+_ONE_AMOUNT_FINELY = "decimal(36,21)"
+# Room for ten billion of the largest amounts, and a digit to spare so that a difference keeps every place.
+_FIXED = "decimal(37,12)"
+EXACT = f"struct<fixed: {_FIXED}, rest: double>"
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})? *\z"
+_DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_PLAINLY_FITS = r"\A-?\d{1,15}(?:\.\d{0,12})?\z"
 
 
 def parse_amount(text: Column) -> Column:
-    """Decimal text with an optional sign, exponent and surrounding spaces; null for anything else."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(EXACT))
+    """The text if it is a decimal number with an optional sign, exponent and surrounding spaces; else null."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text)
+
+
+def is_negative(amount: Column) -> Column:
+    """Whether a parsed amount is below zero, however slightly."""
+    return amount.rlike(r"\A *-[0.]*[1-9]")
 
 
 def exact_literal(number: float) -> Column:
@@ -24,14 +35,56 @@ def exact_literal(number: float) -> Column:
     return F.lit(Decimal(str(number)))
 
 
-def exact_sum(column: str) -> Column:
-    """Aggregate: the decimal sum of a decimal or double column."""
-    return F.sum(F.col(column).cast(EXACT))
+def _split(amount: Column) -> tuple[Column, Column]:
+    text, rough = amount.cast("string"), amount.cast("double")
+    fits, in_range = text.rlike(_PLAINLY_FITS), F.abs(rough).between(1e-21, 1e15)
+    fixed, fine = text.try_cast(_ONE_AMOUNT), text.try_cast(_ONE_AMOUNT_FINELY)
+    remainder = (fine - fixed).cast("double") + (rough - fine.cast("double"))
+    return F.when(fits | in_range, fixed), F.when(fits, 0.0).otherwise(F.coalesce(F.when(in_range, remainder), rough))
+
+
+def _join(fixed: Column, rest: Column) -> Column:
+    return F.when(
+        rest.isNotNull(), F.struct(F.coalesce(fixed, F.lit(0)).cast(_FIXED).alias("fixed"), rest.alias("rest"))
+    )
+
+
+def exact(number: float) -> Column:
+    """A constant in the form of an exact sum."""
+    return _join(*_split(F.lit(str(number))))
+
+
+def exact_sum(column: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the exact sum of parsed amounts or of doubles; null if all are."""
+    sums = map(F.sum, _split(F.col(column)))
+    return _join(*(part.over(over) if over else part for part in sums))
+
+
+def add_up(exact_sums: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function: the exact sum of exact sums."""
+    sums = F.sum(exact_sums["fixed"]), F.sum(exact_sums["rest"])
+    return _join(*(part.over(over) if over else part for part in sums))
+
+
+def multiple(amount: Column, times: int) -> Column:
+    """An exact sum times a whole number."""
+    fixed = F.try_multiply(amount["fixed"].try_cast(_ONE_AMOUNT), F.lit(Decimal(times))).try_cast(_FIXED)
+    return _join(fixed, F.when(fixed.isNull(), as_double(amount)).otherwise(amount["rest"]) * float(times))
+
+
+def difference(amount: Column, other: Column) -> Column:
+    """One exact sum less another, as a double that is zero only if they are equal."""
+    return (amount["fixed"] - other["fixed"]).cast("double") + (amount["rest"] - other["rest"])
+
+
+def as_double(amount: Column) -> Column:
+    """An exact sum as a double, which is infinite beyond 1.8e308."""
+    return amount["fixed"].cast("double") + amount["rest"]
 
 
 def total(column: str) -> Column:
     """Aggregate: :func:`exact_sum` as a double."""
-    return exact_sum(column).cast("double")
+    return as_double(exact_sum(column))
 
 
 def ratio(part: Column, whole: Column) -> Column:

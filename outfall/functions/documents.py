@@ -4,25 +4,26 @@ Spark's JSON functions convert between types, so ``"128"`` would pass for a numb
 boolean. These accessors give null unless the value at the path has the type that was asked for.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end_of_document"
 
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add JSON text as the variant column ``name``; null unless all of the text is one valid value.
 
-def parse_document(text: Column) -> Column:
-    """JSON text as a variant; null unless all of the text is one valid value.
+    Spark's parser stops after the first value and ignores what follows. Parsing ``[text, mark]`` and finding the mark
+    in second place shows that nothing followed. The mark is a digest of the text, which the text cannot contain.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing ``[text, mark]`` and
-    finding the mark in second place shows that nothing followed.
+    A key that is written twice means its last value. Spark has only a session setting for that, which this turns on.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    mark = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     # The one-element array binds the parsed value to a name, so that it is parsed once.
     unwrapped = F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(value_at(pair, f"$[1].{_END_MARK}").isNotNull(), value_at(pair, "$[0]")),
+        F.array(wrapped), lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == mark, value_at(pair, "$[0]"))
     )
-    return unwrapped[0]
+    return rows.withColumn(name, unwrapped[0])
 
 
 def value_at(document: Column, path: str) -> Column:

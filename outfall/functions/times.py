@@ -4,6 +4,9 @@ Everything is arithmetic on epoch values. Spark's own date functions follow the
 which would move cost between days depending on who runs the job.
 """
 
+import datetime
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,46 @@ _BILLING_TIME = rf"\A{YEAR_PATTERN}-\d\d-\d\d(?: {CLOCK_PATTERN}|T{CLOCK_PATTERN
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The dates from the first to the last, both included. With neither it is false, and stands for all rows."""
+
+    first_date: datetime.date | None = None
+    last_date: datetime.date | None = None
+
+    def __post_init__(self) -> None:
+        first, last = self.ends
+        if first > last:
+            raise ValueError(f"The first date, {first}, is after the last, {last}")
+
+    def __bool__(self) -> bool:
+        return bool(self.first_date or self.last_date)
+
+    @property
+    def ends(self) -> tuple[datetime.date, datetime.date]:
+        """The first and the last date, an open end being that of the calendar."""
+        return self.first_date or datetime.date.min, self.last_date or datetime.date.max
+
+    def from_earlier(self, days: int) -> "DateRange":
+        """The range, starting that many days earlier."""
+        first = self.first_date and datetime.date.fromordinal(max(self.first_date.toordinal() - days, 1))
+        return DateRange(first, self.last_date)
+
+    def holds(self, date: Column) -> Column:
+        """Whether a date is in the range."""
+        return date.between(*(F.lit(str(end)).cast("date") for end in self.ends)) if self else F.lit(True)
+
+    def holds_second(self, seconds: Column) -> Column:
+        """Whether an epoch second is in the range, as a comparison that file statistics can answer."""
+        first, last = ((end - datetime.date(1970, 1, 1)).days * DAY for end in self.ends)
+        return seconds.between(first, last + DAY - 1) if self else F.lit(True)
+
+    def holds_billing_time(self, text: Column) -> Column:
+        """Whether a :func:`billing_date` is in the range, with a comparison that file statistics can answer."""
+        first, last = self.ends
+        return text.between(str(first), f"{last}~") & self.holds(billing_date(text)) if self else F.lit(True)
+
+
 def billing_date(text: Column) -> Column:
     """The date of ``2025-01-07 13:00:00`` or ``2025-01-07T13:00:00Z``; null for any other text."""
     return F.when(text.rlike(_BILLING_TIME), F.substring(text, 1, 10).try_cast("date"))

@@ -2,12 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.functions.addresses import PRIVATE_RANGES
+from outfall.functions.times import DateRange
 from outfall.operators import billing, flows
-from outfall.operators.joins import broadcast_if_small, lookup
+from outfall.operators.billing import DAILY_COST_COLUMNS
+from outfall.operators.joins import broadcast_if_small, first_per_group, lookup
 from outfall.sources import stores
 from outfall.sources.readers import read_billing, read_flow_logs
 from outfall.sources.tables import StoredTable
@@ -20,17 +22,57 @@ def with_processing_time(rows: DataFrame, run_time: datetime | None = None) -> D
     return rows.withColumn("processing_timestamp", F.lit(run_time.replace(tzinfo=run_time.tzinfo or UTC)))
 
 
+def _applied_reports(table: StoredTable) -> StoredTable:
+    """Beside the daily cost table: the rows of the report that last restated each date, also of one left empty."""
+    return stores.REPORT_SUMS.at(table.spark, f"{table.path}/_restatements/applied")
+
+
+def _newest_reports(sums: DataFrame) -> DataFrame:
+    """Per ``usage_date``, the ``delivered_at`` of the newest report that lists it, and its ``line_count`` there."""
+    listed = sums.groupBy("usage_date", "delivered_at").agg(F.sum("line_count").alias("line_count"))
+    return first_per_group(listed, ["usage_date"], [F.desc("delivered_at")], 1).drop("place")
+
+
+def not_restated(costs: DataFrame, table: StoredTable) -> DataFrame:
+    """The cost lines that no report applied to ``table`` covers: those of other dates, or delivered after it."""
+    applied = _applied_reports(table)
+    if not applied.exists():
+        return costs
+    claims = applied.read().groupBy("usage_date").agg(F.max("delivered_at").alias("restated_at"))
+    claimed = costs.join(broadcast_if_small(claims), "usage_date", "left")
+    return claimed.where("restated_at IS NULL OR delivered_at > restated_at").select(costs.columns)
+
+
+def _store(table: StoredTable, rows: DataFrame, dates: DateRange, stored_date: str) -> None:
+    if dates:
+        table.replace(materialize(rows), table.partitions_of(table.scan().where(dates.holds(F.expr(stored_date)))))
+    else:
+        table.write(rows)
+
+
 def build_daily_costs(
-    spark: SparkSession, source: str, target: str, run_time: datetime | None = None, allow_region_prefix: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_time: datetime | None = None,
+    allow_region_prefix: bool = False,
+    dates: DateRange = DateRange(),
 ) -> StoredTable:
     """Sum billing lines into the daily egress cost table.
 
-    The dates found in the source replace those in the table, so the source must hold whole dates. To add
-    deliveries one at a time, use the incremental job.
+    The dates of the range, or without one those found in the source, replace those in the table. So the source must
+    hold whole dates; to add deliveries one at a time, use the incremental job. A date that was restated is rebuilt
+    from its report and the lines delivered since.
     """
     table = stores.DAILY_COSTS.at(spark, target)
-    daily = billing.daily_egress_costs(read_billing(spark, source), allow_region_prefix=allow_region_prefix)
-    table.write(with_processing_time(daily, run_time))
+    lines = billing.egress_costs(read_billing(spark, source, dates=dates), allow_region_prefix)
+    restated = _applied_reports(table).read().where(dates.holds(F.col("usage_date")) & F.col("usage_type").isNotNull())
+    if not dates:
+        restated = restated.join(lines.select("usage_date").distinct(), "usage_date", "left_semi")
+    # Amounts are text in lines and doubles in reports, and as text neither loses a digit.
+    costs = not_restated(lines, table).select(*DAILY_COST_COLUMNS)
+    daily = billing.sum_costs(costs.union(restated.select([F.col(name).cast(kind) for name, kind in costs.dtypes])))
+    _store(table, with_processing_time(daily, run_time), dates, "usage_date")
     return table
 
 
@@ -40,15 +82,35 @@ def build_hourly_flows(
     target: str,
     run_time: datetime | None = None,
     internal_ranges: tuple[str, ...] = PRIVATE_RANGES,
+    dates: DateRange = DateRange(),
 ) -> StoredTable:
     """Sum flow records into the hourly egress flow table.
 
-    The hours found in the source replace those in the table, so the source must hold whole hours. To add
-    files as they arrive, use the incremental job.
+    The dates of the range, or without one the hours found in the source, replace those in the table. So the source
+    must hold whole hours; to add files as they arrive, use the incremental job.
     """
     table = stores.HOURLY_FLOWS.at(spark, target)
-    hourly = flows.hourly_egress_flows(read_flow_logs(spark, source), internal_ranges)
-    table.write(with_processing_time(hourly, run_time))
+    hourly = flows.hourly_egress_flows(read_flow_logs(spark, source, dates=dates), internal_ranges)
+    _store(table, with_processing_time(hourly, run_time), dates, "make_date(year, month, day)")
+    return table
+
+
+def compact_table(spark: SparkSession, kind: str, target: str, buckets: int = stores.BUCKETS) -> StoredTable:
+    """Merge what streams and backfills have appended to a table, so that its files hold one row per key again.
+
+    The kinds are daily-costs, hourly-flows, windows and destinations. This library adds the rows up when it reads
+    them, so compact between runs of a stream, before other tools read the files or when they have become many.
+    """
+    layouts = {
+        "daily-costs": stores.DAILY_COSTS,
+        "hourly-flows": stores.HOURLY_FLOWS,
+        "windows": stores.WINDOWED_FLOWS,
+        "destinations": stores.known_destinations(buckets),
+    }
+    if kind not in layouts:
+        raise ValueError(f"There is no kind of table called {kind!r}. Choose from: {', '.join(layouts)}")
+    table = layouts[kind].at(spark, target)
+    table.compact()
     return table
 
 
@@ -65,30 +127,24 @@ def apply_restatements(spark: SparkSession, source: str, target: str, run_time:
     The lines of one ``delivered_at`` are one report. Reports may come in any order, and more than once.
     """
     table = stores.DAILY_COSTS.at(spark, target)
-    lines = read_billing(spark, source, require=("delivered_at",))
-    for delivery in deliveries(lines):
-        apply_report(lines.where(delivery), table, run_time)
+    restate(table, materialize(billing.report_sums(read_billing(spark, source, require=("delivered_at",)))), run_time)
     return table
 
 
-def deliveries(lines: DataFrame) -> list[Column]:
-    """A filter for each report among billing lines. Newest first, so that a date is restated only once."""
-    times = lines.select(F.unix_micros("delivered_at")).dropna().distinct().collect()
-    return [F.col("delivered_at") == F.timestamp_micros(F.lit(micros)) for (micros,) in sorted(times, reverse=True)]
-
-
-def apply_report(report: DataFrame, table: StoredTable, run_time: datetime | None = None) -> None:
-    """Replace the dates that a report lists, except those that a newer report has claimed.
+def restate(table: StoredTable, reports: DataFrame, run_time: datetime | None = None) -> None:
+    """Give each date the rows of the newest of the summed ``reports`` that lists it, all reports in one pass.
 
-    A ledger beside the table remembers the claims, also for dates that end up empty. A report claims its
-    dates before it writes them, and may write them again, so repeating it completes a stopped attempt.
+    A date is written only if its report is newer than the one applied before, or has gained lines. The reports are
+    noted as applied last, so repeating the call completes a stopped one.
     """
-    ledger = stores.APPLIED_REPORTS.at(table.spark, f"{table.path}/_restatements/ledger")
-    claims = ledger.read().toDF("claimed_date", "claimed_at")
-    superseded = (F.col("usage_date") == F.col("claimed_date")) & (F.col("delivered_at") < F.col("claimed_at"))
-    current = materialize(billing.restated_dates(report).join(claims, superseded, "left_anti"))
-    ledger.append_new(current)
-
-    lines = lookup(billing.egress_costs(report), broadcast_if_small(current), ["usage_date"], "left_semi")
-    replacement = with_processing_time(billing.sum_costs(lines), run_time)
-    table.rewrite(table.partitions_of(current), lambda stored: replacement)
+    applied, newest = _applied_reports(table), materialize(_newest_reports(reports))
+    earlier = _newest_reports(applied.read(applied.partitions_of(newest)))
+    progress = F.struct("delivered_at", "line_count")
+    before = earlier.select("usage_date", progress.alias("applied"))
+    is_news = F.isnull("applied") | (progress > F.col("applied"))
+    due = broadcast_if_small(newest.join(before, "usage_date", "left").where(is_news))
+    if partitions := table.partitions_of(due):
+        current = lookup(reports, due, ["usage_date", "delivered_at"], "left_semi")
+        replacement = with_processing_time(billing.sum_costs(current.where("usage_type IS NOT NULL")), run_time)
+        table.rewrite(partitions, lambda stored: replacement)
+        applied.write(current)

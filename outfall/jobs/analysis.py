@@ -5,16 +5,17 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.operators import alerts, narratives, triage
+from outfall.functions.times import HOUR
+from outfall.operators import alerts, context, narratives, text_logs, triage
 from outfall.operators.context import distinct_events
-from outfall.operators.narratives import Model
+from outfall.operators.narratives import CallLimits, Model
 from outfall.sources import files, stores
-from outfall.sources.readers import NoInputError, read_billing, read_input
-from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, ANY_EVENTS, AUDIT_EVENTS, CONFIG_HISTORY
+from outfall.sources.readers import NoInputError, read_billing, read_flow_logs, read_input
+from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, ANY_EVENTS, AUDIT_EVENTS, CONFIG_HISTORY, LOG_FILES
 from outfall.sources.tables import StoredTable
 from outfall.workspace import materialize
 
-BUILT_IN_TEMPLATES = ("brief", "root_cause")
+BUILT_IN_TEMPLATES = ("brief", "root_cause", "with_logs")
 
 
 def load_template(spark: SparkSession, template: str) -> str:
@@ -30,8 +31,16 @@ def load_template(spark: SparkSession, template: str) -> str:
     return text.removesuffix("\n")
 
 
-def _events_to_analyze(spark: SparkSession, events: str) -> DataFrame:
-    return distinct_events(triage.on_route(read_input(spark, events, ANY_EVENTS), triage.ANALYZE))
+def _events_to_analyze(spark: SparkSession, events: str, routes: dict[str, str]) -> DataFrame:
+    return distinct_events(triage.on_route(read_input(spark, events, ANY_EVENTS), triage.ANALYZE, routes))
+
+
+def with_log_snippets(events: DataFrame, flow_logs: str, log_files: str, seconds: int | None = HOUR) -> DataFrame:
+    """Add each event's ``snippet_text``, from a source of flow records and a table of log files."""
+    spark = events.sparkSession
+    requests = text_logs.bucket_requests(read_input(spark, log_files, LOG_FILES))
+    snippets = context.log_snippets(events, read_flow_logs(spark, flow_logs), requests, seconds)
+    return events.join(snippets.select("event_id", "snippet_text"), "event_id")
 
 
 def build_prompts(
@@ -42,15 +51,24 @@ def build_prompts(
     billing: str,
     target: str,
     template: str = "root_cause",
+    flow_logs: str | None = None,
+    log_files: str | None = None,
+    routes: dict[str, str] = triage.ROUTES,
 ) -> StoredTable:
     """Gather the changes, API calls and costs around each new event to analyze, and store its prompt.
 
-    The events may be the raw reports or the queue that triage fills.
+    The events may be the raw reports or the queue that triage fills. A template with ``{log_snippets}`` also needs
+    ``flow_logs`` and ``log_files``.
     """
     text = load_template(spark, template)
     table = stores.PROMPTS.at(spark, target)
+    pending = materialize(table.unseen(_events_to_analyze(spark, events, routes)))
+    if "{log_snippets}" in text:
+        if not (flow_logs and log_files):
+            raise ValueError(f"The prompt template {template} needs flow logs and log files")
+        pending = materialize(with_log_snippets(pending, flow_logs, log_files))
     prompts = narratives.with_prompts(
-        materialize(table.unseen(_events_to_analyze(spark, events))),
+        pending,
         read_input(spark, config_history, CONFIG_HISTORY),
         read_input(spark, audit_events, AUDIT_EVENTS),
         read_billing(spark, billing, require=ACCOUNT_COST_COLUMNS),
@@ -65,26 +83,30 @@ def write_narratives(
     prompts: str,
     target: str,
     model: Model,
-    parallel_calls: int | None = None,
-    attempts: int = 3,
-    backoff_seconds: float = 2,
+    limits: CallLimits = CallLimits(),
+    slice_prompts: int = 10_000,
 ) -> StoredTable:
     """Ask a language model about each stored prompt that has no narrative or failure yet.
 
-    A lost task repeats its own calls, but every event ends up with one stored answer.
+    Answers are stored after about every ``slice_prompts``, so a stopped run repeats only its last slice. A lost task
+    repeats its own calls, but every event ends up with one stored answer.
     """
     table = stores.NARRATIVES.at(spark, target)
-    pending = table.unseen(stores.PROMPTS.at(spark, prompts).read())
-    answers = materialize(narratives.narrate(pending, model, parallel_calls, attempts, backoff_seconds))
-    table.write(answers, mode="append")
+    pending = materialize(table.unseen(stores.PROMPTS.at(spark, prompts).read()))
+    slices = -(-pending.count() // slice_prompts)
+    for number in range(slices):
+        due = pending.where(F.pmod(F.xxhash64("event_id"), slices) == number)
+        table.write(materialize(narratives.narrate(due, model, limits)), mode="append")
     return table
 
 
-def alert_on_narratives(spark: SparkSession, events: str, analyses: str, outbox: str) -> DataFrame:
+def alert_on_narratives(
+    spark: SparkSession, events: str, analyses: str, outbox: str, routes: dict[str, str] = triage.ROUTES
+) -> DataFrame:
     """Send the enriched alert, or the failure alert, of each event whose analysis has come back."""
     answered = stores.NARRATIVES.at(spark, analyses).read()
-    finished = _events_to_analyze(spark, events).join(answered, "event_id", "left_semi")
-    messages = materialize(triage.alert_messages(finished, answered))
+    finished = _events_to_analyze(spark, events, routes).join(answered, "event_id", "left_semi")
+    messages = materialize(triage.alert_messages(finished, answered, routes))
     notices = alerts.with_origin(messages, "analysis", "event_id", "event_time").withColumn("outcome", F.col("kind"))
     stores.OUTBOX.at(spark, outbox).append_new(alerts.outbox_rows(notices))
     return messages

@@ -16,6 +16,6 @@ def run_policy_gate(spark: SparkSession, source: str, target: str, policy: Polic
     Each run's verdicts are a version of their own, described by the policy that they were judged under.
     """
     changes = read_input(spark, source, RESOURCE_CHANGES)
-    with new_version(spark, target, **asdict(policy)) as folder:
+    with new_version(spark, target, asdict(policy)) as folder:
         audit_resources(changes, policy).write.parquet(folder, "append")
     return gate_plans(changes, spark.read.parquet(folder))

@@ -9,21 +9,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.functions.times import DateRange, start_of
 from outfall.jobs.aggregation import build_daily_costs
-from outfall.jobs.training import build_features, newest_features, train_model
+from outfall.jobs.analysis import load_template, with_log_snippets
+from outfall.jobs.training import build_features, extend_features, newest_features, train_model, usable_rows
 from outfall.operators import alerts, context, triage
-from outfall.operators.billing import COST, COST_KEYS, USAGE
+from outfall.operators.billing import COST, COST_KEYS, USAGE, with_main_account
 from outfall.operators.detection import COST_SPIKE, CostModel, anomaly_events
 from outfall.operators.forest import ForestSettings
 from outfall.sources import records, stores
-from outfall.sources.readers import NoInputError, read_input, require_columns
-from outfall.sources.schemas import AUDIT_EVENTS, CONFIG_HISTORY
+from outfall.sources.columns import require_columns
+from outfall.sources.readers import NoInputError, read_billing, read_input
+from outfall.sources.schemas import ACCOUNT_COST_COLUMNS, AUDIT_EVENTS, CONFIG_HISTORY
 from outfall.sources.tables import StoredTable, empty_rows
-from outfall.sources.versions import new_version
+from outfall.sources.versions import find_version, new_version
 from outfall.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+DETECTOR = "Egress Anomaly Detector"
+
 
 def score_features(spark: SparkSession, model: str, features: str, target: str) -> StoredTable:
     """Score all stored feature rows with the saved model, as a new version of the score table."""
@@ -35,15 +40,21 @@ def score_features(spark: SparkSession, model: str, features: str, target: str)
 
 
 def score_record_files(
-    spark: SparkSession, model: str, source: str, target: str, input_format: str, output_format: str | None = None
+    spark: SparkSession,
+    model: str,
+    source: str,
+    target: str,
+    input_format: str,
+    output_format: str | None = None,
+    schema: str | None = None,
 ) -> None:
     """Score JSON or CSV records of raw daily costs, and write them with their score and flag.
 
     Cost and usage columns are required. Key columns that the records lack count as null, and other
-    columns pass through.
+    columns pass through. Declaring the ``schema`` of JSON records saves a pass over them.
     """
     output_format = records.record_format(output_format or input_format)
-    rows = records.read_records(spark, source, input_format, stores.DAILY_COST_TYPES)
+    rows = records.read_records(spark, source, input_format, stores.DAILY_COST_TYPES, schema)
     require_columns(rows.columns, (COST, USAGE), "records")
     absent = {name: F.lit(None).cast(stores.DAILY_COST_TYPES[name]) for name in COST_KEYS if name not in rows.columns}
     scored = CostModel.load(spark, model).score(rows.withColumns(absent))
@@ -90,7 +101,7 @@ def detect_latest_batch(
     locations = {"model": model, "features": features, "events": events, "outbox": outbox}
     if missing := [name for name, location in locations.items() if not location]:
         raise ValueError(f"The detector needs a location for: {', '.join(missing)}")
-    with critical_alert_on_failure(spark, outbox, "Egress Anomaly Detector"):
+    with critical_alert_on_failure(spark, outbox, DETECTOR):
         newest = latest_features(spark, features)
         if newest is None:
             logger.warning("There is no feature batch in %s, so nothing is scored.", features)
@@ -122,6 +133,37 @@ def raise_alerts(scored: DataFrame, history: DataFrame, audit: DataFrame, events
     return routed
 
 
+def _score_billing(
+    spark: SparkSession,
+    billing: str,
+    folder: str,
+    run_time: datetime | None,
+    settings: ForestSettings,
+    dates: DateRange,
+    retrain: bool,
+) -> DataFrame:
+    """Bring the ``dates`` of the daily costs, features and scores in ``folder`` up to date, and return their scores.
+
+    With a saved model only those dates are read and written. Training makes new versions from all stored dates.
+    """
+    daily_costs, features, model, scores = (
+        f"{folder}/{step}" for step in ("daily_costs", "features", "model", "scores")
+    )
+    build_daily_costs(spark, billing, daily_costs, run_time, dates=dates)
+    retrain = retrain or not find_version(spark, model)
+    if retrain or not find_version(spark, features):
+        build_features(spark, daily_costs, features)
+    else:
+        extend_features(spark, daily_costs, features, dates.first_date, dates.last_date)
+    if retrain:
+        train_model(spark, features, model, settings)
+    if retrain or not (version := find_version(spark, scores)):
+        return score_features(spark, model, features, scores).read().where(dates.holds(F.col("usage_date")))
+    scored = materialize(CostModel.load(spark, model).score(usable_rows(spark, daily_costs, dates)))
+    stores.SCORES.at(spark, version.folder).write(scored, clustered=True)
+    return scored
+
+
 def run_detection_chain(
     spark: SparkSession,
     billing: str,
@@ -130,17 +172,64 @@ def run_detection_chain(
     folder: str,
     run_time: datetime | None = None,
     settings: ForestSettings = ForestSettings(),
+    dates: DateRange = DateRange(),
+    retrain: bool = False,
 ) -> DataFrame:
     """Go from raw billing lines to alerts, keeping the result of each step in a subfolder.
 
+    The first run trains a model, and later ones use it unless told to ``retrain``. Give a scheduled run its new dates.
     Every step gives the same rows for the same input, and events and alerts are recognised by their ids,
     so the way to resume after a stop is to run the chain again.
     """
-    steps = ("daily_costs", "features", "model", "scores", "events", "outbox")
-    daily_costs, features, model, scores, events, outbox = (f"{folder}/{step}" for step in steps)
     history, audit = read_input(spark, config_history, CONFIG_HISTORY), read_input(spark, audit_events, AUDIT_EVENTS)
-    build_daily_costs(spark, billing, daily_costs, run_time)
-    build_features(spark, daily_costs, features)
-    train_model(spark, features, model, settings)
-    scored = score_features(spark, model, features, scores).read()
-    return raise_alerts(scored, history, audit, events, outbox)
+    scored = _score_billing(spark, billing, folder, run_time, settings, dates, retrain)
+    return raise_alerts(scored, history, audit, f"{folder}/events", f"{folder}/outbox")
+
+
+def explain_spikes(
+    spark: SparkSession,
+    billing: str,
+    config_history: str,
+    audit_events: str,
+    flow_logs: str,
+    log_files: str,
+    folder: str,
+    routes: dict[str, str] | None = None,
+    template: str = "with_logs",
+    settings: ForestSettings = ForestSettings(),
+    dates: DateRange = DateRange(),
+    retrain: bool = False,
+) -> DataFrame:
+    """Go from raw billing lines to root-cause prompts for the cost spikes among them.
+
+    Detection is that of the alert chain. Each spike is stored in ``spikes`` with the account that paid most of it, its
+    context as of the end of its day, and that day's largest transfers. ``routes`` maps anomaly types to routes, and by
+    default sends spikes to analysis. Those that go there get a prompt in ``prompts``, where the narrative job can take
+    them; a type without a route gets a manual-review alert in ``outbox``. Returns the spikes with any ``prompt``.
+    """
+    text = load_template(spark, template)
+    lines = read_billing(spark, billing, ACCOUNT_COST_COLUMNS, dates.from_earlier(context.COST_DAYS))
+    history, audit = read_input(spark, config_history, CONFIG_HISTORY), read_input(spark, audit_events, AUDIT_EVENTS)
+    raised = anomaly_events(_score_billing(spark, billing, folder, None, settings, dates, retrain))
+    events = materialize(triage.route_anomalies(raised, {COST_SPIKE: triage.ANALYZE} if routes is None else routes))
+
+    # Evidence goes by the row's own resource id, not by the placeholder that an event shows for a missing one.
+    end_of_day = F.timestamp_micros(F.unix_micros(start_of(F.date_add("usage_date", 1))) - 1).alias("event_time")
+    days = with_main_account(events.select("event_id", "details.*"), lines)
+    moments = materialize(days.select("event_id", "account_id", "resource_id", end_of_day))
+    snippets = with_log_snippets(moments, flow_logs, log_files, seconds=None).select("event_id", "snippet_text")
+    surroundings = context.with_context_text(moments, history, audit, lines).drop("resource_id", "event_time")
+    spikes = materialize(events.join(surroundings, "event_id").join(snippets, "event_id"))
+
+    worded = spikes.withColumns(
+        {"scored_row": F.col("details"), "details": F.to_json("details", {"ignoreNullFields": "false"})}
+    )
+    worded = worded.withColumn("prompt", F.when(F.col("route") == triage.ANALYZE, alerts.event_text(text)))
+    unrouted = worded.where(F.col("route") == triage.MANUAL_REVIEW).select(
+        "*", F.inline(F.array(alerts.MANUAL_REVIEW.render()))
+    )
+    notices = alerts.with_origin(unrouted, "triage", "event_id", "event_time").withColumn("outcome", F.lit("notified"))
+    stores.EXPLAINED_ANOMALIES.at(spark, f"{folder}/spikes").append_new(spikes)
+    stores.PROMPTS.at(spark, f"{folder}/prompts").append_new(worded.where("prompt IS NOT NULL"))
+    stores.OUTBOX.at(spark, f"{folder}/outbox").append_new(alerts.outbox_rows(notices))
+    return worded.drop("details").withColumnRenamed("scored_row", "details")

@@ -1,17 +1,18 @@
-"""Jobs over the landing zone for text logs.
+"""Jobs that turn delivered text into typed tables: billing reports, flow logs and access logs.
 
-A source is a table with one row per file, or with ``from_files`` the root folder of the files themselves.
+A source of logs is a table with one row per file, or with ``from_files`` the root folder of the files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.operators import text_logs
+from outfall.operators import billing, text_logs
 from outfall.operators.text_logs import FLOW_PREFIX
 from outfall.sources import stores
-from outfall.sources.readers import concat_batches, read_input, read_log_tree
-from outfall.sources.schemas import LOG_FILES
-from outfall.sources.tables import StoredTable
+from outfall.sources.csv_reports import csv_files
+from outfall.sources.readers import concat_batches, read_csv_input, read_input, read_log_tree
+from outfall.sources.schemas import BILLING, LOG_FILES
+from outfall.sources.tables import Layout, StoredTable
 from outfall.workspace import materialize
 
 
@@ -19,6 +20,39 @@ def _read_files(spark: SparkSession, source: str, from_files: bool) -> DataFrame
     return read_log_tree(spark, source) if from_files else read_input(spark, source, LOG_FILES)
 
 
+def _store_lines(lines: DataFrame, layout: Layout, target: str, quarantine: str) -> None:
+    """Add each line to the typed table or the quarantine, unless it is there already. The text is parsed once."""
+    is_ok = F.col("status") == "ok"
+    lines = materialize(lines.withColumn("line", F.when(~is_ok, F.col("line"))))
+    layout.at(lines.sparkSession, target).append_new(lines.where(is_ok))
+    stores.QUARANTINED_LINES.at(lines.sparkSession, quarantine).append_new(
+        lines.where(~is_ok).withColumnRenamed("status", "reason")
+    )
+
+
+def stored_lines(spark: SparkSession, layout: Layout, target: str, quarantine: str) -> DataFrame:
+    """The lines of a typed table and of its quarantine, each with its ``status``."""
+    return concat_batches(
+        layout.at(spark, target).read().withColumn("status", F.lit("ok")),
+        stores.QUARANTINED_LINES.at(spark, quarantine).read().withColumnRenamed("reason", "status"),
+    )
+
+
+def ingest_billing_csv(spark: SparkSession, source: str, target: str) -> StoredTable:
+    """Read the plain or GZIP CSV billing reports below a folder into a typed table of lines.
+
+    Unreadable dates and amounts become null. A file whose lines the table holds already is not read again.
+    """
+    table = stores.BILLING_LINES.at(spark, target)
+    table.recover()
+    delivered = csv_files(spark, source)
+    fresh = delivered.join(table.read().select("source_file").distinct(), "source_file", "left_anti")
+    # The rows are few but each file is much work, so they are dealt out as the listing was, by the files' sizes.
+    fresh = fresh.repartition(max(delivered.rdd.getNumPartitions(), 1))
+    table.append(billing.normalize_billing(read_csv_input(fresh, BILLING)))
+    return table
+
+
 def ingest_flow_text(
     spark: SparkSession, source: str, target: str, quarantine: str, from_files: bool = False, prefix: str = FLOW_PREFIX
 ) -> DataFrame:
@@ -28,18 +62,26 @@ def ingest_flow_text(
     already are not added again. Returns the lines of both tables, each with its ``status``.
     """
     store_flow_lines(_read_files(spark, source, from_files), target, quarantine, prefix)
-    return concat_batches(
-        stores.TEXT_FLOW_RECORDS.at(spark, target).read().withColumn("status", F.lit("ok")),
-        stores.QUARANTINED_LINES.at(spark, quarantine).read().withColumnRenamed("reason", "status"),
-    )
+    return stored_lines(spark, stores.TEXT_FLOW_RECORDS, target, quarantine)
 
 
 def store_flow_lines(files: DataFrame, target: str, quarantine: str, prefix: str = FLOW_PREFIX) -> None:
-    """Add each line of ``files`` to the typed table or the quarantine, unless it is there already."""
-    spark, lines = files.sparkSession, text_logs.parse_flow_lines(files, prefix)
-    rejects = lines.where("status != 'ok'").withColumnRenamed("status", "reason")
-    stores.TEXT_FLOW_RECORDS.at(spark, target).append_new(lines.where("status = 'ok'"), made_from=files)
-    stores.QUARANTINED_LINES.at(spark, quarantine).append_new(rejects, made_from=files)
+    """Add each line of ``files`` to the typed flow table or the quarantine, unless it is there already."""
+    _store_lines(text_logs.parse_flow_lines(files, prefix), stores.TEXT_FLOW_RECORDS, target, quarantine)
+
+
+def ingest_access_logs(
+    spark: SparkSession, source: str, target: str, quarantine: str, from_files: bool = False
+) -> DataFrame:
+    """Read bucket and CDN access logs into one typed table of requests, and set unreadable lines aside.
+
+    Lines that either table holds already are not added again. Returns the lines of both, each with its ``status``.
+    """
+    files = _read_files(spark, source, from_files)
+    _store_lines(
+        text_logs.bucket_lines(files).union(text_logs.cdn_lines(files)), stores.ACCESS_REQUESTS, target, quarantine
+    )
+    return stored_lines(spark, stores.ACCESS_REQUESTS, target, quarantine)
 
 
 def catalog_logs(

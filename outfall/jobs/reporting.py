@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outfall.operators import exploration
+from outfall.operators import exploration, text_logs
 from outfall.operators.alarms import AlarmRule, cost_alarm
 from outfall.sources import stores
 from outfall.sources.readers import read_billing
@@ -43,6 +43,16 @@ def build_report(spark: SparkSession, daily_costs: str, hourly_flows: str, targe
     return spark.read.parquet(folder)
 
 
+def report_bucket_egress(spark: SparkSession, requests: str) -> DataFrame:
+    """Sum the stored access requests into bytes sent per bucket, day and kind of client."""
+    return text_logs.bucket_egress(_read_or_warn(spark, stores.ACCESS_REQUESTS, requests))
+
+
+def report_cache_misses(spark: SparkSession, requests: str) -> DataFrame:
+    """Sum the stored access requests into the traffic per CDN path, and the part of it that missed the cache."""
+    return text_logs.cache_misses(_read_or_warn(spark, stores.ACCESS_REQUESTS, requests))
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables available to SQL in their session."""
     for name, table in tables.items():

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outfall.functions.times import DateRange
 from outfall.operators.detection import CostModel
 from outfall.operators.features import feature_rows
 from outfall.operators.forest import ForestSettings
-from outfall.operators.preprocessing import Preprocessor
+from outfall.operators.preprocessing import MAX_CATEGORIES, Preprocessor
 from outfall.sources import files, stores
 from outfall.sources.readers import conform, read_dataset
 from outfall.sources.schemas import InputSchema
@@ -22,13 +23,16 @@ _FEATURE_ROWS = InputSchema("feature rows", stores.FEATURES.columns)
 _PREPROCESSOR = "_fitted/preprocessor"
 
 
-def _usable_rows(spark: SparkSession, daily_costs: str) -> DataFrame:
-    return feature_rows(conform(read_dataset(spark, daily_costs), stores.DAILY_COST_ROWS))
+def usable_rows(spark: SparkSession, daily_costs: str, dates: DateRange = DateRange()) -> DataFrame:
+    """The rows of ``dates`` that a model can use, from a daily cost table or any Parquet files with its columns."""
+    table = stores.DAILY_COSTS.at(spark, daily_costs)
+    rows = conform(table.read() if table.unmerged() else read_dataset(spark, daily_costs), stores.DAILY_COST_ROWS)
+    return feature_rows(rows.where(dates.holds(F.col("usage_date"))))
 
 
 def store_features(rows: DataFrame, preprocessor: Preprocessor, target: str, clustered: bool = False) -> StoredTable:
     """Store feature rows with their vectors as a new version, in which each ``usage_date`` is one batch."""
-    with new_version(rows.sparkSession, target, num_features=preprocessor.width) as folder:
+    with new_version(rows.sparkSession, target, {"num_features": preprocessor.width}) as folder:
         table = stores.FEATURES.at(rows.sparkSession, folder)
         table.write(preprocessor.transform(rows), clustered=clustered)
         preprocessor.save(rows.sparkSession, f"{folder}/{_PREPROCESSOR}")
@@ -40,20 +44,27 @@ def newest_features(spark: SparkSession, features: str) -> StoredTable:
     return stores.FEATURES.at(spark, newest_version(spark, features, "stored features").folder)
 
 
-def build_features(spark: SparkSession, daily_costs: str, target: str) -> StoredTable:
-    """Fit the preprocessor on the daily cost table and store every usable row's feature vector."""
-    rows = _usable_rows(spark, daily_costs)
-    return store_features(rows, Preprocessor.fit(rows), target, clustered=True)
+def build_features(
+    spark: SparkSession, daily_costs: str, target: str, max_categories: int = MAX_CATEGORIES
+) -> StoredTable:
+    """Fit the preprocessor on the daily cost table and store every usable row's feature vector.
+
+    Vectors are dense, so more than ``max_categories`` categories are an error.
+    """
+    rows = usable_rows(spark, daily_costs)
+    return store_features(rows, Preprocessor.fit(rows, max_categories), target, clustered=True)
 
 
-def extend_features(spark: SparkSession, daily_costs: str, target: str, since: date) -> StoredTable:
-    """Encode the days from ``since`` on with the feature table's saved preprocessor, without refitting.
+def extend_features(
+    spark: SparkSession, daily_costs: str, target: str, since: date | None, until: date | None = None
+) -> StoredTable:
+    """Encode the days from ``since`` to ``until`` with the feature table's saved preprocessor, without refitting.
 
     Earlier batches stay as they are, and a category that the preprocessor has not seen gives all zeros.
     """
     table = newest_features(spark, target)
     preprocessor = Preprocessor.load(spark, f"{table.path}/{_PREPROCESSOR}")
-    rows = _usable_rows(spark, daily_costs).where(F.col("usage_date") >= since)
+    rows = usable_rows(spark, daily_costs, DateRange(since, until))
     table.write(preprocessor.transform(rows), clustered=True)
     return table
 

@@ -1,11 +1,12 @@
 """A fixed daily cost threshold per account: the safety net beside the learned detector."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outfall.functions.amounts import exact_literal
+from outfall.functions.amounts import add_up, as_double, difference, exact, exact_sum
 from outfall.operators.billing import normalize_billing
 
 OK = "OK"
@@ -14,6 +15,9 @@ INSUFFICIENT_DATA = "INSUFFICIENT_DATA"
 
 ALARM_KEYS = ("account_id", "usage_date")
 
+# The moments before and after all deliveries, in microseconds. Lines without a delivery time come at the latter.
+_BEFORE, _AFTER = -(1 << 63), (1 << 63) - 1
+
 
 @dataclass(frozen=True)
 class AlarmRule:
@@ -25,32 +29,33 @@ class AlarmRule:
 
 
 def watched_costs(billing: DataFrame, rule: AlarmRule) -> DataFrame:
-    """The account, date and exact ``blended_cost`` of each dated line that the rule watches."""
+    """The account, date, ``delivered_at`` and ``blended_cost`` of each dated line that the rule watches."""
     watched = (F.col("service_code") == rule.service) & (F.col("usage_type") == rule.usage_type)
     lines = normalize_billing(billing).where(watched & F.col("usage_date").isNotNull())
-    return lines.select(*ALARM_KEYS, "blended_cost")
+    return lines.select(*ALARM_KEYS, "delivered_at", "blended_cost")
 
 
-def judge_days(costs: DataFrame, rule: AlarmRule) -> DataFrame:
-    """Sum ``blended_cost`` per account and day, and give each day its ``state``."""
+def _judge(days: DataFrame, rule: AlarmRule) -> DataFrame:
+    """Give each day its ``state``, from the exact sum ``blended_cost``."""
     cost = F.col("blended_cost")
-    state = F.when(cost.isNull(), INSUFFICIENT_DATA).when(cost > exact_literal(rule.threshold), ALARM).otherwise(OK)
-    days = costs.groupBy(*ALARM_KEYS).agg(F.sum(cost).alias("blended_cost"))
-    return days.withColumns({"blended_cost_usd": cost.cast("double"), "state": state})
+    exceeds = difference(cost, exact(rule.threshold)) > 0
+    state = F.when(cost.isNull(), INSUFFICIENT_DATA).when(exceeds, ALARM).otherwise(OK)
+    return days.withColumns({"blended_cost_usd": as_double(cost), "state": state})
 
 
 def cost_alarm(billing: DataFrame, rule: AlarmRule = AlarmRule()) -> DataFrame:
     """The watched cost and the alarm's state per account and day."""
-    return judge_days(watched_costs(billing, rule), rule).drop("blended_cost")
+    days = watched_costs(billing, rule).groupBy(*ALARM_KEYS).agg(exact_sum("blended_cost").alias("blended_cost"))
+    return _judge(days, rule).drop("blended_cost")
 
 
-def mark_transitions(alarm: DataFrame) -> DataFrame:
+def mark_transitions(alarm: DataFrame, series: Sequence[str] = ("account_id",)) -> DataFrame:
     """Add ``previous_state`` and ``is_transition``.
 
-    An account starts out OK, and a day without data leaves its state as it was.
+    A series starts out OK, and a day without data leaves its state as it was.
     """
     known = F.nullif(F.col("state"), F.lit(INSUFFICIENT_DATA))
-    earlier = Window.partitionBy("account_id").orderBy("usage_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*series).orderBy("usage_date").rowsBetween(Window.unboundedPreceding, -1)
     previous = F.coalesce(F.last(known, ignorenulls=True).over(earlier), F.lit(OK))
     return alarm.withColumn("previous_state", previous).withColumn(
         "is_transition", known.isNotNull() & (known != F.col("previous_state"))
@@ -61,3 +66,40 @@ def alarm_transitions(alarm: DataFrame) -> DataFrame:
     """The days on which an account's alarm went off or returned to normal."""
     transitions = mark_transitions(alarm).where("is_transition")
     return transitions.select(*ALARM_KEYS, "previous_state", "state", "blended_cost_usd")
+
+
+def revisions(known: DataFrame, costs: DataFrame, rule: AlarmRule) -> DataFrame:
+    """How each delivery among the watched ``costs`` changes the ``known`` days of its accounts.
+
+    One row per ``delivered_at`` and day whose cost, state or transition it changed, with what the day was ``before``,
+    and whether this ``is_final`` for the day. Lines are summed first, so an account has a row per day and delivery.
+    """
+    arrived = costs.groupBy(*ALARM_KEYS, F.coalesce(F.unix_micros("delivered_at"), F.lit(_AFTER)).alias("since"))
+    parts = arrived.agg(exact_sum("blended_cost").alias("part")).union(
+        known.select(*ALARM_KEYS, F.lit(_BEFORE), "blended_cost")
+    )
+    snapshots = (
+        parts.withColumn("moments", F.collect_set("since").over(Window.partitionBy("account_id")))
+        .withColumn("moment", F.explode(F.filter("moments", lambda moment: moment >= F.col("since"))))
+        .groupBy(*ALARM_KEYS, "moment")
+        .agg(add_up(F.col("part")).alias("blended_cost"))
+    )
+    outcome = F.struct("blended_cost", "state", "is_transition")
+    by_moment = Window.partitionBy(*ALARM_KEYS).orderBy("moment")
+    return (
+        mark_transitions(_judge(snapshots, rule), ("account_id", "moment"))
+        .withColumn("before", F.lag(outcome).over(by_moment))
+        .where((F.col("moment") != _BEFORE) & ~outcome.eqNullSafe(F.col("before")))
+        .withColumn("is_final", F.lead("moment").over(by_moment).isNull())
+        .withColumn("delivered_at", F.timestamp_micros(F.nullif(F.col("moment"), F.lit(_AFTER))))
+    )
+
+
+def notices(revised: DataFrame) -> DataFrame:
+    """The :func:`revisions` that make a day a transition, turn one around, or withdraw one."""
+    listed, was_listed = (F.when(F.col(f"{of}is_transition"), F.col(f"{of}state")) for of in ("", "before."))
+    notice = F.when(listed == ALARM, "entered_alarm").when(listed == OK, "returned_to_ok").otherwise("withdrawn")
+    is_revision = F.col("before").isNotNull().alias("is_revision")
+    return revised.where(~listed.eqNullSafe(was_listed)).select(
+        "delivered_at", *ALARM_KEYS, notice.alias("notice"), "state", "blended_cost_usd", is_revision
+    )

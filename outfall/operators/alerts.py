@@ -20,6 +20,7 @@ def event_text(template: str) -> Column:
             "cost_impact": two_decimals(F.col("cost_impact")),
             "anomaly_details": _details(),
             "context_data": F.col("context_text"),
+            "log_snippets": F.col("snippet_text"),
         },
     )
 

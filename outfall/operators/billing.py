@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outfall.functions.amounts import exact_sum, parse_amount, total
+from outfall.functions.amounts import as_double, difference, exact, exact_sum, is_negative, parse_amount, total
 from outfall.functions.text import has_text
 from outfall.functions.times import billing_date, billing_hour
-from outfall.operators.joins import broadcast_if_small, lookup
+from outfall.operators.joins import broadcast_if_small, first_per_group, lookup
 
 # The usage types under which outbound data is billed.
 EGRESS_USAGE_TYPES = (
@@ -46,7 +46,7 @@ def egress_line_items(
 
 
 def normalize_billing(billing: DataFrame) -> DataFrame:
-    """Add the typed, plainly named columns that everything else works with. Unreadable values are null."""
+    """Add the parsed, plainly named columns that everything else works with. Unreadable values are null."""
     start = F.col("line_item_usage_start_date")
     return billing.withColumnsRenamed(
         {
@@ -127,7 +127,7 @@ def delivery_quality(billing: DataFrame) -> DataFrame:
             *(F.count_if(name).alias(name) for name in faults),
             F.count_if(F.greatest(*faults)).alias("bad_lines"),
             F.count_if(~has_text(F.col("line_item_resource_id"))).alias("missing_resource"),
-            F.count_if(parse_amount(F.col("line_item_unblended_cost")) < 0).alias("credit_lines"),
+            F.count_if(is_negative(parse_amount(F.col("line_item_unblended_cost")))).alias("credit_lines"),
         )
     )
 
@@ -138,6 +138,29 @@ def restated_dates(restatements: DataFrame) -> DataFrame:
     return dated.groupBy("usage_date").agg(F.max("delivered_at").alias("delivered_at"))
 
 
+def report_sums(restatements: DataFrame) -> DataFrame:
+    """The daily cost rows of each refreshed report, with their ``delivered_at`` and ``line_count``.
+
+    A date's other lines make one row without a usage type, which shows that the report lists that date.
+    """
+    lines = normalize_billing(restatements).dropna(subset=["usage_date", "delivered_at"])
+    egress = F.col("usage_type").isin(*EGRESS_USAGE_TYPES)
+    lines = lines.withColumns(
+        {name: F.when(egress, F.col(name)) for name in (*COST_KEYS[1:], "unblended_cost", "usage_amount")}
+    )
+    return lines.groupBy(*COST_KEYS, "delivered_at").agg(
+        total("unblended_cost").alias(COST), total("usage_amount").alias(USAGE), F.count("*").alias("line_count")
+    )
+
+
+def with_main_account(daily: DataFrame, billing: DataFrame) -> DataFrame:
+    """Add to daily cost rows the ``account_id`` whose lines make up most of their cost; the least one in a tie."""
+    lines = lookup(egress_costs(billing), daily.select(*COST_KEYS), COST_KEYS, "left_semi")
+    accounts = lines.groupBy(*COST_KEYS, "account_id").agg(exact_sum(COST).alias("cost"))
+    order = [as_double(F.col("cost")).desc_nulls_last(), F.desc("cost"), F.asc_nulls_last("account_id")]
+    return lookup(daily, first_per_group(accounts, COST_KEYS, order, 1).drop("cost", "place"), COST_KEYS)
+
+
 def restatement_deltas(billing: DataFrame, restatements: DataFrame) -> DataFrame:
     """The daily cost rows that the newest report of each date added, removed or repriced.
 
@@ -156,15 +179,16 @@ def restatement_deltas(billing: DataFrame, restatements: DataFrame) -> DataFrame
         F.bool_or("restated").alias("any_new"),
     )
     old_cost, new_cost = F.col("old"), F.col("new")
-    difference = (
+    delta = difference(F.coalesce(new_cost, exact(0)), F.coalesce(old_cost, exact(0)))
+    kind = (
         F.when(F.col("only_new"), "added")
         .when(~F.col("any_new"), "removed")
-        .when(~old_cost.eqNullSafe(new_cost), "changed")
+        .when((delta != 0) | (old_cost.isNull() != new_cost.isNull()), "changed")
     )
-    return compared.where(difference.isNotNull()).select(
+    return compared.where(kind.isNotNull()).select(
         *COST_KEYS,
-        difference.alias("difference"),
-        old_cost.cast("double").alias("old_cost_usd"),
-        new_cost.cast("double").alias("new_cost_usd"),
-        (F.zeroifnull(new_cost) - F.zeroifnull(old_cost)).cast("double").alias("delta_usd"),
+        kind.alias("difference"),
+        as_double(old_cost).alias("old_cost_usd"),
+        as_double(new_cost).alias("new_cost_usd"),
+        delta.alias("delta_usd"),
     )

@@ -8,14 +8,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outfall.functions.amounts import two_decimals
-from outfall.functions.identifiers import resource_name
+from outfall.functions.amounts import total, two_decimals
+from outfall.functions.identifiers import bucket_name, resource_name
 from outfall.functions.text import fill_template, has_text
-from outfall.functions.times import HOUR, MICROS, start_of, utc_date, utc_text
+from outfall.functions.times import DAY, HOUR, MICROS, start_of, utc_date, utc_text
 from outfall.operators.billing import COST, COST_KEYS, normalize_billing
 from outfall.operators.flows import egress_flows
 from outfall.operators.joins import lookup
 from outfall.operators.temporal import best_in_span, with_latest
+from outfall.workspace import materialize
 
 CONTEXT_ROWS = 5
 CALL_LOOKBACK = timedelta(days=1)
@@ -34,6 +35,9 @@ _COSTS_SECTION = (
     "--- AWS Cost Explorer Snapshot ---",
     "Date: {date}, Total Cost: {total} USD",
 )
+_SNIPPETS_HEADING = "--- Raw Log Snippets ---"
+_FLOW_SNIPPET = "Flow: {start_epoch} {interface_id} {dstaddr} {dstport} {bytes}"
+_REQUEST_SNIPPET = "Request: {line}"
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -41,9 +45,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def _moments(events: DataFrame, subject: str = "resource_id") -> DataFrame:
+def _moments(events: DataFrame, subjects: tuple[str, ...] = ("resource_id",)) -> DataFrame:
     """Each event once, reduced to its id, its time and what it is about, so that no details are shuffled."""
-    return events.select("event_id", subject, "event_time").distinct()
+    return events.select("event_id", *subjects, "event_time").distinct()
 
 
 def _within(items: str, time_field: str, lookback: timedelta) -> Column:
@@ -66,7 +70,11 @@ def with_recent_changes(
 
 
 def with_recent_calls(
-    events: DataFrame, audit: DataFrame, n: int = CONTEXT_ROWS, lookback: timedelta = CALL_LOOKBACK
+    events: DataFrame,
+    audit: DataFrame,
+    n: int = CONTEXT_ROWS,
+    lookback: timedelta = CALL_LOOKBACK,
+    asking: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``calls``: the ``n`` latest API calls on the resource's name within ``lookback`` of the event."""
     once = audit.select("audit_id", "resource_name", "event_time", "event_name", "username").distinct()
@@ -76,13 +84,15 @@ def with_recent_calls(
         F.col("audit_id").alias("sequence"),
         F.struct("audit_id", F.col("event_time").alias("call_time"), "event_name", "username").alias("item"),
     )
-    events = with_latest(events, "calls", calls, resource_name(F.col("resource_id")), F.col("event_time"), n)
+    events = with_latest(
+        events, "calls", calls, resource_name(F.col("resource_id")), F.col("event_time"), n, asking=asking
+    )
     return events.withColumn("calls", _within("calls", "call_time", lookback))
 
 
 def _account_totals(billing: DataFrame) -> DataFrame:
     lines = normalize_billing(billing).dropna(subset=["account_id", "usage_date"])
-    return lines.groupBy("account_id", F.col("usage_date").alias("cost_date")).agg(F.sum("blended_cost").alias("total"))
+    return lines.groupBy("account_id", F.col("usage_date").alias("cost_date")).agg(total("blended_cost").alias("total"))
 
 
 def with_account_costs(events: DataFrame, billing: DataFrame, days: int = COST_DAYS) -> DataFrame:
@@ -123,22 +133,33 @@ def cost_context(events: DataFrame, billing: DataFrame, days: int = COST_DAYS) -
     """One row per event and each of the ``days`` that end with it, with the account's total cost or null."""
     date = utc_date(F.col("event_time"))
     dates = F.when(date.isNotNull(), F.array(*(F.date_sub(date, offset) for offset in range(days))))
-    wanted = _moments(events, "account_id").withColumn("cost_date", F.explode_outer(dates))
+    wanted = _moments(events, ("account_id",)).withColumn("cost_date", F.explode_outer(dates))
     found = lookup(wanted, _account_totals(billing), ["account_id", "cost_date"])
-    return found.select("event_id", "cost_date", F.col("total").cast("double").alias("total_cost_usd"))
+    return found.select("event_id", "cost_date", F.col("total").alias("total_cost_usd"))
 
 
-def flow_context(events: DataFrame, records: DataFrame, seconds: int = HOUR, n: int = CONTEXT_ROWS) -> DataFrame:
-    """The ``n`` largest egress records of each event's instance that start within ``seconds`` of it."""
+def _around_event(seconds: int) -> tuple[Column, Column]:
+    """The first and the last whole epoch second within ``seconds`` of an event."""
+    second, has_fraction = F.unix_seconds("event_time"), (F.unix_micros("event_time") % MICROS != 0).cast("int")
+    return second + has_fraction - seconds, second + seconds
+
+
+def _day_of_event() -> tuple[Column, Column]:
+    """The first and the last epoch second of an event's day."""
+    first = F.unix_seconds(start_of(utc_date(F.col("event_time"))))
+    return first, first + DAY - 1
+
+
+def _best_per_event(moments: DataFrame, key: Column, items: DataFrame, seconds: int | None, n: int) -> DataFrame:
+    """The ``n`` least items of each event's ``key``, within ``seconds`` of it or without those on its whole day."""
+    first, last = _day_of_event() if seconds is None else _around_event(seconds)
+    spans = moments.select("event_id", key.alias("key"), first.alias("first"), last.alias("last"))
+    best = best_in_span(spans.dropna(), items, n, longest_span=DAY if seconds is None else 2 * seconds)
+    return lookup(spans, best, ["key", "first", "last"])
+
+
+def _largest_flows(moments: DataFrame, records: DataFrame, seconds: int | None, n: int) -> DataFrame:
     instance = resource_name(F.col("resource_id"))
-    second = F.unix_seconds("event_time")
-    has_fraction = (F.unix_micros("event_time") % MICROS != 0).cast("int")
-    spans = _moments(events).select(
-        "event_id",
-        F.when(~instance.isin("", "-"), instance).alias("key"),
-        (second + has_fraction - seconds).alias("first"),
-        (second + seconds).alias("last"),
-    )
     largest_first = F.struct(
         (-F.col("bytes")).alias("negated_bytes"),
         "start_epoch",
@@ -150,8 +171,7 @@ def flow_context(events: DataFrame, records: DataFrame, seconds: int = HOUR, n:
     items = egress_flows(records).select(
         F.col("instance_id").alias("key"), F.col("start_epoch").alias("second"), largest_first.alias("item")
     )
-    largest = best_in_span(spans.dropna(), items, n, longest_span=2 * seconds)
-    return lookup(spans, largest, ["key", "first", "last"]).select(
+    return _best_per_event(moments, F.when(~instance.isin("", "-"), instance), items, seconds, n).select(
         "event_id",
         "place",
         *(f"item.{name}" for name in ("start_epoch", "interface_id", "dstaddr", "dstport")),
@@ -159,6 +179,47 @@ def flow_context(events: DataFrame, records: DataFrame, seconds: int = HOUR, n:
     )
 
 
+def flow_context(events: DataFrame, records: DataFrame, seconds: int = HOUR, n: int = CONTEXT_ROWS) -> DataFrame:
+    """The ``n`` largest egress records of each event's instance that start within ``seconds`` of it."""
+    return _largest_flows(_moments(events), records, seconds, n)
+
+
+def log_snippets(
+    events: DataFrame, records: DataFrame, requests: DataFrame, seconds: int | None = HOUR, n: int = CONTEXT_ROWS
+) -> DataFrame:
+    """Per event, its ``n`` largest flows and bucket requests as raw evidence: their counts and the ``snippet_text``.
+
+    They lie within ``seconds`` of the event or, without those, on its day. ``requests`` still have their lines.
+    """
+    moments = materialize(_moments(events))
+    largest_first = F.struct(
+        (-F.col("bytes_sent")).alias("negated_bytes"), "request_time", "object_key", "line_no", "line"
+    )
+    items = requests.select(
+        F.col("target").alias("key"), F.unix_seconds("request_time").alias("second"), largest_first.alias("item")
+    )
+    flows = _largest_flows(moments, records, seconds, n)
+    largest = _best_per_event(moments, bucket_name(F.col("resource_id")), items, seconds, n)
+    lines = largest.select("event_id", "place", "item.line")
+
+    def written(rows: DataFrame, section: int, template: str) -> DataFrame:
+        text = fill_template(f"{template}\n", {name: F.col(name) for name in rows.columns})
+        snippet = F.struct(F.lit(section).alias("section"), "place", text.alias("text"))
+        return rows.select("event_id", F.when(F.col("place").isNotNull(), snippet).alias("snippet"))
+
+    body = F.array_join(F.sort_array(F.collect_list("snippet"))["text"], "")
+    return (
+        written(flows, 0, _FLOW_SNIPPET)
+        .union(written(lines, 1, _REQUEST_SNIPPET))
+        .groupBy("event_id")
+        .agg(
+            F.count_if(F.col("snippet.section") == 0).cast("int").alias("flow_count"),
+            F.count_if(F.col("snippet.section") == 1).cast("int").alias("request_count"),
+            F.when(body == "", "").otherwise(F.concat(F.lit(f"{_SNIPPETS_HEADING}\n"), body)).alias("snippet_text"),
+        )
+    )
+
+
 def with_context_text(events: DataFrame, history: DataFrame, audit: DataFrame, billing: DataFrame) -> DataFrame:
     """Each event once, with ``context_text``: a section each for its changes, calls and costs, if it has any."""
 
@@ -182,13 +243,10 @@ def with_context_text(events: DataFrame, history: DataFrame, audit: DataFrame, b
         section("calls", _CALLS_SECTION, call_values),
         section("costs", _COSTS_SECTION, cost_values),
     )
-    return (
-        distinct_events(events)
-        .join(with_recent_changes(_moments(events), history).select("event_id", "changes"), "event_id")
-        .join(with_recent_calls(_moments(events), audit).select("event_id", "calls"), "event_id")
-        .join(with_account_costs(_moments(events, "account_id"), billing).select("event_id", "costs"), "event_id")
-        .select(*events.columns, text.alias("context_text"))
-    )
+    moments = materialize(_moments(events, ("resource_id", "account_id")))
+    found = with_account_costs(with_recent_calls(with_recent_changes(moments, history), audit, asking=moments), billing)
+    texts = found.select("event_id", text.alias("context_text"))
+    return distinct_events(events).join(texts, "event_id").select(*events.columns, "context_text")
 
 
 def change_evidence(outliers: DataFrame, history: DataFrame, audit: DataFrame) -> DataFrame:

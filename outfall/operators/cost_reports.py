@@ -5,11 +5,12 @@ daily rows, and ``lines`` must be lines.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from outfall.functions.amounts import exact_literal, exact_sum, ratio, total
+from outfall.functions.amounts import add_up, as_double, difference, exact_sum, multiple, ratio, total
 from outfall.functions.text import has_text, non_empty
 from outfall.operators.billing import COST, COST_KEYS, USAGE, normalize_billing
 from outfall.operators.joins import top_k
@@ -54,9 +55,9 @@ def cost_by_service(costs: DataFrame) -> DataFrame:
     )
     return services.select(
         "service_code",
-        F.col("cost").cast("double").alias("total_cost_usd"),
+        as_double(F.col("cost")).alias("total_cost_usd"),
         "total_usage_amount",
-        ratio(F.col("cost"), services.agg(F.sum("cost")).scalar()).alias("cost_share"),
+        ratio(as_double(F.col("cost")), services.agg(as_double(add_up(F.col("cost")))).scalar()).alias("cost_share"),
     )
 
 
@@ -79,7 +80,7 @@ def cost_breakdown(lines: DataFrame, breakdowns: Mapping[str, Sequence[str]] = B
         finest.select(F.inline(F.array(*groupings)), COST, "line_count")
         .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("breakdown", *dimensions)
-        .agg(total(COST).alias("total_cost_usd"), F.sum("line_count").alias("line_count"))
+        .agg(as_double(add_up(F.col(COST))).alias("total_cost_usd"), F.sum("line_count").alias("line_count"))
     )
 
 
@@ -91,9 +92,9 @@ def daily_cost_snapshot(billing: DataFrame) -> DataFrame:
     return (
         dated(normalize_billing(billing))
         .groupBy(*finest)
-        .agg(F.sum("blended_cost").alias("blended_cost"))
+        .agg(exact_sum("blended_cost").alias("cost"))
         .groupingSets([day, (*day, "service_code"), finest], *finest)
-        .agg(grain.otherwise("usage_type").alias("grain"), total("blended_cost").alias("blended_cost_usd"))
+        .agg(grain.otherwise("usage_type").alias("grain"), as_double(add_up(F.col("cost"))).alias("blended_cost_usd"))
         .select(*day, "grain", "service_code", "usage_type", "blended_cost_usd")
     )
 
@@ -166,8 +167,7 @@ def baseline_spikes(costs: DataFrame, observations: int = 7, factor: float = 5)
 
     Rows are summed per resource and day before the window, which so holds one row per calendar day.
     """
-    # Narrower than the sums, so that the products below keep every decimal place.
-    factor_safe = "decimal(32,12)"
+    numerator, denominator = Fraction(str(factor)).as_integer_ratio()
     days = (
         dated(costs)
         .where(has_text(F.col("resource_id")))
@@ -177,11 +177,11 @@ def baseline_spikes(costs: DataFrame, observations: int = 7, factor: float = 5)
     )
     before = Window.partitionBy("resource_id").orderBy("usage_date").rowsBetween(-observations, -1)
     has_baseline = F.count("*").over(before) == observations
-    days = days.withColumn("earlier", F.when(has_baseline, F.sum("cost").over(before)))
+    days = days.withColumn("earlier", F.when(has_baseline, add_up(F.col("cost"), before)))
     cost, earlier = F.col("cost"), F.col("earlier")
-    exceeds = cost.try_cast(factor_safe) * observations > earlier.try_cast(factor_safe) * exact_literal(factor)
-    cost_usd, baseline_usd = cost.cast("double"), earlier.cast("double") / observations
-    return days.where((earlier > 0) & exceeds).select(
+    exceeds = difference(multiple(cost, observations * denominator), multiple(earlier, numerator)) > 0
+    cost_usd, baseline_usd = as_double(cost), as_double(earlier) / observations
+    return days.where((baseline_usd > 0) & exceeds).select(
         "resource_id",
         "usage_date",
         cost_usd.alias("cost_usd"),

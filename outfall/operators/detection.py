@@ -14,7 +14,7 @@ from outfall.operators.billing import COST, COST_KEYS, DAILY_COST_COLUMNS, USAGE
 from outfall.operators.features import feature_rows
 from outfall.operators.forest import NODE_COLUMNS, ForestSettings, TooFewRowsError
 from outfall.operators.preprocessing import Preprocessor
-from outfall.sources.readers import require_columns
+from outfall.sources.columns import require_columns
 from outfall.sources.schemas import ddl
 from outfall.sources.versions import new_version, newest_version
 from outfall.workspace import materialize
@@ -60,17 +60,23 @@ class CostModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the next version under ``path``, in Parquet tables."""
-        with new_version(spark, path, offset=self.offset, settings=asdict(self.settings)) as folder:
-            spark.createDataFrame(self.nodes).write.parquet(f"{folder}/nodes")
-            self.preprocessor.save(spark, f"{folder}/preprocessor")
+        with new_version(spark, path, {"offset": self.offset, "settings": asdict(self.settings)}) as folder:
+            _write_parts(spark, folder, self.preprocessor, self.nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CostModel":
         """The newest model under ``path``."""
         folder, description = newest_version(spark, path, "saved model")
-        nodes = _read_nodes(spark, folder).toArrow()
-        preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
-        return cls(preprocessor, nodes, description["offset"], ForestSettings(**description["settings"]))
+        return cls(*_read_parts(spark, folder), description["offset"], ForestSettings(**description["settings"]))
+
+
+def _write_parts(spark: SparkSession, version_folder: str, preprocessor: Preprocessor, nodes: pa.Table) -> None:
+    spark.createDataFrame(nodes).write.parquet(f"{version_folder}/nodes")
+    preprocessor.save(spark, f"{version_folder}/preprocessor")
+
+
+def _read_parts(spark: SparkSession, version_folder: str) -> tuple[Preprocessor, pa.Table]:
+    return Preprocessor.load(spark, f"{version_folder}/preprocessor"), _read_nodes(spark, version_folder).toArrow()
 
 
 def _read_nodes(spark: SparkSession, version_folder: str) -> DataFrame:
@@ -82,10 +88,26 @@ def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
     return _read_nodes(spark, newest_version(spark, path, "saved model").folder)
 
 
+def save_and_score(rows: DataFrame, path: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Fit a model on materialized feature rows, save it under ``path``, and return the rows as that model scores them.
+
+    The trees are saved and read back first, so that one walk through them serves both calibration and result.
+    """
+    spark, preprocessor, description = rows.sparkSession, Preprocessor.fit(rows), {"settings": asdict(settings)}
+    nodes = forest.fit_isolation_forest(preprocessor.transform(rows), COST_KEYS, settings)
+    with new_version(spark, path, description) as folder:
+        _write_parts(spark, folder, preprocessor, nodes)
+        uncalibrated = CostModel(*_read_parts(spark, folder), 0.0, settings)
+        scored = materialize(uncalibrated.score(rows).drop("anomaly_score", "is_anomaly"))
+        description["offset"] = forest.calibrate(scored, settings.contamination)
+    return forest.flag_anomalies(scored, description["offset"])
+
+
 def detect_anomalies(daily: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Score the feature rows of a daily cost table against each other, without keeping a model."""
     rows = materialize(feature_rows(daily))
-    return CostModel.fit(rows, settings).score(rows)
+    training = forest.train(Preprocessor.fit(rows).transform(rows), COST_KEYS, settings, keep=rows.columns)
+    return forest.flag_anomalies(training.scored, training.offset)
 
 
 def anomalies(scored: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from outfall.functions.amounts import exact_sum, is_finite, ratio, total
+from outfall.functions.amounts import as_double, exact_sum, is_finite, ratio, total
 from outfall.operators.billing import COST, COST_KEYS, USAGE
 from outfall.operators.cost_reports import dated
 from outfall.operators.joins import lookup
@@ -43,7 +43,7 @@ def lag_features(costs: DataFrame, offsets: Sequence[int] = (1, 7)) -> DataFrame
 def rolling_average(costs: DataFrame, observations: int = 7) -> DataFrame:
     """Each series' mean usage over its last ``observations`` rows; null unless all of them are known."""
     recent = Window.partitionBy(*_SERIES).orderBy("usage_date").rowsBetween(1 - observations, 0)
-    mean = exact_sum("usage_amount").over(recent).cast("double") / observations
+    mean = as_double(exact_sum("usage_amount", recent)) / observations
     is_full = F.count("usage_amount").over(recent) == observations
     return _usage_series(costs).withColumn(f"rolling_avg_{observations}", F.when(is_full, mean))
 

@@ -3,37 +3,68 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outfall.operators.joins import BROADCAST_ROWS
+from outfall.operators.joins import BROADCAST_ROWS, lookup
 from outfall.workspace import materialize
 
-# The levels found so far are merged this often, so that a deep graph does not grow the plan.
-_LEVELS_PER_MERGE = 8
+# After this many steps a search counts as deep: its findings are merged, and its remaining edges shortened.
+_STEPS_PER_MERGE = 6
+_DOUBLINGS_PER_MERGE = 6
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("path")).select("node", "path.*")
+
+
+def _shorten(edges: DataFrame, reached: DataFrame, settled_hops: int, longest_path: int) -> DataFrame:
+    """Drop the edges into settled nodes, and let the others skip along chains.
+
+    Every path to an unreached node with one way in comes through that edge, so the edges out of the node may as well
+    start where that edge does. Each round of this doubles their length.
+    """
+    settled = reached.where(F.col("hops") <= settled_hops).select(F.col("node").alias("neighbour"))
+    edges = materialize(edges.join(settled, "neighbour", "left_anti"))
+    for _ in range(_DOUBLINGS_PER_MERGE):
+        ways_in = edges.groupBy("neighbour").agg(
+            F.count("*").alias("ways"), F.first(F.struct("node", "length")).alias("way")
+        )
+        only_ways = ways_in.where("ways = 1").select(F.col("neighbour").alias("node"), "way")
+        longer = lookup(edges, only_ways.join(reached, "node", "left_anti"), ["node"]).selectExpr(
+            "ifnull(way.node, node) AS node",
+            "neighbour",
+            "length + zeroifnull(way.length) AS length",
+            "way IS NOT NULL AS grew",
+        )
+        edges = materialize(longer.where(F.col("length") <= longest_path))
+        if edges.where("grew").isEmpty():
+            break
+    return edges
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame, broadcast_nodes: int = BROADCAST_ROWS) -> DataFrame:
     """For each reachable ``node``, the least number of ``hops`` from any origin and the least such ``origin``.
 
     ``origins`` has the column ``node``; ``edges`` lead from ``node`` to ``neighbour``. There is no depth
-    limit. Only the nodes first reached in one step are expanded in the next, so every edge is followed
-    once, and a node with many edges into it is reduced to one row before the shuffle. A frontier of up to
-    ``broadcast_nodes`` is sent to the edges; for a larger one both are shuffled.
+    limit. Only the nodes whose path improved in one step are expanded in the next, and a node with many edges
+    into it is reduced to one row before the shuffle. A frontier of up to ``broadcast_nodes`` is sent to the
+    edges; for a larger one both are shuffled. Long chains take steps in the logarithm of their length.
     """
-    edges = materialize(edges.select("node", "neighbour").distinct())
-    frontier = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
+    edges = materialize(edges.select("node", "neighbour").distinct().withColumn("length", F.lit(1).cast("long")))
+    frontier = origins.select("node", F.lit(0).cast("long").alias("hops"), F.col("node").alias("origin")).distinct()
     reached = frontier = materialize(frontier)
-    hops = reached_count = 0
+    steps = reached_count = longest_path = 0
     while frontier_count := frontier.count():
-        hops += 1
+        if steps and steps % _STEPS_PER_MERGE == 0:
+            reached, longest_path = materialize(_shortest(reached)), longest_path or edges.count()
+            edges = _shorten(edges, reached, frontier.agg(F.min("hops")).first()[0], longest_path)
+        steps += 1
         reached_count += frontier_count
         expanding = F.broadcast(frontier) if frontier_count <= broadcast_nodes else frontier
-        known = F.broadcast(reached) if reached_count <= broadcast_nodes else reached
-        frontier = materialize(
-            edges.join(expanding, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-            .join(known, "node", "left_anti")
+        known = reached.toDF("known", "known_hops", "known_origin")
+        known = F.broadcast(known) if reached_count <= broadcast_nodes else known
+        offers = _shortest(
+            edges.join(expanding, "node").selectExpr("neighbour AS node", "hops + length AS hops", "origin")
         )
+        no_better = "node = known AND (hops > known_hops OR hops = known_hops AND origin >= known_origin)"
+        frontier = materialize(offers.join(known, F.expr(no_better), "left_anti"))
         reached = reached.unionByName(frontier)
-        if hops % _LEVELS_PER_MERGE == 0:
-            reached = materialize(reached)
-    return reached
+    return (_shortest(reached) if steps > _STEPS_PER_MERGE else reached).withColumn("hops", F.col("hops").cast("int"))

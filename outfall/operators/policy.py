@@ -15,9 +15,9 @@ from outfall.functions.documents import (
     list_at,
     number_at,
     one_or_many_at,
-    parse_document,
     text_at,
     value_at,
+    with_document,
 )
 from outfall.operators.remediation import PUBLIC_ACCESS_FLAGS
 
@@ -189,8 +189,8 @@ def audit_resources(changes: DataFrame, policy: Policy = Policy(), types: Sequen
     document = _by_type({ROLE: text_at(after, "$.assume_role_policy"), ROLE_POLICY: text_at(after, "$.policy")})
     findings = (
         changes.where(kind.isin(*types, *companions))
-        .withColumn("attributes", parse_document(F.col("after")))
-        .withColumn("document", parse_document(document))
+        .transform(with_document, "attributes", F.col("after"))
+        .transform(with_document, "document", document)
         .withColumn("statements", one_or_many_at(F.col("document"), "$.Statement"))
         .select(
             "plan_id",

@@ -48,9 +48,9 @@ class Preprocessor:
     categories: Mapping[str, tuple[str | None, ...]]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Preprocessor":
+    def fit(cls, rows: DataFrame, max_categories: int = MAX_CATEGORIES) -> "Preprocessor":
         """Learn the scaling and the categories of feature rows, which are read three times."""
-        return cls(fit_scaler(rows), fit_vocabulary(rows))
+        return cls(fit_scaler(rows), fit_vocabulary(rows, max_categories))
 
     @property
     def width(self) -> int:

@@ -31,9 +31,12 @@ def remediation_plan(requests: DataFrame, groups: DataFrame) -> DataFrame:
         action == CLOSE_GROUP, resource_name(resource_id)
     )
     known_groups = groups.select(F.col("group_id").alias("_group"), open_rules().alias("revocations"))
+    targeted = requests.withColumn("target", F.when(is_complete, target))
+    names_group = is_complete & (action == CLOSE_GROUP)
     judged = (
-        requests.withColumn("target", F.when(is_complete, target))
-        .join(known_groups, F.when(action == CLOSE_GROUP, F.col("target")) == F.col("_group"), "left")
+        targeted.where(names_group)
+        .join(known_groups, F.col("target") == F.col("_group"), "left")
+        .unionByName(targeted.where(~names_group), allowMissingColumns=True)
         .withColumn("open_rules", F.array_size("revocations"))
         .withColumn(
             "status",

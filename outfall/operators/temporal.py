@@ -28,18 +28,19 @@ def with_latest(
     at: Column,
     n: int,
     slice_seconds: int = SLICE_SECONDS,
+    asking: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the ``n`` latest items of ``history`` with a row's ``key`` at or before ``at``.
 
     ``history`` has the columns ``key``, ``time``, ``sequence`` (the greater is the later among equal
     times) and ``item``. The array is latest first. It is null where the key is null or empty, or the
-    time is null.
+    time is null. ``asking`` may be a table with the same keys and times as ``rows`` that is cheaper to read.
 
     Requests and history are sorted together within slices of time, and each request takes the items that
     precede it in its slice. A second scan, over a few rows per slice, supplies those of earlier slices.
     """
-    rows = rows.withColumns({"_key": key, "_time": F.unix_micros(at)})
-    requests = rows.select("_key", "_time").where(has_text(F.col("_key")) & F.col("_time").isNotNull()).distinct()
+    rows, asking = (table.withColumns({"_key": key, "_time": F.unix_micros(at)}) for table in (rows, asking or rows))
+    requests = asking.select("_key", "_time").where(has_text(F.col("_key")) & F.col("_time").isNotNull()).distinct()
     items = history.where(F.col("time").isNotNull()).select(
         F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", "item"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outfall.functions.addresses import address_class
 from outfall.functions.text import non_empty
-from outfall.functions.times import CLOCK_PATTERN, YEAR_PATTERN
+from outfall.functions.times import CLOCK_PATTERN, YEAR_PATTERN, utc_date
 from outfall.sources.schemas import FLOW_LOGS
 
 # Where each kind of log lies in the landing zone.
@@ -26,13 +26,25 @@ _FILE_COLUMNS = ("object_key", "delivered_at")
 _NO_VALUE = "-"
 _BYTE_COUNT = r"\A\d{1,18}\z"
 
+REQUEST_COLUMNS = {
+    "request_time": "timestamp",
+    "target": "string",
+    "client_ip": "string",
+    "path": "string",
+    "http_status": "int",
+    "bytes_sent": "bigint",
+    "requester": "string",
+    "cache_result": "string",
+}
+
 # One field of a bucket request and the space after it: [bracketed], "quoted" or a bare word.
 _BUCKET_FIELD = r'\G(\[[^\]]*\]|"[^"]*"|[^ \["][^ ]*) '
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _BUCKET_TIME = rf"\A\[\d\d/(?:{'|'.join(_MONTHS)})/{YEAR_PATTERN}:{CLOCK_PATTERN} \+0000\]\z"
 
 _CDN_HEADER = "#Fields: "
-_CDN_FIELDS = {"host": "cs(Host)", "uri_path": "cs-uri-stem", "size": "sc-bytes", "result": "x-edge-result-type"}
+_CDN_FIELDS = ("date", "time", "cs(Host)", "c-ip", "cs-uri-stem", "sc-status", "sc-bytes", "x-edge-result-type")
+_CDN_TIME = rf"\A{YEAR_PATTERN}-\d\d-\d\dT{CLOCK_PATTERN}Z\z"
 
 
 def _lines(files: DataFrame, prefix: str) -> DataFrame:
@@ -115,65 +127,114 @@ def catalog_folders(files: DataFrame, prefix: str = FLOW_PREFIX) -> DataFrame:
     )
 
 
-def bucket_requests(files: DataFrame, prefix: str = BUCKET_PREFIX) -> DataFrame:
-    """The well-formed requests of bucket access logs: date, bucket, client, requester and bytes sent."""
-    tokenized = F.transform("lines", lambda line: F.regexp_extract_all(line, F.lit(_BUCKET_FIELD)))
-    requests = _lines(files, prefix).select(F.explode(tokenized).alias("fields"))
-    bucket, time, client, requester, sent = (F.get("fields", index) for index in (1, 2, 3, 4, 11))
-    month = F.array_position(F.lit(list(_MONTHS)), F.substring(time, 5, 3)).cast("string")
-    date = F.concat_ws("-", F.substring(time, 9, 4), month, F.substring(time, 2, 2)).try_cast("date")
-    return (
-        requests.where(time.rlike(_BUCKET_TIME) & ((sent == _NO_VALUE) | sent.rlike(_BYTE_COUNT)))
-        .select(
-            date.alias("request_date"),
-            bucket.alias("bucket_name"),
-            client.alias("client_ip"),
-            F.nullif(requester, F.lit(_NO_VALUE)).alias("requester"),
-            F.when(sent == _NO_VALUE, 0).otherwise(sent.try_cast("long")).alias("bytes_sent"),
-        )
-        .where(F.col("request_date").isNotNull())
+def _as_requests(lines: DataFrame, kind: str, is_readable: Column) -> DataFrame:
+    """Type the texts that ``lines`` has under the names of a request's columns, or blank them if it is unreadable."""
+    status, sent = F.col("http_status"), F.col("bytes_sent")
+    typed = {name: F.col(name) if name in lines.columns else F.lit(None) for name in REQUEST_COLUMNS}
+    typed |= {name: F.nullif(typed[name], F.lit(_NO_VALUE)) for name in ("client_ip", "requester")}
+    typed |= {
+        "http_status": F.when(status.rlike(r"\A\d{3}\z"), status), "bytes_sent": F.translate(sent, _NO_VALUE, "0")
+    }
+    request = F.struct(*(typed[name].try_cast(kind).alias(name) for name, kind in REQUEST_COLUMNS.items()))
+    # As for flow lines, the generator keeps later filters from repeating the parse.
+    judged = lines.select(
+        "object_key", "index", "line", F.explode(F.array(F.when(is_readable, request))).alias("request")
+    )
+    return judged.select(
+        "object_key",
+        (F.col("index") + 1).alias("line_no"),
+        F.lit(kind).alias("log_kind"),
+        F.nvl2("request", F.lit("ok"), F.lit("malformed")).alias("status"),
+        "request.*",
+        "line",
     )
 
 
-def bucket_egress(requests: DataFrame) -> DataFrame:
-    """Requests and bytes per date, bucket and class of client, and the bytes sent to anonymous callers."""
-    anonymous = F.when(F.col("requester").isNull(), F.col("bytes_sent")).otherwise(0)
-    return requests.groupBy("request_date", "bucket_name", address_class(F.col("client_ip")).alias("client_class")).agg(
-        F.count("*").alias("request_count"),
-        F.sum("bytes_sent").alias("bytes_sent"),
-        F.sum(anonymous).alias("anonymous_bytes"),
+def bucket_lines(files: DataFrame, prefix: str = BUCKET_PREFIX) -> DataFrame:
+    """Each non-empty ``line`` of bucket access logs, as a request with the ``status`` ok or as malformed."""
+    places = {"target": 1, "time": 2, "client_ip": 3, "requester": 4, "path": 7, "http_status": 9, "bytes_sent": 11}
+    time, sent = F.col("time"), F.col("bytes_sent")
+    month = F.array_position(F.lit(list(_MONTHS)), F.substring(time, 5, 3)).cast("string")
+    date = F.concat_ws("-", F.substring(time, 9, 4), month, F.substring(time, 2, 2))
+    instant = F.concat(date, F.lit("T"), F.substring(time, 14, 8), F.lit("Z")).try_cast("timestamp")
+    lines = (
+        _lines(files, prefix)
+        .select("object_key", F.posexplode_outer("lines").alias("index", "line"))
+        .where("line != ''")
+        .withColumn("fields", F.regexp_extract_all("line", F.lit(_BUCKET_FIELD)))
+        .withColumns({name: F.get("fields", place) for name, place in places.items()})
+        .withColumn("request_time", F.when(time.rlike(_BUCKET_TIME), instant))
+    )
+    return _as_requests(
+        lines, "bucket", F.col("request_time").isNotNull() & ((sent == _NO_VALUE) | sent.rlike(_BYTE_COUNT))
     )
 
 
-def cdn_requests(files: DataFrame, prefix: str = CDN_PREFIX) -> DataFrame:
-    """The well-formed requests of CDN access logs: ``host``, ``uri_path``, ``size`` and cache ``result``."""
+def cdn_lines(files: DataFrame, prefix: str = CDN_PREFIX) -> DataFrame:
+    """Each non-empty ``line`` of CDN access logs but comments, as a request with the ``status`` ok or as malformed."""
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.col("positions")[_CDN_FIELDS.index(name)])
+
     header = F.get(F.filter("lines", lambda line: line.startswith(_CDN_HEADER)), 0)
     names = F.array_remove(F.split(F.substr(header, F.lit(len(_CDN_HEADER) + 1)), " "), "")
-    positions = F.struct(*(_position(F.col("names"), text).alias(name) for name, text in _CDN_FIELDS.items()))
-    tokenized = F.transform("lines", lambda line: F.when(~line.startswith("#"), F.split(line, "\t")))
-    return (
+    time = F.concat(field("date"), F.lit("T"), field("time"), F.lit("Z"))
+    texts = ("target", "client_ip", "path", "http_status", "bytes_sent", "cache_result")
+    lines = (
         _lines(files, prefix)
         .withColumn("names", names)
-        .withColumns({"width": F.array_size("names"), "position": positions})
-        .select("width", "position", F.explode(tokenized).alias("fields"))
-        .where(F.array_size("fields") == F.col("width"))
-        .select(*(F.get("fields", F.col("position")[name]).alias(name) for name in _CDN_FIELDS))
-        .dropna()
-        .where(F.col("size").rlike(_BYTE_COUNT))
-        .withColumn("size", F.col("size").try_cast("long"))
+        .withColumns(
+            {
+                "width": F.array_size("names"),
+                "positions": F.array(*(_position(F.col("names"), name) for name in _CDN_FIELDS)),
+            }
+        )
+        .select("object_key", "width", "positions", F.posexplode_outer("lines").alias("index", "line"))
+        .where("line != '' AND NOT startswith(line, '#')")
+        .withColumn("fields", F.split("line", "\t"))
+        .withColumns(dict(zip(texts, map(field, _CDN_FIELDS[2:]), strict=True)))
+        .withColumn("request_time", F.when(time.rlike(_CDN_TIME), time.try_cast("timestamp")))
+    )
+    is_whole = F.expr("array_size(fields) = width AND concat(target, path, cache_result) IS NOT NULL")
+    return _as_requests(lines, "cdn", is_whole & F.col("bytes_sent").rlike(_BYTE_COUNT))
+
+
+def bucket_requests(files: DataFrame, prefix: str = BUCKET_PREFIX) -> DataFrame:
+    """The well-formed ones of the :func:`bucket_lines`."""
+    return bucket_lines(files, prefix).where("status = 'ok'")
+
+
+def cdn_requests(files: DataFrame, prefix: str = CDN_PREFIX) -> DataFrame:
+    """The well-formed ones of the :func:`cdn_lines`."""
+    return cdn_lines(files, prefix).where("status = 'ok'")
+
+
+def bucket_egress(requests: DataFrame) -> DataFrame:
+    """Bucket requests and bytes per date, bucket and class of client, and the bytes sent to anonymous callers."""
+    anonymous = F.when(F.col("requester").isNull(), F.col("bytes_sent")).otherwise(0)
+    by_client = requests.where("log_kind = 'bucket'").groupBy(
+        utc_date(F.col("request_time")).alias("request_date"),
+        F.col("target").alias("bucket_name"),
+        address_class(F.col("client_ip")).alias("client_class"),
+    )
+    return by_client.agg(
+        F.count("*").alias("request_count"),
+        F.sum("bytes_sent").alias("bytes_sent"),
+        F.sum(anonymous).alias("anonymous_bytes"),
     )
 
 
 def cache_misses(requests: DataFrame) -> DataFrame:
-    """Requests and bytes per host and path, and the part of them that had to be fetched from the origin."""
-    missed = F.col("result") == "Miss"
+    """CDN requests and bytes per host and path, and the part of them that had to be fetched from the origin."""
+    missed = F.col("cache_result") == "Miss"
     return (
-        requests.groupBy("host", "uri_path")
+        requests.where("log_kind = 'cdn'")
+        .groupBy(F.col("target").alias("host"), F.col("path").alias("uri_path"))
         .agg(
             F.count("*").alias("request_count"),
-            F.sum("size").alias("total_bytes"),
+            F.sum("bytes_sent").alias("total_bytes"),
             F.count_if(missed).alias("miss_count"),
-            F.sum(F.when(missed, F.col("size")).otherwise(0)).alias("miss_bytes"),
+            F.sum(F.when(missed, F.col("bytes_sent")).otherwise(0)).alias("miss_bytes"),
         )
         .withColumn("miss_rate", F.col("miss_count") / F.col("request_count"))
     )

@@ -148,14 +148,19 @@ def sightings(records: DataFrame) -> DataFrame:
     )
 
 
+def sighting_span() -> list[Column]:
+    """Aggregates: the first and the last of some sightings, and the interface of the first."""
+    earliest = F.min(F.struct("first_seen", "first_interface_id"))
+    return [
+        earliest["first_seen"].alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        earliest["first_interface_id"].alias("first_interface_id"),
+    ]
+
+
 def merge_sightings(rows: DataFrame) -> DataFrame:
     """When each network first and last sent to each address, and from which interface first.
 
     The result can be merged with further :func:`sightings`, and merging one twice changes nothing.
     """
-    earliest = F.min(F.struct("first_seen", "first_interface_id"))
-    return rows.groupBy("vpc_id", "destination_ip").agg(
-        earliest["first_seen"].alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        earliest["first_interface_id"].alias("first_interface_id"),
-    )
+    return rows.groupBy("vpc_id", "destination_ip").agg(*sighting_span())

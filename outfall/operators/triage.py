@@ -24,7 +24,7 @@ ROUTES = {
 
 def route_anomalies(events: DataFrame, routes: Mapping[str, str] = ROUTES) -> DataFrame:
     """Add the ``route`` that each event's ``anomaly_type`` takes."""
-    table = F.create_map(*map(F.lit, chain.from_iterable(routes.items())))
+    table = F.create_map(*map(F.lit, chain.from_iterable(routes.items()))).cast("map<string,string>")
     return events.withColumn("route", F.coalesce(F.try_element_at(table, "anomaly_type"), F.lit(MANUAL_REVIEW)))
 
 
@@ -54,13 +54,15 @@ def triage(events: DataFrame, groups: DataFrame, routes: Mapping[str, str] = ROU
     )
 
 
-def alert_messages(events: DataFrame, analyses: DataFrame | None = None) -> DataFrame:
+def alert_messages(
+    events: DataFrame, analyses: DataFrame | None = None, routes: Mapping[str, str] = ROUTES
+) -> DataFrame:
     """The alert of each event that is routed to analysis or manual review: ``kind``, ``subject``, ``message``.
 
     ``analyses`` is any table with one ``analysis`` text per ``event_id``. An event that was sent to
     analysis and has no text, or an empty one, is reported as failed.
     """
-    routed = route_anomalies(events).where(F.col("route").isin(ANALYZE, MANUAL_REVIEW))
+    routed = route_anomalies(events, routes).where(F.col("route").isin(ANALYZE, MANUAL_REVIEW))
     if analyses is None:
         routed = routed.withColumn("analysis", F.lit(None).cast("string"))
     else:

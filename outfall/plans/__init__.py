@@ -1,6 +1,6 @@
 """Named queries over a data folder that holds the raw tables as ``<table>.parquet``.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a job or a stream keep its tables
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a job keep its tables
 in a new folder under ``spark.checkpoint.dir``. A ``_sql`` module beside each module states the same results
 in plain DuckDB SQL, which the tests compare them with.
 """

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outfall.plans import audit, combined, costs, detection, features, response, streams, traffic
+from outfall.plans import audit, combined, costs, detection, features, response, traffic
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function that a query module defines."""
     return {
         name: function
-        for module in (costs, traffic, combined, features, detection, response, audit, streams)
+        for module in (costs, traffic, combined, features, detection, response, audit)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

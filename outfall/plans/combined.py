@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.jobs import reporting
+from outfall.jobs import backfill, reporting
 from outfall.operators import attribution, flows
 from outfall.plans.inputs import (
     billing_lines,
@@ -14,7 +14,7 @@ from outfall.plans.inputs import (
     stored_daily_costs,
     stored_hourly_flows,
 )
-from outfall.sources.readers import concat_batches, load_table
+from outfall.sources.readers import concat_batches, load_table, table_path
 from outfall.workspace import new_folder
 
 MONTHLY_DASHBOARD_QUESTION = """
@@ -90,3 +90,11 @@ def sql_monthly_dashboard(spark: SparkSession, data_dir: str, question: str = MO
         }
     )
     return spark.sql(question)
+
+
+def date_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's source and stored counts, after both tables were filled one month per run."""
+    sources = (table_path(data_dir, name) for name in ("billing_line_items", "flow_logs"))
+    return backfill.backfill_history(
+        spark, *sources, new_folder(spark, "daily-costs"), new_folder(spark, "hourly-flows")
+    )

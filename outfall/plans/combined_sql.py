@@ -6,8 +6,16 @@ from outfall.plans.costs_sql import (
     DAILY_COST_TREND,
     DAILY_EGRESS_COSTS,
     EGRESS_LINES,
+    EGRESS_TYPES,
+    TYPED_LINES,
+)
+from outfall.plans.traffic_sql import (
+    CLASSIFIED_RECORDS,
+    EGRESS_RECORDS,
+    HOURLY_BYTES_TREND,
+    HOURLY_EGRESS_FLOWS,
+    TOP_DESTINATIONS,
 )
-from outfall.plans.traffic_sql import EGRESS_RECORDS, HOURLY_BYTES_TREND, TOP_DESTINATIONS
 
 COSTS_WITH_DAILY_FLOWS = f"""
 SELECT * FROM ({DAILY_EGRESS_COSTS}) LEFT JOIN (
@@ -98,3 +106,21 @@ LEFT JOIN costs previous ON previous.month_start + INTERVAL 1 MONTH = this.month
                         AND previous.service_code IS NOT DISTINCT FROM this.service_code
 LEFT JOIN traffic ON traffic.month_start = this.month_start
 """
+
+DATE_RANGE_BACKFILL = f"""
+WITH sources AS (
+    SELECT 'costs' AS job, usage_date AS data_date, count(*) AS source_count,
+           count(*) FILTER (usage_type IN {EGRESS_TYPES}) AS egress_count
+    FROM ({TYPED_LINES}) GROUP BY ALL
+    UNION ALL SELECT 'flows', flow_date, count(*), count(*) FILTER (is_egress) FROM ({CLASSIFIED_RECORDS}) GROUP BY ALL
+), kept AS (
+    SELECT 'costs' AS job, usage_date AS data_date, count(*) AS row_count,
+           sum(daily_egress_cost_usd) AS stored_cost_usd, NULL::BIGINT AS stored_bytes
+    FROM ({DAILY_EGRESS_COSTS}) GROUP BY ALL
+    UNION ALL
+    SELECT 'flows', flow_date, count(*), NULL, sum(total_egress_bytes)::BIGINT FROM ({HOURLY_EGRESS_FLOWS}) GROUP BY ALL
+)
+SELECT job, data_date, date_trunc('month', data_date)::DATE AS range_start, last_day(data_date) AS range_end,
+       source_count, egress_count, coalesce(row_count, 0) AS stored_count, stored_cost_usd, stored_bytes
+FROM sources LEFT JOIN kept USING (job, data_date) WHERE data_date IS NOT NULL
+"""

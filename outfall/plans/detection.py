@@ -1,22 +1,19 @@
 """Finding unusual cost and traffic with isolation forests."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.jobs import detection as jobs
 from outfall.jobs.training import store_features, train_model
 from outfall.operators import detection, forest
-from outfall.operators.billing import COST_KEYS, DAILY_COST_COLUMNS
+from outfall.operators.billing import COST_KEYS
 from outfall.operators.detection import CostModel
 from outfall.operators.features import feature_rows, numeric_features, split_recent
-from outfall.operators.forest import TooFewRowsError
 from outfall.operators.preprocessing import Preprocessor
 from outfall.operators.traffic_reports import interface_hours
 from outfall.plans.inputs import daily_rows, egress_traffic, stored_features, usable_rows
-from outfall.sources import records, stores
-from outfall.sources.readers import concat_batches, table_path
+from outfall.sources import stores
+from outfall.sources.readers import table_path
 from outfall.workspace import new_folder
 
 
@@ -31,33 +28,19 @@ def isolation_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resource-day scored by a saved model, with the most unusual one percent flagged."""
     folder, rows = new_folder(spark, "scoring"), usable_rows(spark, data_dir)
-    CostModel.fit(rows).save(spark, f"{folder}/model")
     scores = stores.SCORES.at(spark, f"{folder}/scores")
-    scores.write(CostModel.load(spark, f"{folder}/model").score(rows))
+    scores.write(detection.save_and_score(rows, f"{folder}/model"))
     return scores.read()
 
 
-def record_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows sent through the inference job as JSON and as CSV files, and read back."""
-    folder, rows = new_folder(spark, "records"), usable_rows(spark, data_dir)
-    CostModel.fit(rows).save(spark, f"{folder}/model")
-    results = []
-    for name in ("json", "csv"):
-        exported, scored = f"{folder}/{name}/exported", f"{folder}/{name}/scored"
-        records.write_records(rows, exported, name)
-        jobs.score_record_files(spark, f"{folder}/model", exported, scored, name)
-        read_back = records.read_records(spark, scored, name, stores.SCORES.columns)
-        results.append(read_back.withColumn("record_format", F.lit(name)))
-    return concat_batches(*results).select("record_format", *DAILY_COST_COLUMNS, "anomaly_score", "is_anomaly")
-
-
 def latest_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day as the scheduled detector scores it, with a model trained on the days before."""
     folder, rows = new_folder(spark, "detector"), usable_rows(spark, data_dir)
     model, features = f"{folder}/model", f"{folder}/features"
     earlier, _ = split_recent(rows, days=1)
-    with suppress(TooFewRowsError):
-        fitted = CostModel.fit(earlier)
+    if not earlier.isEmpty():
+        with jobs.critical_alert_on_failure(spark, f"{folder}/outbox", jobs.DETECTOR):
+            fitted = CostModel.fit(earlier)
         fitted.save(spark, model)
         store_features(rows, fitted.preprocessor, features)
     scored = jobs.detect_latest_batch(spark, model, features, f"{folder}/events", f"{folder}/outbox")
@@ -84,6 +67,16 @@ def billing_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spikes_to_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detected cost spike with its account, its evidence and the root-cause prompt made from them."""
+    names = ("billing_line_items", "config_history", "audit_events", "flow_logs", "raw_log_files")
+    spikes = jobs.explain_spikes(spark, *(table_path(data_dir, name) for name in names), new_folder(spark, "spikes"))
+    return spikes.select(
+        *(F.col("details")[name].alias(name) for name in COST_KEYS),
+        *("event_id", "route", "account_id", "cost_impact", "anomaly_score", "context_text", "snippet_text", "prompt"),
+    )
+
+
 def detection_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training and scoring run in one row: rows used and skipped, features, cut-off and anomalies."""
     return detection.run_summary(daily_rows(spark, data_dir))

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outfall.jobs import response
-from outfall.operators import context, security_groups, triage
+from outfall.operators import context, followup, remediation, security_groups, settings, text_logs, triage
 from outfall.plans.costs import cost_outliers
-from outfall.plans.inputs import billing_lines, egress_traffic, flow_records, stored_prompts, with_numeric_ids
-from outfall.sources.readers import load_table, table_path
+from outfall.plans.inputs import (
+    billing_lines,
+    cost_lines,
+    egress_traffic,
+    flow_records,
+    stored_prompts,
+    with_numeric_ids,
+)
+from outfall.sources.readers import load_table, read_input, table_path
+from outfall.sources.schemas import CONFIG_HISTORY
 from outfall.workspace import new_folder
 
 
@@ -45,6 +53,18 @@ def anomaly_context_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("event_id", "context_text")
 
 
+def anomaly_log_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest flows and bucket requests within an hour of each anomaly, as one block of raw evidence."""
+    requests = text_logs.bucket_requests(load_table(spark, data_dir, "raw_log_files"))
+    return context.log_snippets(_events(spark, data_dir), flow_records(spark, data_dir), requests)
+
+
+def config_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings that each recorded configuration change added, removed or altered."""
+    history = read_input(spark, table_path(data_dir, "config_history"), CONFIG_HISTORY, require=("configuration",))
+    return settings.setting_changes(history)
+
+
 def analysis_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brief root-cause prompt of each event sent to analysis, as the prompt job stores it."""
     return with_numeric_ids(stored_prompts(spark, data_dir, "brief").read()).select("event_id", "prompt")
@@ -71,6 +91,15 @@ def remediation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("request_id", "status", "target", "open_rules", "subject", "message")
 
 
+def remediation_cost_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The egress cost of what each planned fix covers, in the week before and the week after its request."""
+    names = ("remediation_requests", "security_groups", "network_interfaces")
+    requests, groups, interfaces = (load_table(spark, data_dir, name) for name in names)
+    return followup.cost_followup(
+        remediation.remediation_plan(requests, groups), interfaces, cost_lines(spark, data_dir)
+    )
+
+
 def public_access_block_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One public-access block per reported bucket, however many events report it."""
     return triage.plan_public_access_blocks(load_table(spark, data_dir, "workflow_events"))

@@ -1,7 +1,7 @@
 """The results of :mod:`outfall.plans.response`, stated in DuckDB SQL."""
 
-from outfall.plans.costs_sql import COST_OUTLIERS, KEYS, TYPED_LINES
-from outfall.plans.traffic_sql import EGRESS_RECORDS
+from outfall.plans.costs_sql import COST_OUTLIERS, EGRESS_LINES, KEYS, TYPED_LINES
+from outfall.plans.traffic_sql import ACCESS_LINES, EGRESS_RECORDS
 
 # Times become UTC wall-clock values, so that nothing below depends on the connection's time zone.
 EVENTS = """
@@ -58,6 +58,26 @@ WITH events AS ({EVENTS}), found AS (
 SELECT * FROM (SELECT event_id FROM events) LEFT JOIN found USING (event_id)
 """
 
+ANOMALY_LOG_SNIPPETS = f"""
+WITH events AS ({EVENTS}), snippets AS (
+    SELECT event_id, 1 AS section, place, concat_ws(' ', 'Flow:', start_epoch, coalesce(interface_id, 'N/A'), dstaddr,
+                                                    coalesce(dstport::VARCHAR, 'N/A'), bytes) AS text
+    FROM ({FLOW_CONTEXT}) WHERE place IS NOT NULL
+    UNION ALL
+    SELECT event_id, 2, row_number() OVER (
+               PARTITION BY event_id ORDER BY bytes_sent DESC, request_time, object_key, line_no
+           ) AS place, 'Request: ' || line
+    FROM events JOIN ({ACCESS_LINES}) ON target = regexp_replace(resource_id, '(?s).*:::', '')
+    WHERE log_kind = 'bucket' AND request_time BETWEEN event_time - INTERVAL 1 HOUR AND event_time + INTERVAL 1 HOUR
+    QUALIFY place <= 5
+)
+SELECT event_id, (count(*) FILTER (section = 1))::INTEGER AS flow_count,
+       (count(*) FILTER (section = 2))::INTEGER AS request_count,
+       coalesce('--- Raw Log Snippets ---' || chr(10) || string_agg(text || chr(10), '' ORDER BY section, place), '')
+           AS snippet_text
+FROM events LEFT JOIN snippets USING (event_id) GROUP BY event_id
+"""
+
 ANOMALY_CONTEXT_TEXT = f"""
 WITH changes AS (
     SELECT event_id, e'--- AWS Config Recent Changes ---\\n' || string_agg(printf(
@@ -154,6 +174,25 @@ SELECT request_id, status, target, open_rules, subject, CASE
 FROM ({_JUDGED})
 """
 
+REMEDIATION_COST_FOLLOWUP = f"""
+WITH lines AS ({EGRESS_LINES}), fixes AS (
+    SELECT action, target, make_timestamp(epoch_us(requested_at))::DATE AS request_date,
+           count(DISTINCT request_id) AS request_count
+    FROM ({REMEDIATION_PLAN}) JOIN remediation_requests USING (request_id) WHERE status = 'planned' GROUP BY ALL
+), covered AS (
+    SELECT 'remediate_security_group' AS action, unnest(group_ids) AS target, resource_id FROM network_interfaces
+    UNION SELECT 'remediate_s3_public_access', regexp_replace(resource_id, '(?s).*:::', ''), resource_id FROM lines
+)
+SELECT action, target, request_date, request_count,
+       coalesce(sum(cost) FILTER (request_date - usage_date BETWEEN 1 AND 7), 0)::DOUBLE AS before_usd,
+       coalesce(sum(cost) FILTER (usage_date - request_date BETWEEN 1 AND 7), 0)::DOUBLE AS after_usd,
+       after_usd - before_usd AS change_usd,
+       coalesce(request_date - 7 >= (SELECT min(usage_date) FROM lines)
+                AND request_date + 7 <= (SELECT max(usage_date) FROM lines), false) AS is_complete
+FROM fixes LEFT JOIN (FROM covered JOIN lines USING (resource_id) WHERE resource_id <> '') USING (action, target)
+GROUP BY action, target, request_date, request_count
+"""
+
 TRIAGE_WORKFLOW = f"""
 WITH requests AS (
     SELECT *, CASE anomaly_type WHEN 'S3_Public_Access' THEN 'remediate_s3_public_access'

@@ -87,6 +87,13 @@ def raw_log_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.catalog_logs(spark, source, new_folder(spark, "log-catalog")).read()
 
 
+def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the bucket and CDN access logs, as the ingest job typed it or set it aside."""
+    folder, source = new_folder(spark, "access-logs"), table_path(data_dir, "raw_log_files")
+    lines = ingestion.ingest_access_logs(spark, source, f"{folder}/requests", f"{folder}/quarantine")
+    return lines.select("object_key", "line_no", "log_kind", "status", *text_logs.REQUEST_COLUMNS)
+
+
 def bucket_access_egress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes sent per bucket, day and kind of client, from the bucket access logs."""
     return text_logs.bucket_egress(text_logs.bucket_requests(load_table(spark, data_dir, "raw_log_files")))

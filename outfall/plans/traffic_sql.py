@@ -191,6 +191,41 @@ WHERE len(fields) = len(header) AND host IS NOT NULL AND uri_path IS NOT NULL AN
 GROUP BY host, uri_path
 """
 
+ACCESS_LINES = f"""
+WITH bucket AS (
+    SELECT *, regexp_extract(line, '{_REQUEST_PATTERN}', ['owner', 'bucket', 'time', 'client', 'requester', 'id',
+                             'operation', 'key', 'request', 'status', 'error', 'sent']) AS r,
+           try_strptime(r['time'], '[%d/%b/%Y:%H:%M:%S +0000]') AS requested
+    FROM ({_FILE_LINES.format("s3_access_logs")}) WHERE line <> ''
+), cdn AS (
+    SELECT *, regexp_extract_all(list_filter(lines, lambda x: starts_with(x, '#Fields: '))[1], '[^ ]+')[2:] AS header,
+           string_split(line, chr(9)) AS fields
+    FROM ({_FILE_LINES.format("cloudfront_access_logs")}) WHERE line <> '' AND NOT starts_with(line, '#')
+), texts AS (
+    SELECT object_key, line_no, line, 'bucket' AS log_kind, requested, r.bucket AS target, r.client, r.key, r.status,
+           r.sent, r.requester, NULL::VARCHAR AS result,
+           strftime(requested, '[%d/%b/%Y:%H:%M:%S +0000]') = r.time
+               AND regexp_full_match(r.sent, '-|[0-9]{{1,18}}') AS ok
+    FROM bucket
+    UNION ALL
+    SELECT object_key, line_no, line, 'cdn',
+           CASE WHEN TRY_CAST(f[1] || ' ' || f[2] AS TIMESTAMP_S)::VARCHAR = f[1] || ' ' || f[2]
+                THEN TRY_CAST(f[1] || ' ' || f[2] AS TIMESTAMP) END,
+           f[3], f[4], f[5], f[6], f[7], NULL, f[8],
+           len(fields) = len(header) AND (f[3] || f[5] || f[8]) IS NOT NULL AND regexp_full_match(f[7], '[0-9]{{1,18}}')
+    FROM (SELECT *, [fields[list_position(header, name)] FOR name IN ['date', 'time', 'cs(Host)', 'c-ip', 'cs-uri-stem',
+                     'sc-status', 'sc-bytes', 'x-edge-result-type']] AS f FROM cdn)
+)
+SELECT object_key, line_no, log_kind, if(ok, 'ok', 'malformed') AS status, if(ok, requested, NULL) AS request_time,
+       if(ok, texts.target, NULL) AS target, if(ok, nullif(client, '-'), NULL) AS client_ip, if(ok, key, NULL) AS path,
+       if(ok AND regexp_full_match(texts.status, '[0-9]{{3}}'), TRY_CAST(texts.status AS INTEGER), NULL) AS http_status,
+       if(ok, coalesce(TRY_CAST(sent AS BIGINT), 0), NULL) AS bytes_sent,
+       if(ok, nullif(texts.requester, '-'), NULL) AS requester, if(ok, result, NULL) AS cache_result, line
+FROM texts
+"""
+
+ACCESS_LOG_INGEST = f"SELECT * EXCLUDE (line) FROM ({ACCESS_LINES})"
+
 INTERFACE_HOURS = f"""
 SELECT network_interface_id, hour_start, sum(bytes)::BIGINT AS total_egress_bytes,
        coalesce(sum(packets), 0)::BIGINT AS total_egress_packets, count(*) AS flow_count,

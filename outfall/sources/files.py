@@ -31,18 +31,53 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """Where below ``path`` some data file lies, found without listing all; empty if ``path`` is itself a file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    found, root_length = system.listFiles(location, True), len(absolute_path(spark, path))
+    while found.hasNext():
+        name = found.next().getPath().toUri().getPath()[root_length:]
+        if "/_" not in name and "/." not in name:
+            return name
+    return None
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, which means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move all below ``source`` to the same places below ``target``, replacing nothing. Repeating it is safe."""
+    system, location = _locate(spark, source)
+
+    def move(folder, destination) -> None:
+        for status in system.listStatus(folder):
+            place = destination.suffix("/" + status.getPath().getName())
+            if not system.exists(place):
+                if not system.rename(status.getPath(), place):
+                    raise OSError(f"Could not move {status.getPath()} to {place}")
+            elif status.isDirectory():
+                move(status.getPath(), place)
+
+    move(location, _locate(spark, target)[1])
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     system, location = _locate(spark, path)

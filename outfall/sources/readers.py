@@ -1,32 +1,27 @@
-"""Batch readers. A source is a catalog table's name, or the path of Parquet files."""
+"""Batch readers. A source is a catalog table's name, or the path of Parquet or CSV files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from outfall.functions.times import utc_text
-from outfall.sources import files
+from outfall.functions.times import DateRange, utc_text
+from outfall.sources import csv_reports, files
+from outfall.sources.columns import check_files, marking_absence, require_columns
 from outfall.sources.schemas import BILLING, FLOW_LOGS, TABLES, InputSchema, ddl
-
-
-class MissingColumnsError(ValueError):
-    """A source lacks columns that the job cannot do without."""
+from outfall.sources.task_files import folder_entries, open_file
+from outfall.workspace import materialize
 
 
 class NoInputError(FileNotFoundError):
     """A folder that should hold a job's input holds none."""
 
 
-def require_columns(found: Iterable[str], needed: Iterable[str], what: str) -> None:
-    """Raise :class:`MissingColumnsError`, naming every needed column that was not found."""
-    missing = sorted(set(needed) - set(found))
-    if missing:
-        raise MissingColumnsError(f"The {what} lack required columns: {', '.join(missing)}")
-
-
 def stored_columns(rows: DataFrame, schema: InputSchema, require: Sequence[str] = ()) -> dict[str, str]:
     """The declared columns, in order, under the names and types that ``rows`` holds them in.
 
@@ -35,19 +30,27 @@ def stored_columns(rows: DataFrame, schema: InputSchema, require: Sequence[str]
     found = dict(rows.dtypes)
     names = {name: name for name in schema.columns}
     names |= {name: alias for name, alias in schema.aliases.items() if name not in found and alias in found}
-    needed = [name for name in schema.columns if name not in schema.optional or name in require]
-    require_columns((name for name, stored in names.items() if stored in found), needed, schema.name)
+    require_columns((name for name, stored in names.items() if stored in found), schema.needed(require), schema.name)
     return {stored: found.get(stored, schema.columns[name]) for name, stored in names.items()}
 
 
-def conform(rows: DataFrame, schema: InputSchema, require: Sequence[str] = ()) -> DataFrame:
-    """Exactly the declared columns, in their declared types. Extra columns are left behind."""
+def checking_schema(stored: Mapping[str, str], schema: InputSchema, require: Sequence[str] = ()) -> StructType:
+    """:func:`stored_columns` as a schema that marks the files which lack a required one."""
+    return marking_absence(
+        stored, (name if name in stored else schema.aliases[name] for name in schema.needed(require))
+    )
+
+
+def conform(
+    rows: DataFrame, schema: InputSchema, require: Sequence[str] = (), keep: Sequence[Column] = ()
+) -> DataFrame:
+    """The declared columns, in their declared types, and those to ``keep``. Others are left behind."""
     stored = stored_columns(rows, schema, require)
     columns = []
     for (source, found), (name, declared) in zip(stored.items(), schema.columns.items(), strict=True):
         value = F.col(source) if source in rows.columns else F.lit(None).cast(declared)
         columns.append(_convert(value, found, declared).alias(name))
-    return rows.select(columns)
+    return rows.select(*columns, *keep)
 
 
 def _convert(column: Column, found: str, declared: str) -> Column:
@@ -59,6 +62,10 @@ def _convert(column: Column, found: str, declared: str) -> Column:
         return F.substring_index(column.cast("string"), ".", 1)
     if (found, declared) == ("timestamp_ntz", "timestamp"):
         return F.concat(column.cast("string"), F.lit("Z")).cast("timestamp")
+    if (found, declared) == ("string", "timestamp"):
+        # Text that names no zone is UTC.
+        in_utc = (F.concat(column, F.lit(ending)).try_cast("timestamp") for ending in ("Z", "T00:00:00Z"))
+        return F.coalesce(*in_utc, F.nullif(column, F.lit("")).cast("timestamp"))
     if found.startswith("struct") and declared == "string":
         return F.to_json(column)
     return column.cast(declared)
@@ -79,30 +86,59 @@ def read_dataset(spark: SparkSession, folder: str, merge_schemas: bool = True) -
         raise
 
 
-def read_input(spark: SparkSession, source: str, schema: InputSchema, require: Sequence[str] = ()) -> DataFrame:
-    """Read a source in its declared schema, rejecting it if a required column is missing."""
+def read_csv_input(listing: DataFrame, schema: InputSchema, require: Sequence[str] = ()) -> DataFrame:
+    """The rows of the listed CSV files in their declared schema, each with its ``source_file``."""
+    rows = csv_reports.read_csv_files(listing, list(schema.columns), schema.needed(require), schema.name)
+    return conform(rows, schema, keep=[F.col("source_file")])
+
+
+def _scan(spark: SparkSession, source: str, schema: InputSchema, require: Sequence[str], dates: DateRange) -> DataFrame:
+    def in_range(rows: DataFrame) -> DataFrame:
+        is_partitioned = dates and schema.date_partition in rows.columns
+        return rows.where(dates.holds(F.col(schema.date_partition))) if is_partitioned else rows
+
     if all(part.isidentifier() for part in source.split(".")) and spark.catalog.tableExists(source):
-        return conform(spark.table(source), schema, require)
+        return in_range(spark.table(source))
+    some_file = files.first_file(spark, source)
+    if f"{source}{some_file}".endswith(csv_reports.SUFFIXES):
+        return read_csv_input(csv_reports.csv_files(spark, source), schema, require)
     rows = read_dataset(spark, source, merge_schemas=False)
-    stored = stored_columns(rows, schema, require)
-    if not set(stored) <= set(rows.columns):
-        # Only one file's footer was read. Others may have the optional columns that it lacks.
-        rows = spark.read.schema(ddl(stored)).options(**scan_options(spark, source)).parquet(source)
-    return conform(rows, schema)
+    if some_file == "":
+        return rows
+    # Only one file's footer was read. Others may lack required columns, or have the optional ones that it lacks.
+    stored, options = stored_columns(rows, schema, require), scan_options(spark, source)
+    marked = spark.read.schema(checking_schema(stored, schema, require)).parquet(source, **options)
+    check_files(in_range(marked), schema.name)
+    return in_range(spark.read.schema(ddl(stored)).parquet(source, **options))
+
+
+def read_input(
+    spark: SparkSession, source: str, schema: InputSchema, require: Sequence[str] = (), dates: DateRange = DateRange()
+) -> DataFrame:
+    """Read a source in its declared schema, rejecting it if any of its files lacks a required column.
+
+    Of a source that is partitioned by date, only the partitions of ``dates`` are read.
+    """
+    return conform(_scan(spark, source, schema, require, dates), schema, require)
 
 
-def read_billing(spark: SparkSession, source: str, require: Sequence[str] = ()) -> DataFrame:
-    """Billing lines. Times and amounts may be stored as text or in native types."""
-    return read_input(spark, source, BILLING, require)
+def read_billing(
+    spark: SparkSession, source: str, require: Sequence[str] = (), dates: DateRange = DateRange()
+) -> DataFrame:
+    """The billing lines that start on ``dates``. Times and amounts may be stored as text or in native types."""
+    lines = read_input(spark, source, BILLING, require, dates)
+    return lines.where(dates.holds_billing_time(F.col("line_item_usage_start_date")))
 
 
-def read_flow_logs(spark: SparkSession, source: str, require: Sequence[str] = ()) -> DataFrame:
-    """Typed flow records. Text deliveries become such a table through the ingest job."""
-    return read_input(spark, source, FLOW_LOGS, require)
+def read_flow_logs(
+    spark: SparkSession, source: str, require: Sequence[str] = (), dates: DateRange = DateRange()
+) -> DataFrame:
+    """The typed flow records that start on ``dates``. Text deliveries become such a table through the ingest job."""
+    return read_input(spark, source, FLOW_LOGS, require, dates).where(dates.holds_second(F.col("start_epoch")))
 
 
-def read_log_tree(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
-    """The plain or GZIP text files below ``root``, one row each, keyed by their path from ``root``.
+def whole_text_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The plain or GZIP text files that Spark sees below ``root``, one row each, keyed by their path from there.
 
     A file is read whole because its header decides how its lines are read. Log deliveries are a few
     megabytes each, and GZIP could not be split in any case.
@@ -110,7 +146,6 @@ def read_log_tree(spark: SparkSession, root: str, as_stream: bool = False) -> Da
     root_length = len(files.absolute_path(spark, root).rstrip("/"))
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    reader = spark.readStream if as_stream else spark.read
     return reader.text(root, wholetext=True, recursiveFileLookup=True).select(
         F.substr(path, F.lit(root_length + 2)).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
@@ -118,6 +153,41 @@ def read_log_tree(spark: SparkSession, root: str, as_stream: bool = False) -> Da
     )
 
 
+def _overlooked_files(spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    """The files that Spark passes over: those of zero bytes, and those whose name starts with ``_``.
+
+    Executors list the tree a level at a time. Names that start with a dot, ``_SUCCESS`` and folders that start with
+    ``_`` are the bookkeeping of writers, and stay out.
+    """
+    columns = pa.schema({"object_key": pa.string(), "delivered_at": pa.timestamp("us", "UTC"), "body": pa.string()})
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["object_key"].to_pylist()):
+            for entry in folder_entries(f"{root}/{folder}"):
+                name, found = entry.base_name, None
+                if not entry.is_file and name[0] not in "._":
+                    found = {"object_key": f"{folder}{name}/"}
+                elif entry.is_file and (name[0] == "_" or not entry.size) and name[0] != "." and name != "_SUCCESS":
+                    with open_file(f"{root}/{folder}{name}") as stream:
+                        body = stream.read().decode(errors="replace") if entry.size else ""
+                    found = {"object_key": folder + name, "delivered_at": entry.mtime, "body": body}
+                if found:
+                    yield pa.RecordBatch.from_pylist([found], columns)
+
+    folders = spark.range(1).select(F.lit("").alias("object_key"))
+    while count := folders.count():
+        dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        level = materialize(dealt.mapInArrow(look_into, "object_key string, delivered_at timestamp, body string"))
+        yield level.where("body IS NOT NULL")
+        folders = level.where("body IS NULL")
+
+
+def read_log_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All :func:`whole_text_files` below ``root``, also the empty ones and those whose name starts with ``_``."""
+    overlooked = _overlooked_files(spark, files.qualified_path(spark, root))
+    return concat_batches(whole_text_files(spark, spark.read, root), *overlooked)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of its tables."""
     return f"{data_dir}/{name}.parquet"

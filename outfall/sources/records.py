@@ -1,8 +1,11 @@
 """JSON and CSV record files, read by column name and written so that every value survives the trip."""
 
+import uuid
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ FORMATS = {"json": "json", "application/json": "json", "csv": "csv", "text/csv":
 # Quoting as in RFC 4180. Null is an empty field and empty text is a pair of quotes.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Spark reads its null marker as null even when it is quoted, so the marker must not be the empty text.
-# Unquoted empty fields are null whatever the marker is. U+FFFF is reserved never to be a character.
-_CSV_READING = {**_CSV, "nullValue": "\uffff", "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# Spark reads its null marker as null even when it is quoted, so the marker is a text that no file holds.
+# Unquoted empty fields are null whatever the marker is.
+_CSV_READING = {**_CSV, "nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 _UNPARSED = "_corrupt_record"
 
@@ -26,13 +29,19 @@ def record_format(name: str) -> str:
     return FORMATS[name]
 
 
-def read_records(spark: SparkSession, path: str, format_name: str, types: Mapping[str, str]) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, format_name: str, types: Mapping[str, str], schema: str | None = None
+) -> DataFrame:
     """Read CSV files with a header, or JSON files that hold an array of records or one record per line.
 
     Columns named in ``types`` get that type, with null for an unreadable value. Others pass through.
+    A declared ``schema`` saves the passes over JSON files that finding their fields takes; those files must not spread
+    an array or a record over several lines.
     """
     if record_format(format_name) == "csv":
         rows = spark.read.options(**_CSV_READING).csv(path)
+    elif schema:
+        rows = spark.read.json(path, schema, mode="FAILFAST")
     else:
         rows = _read_json(spark, path)
     return rows.withColumns({name: F.col(name).try_cast(types[name]) for name in rows.columns if name in types})
@@ -47,15 +56,24 @@ def _read_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_records(rows: DataFrame, path: str, format_name: str) -> None:
-    """Write the new folder ``path``: CSV files with a header, or JSON files that each hold one array."""
+    """Write the new folder ``path``: CSV files with a header, or JSON files with one record per line."""
     if record_format(format_name) == "csv":
         rows.write.options(**_CSV).csv(path)
-        return
+    else:
+        rows.write.json(path, ignoreNullFields=False)
+
+
+def write_json_arrays(rows: DataFrame, path: str, file_bytes: int = 64 << 20) -> None:
+    """Write the new folder ``path`` as files that each hold one JSON array of about ``file_bytes``."""
 
     def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"value": ["[" + ",".join(batch.column(0).to_pylist()) + "]"]})
+        parts = []
+        for batch in chain(filter(len, batches), [None]):
+            if batch is not None:
+                parts.append(pc.binary_join(pa.ListArray.from_arrays([0, len(batch)], batch.column(0)), ",")[0].as_py())
+            if parts and (batch is None or sum(map(len, parts)) >= file_bytes):
+                yield pa.record_batch({"value": [f"[{','.join(parts)}]"]})
+                parts = []
 
-    # One file per Arrow batch, since an array has to be read in one piece.
     records = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     records.mapInArrow(as_arrays, "value string").write.option("maxRecordsPerFile", 1).text(path)

@@ -1,6 +1,6 @@
 """Declared schemas of the raw inputs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 
@@ -14,13 +14,19 @@ class InputSchema:
     """What a source must look like.
 
     ``optional`` columns read as null where a source lacks them; all others are required. ``aliases``
-    maps a column to another name under which a source may carry it.
+    maps a column to another name under which a source may carry it. A source that has the column
+    ``date_partition`` promises that it holds each row's own date.
     """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    date_partition: str | None = None
+
+    def needed(self, require: Sequence[str] = ()) -> list[str]:
+        """The required columns, and the optional ones that a caller must have all the same."""
+        return [name for name in self.columns if name not in self.optional or name in require]
 
 
 BILLING = InputSchema(
@@ -46,6 +52,7 @@ BILLING = InputSchema(
         "resource_tags_user_application",
         "delivered_at",
     ),
+    date_partition="usage_date",
 )
 
 # Optional billing columns that the jobs about an account's cost require.
@@ -93,6 +100,7 @@ FLOW_LOGS = InputSchema(
         "delivered_at",
     ),
     aliases={"start_epoch": "start", "end_epoch": "end"},
+    date_partition="flow_date",
 )
 
 LOG_FILES = InputSchema("log files", {"object_key": "string", "delivered_at": "timestamp", "body": "string"})
@@ -128,7 +136,9 @@ CONFIG_HISTORY = InputSchema(
         "capture_time": "timestamp",
         "change_type": "string",
         "status": "string",
+        "configuration": "string",
     },
+    optional=("configuration",),
 )
 
 AUDIT_EVENTS = InputSchema(

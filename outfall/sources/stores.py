@@ -10,12 +10,13 @@ from dataclasses import replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outfall.functions.amounts import EXACT
-from outfall.functions.times import epoch_date, utc_date, utc_month
+from outfall.functions.amounts import EXACT, total
+from outfall.functions.times import epoch_date, epoch_hour, utc_date, utc_month
 from outfall.operators.billing import COST, COST_KEYS, USAGE
-from outfall.operators.flows import BYTES, DIGEST, FLOW_KEYS, MEASURES
+from outfall.operators.flows import BYTES, DIGEST, FLOW_KEYS, MEASURES, sums
 from outfall.operators.remediation import PUBLIC_ACCESS_FLAGS
-from outfall.operators.text_logs import folder_date, folder_of
+from outfall.operators.text_logs import REQUEST_COLUMNS, folder_date, folder_of
+from outfall.operators.traffic_reports import sighting_span
 from outfall.sources import schemas
 from outfall.sources.schemas import InputSchema, ddl
 from outfall.sources.tables import Layout
@@ -23,8 +24,8 @@ from outfall.sources.tables import Layout
 BUCKETS = 16
 
 
-def _bucket_of(column: str) -> dict[str, Callable[[], Column]]:
-    return {"bucket": lambda: F.pmod(F.xxhash64(column), BUCKETS)}
+def _bucket_of(*columns: str, buckets: int = BUCKETS) -> dict[str, Callable[[], Column]]:
+    return {"bucket": lambda: F.pmod(F.xxhash64(*columns), buckets)}
 
 
 def _month_of(column: str) -> dict[str, Callable[[], Column]]:
@@ -35,8 +36,20 @@ def _typed(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
 
+def _last_processed() -> Column:
+    return F.max("processing_timestamp").alias("processing_timestamp")
+
+
 # Billing
 
+BILLING_LINES = Layout(
+    _typed("string", "source_file", "account_id", "application", *COST_KEYS)
+    | {"usage_date": "date", "usage_hour": "int", "delivered_at": "timestamp"}
+    | _typed("double", "unblended_cost", "blended_cost", "usage_amount"),
+    key=(),
+    partition_by=("usage_date",),
+)
+
 DAILY_COST_TYPES = _typed("string", *COST_KEYS) | {"usage_date": "date", COST: "double", USAGE: "double"}
 
 DAILY_COST_ROWS = InputSchema("daily cost rows", DAILY_COST_TYPES)
@@ -46,13 +59,13 @@ DAILY_COSTS = Layout(
     key=COST_KEYS,
     partition_by=("usage_date",),
     order_by=("service_code", "usage_type"),
+    merge=lambda: [total(COST).alias(COST), total(USAGE).alias(USAGE), _last_processed()],
 )
 
-APPLIED_REPORTS = Layout(
-    {"usage_date": "date", "delivered_at": "timestamp", "month": "date"},
-    key=("usage_date", "delivered_at"),
-    partition_by=("month",),
-    derived={"month": lambda: F.trunc("usage_date", "month")},
+REPORT_SUMS = Layout(
+    DAILY_COST_TYPES | {"delivered_at": "timestamp", "line_count": "bigint"},
+    key=(*COST_KEYS, "delivered_at"),
+    partition_by=("usage_date",),
 )
 
 UNREADABLE_BILLING_LINES = Layout(
@@ -70,11 +83,25 @@ ALARM_STATES = Layout(
         "blended_cost_usd": "double",
         "state": "string",
         "is_transition": "boolean",
-        "month": "date",
     },
     key=("account_id", "usage_date"),
+    partition_by=("usage_date",),
+)
+
+ALARM_NOTICES = Layout(
+    {
+        "delivered_at": "timestamp",
+        "account_id": "string",
+        "usage_date": "date",
+        "notice": "string",
+        "state": "string",
+        "blended_cost_usd": "double",
+        "is_revision": "boolean",
+        "month": "date",
+    },
+    key=("delivered_at", "account_id", "usage_date"),
     partition_by=("month",),
-    derived={"month": lambda: F.trunc("usage_date", "month")},
+    derived=_month_of("delivered_at"),
 )
 
 # Flows
@@ -94,11 +121,16 @@ HOURLY_FLOWS = Layout(
         "hour": lambda: F.col("flow_hour"),
     },
     order_by=(BYTES,),
+    merge=lambda: [*sums(*MEASURES), _last_processed()],
 )
 
 # The part of each total that a backfill added after the stream had closed the hour.
 MISSED_MEASURES = ("missed_bytes", "missed_packets", "missed_count")
-WINDOWED_FLOWS = replace(HOURLY_FLOWS, columns=HOURLY_FLOWS.columns | _typed("bigint", *MISSED_MEASURES))
+WINDOWED_FLOWS = replace(
+    HOURLY_FLOWS,
+    columns=HOURLY_FLOWS.columns | _typed("bigint", *MISSED_MEASURES),
+    merge=lambda: [*sums(*MEASURES, *MISSED_MEASURES), _last_processed()],
+)
 
 LATE_FLOW_RECORDS = Layout(
     {**schemas.FLOW_LOGS.columns, "flow_date": "date"},
@@ -107,14 +139,18 @@ LATE_FLOW_RECORDS = Layout(
     derived={"flow_date": lambda: epoch_date(F.col("start_epoch"))},
 )
 
-UNIQUE_FLOW_RECORDS = replace(
-    LATE_FLOW_RECORDS, columns=LATE_FLOW_RECORDS.columns | _typed("bigint", *DIGEST), key=DIGEST
+UNIQUE_FLOW_RECORDS = Layout(
+    LATE_FLOW_RECORDS.columns | _typed("bigint", *DIGEST) | {"other_columns": "string", "flow_hour": "int"},
+    key=DIGEST,
+    partition_by=("flow_date", "flow_hour"),
+    derived=LATE_FLOW_RECORDS.derived | {"flow_hour": lambda: epoch_hour(F.col("start_epoch"))},
 )
 
 DELIVERY_TALLIES = Layout(
-    {"hour_start": "timestamp", "delivered_count": "bigint", "delivered_egress_bytes": "bigint", "batch": "bigint"},
-    key=("batch", "hour_start"),
-    partition_by=("batch",),
+    {"hour_start": "timestamp", "delivered_count": "bigint", "delivered_egress_bytes": "bigint", "month": "date"},
+    key=(),
+    partition_by=("month",),
+    derived=_month_of("hour_start"),
 )
 
 TEXT_FLOW_RECORDS = Layout(
@@ -129,6 +165,11 @@ QUARANTINED_LINES = replace(
     columns={"object_key": "string", "line_no": "int", "line": "string", "reason": "string", "folder_date": "date"},
 )
 
+ACCESS_REQUESTS = replace(
+    TEXT_FLOW_RECORDS,
+    columns={"object_key": "string", "line_no": "int", "log_kind": "string", **REQUEST_COLUMNS, "folder_date": "date"},
+)
+
 LOG_CATALOG = Layout(
     {
         "folder": "string",
@@ -155,9 +196,16 @@ KNOWN_DESTINATIONS = Layout(
     },
     key=("vpc_id", "destination_ip"),
     partition_by=("bucket",),
-    derived=_bucket_of("vpc_id"),
+    derived=_bucket_of("vpc_id", "destination_ip"),
+    merge=sighting_span,
 )
 
+
+def known_destinations(buckets: int) -> Layout:
+    """The layout to write known destinations with. Reading needs no count of buckets."""
+    return replace(KNOWN_DESTINATIONS, derived=_bucket_of(*KNOWN_DESTINATIONS.key, buckets=buckets))
+
+
 # Detection
 
 FEATURES = Layout(DAILY_COST_TYPES | {"features": "array<double>"}, key=COST_KEYS, partition_by=("usage_date",))
@@ -184,6 +232,11 @@ ROUTED_ANOMALIES = replace(
     ANOMALY_EVENTS, columns=ANOMALY_EVENTS.columns | {"route": "string", "changes": _CHANGES, "calls": _CALLS}
 )
 
+EXPLAINED_ANOMALIES = replace(
+    ANOMALY_EVENTS,
+    columns=ANOMALY_EVENTS.columns | _typed("string", "route", "account_id", "context_text", "snippet_text"),
+)
+
 # Response
 
 _ORIGIN = {"origin": "string", "origin_id": "string", "raised_at": "timestamp"}

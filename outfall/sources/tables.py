@@ -2,9 +2,12 @@
 
 A table is an ordinary folder of ``name=value`` partitions that any Parquet reader understands. It
 expects one writer at a time.
+
+A table of sums takes a batch by appending the batch's own sums, so that the cost of a late record does not grow
+with the table. Until those partitions are compacted a key may have several rows, which reading here adds up.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +27,7 @@ class Layout:
 
     ``columns`` includes the partition columns, whose values must be dates, numbers or plain words.
     ``derived`` computes those that exist only to partition by. Rows with equal ``key`` must fall into
-    the same partition.
+    the same partition. ``merge`` gives the aggregates that make one row of several with the same key.
     """
 
     columns: Mapping[str, str]
@@ -32,6 +35,7 @@ class Layout:
     partition_by: tuple[str, ...]
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     order_by: tuple[str, ...] = ()
+    merge: Callable[[], Sequence[Column]] | None = None
 
     def at(self, spark: SparkSession, path: str) -> "StoredTable":
         """The table of this layout in the folder ``path``."""
@@ -75,7 +79,7 @@ class StoredTable:
         """The stored partitions in text order, found by listing folders."""
         levels = [f"{name}=*" for name in self.layout.partition_by]
         folders = files.matches(self.spark, "/".join([self.path, *levels]))
-        return sorted("/".join(folder.split("/")[-len(levels) :]) for folder in folders)
+        return sorted(map(self._partition_name, folders))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. Their number is bounded by the calendar or a bucket count."""
@@ -92,13 +96,15 @@ class StoredTable:
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """:meth:`read` with the derived partition columns, on which a filter skips whole folders."""
-        if partitions is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            folders = self._existing_folders(partitions)
-        if not folders:
-            return empty_rows(self.spark, self.layout.columns)
-        return self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path).parquet(*folders)
+        if self.layout.merge and (unmerged := self.unmerged()):
+            wanted = set(self.partitions() if partitions is None else partitions)
+            by_key = self._files(wanted & unmerged).groupBy(*self.layout.key, *self.layout.derived)
+            return self._files(wanted - unmerged).unionByName(by_key.agg(*self.layout.merge()))
+        return self._files(partitions)
+
+    def unmerged(self) -> set[str]:
+        """The partitions in which a key may have several rows."""
+        return set((self._note("staged") or self._note("published")).get("unmerged", ()))
 
     def write(self, rows: DataFrame, mode: str = "overwrite", clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone, or ``append``.
@@ -109,6 +115,29 @@ class StoredTable:
         self.recover()
         self._write(rows, mode, clustered)
 
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """:meth:`write` the rows, and leave those of ``partitions`` empty to which none belongs."""
+        self.write(rows)
+        self._empty(set(partitions) - set(self.partitions_of(rows)))
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Add all of the rows or none, unless the table holds their ``batch`` already. No stored row is read.
+
+        The rows are written once, in their final layout but aside, then noted down, then moved into place.
+        """
+        applied = self.recover()
+        if batch and batch.is_among(applied):
+            return
+        with files.staging_folder(self.spark, self._staging) as name:
+            staged = self.layout.at(self.spark, f"{self._staging}/{name}/rows")
+            staged._write(rows, "append")
+            shared = self._existing_folders(staged.partitions()) if self.layout.merge else []
+            self._commit({"folder": name}, applied, batch, self.unmerged().union(map(self._partition_name, shared)))
+
+    def compact(self) -> None:
+        """Rewrite the :meth:`unmerged` partitions with one row per key."""
+        self.rewrite(sorted(self.unmerged()), lambda merged: merged)
+
     def unseen(self, rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
         """The rows whose key is not stored yet.
 
@@ -148,21 +177,35 @@ class StoredTable:
         if not batch and not self._existing_folders(partitions):
             self._write(changed)
             return
-        if batch:
-            applied[batch.stream] = batch.number
         with files.staging_folder(self.spark, self._staging) as name:
             self._in_layout(changed).write.parquet(f"{self._staging}/{name}/rows")
-            note = {"folder": name, "partitions": list(partitions), "applied": applied}
-            files.write_json(self.spark, f"{self._staging}/staged.json", note)
-            self._publish(note)
+            self._commit(
+                {"folder": name, "partitions": list(partitions)}, applied, batch, self.unmerged() - set(partitions)
+            )
 
     def recover(self) -> dict[str, int]:
-        """Finish a :meth:`rewrite` that was stopped half way. Returns each stream's last applied batch."""
-        staged = files.read_json(self.spark, f"{self._staging}/staged.json")
-        published = files.read_json(self.spark, f"{self._staging}/published.json")
+        """Finish an :meth:`append` or :meth:`rewrite` that was stopped. Returns each stream's last applied batch."""
+        staged, published = self._note("staged"), self._note("published")
         if staged and staged != published:
             self._publish(staged)
-        return (staged or published or {}).get("applied", {})
+        return (staged or published).get("applied", {})
+
+    def _note(self, name: str) -> dict:
+        return files.read_json(self.spark, f"{self._staging}/{name}.json") or {}
+
+    def _commit(self, note: dict, applied: Mapping[str, int], batch: BatchId | None, unmerged: Collection[str]) -> None:
+        note |= {"applied": {**applied, batch.stream: batch.number} if batch else applied, "unmerged": sorted(unmerged)}
+        files.write_json(self.spark, f"{self._staging}/staged.json", note)
+        self._publish(note)
+
+    def _files(self, partitions: Collection[str] | None) -> DataFrame:
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = self._existing_folders(partitions)
+        if not folders:
+            return empty_rows(self.spark, self.layout.columns)
+        return self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, mode: str = "overwrite", clustered: bool = False) -> None:
         partition_by, order_by = self.layout.partition_by, self.layout.order_by
@@ -176,9 +219,13 @@ class StoredTable:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(partition_by))
 
     def _publish(self, note: dict) -> None:
-        staged = self.spark.read.schema(ddl(self.layout.columns)).parquet(f"{self._staging}/{note['folder']}/rows")
-        self._write(staged)
-        self._empty(set(note["partitions"]) - set(self.partitions_of(staged)))
+        folder = f"{self._staging}/{note['folder']}/rows"
+        if "partitions" in note:
+            staged = self.spark.read.schema(ddl(self.layout.columns)).parquet(folder)
+            self._write(staged)
+            self._empty(set(note["partitions"]) - set(self.partitions_of(staged)))
+        else:
+            files.move_contents(self.spark, folder, self.path)
         files.write_json(self.spark, f"{self._staging}/published.json", note)
 
     def _empty(self, partitions: Collection[str]) -> None:
@@ -194,6 +241,9 @@ class StoredTable:
     def _existing_folders(self, partitions: Collection[str]) -> list[str]:
         return files.matches(self.spark, f"{self.path}/{{{','.join(partitions)}}}") if partitions else []
 
+    def _partition_name(self, folder: str) -> str:
+        return "/".join(folder.split("/")[-len(self.layout.partition_by) :])
+
     def _column(self, name: str) -> Column:
         return self.layout.derived[name]().alias(name) if name in self.layout.derived else F.col(name)
 

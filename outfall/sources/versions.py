@@ -28,19 +28,26 @@ def _numbers(spark: SparkSession, path: str) -> list[int]:
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, **description) -> Iterator[str]:
-    """Yield the next version's folder, and mark it complete if the block succeeds."""
+def new_version(spark: SparkSession, path: str, description: dict | None = None) -> Iterator[str]:
+    """Yield the next version's folder. If the block succeeds, mark it complete with ``description`` as it is then."""
     folder = f"{path}/version={max(_numbers(spark, path), default=0) + 1}"
     files.make_folder(spark, folder)
     yield folder
-    files.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
+    files.write_json(spark, f"{folder}/{_DESCRIPTION}", description or {})
 
 
-def newest_version(spark: SparkSession, path: str, what: str) -> Version:
-    """The newest complete version under ``path``. If there is none, the error says ``what`` is missing."""
+def find_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest complete version under ``path``, if there is one."""
     for number in sorted(_numbers(spark, path), reverse=True):
         folder = f"{path}/version={number}"
         description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
         if description is not None:
             return Version(folder, description)
+    return None
+
+
+def newest_version(spark: SparkSession, path: str, what: str) -> Version:
+    """The newest complete version under ``path``. If there is none, the error says ``what`` is missing."""
+    if version := find_version(spark, path):
+        return version
     raise NoInputError(f"No {what} in {path}")

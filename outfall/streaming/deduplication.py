@@ -27,17 +27,17 @@ def start_flow_deduplication(
     """Keep the first delivery of each flow record, and tally all deliveries by hour.
 
     A copy may come at any time, so no watermark could expire it. Copies share their start time, though,
-    so a batch is compared only with the stored digests of the dates that it touches.
+    so a batch is compared only with the stored digests of the hours that it touches.
     """
 
     def keep_first(records: DataFrame, batch: BatchId) -> None:
-        tally = materialize(_hourly_tally(records, "delivered").withColumn("batch", F.lit(batch.number)))
-        stores.DELIVERY_TALLIES.at(records.sparkSession, tallies).write(tally)
+        tally = materialize(_hourly_tally(records, "delivered"))
+        stores.DELIVERY_TALLIES.at(records.sparkSession, tallies).append(tally, batch)
         hours = tally.select(F.unix_seconds("hour_start").alias("start_epoch"))
         kept = stores.UNIQUE_FLOW_RECORDS.at(records.sparkSession, target)
         kept.append_new(first_deliveries(records), made_from=hours)
 
-    return for_each_batch(file_stream(spark, source, FLOW_LOGS), keep_first, checkpoint, interval)
+    return for_each_batch(file_stream(spark, source, FLOW_LOGS, with_others=True), keep_first, checkpoint, interval)
 
 
 def redelivery_report(spark: SparkSession, target: str, tallies: str) -> DataFrame:

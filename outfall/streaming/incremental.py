@@ -1,50 +1,48 @@
 """Keeping the cost and flow tables current, counting every delivered file exactly once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from outfall.jobs.aggregation import apply_report, deliveries, with_processing_time
+from outfall.jobs.aggregation import not_restated, restate, with_processing_time
 from outfall.jobs.ingestion import store_flow_lines
 from outfall.operators import billing, flows
 from outfall.operators.text_logs import FLOW_PREFIX
 from outfall.sources import stores
-from outfall.sources.readers import read_billing, read_log_tree
+from outfall.sources.readers import whole_text_files
 from outfall.sources.schemas import BILLING, FLOW_LOGS
-from outfall.sources.tables import BatchId, Layout
-from outfall.streaming.runtime import BatchHandler, file_stream, for_each_batch
+from outfall.sources.tables import BatchId
+from outfall.streaming.runtime import file_stream, for_each_batch, stream_reader
 from outfall.workspace import materialize
 
 
-def _adding_to(layout: Layout, target: str, add_up: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    """A handler that adds a batch's sums to the partitions they fall into, unless it did so before a stop."""
-
-    def add(rows: DataFrame, batch: BatchId) -> None:
-        table, sums = layout.at(rows.sparkSession, target), materialize(add_up(rows))
+def start_daily_costs(
+    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Add each new billing delivery to the daily cost table, however late its lines are.
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return with_processing_time(add_up(stored.select(sums.columns).union(sums)))
+    Lines that a refreshed report has listed already are not counted again.
+    """
 
-        table.rewrite(table.partitions_of(sums), merged, batch)
+    def add(lines: DataFrame, batch: BatchId) -> None:
+        table = stores.DAILY_COSTS.at(lines.sparkSession, target)
+        table.append(with_processing_time(billing.sum_costs(not_restated(lines, table))), batch)
 
-    return add
+    costs = billing.egress_costs(file_stream(spark, source, BILLING))
+    return for_each_batch(costs.select(*billing.DAILY_COST_COLUMNS, "delivered_at"), add, checkpoint, interval)
 
 
-def start_daily_costs(
+def start_hourly_flows(
     spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge each new billing delivery into the daily cost table, however late its lines are."""
-    lines = billing.egress_costs(file_stream(spark, source, BILLING)).select(*billing.DAILY_COST_COLUMNS)
-    return for_each_batch(lines, _adding_to(stores.DAILY_COSTS, target, billing.sum_costs), checkpoint, interval)
+    """Add each new flow file to the hourly flow table, however late its records are."""
 
+    def add(traffic: DataFrame, batch: BatchId) -> None:
+        stores.HOURLY_FLOWS.at(traffic.sparkSession, target).append(
+            with_processing_time(flows.sum_traffic(traffic)), batch
+        )
 
-def start_hourly_flows(
-    spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Merge each new flow file into the hourly flow table, however late its records are."""
-    traffic = flows.egress_traffic(file_stream(spark, source, FLOW_LOGS)).select(*flows.HOURLY_FLOW_COLUMNS)
-    return for_each_batch(traffic, _adding_to(stores.HOURLY_FLOWS, target, flows.sum_traffic), checkpoint, interval)
+    egress = flows.egress_traffic(file_stream(spark, source, FLOW_LOGS))
+    return for_each_batch(egress.select(*flows.HOURLY_FLOW_COLUMNS), add, checkpoint, interval)
 
 
 def start_restatements(
@@ -52,18 +50,17 @@ def start_restatements(
 ) -> StreamingQuery:
     """Apply each refreshed billing report to the daily cost table as it arrives.
 
-    A report may come as several files, in different batches. So new files only say which reports to
-    apply, and each of those is read again from all of its files.
+    A report may come as several files, in different batches. The sums of every file are kept with the checkpoint,
+    so a batch completes its dates from those and reads no earlier file again.
     """
 
-    def restate(new_lines: DataFrame, batch: BatchId) -> None:
-        table = stores.DAILY_COSTS.at(new_lines.sparkSession, target)
-        all_lines = read_billing(new_lines.sparkSession, source)
-        for delivery in deliveries(new_lines):
-            apply_report(all_lines.where(delivery), table)
+    def apply(lines: DataFrame, batch: BatchId) -> None:
+        received = stores.REPORT_SUMS.at(lines.sparkSession, f"{checkpoint}/reports")
+        sums = materialize(billing.report_sums(lines))
+        received.append(sums, batch)
+        restate(stores.DAILY_COSTS.at(lines.sparkSession, target), received.read(received.partitions_of(sums)))
 
-    arrivals = file_stream(spark, source, BILLING, require=("delivered_at",)).select("delivered_at")
-    return for_each_batch(arrivals, restate, checkpoint, interval)
+    return for_each_batch(file_stream(spark, source, BILLING, require=("delivered_at",)), apply, checkpoint, interval)
 
 
 def start_flow_text_ingest(
@@ -76,7 +73,7 @@ def start_flow_text_ingest(
     prefix: str = FLOW_PREFIX,
 ) -> StreamingQuery:
     """Read each new flow-log text file of a landing zone into the typed table, and never the old ones again."""
-    files = read_log_tree(spark, source, as_stream=True)
+    files = whole_text_files(spark, stream_reader(spark), source)
     return for_each_batch(
         files.where(files["object_key"].startswith(prefix)),
         lambda new_files, batch: store_flow_lines(new_files, target, quarantine, prefix),

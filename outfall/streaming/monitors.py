@@ -1,5 +1,7 @@
 """Streams that watch cost and traffic and raise a notice or an event when something stands out."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,44 +29,45 @@ def start_cost_alarm(
     spark: SparkSession,
     source: str,
     target: str,
+    notices: str,
     outbox: str,
     checkpoint: str,
     interval: str | None = None,
     rule: AlarmRule = AlarmRule(),
 ) -> StreamingQuery:
-    """Keep each account's daily alarm state current, with a notice when it goes off or returns to normal.
+    """Keep each account's daily alarm state current, with a notice and an alert whenever a delivery changes it.
 
-    A late line can change an old day, and with it whether a later day is a transition. So the accounts in
-    a batch are judged again over all their days, and the days that came out differently are stored.
+    A late line can change an old day, and with it whether a later day is a transition. So the accounts in a batch are
+    judged again from its earliest day on, starting from their transitions before it, and the days that came out
+    differently are stored. Deliveries are judged one by one, however they fall into batches.
     """
 
     def revise(lines: DataFrame, batch: BatchId) -> None:
-        states = stores.ALARM_STATES.at(lines.sparkSession, target)
+        session, states = lines.sparkSession, stores.ALARM_STATES.at(lines.sparkSession, target)
         if batch.is_among(states.recover()):
             return
-        arrived = materialize(alarms.judge_days(lines, rule))
-        known = lookup(states.read(), arrived.select("account_id").distinct(), ["account_id"], "left_semi")
-        judged = alarms.mark_transitions(alarms.judge_days(known.drop("is_transition").unionByName(arrived), rule))
-        outcome = F.struct("blended_cost", "state", "is_transition")
-        compared = lookup(judged, known.select(*ALARM_KEYS, outcome.alias("before")), ALARM_KEYS)
-        changed = materialize(compared.where(~outcome.eqNullSafe(F.col("before"))))
-        # Notices go first: until the states are stored, a repeated batch finds the same changes again.
-        stores.OUTBOX.at(lines.sparkSession, outbox).append_new(_alarm_notices(changed, rule, batch))
-        states.upsert(changed, batch)
+        accounts = materialize(lines.groupBy("account_id").agg(F.min(F.unix_date("usage_date")).alias("earliest")))
+        earliest = F.date_from_unix_date(F.lit(accounts.agg(F.min("earliest")).first()[0]))
+        stored, recent = states.read(), F.col("usage_date") >= earliest
+        relevant = stored.where(recent).union(stored.where(~recent & F.col("is_transition")))
+        revised = materialize(alarms.revisions(lookup(relevant, accounts, ["account_id"], "left_semi"), lines, rule))
+        # The states go last: until they are stored, a repeated batch finds the same changes again.
+        stores.ALARM_NOTICES.at(session, notices).append(alarms.notices(revised), batch)
+        stores.OUTBOX.at(session, outbox).append_new(_alarm_alerts(alarms.notices(revised), rule, batch))
+        states.upsert(revised.where("is_final"), batch)
 
     watched = alarms.watched_costs(file_stream(spark, source, BILLING, require=ACCOUNT_COST_COLUMNS), rule)
     return for_each_batch(watched, revise, checkpoint, interval)
 
 
-def _alarm_notices(changed: DataFrame, rule: AlarmRule, batch: BatchId) -> DataFrame:
-    """A notice for each day that became a transition, and for each announced day whose state was revised."""
-    was_announced = F.col("before.is_transition").eqNullSafe(True)
-    is_news = F.when(was_announced, F.col("state") != F.col("before.state")).otherwise(F.col("is_transition"))
+def _alarm_alerts(notices: DataFrame, rule: AlarmRule, batch: BatchId) -> DataFrame:
     values = {name: F.col(name) for name in (*ALARM_KEYS, "state")}
-    values |= {"cost": two_decimals(F.col("blended_cost")), "threshold": two_decimals(F.lit(rule.threshold))}
-    notices = changed.where(is_news).withColumns(
+    values |= {"cost": two_decimals(F.col("blended_cost_usd")), "threshold": two_decimals(F.lit(rule.threshold))}
+    notices = notices.withColumns(
         {
-            "notice_id": F.concat_ws("/", *ALARM_KEYS, F.lit(f"{batch.stream}/{batch.number}")),
+            "notice_id": F.concat_ws(
+                "/", *ALARM_KEYS, F.unix_micros("delivered_at"), F.lit(f"{batch.stream}/{batch.number}")
+            ),
             "day_start": start_of(F.col("usage_date")),
             "route": F.lit("alarm"),
             "outcome": F.col("state"),
@@ -94,14 +97,23 @@ def start_anomaly_scoring(
 
 
 def start_destination_watch(
-    spark: SparkSession, source: str, target: str, notices: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    notices: str,
+    checkpoint: str,
+    interval: str | None = None,
+    buckets: int = stores.BUCKETS,
 ) -> StreamingQuery:
-    """Keep the outside addresses that each network has sent to, with one notice for each new pair."""
+    """Keep the outside addresses that each network has sent to, with one notice for each new pair.
+
+    A batch appends its own pairs and rewrites nothing. A table must keep the number of ``buckets`` that it began with.
+    """
+    layout = stores.known_destinations(buckets)
 
     def record(arrived: DataFrame, batch: BatchId) -> None:
         seen = materialize(merge_sightings(arrived))
-        stores.KNOWN_DESTINATIONS.at(seen.sparkSession, notices).append_new(seen)
-        known = stores.KNOWN_DESTINATIONS.at(seen.sparkSession, target)
-        known.rewrite(known.partitions_of(seen), lambda stored: merge_sightings(stored.unionByName(seen)))
+        replace(layout, merge=None).at(seen.sparkSession, notices).append_new(seen)
+        layout.at(seen.sparkSession, target).append(seen, batch)
 
     return for_each_batch(sightings(file_stream(spark, source, FLOW_LOGS)), record, checkpoint, interval)

@@ -1,43 +1,54 @@
 """What all streaming jobs share: a file source, and a checkpointed handler for each batch."""
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from outfall.sources.readers import NoInputError, conform, read_dataset, scan_options, stored_columns
-from outfall.sources.schemas import InputSchema, ddl
+from outfall.sources.columns import checked_stream
+from outfall.sources.readers import NoInputError, checking_schema, conform, read_dataset, scan_options, stored_columns
+from outfall.sources.schemas import InputSchema
 from outfall.sources.tables import BatchId
 
-logger = logging.getLogger(__name__)
-
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
-_POLL_SECONDS = 5
+# The session setting for how many bytes a batch may read. It paces a backlog and drops nothing.
+BATCH_BYTES_SETTING = "spark.outfall.maxBytesPerTrigger"
+
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age. Spark's default skips those a week older than the newest one seen."""
+    return spark.readStream.options(
+        maxFileAge="3650000d", maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(32 << 30))
+    )
 
-def file_stream(spark: SparkSession, folder: str, schema: InputSchema, require: Sequence[str] = ()) -> DataFrame:
+
+def file_stream(
+    spark: SparkSession, folder: str, schema: InputSchema, require: Sequence[str] = (), with_others: bool = False
+) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, each read once, in the declared schema.
 
-    If files are there already they are checked, so that a missing column is an error and not all null.
+    A file that lacks a required column stops the stream. ``with_others`` adds ``other_columns``, a JSON object of a
+    row's values in the undeclared columns that the folder's files have when the stream starts.
     """
     try:
         columns = stored_columns(read_dataset(spark, folder, merge_schemas=False), schema, require)
     except NoInputError:
-        columns = schema.columns
-    return conform(spark.readStream.schema(ddl(columns)).options(**scan_options(spark, folder)).parquet(folder), schema)
-
-
-def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that resumes from ``checkpoint``, and runs every ``interval`` or until it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+        columns, found = dict(schema.columns), []
+    else:
+        found = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).dtypes if with_others else []
+    others = {name: kind for name, kind in sorted(found) if name not in columns}
+    reader = stream_reader(spark).schema(checking_schema(columns | others, schema, require))
+    rows = checked_stream(reader.parquet(folder, **scan_options(spark, folder)), schema.name)
+    as_json = F.to_json(F.struct([F.col(f"`{name}`") for name in others])).alias("other_columns")
+    return conform(rows, schema, keep=[as_json] if with_others else [])
 
 
 def for_each_batch(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Call ``handle`` with each batch and its id. After a stop, the last batch may be handed over again.
 
+    The stream resumes from ``checkpoint``, and runs every ``interval`` or until it has caught up.
     Nothing that the handler does is pushed down to the files, so filter and select on ``stream``.
     """
 
@@ -45,31 +56,5 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler, checkpoint: str, int
         # Spark keeps a query's id in its checkpoint, so it is the same after a restart.
         handle(rows, BatchId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    return checkpointed(stream, checkpoint, interval).foreachBatch(identify).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error.
-
-    Spark drops rows behind a watermark silently, so each batch that did so is logged.
-    """
-    reported = set()
-    try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            for query_id, number in (dropping := _dropping_batches(queries)) - reported:
-                logger.warning("Batch %d of stream %s dropped rows whose window had closed.", number, query_id)
-            reported = dropping
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _dropping_batches(queries: Sequence[StreamingQuery]) -> set[tuple[str, int]]:
-    return {
-        (query.id, progress.batchId)
-        for query in queries
-        for progress in query.recentProgress
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    }
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(identify).start()

@@ -1,27 +1,34 @@
 """Hourly egress windows that close for good, and the backfill for records that missed theirs."""
 
+import re
 from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outfall.functions.times import epoch_date, start_of
+from outfall.functions.times import HOUR, DateRange
 from outfall.jobs.aggregation import with_processing_time
-from outfall.operators.flows import FLOW_KEYS, FLOWS, MEASURES, egress_traffic, hourly_egress_flows, sum_traffic, sums
-from outfall.operators.joins import lookup
+from outfall.operators.flows import (
+    FLOW_KEYS,
+    FLOWS,
+    MEASURES,
+    egress_flows,
+    egress_traffic,
+    hourly_egress_flows,
+    sum_traffic,
+)
 from outfall.sources import files, stores
-from outfall.sources.readers import concat_batches
+from outfall.sources.readers import concat_batches, conform
 from outfall.sources.schemas import FLOW_LOGS
 from outfall.sources.stores import MISSED_MEASURES
-from outfall.sources.tables import BatchId, StoredTable
-from outfall.streaming.runtime import checkpointed, file_stream, for_each_batch
+from outfall.sources.tables import BatchId, StoredTable, empty_rows
+from outfall.streaming.runtime import file_stream, for_each_batch, stream_reader
 from outfall.workspace import materialize
 
 LATENESS_SECONDS = 7_200
 
-_HOUR = ["flow_date", "flow_hour"]
-
 
 def is_on_time(lateness_seconds: int = LATENESS_SECONDS) -> Column:
     """Whether a record was delivered no earlier than its start and at most the allowed lateness after it."""
@@ -38,36 +45,68 @@ def start_hourly_windows(
     interval: str | None = None,
     lateness_seconds: int = LATENESS_SECONDS,
     delivered_through: datetime | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Sum on-time flow records into hourly windows, and set all other records aside for the backfill.
 
-    Lateness is judged by each record's own ``delivered_at``, so the result does not depend on how files
-    fall into batches. As long as files arrive in that order, the watermark drops nothing; it only decides
-    when an hour is written and its state is freed.
+    Lateness is judged by each record's own ``delivered_at``, so as long as files arrive in that order the result does
+    not depend on how they fall into batches. If a file comes out of order, its records for hours that have closed are
+    set aside as well.
 
     The watermark moves with the records. When they pause or end, pass ``delivered_through``, a promise
     that no more will be delivered before that time, to close the hours whose lateness has run out by then.
     """
     records = file_stream(spark, source, FLOW_LOGS, require=("delivered_at",))
     on_time = is_on_time(lateness_seconds)
-    traffic = egress_traffic(records.where(on_time)).select("start_epoch", *FLOW_KEYS, *MEASURES)
+    traffic = egress_traffic(records.where(on_time)).select("start_epoch", *FLOW_KEYS, *MEASURES, "_metadata.file_path")
     timed = concat_batches(traffic, _clock(spark, f"{checkpoint}/clock", delivered_through))
     timed = timed.withColumn("start_time", F.timestamp_seconds("start_epoch"))
-    windows = sum_traffic(
-        timed.withWatermark("start_time", f"{lateness_seconds} seconds"), [F.window("start_time", "1 hour"), *FLOW_KEYS]
+    marked = timed.withWatermark("start_time", f"{lateness_seconds} seconds")
+    windows = sum_traffic(marked, [F.window("start_time", "1 hour"), *FLOW_KEYS]).where(F.col(FLOWS).isNotNull())
+    outputs = concat_batches(
+        windows.select(F.struct(*FLOW_KEYS, *MEASURES).alias("closed")),
+        records.where(~on_time).select(F.struct("*").alias("late")),
+        timed.select("file_path", "start_epoch"),
     )
 
-    def store(closed: DataFrame, batch: BatchId) -> None:
+    def store(rows: DataFrame, batch: BatchId) -> None:
+        session, rows = rows.sparkSession, materialize(rows)
+        closed, late = (rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("closed", "late"))
+        watermark = _watermark(rows, f"{checkpoint}/watermark", batch, lateness_seconds)
+        refused = egress_flows(_behind_watermark(rows, closed, watermark).where(on_time))
+        stores.LATE_FLOW_RECORDS.at(session, late_records).append(late.unionByName(refused), batch)
         # An hour closes in one batch, so writing its partition again after a stop changes nothing.
-        rows = materialize(closed.where(F.col(FLOWS).isNotNull()))
-        rows = rows.withColumns(dict.fromkeys(MISSED_MEASURES, F.lit(None)))
-        stores.WINDOWED_FLOWS.at(rows.sparkSession, target).write(with_processing_time(rows))
-
-    set_aside = records.where(~on_time).withColumn("flow_date", epoch_date(F.col("start_epoch")))
-    return [
-        for_each_batch(windows, store, f"{checkpoint}/windows", interval),
-        checkpointed(set_aside, f"{checkpoint}/late", interval).partitionBy("flow_date").start(late_records, "parquet"),
+        closed = closed.withColumns(dict.fromkeys(MISSED_MEASURES, F.lit(None)))
+        stores.WINDOWED_FLOWS.at(session, target).write(with_processing_time(closed))
+
+    return for_each_batch(outputs, store, checkpoint, interval)
+
+
+def _watermark(arrivals: DataFrame, folder: str, batch: BatchId, lateness_seconds: int) -> int:
+    """The epoch second at which the watermark stands for this batch. Spark does not tell its handlers.
+
+    Each batch leaves the value for the next one, in two files that take turns so that a repeated batch finds its own.
+    """
+    spark = arrivals.sparkSession
+    current = files.read_json(spark, f"{folder}/{batch.number % 2}.json")["second"] if batch.number else 0
+    following = max(current, (arrivals.agg(F.max("start_epoch")).first()[0] or 0) - lateness_seconds)
+    files.write_json(spark, f"{folder}/{(batch.number + 1) % 2}.json", {"second": following})
+    return current
+
+
+def _behind_watermark(arrivals: DataFrame, closed: DataFrame, watermark: int) -> DataFrame:
+    """The batch's records of hours that an earlier batch has closed, read again from the few files that hold any."""
+    spark, hour = arrivals.sparkSession, F.floor(F.col("start_epoch") / HOUR).alias("hour")
+    closing_now = closed.select((F.unix_date("flow_date") * 24 + F.col("flow_hour")).alias("hour")).distinct()
+    ended = arrivals.select("file_path", hour).where(F.col("hour") < watermark // HOUR).dropna().distinct()
+    refused = ended.join(closing_now, "hour", "left_anti")
+    paths = [
+        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path))
+        for (path,) in refused.select("file_path").distinct().collect()
     ]
+    if not paths:
+        return empty_rows(spark, FLOW_LOGS.columns)
+    records = conform(spark.read.parquet(*paths, mergeSchema=True), FLOW_LOGS, keep=[F.col("_metadata.file_path")])
+    return records.select("*", hour).join(refused, ["file_path", "hour"], "left_semi").drop("file_path", "hour")
 
 
 def _clock(spark: SparkSession, folder: str, now: datetime | None) -> DataFrame:
@@ -76,35 +115,23 @@ def _clock(spark: SparkSession, folder: str, now: datetime | None) -> DataFrame:
     if now is not None:
         second = int(now.replace(tzinfo=now.tzinfo or UTC).timestamp())
         spark.range(second, second + 1, numPartitions=1).toDF("start_epoch").write.mode("append").parquet(folder)
-    return spark.readStream.schema("start_epoch bigint").parquet(folder)
+    return stream_reader(spark).schema("start_epoch bigint").parquet(folder)
 
 
 def backfill_late_flows(spark: SparkSession, late_records: str, target: str, since: date | None = None) -> StoredTable:
     """Merge the records that missed their window into the windowed table, from the date ``since`` on.
 
-    Each row remembers how much of its totals came from missed records, and that part is replaced instead
-    of added to. Only hours with missed records that they do not hold yet are written.
+    Each row remembers how much of its totals came from missed records, and only what goes beyond that is added. So a
+    second backfill writes nothing, and no stored row is written again.
     """
     table = stores.WINDOWED_FLOWS.at(spark, target)
     table.recover()
-    # Read from its root, where the stream's own log tells committed files from those of a stopped batch.
-    late = stores.LATE_FLOW_RECORDS.at(spark, late_records).read()
-    if since is not None:
-        late = late.where(F.col("start_epoch") >= F.unix_seconds(start_of(F.lit(since))))
-    missed = materialize(hourly_egress_flows(late))
-
-    merged_before = table.read(table.partitions_of(missed)).select(*_HOUR, (-F.col("missed_count")).alias(FLOWS))
-    outstanding = missed.select(*_HOUR, FLOWS).union(merged_before).groupBy(*_HOUR).agg(*sums(FLOWS))
-    hours = materialize(outstanding.where(F.col(FLOWS) != 0).select(*_HOUR))
-    pairs = list(zip(MEASURES, MISSED_MEASURES, strict=True))
-
-    def repair(stored: DataFrame) -> DataFrame:
-        on_time = stored.withColumns({whole: F.col(whole) - F.zeroifnull(part) for whole, part in pairs})
-        additions = lookup(missed, hours, _HOUR, "left_semi").withColumns({part: F.col(whole) for whole, part in pairs})
-        parts = concat_batches(on_time.drop(*MISSED_MEASURES), additions)
-        return with_processing_time(parts.groupBy(*FLOW_KEYS).agg(*sums(*MEASURES, *MISSED_MEASURES)))
-
-    table.rewrite(table.partitions_of(hours), repair)
+    late = stores.LATE_FLOW_RECORDS.at(spark, late_records).scan().where(DateRange(since).holds(F.col("flow_date")))
+    missed, pairs = materialize(hourly_egress_flows(late)), list(zip(MEASURES, MISSED_MEASURES, strict=True))
+    merged = table.read(table.partitions_of(missed)).where("missed_count > 0")
+    taken_back = merged.select(*FLOW_KEYS, *((-F.col(part)).alias(whole) for whole, part in pairs))
+    outstanding = sum_traffic(missed.union(taken_back)).where(F.col(FLOWS) != 0)
+    table.append(with_processing_time(outstanding.withColumns({part: F.col(whole) for whole, part in pairs})))
     return table
 
 

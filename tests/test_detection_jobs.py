@@ -17,7 +17,8 @@ from outfall.operators.detection import CostModel, detect_anomalies, run_summary
 from outfall.operators.forest import ForestSettings
 from outfall.operators.preprocessing import Preprocessor
 from outfall.sources import stores
-from outfall.sources.readers import MissingColumnsError, NoInputError, table_path
+from outfall.sources.columns import MissingColumnsError
+from outfall.sources.readers import NoInputError, table_path
 from outfall.sources.versions import new_version
 from outfall.streaming.monitors import start_anomaly_scoring
 from tests.builders import call, change, data_files, data_folder, frame, line, values
@@ -140,7 +141,7 @@ def test_records_are_scored_by_column_name(spark, chain, tmp_path):
         spark, str(chain / "model"), str(tmp_path / "in.csv"), str(tmp_path / "out"), "csv", "json"
     )
     (written,) = (tmp_path / "out").glob("part-*")
-    big, blank = json.loads(written.read_text())
+    big, blank = map(json.loads, written.read_text().splitlines())
     assert list(big) == ["note", "daily_egress_usage_amount", "daily_egress_cost_usd", "anomaly_score", "is_anomaly"]
     assert (big["is_anomaly"], blank["is_anomaly"], blank["anomaly_score"]) == (1, 0, None)
 

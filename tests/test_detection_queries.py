@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outfall.operators.billing import COST, COST_KEYS, DAILY_COST_COLUMNS, USAGE
-from outfall.plans import costs_sql, detection, features_sql, response_sql, streams, traffic_sql
+from outfall.plans import costs_sql, detection, features_sql, response_sql, traffic_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain_forest import assert_calibrated, independent_scores, rank_correlation, walked_score
 
@@ -58,14 +58,6 @@ def test_the_saved_trees_are_well_formed_and_give_the_scores(spark, data_dir, sc
     assert [walked_score(nodes, point) for point in some.features] == pytest.approx(list(some.raw_score))
 
 
-def test_record_files_score_exactly_like_rows(spark, data_dir, scores):
-    through_files = detection.record_file_scoring(spark, data_dir)
-    for name in ("json", "csv"):
-        assert_same_rows(
-            through_files.where(F.col("record_format") == name).drop("record_format"), scores.drop("raw_score")
-        )
-
-
 def test_the_summary_describes_the_scoring_run(spark, data_dir, scored_features):
     assert detection.detection_run_summary(spark, data_dir).first().asDict() == {
         "training_status": "success",
@@ -158,7 +150,12 @@ def test_the_detector_scores_only_the_newest_day(spark, data_dir, matrix):
     assert len(newest) < 50 or rank_correlation(newest.anomaly_score, newest.plain) > 0.5
 
 
-def test_the_stream_scores_the_last_week(spark, data_dir, matrix):
-    week = plain_scores_of_recent_days(streams.stream_anomaly_scores(spark, data_dir).toPandas(), matrix, 7)
-    assert (week[f"{COST}_scored"] == week[COST]).all()
-    assert len(week) < 50 or rank_correlation(week.anomaly_score, week.plain) > 0.5
+def test_the_explained_spikes_are_the_flagged_rows(spark, data_dir, scores):
+    spikes = detection.spikes_to_analysis(spark, data_dir)
+    assert_same_rows(
+        spikes.select(*KEYS, "anomaly_score"), scores.where("is_anomaly = 1").select(*KEYS, "anomaly_score")
+    )
+    for row in spikes.collect():
+        assert row.route == "analyze" and row.account_id and row.prompt.endswith(
+            f"{row.context_text}\n{row.snippet_text}"
+        )

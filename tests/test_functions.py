@@ -1,7 +1,6 @@
 """Column expressions, against hand-worked values and Python's own libraries."""
 
 from datetime import UTC, date, datetime
-from decimal import Decimal
 from ipaddress import IPv4Address, IPv4Network
 
 from hypothesis import given, settings
@@ -23,9 +22,29 @@ def assert_maps(spark, function, expected: dict, kind="string") -> None:
 
 
 def test_amounts_are_finite_decimal_numbers(spark):
-    readable = {" 1.5 ": "1.5", "-.5": "-0.5", "+2.": "2", "1.1647E-01": "0.11647", "1e20": "1e20"}
-    unreadable = ["", None, "n/a", "NaN", "Infinity", "1,204.50", "$1", "1\n", "0x10", "1e", "\u0661", "1e999999999"]
-    assert_maps(spark, amounts.parse_amount, {k: Decimal(v) for k, v in readable.items()} | dict.fromkeys(unreadable))
+    readable = [" 1.5 ", "-.5", "+2.", "1.1647E-01", "1e20", "1e30", "4e-13", "0e999999999"]
+    unreadable = ["", None, "n/a", "NaN", "Infinity", "1,204.50", "$1", "1\n", "0x10", "1e", "\u0661"]
+    assert_maps(spark, amounts.parse_amount, {text: text for text in readable} | dict.fromkeys(unreadable))
+
+
+def test_amounts_of_any_size_add_up(spark):
+    cases = [
+        ([" 1.5 ", "-.5", "+2.", "1.1647E-01", None], 3.11647),
+        (["1e30"], 1e30),
+        (["4e-13"], 4e-13),
+        (["9e25", "9e25"], 1.8e26),
+        (["1e30", "0.1", "-1e30", "0.2"], 0.3),
+        (["100.00000000000000001", "-100"], 1e-17),
+        (["999999999999999.9999999999999", "1e-999999999", "0e999999999"], 1e15),
+        (["1e999999999"], float("inf")),
+        ([None], None),
+    ]
+    rows = spark.createDataFrame(
+        [(case, text) for case, (texts, _) in enumerate(cases) for text in texts], "case int, cost string"
+    )
+    assert sorted(
+        rows.groupBy("case").agg(amounts.total("cost")).collect()
+    ) == [(case, total) for case, (_, total) in enumerate(cases)]
 
 
 def test_totals_carry_no_binary_error(spark):
@@ -113,14 +132,13 @@ def test_inserted_text_is_not_searched_for_placeholders(spark):
 
 
 def test_json_values_keep_their_types(spark):
-    def typed(value):
-        document = documents.parse_document(value)
-        return F.struct(
-            *(read(document, "$.a") for read in (documents.text_at, documents.number_at, documents.boolean_at))
-        )
-
     nothing = [
         '{"a":null}', '{"a":[1]}', '{"A":1}', '{"a":1', '{"a":1} x', '{"a":1}]', '{"a":1},2', "{'a':1}", "", None
     ]
     expected = {'{"a":"1"}': ("1", None, None), ' {"a":1.5e1}\n': (None, 15.0, None), '{"a":true}': (None, None, True)}
-    assert_maps(spark, typed, expected | dict.fromkeys(nothing, (None, None, None)))
+    expected |= dict.fromkeys(nothing, (None, None, None))
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    typed = (read(F.col("document"), "$.a") for read in (documents.text_at, documents.number_at, documents.boolean_at))
+    assert dict(
+        documents.with_document(texts, "document", F.col("text")).select("text", F.struct(*typed)).collect()
+    ) == expected

@@ -2,15 +2,17 @@
 
 import re
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from outfall.functions.times import DateRange
 from outfall.operators import context, features, remediation
 from outfall.operators.joins import broadcast_if_small
 from outfall.plans.catalog import named_queries
-from outfall.sources.readers import load_table
-from tests.builders import event, frame
+from outfall.sources.readers import load_table, read_billing
+from tests.builders import event, frame, line, write_file
 
 QUERIES = named_queries()
 
@@ -72,6 +74,21 @@ def test_the_large_table_is_read_once_and_stays_in_the_jvm(spark, small_dir, nam
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", plan)
 
 
+def test_the_context_text_reads_each_table_once(spark, small_dir):
+    plan = final_plan(QUERIES["anomaly_context_text"](spark, small_dir))
+    assert plan.count("FileScan parquet") == 4 and plan.count("- Exchange") <= 20
+
+
+def test_a_date_range_reads_only_its_partitions(spark, tmp_path):
+    for day in ("2025-01-06", "2025-01-07"):
+        write_file(tmp_path / f"usage_date={day}" / "part.parquet", "billing_line_items", [line(f"{day} 00:00:00")])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        lines = read_billing(spark, str(tmp_path), dates=DateRange(date(2025, 1, 7)))
+        assert re.search(
+            r"PartitionFilters: \[[^\]]*usage_date#\d+ >= 2025-01-07", final_plan(lines)
+        ) and lines.count() == 1
+
+
 def test_text_lines_are_split_once_whatever_filters_follow(spark, small_dir):
     assert final_plan(QUERIES["hourly_flows_all_sources"](spark, small_dir)).count("split(line#") == 1
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from outfall.plans import combined_sql, costs_sql, response_sql, streams_sql, traffic_sql
+from outfall.plans import combined_sql, traffic_sql
 from outfall.plans.catalog import named_queries
 from tests.comparison import assert_same_rows, run_sql
 
@@ -15,23 +15,14 @@ QUERIES = named_queries()
 OTHER_NAMES = {
     "approx_heavy_destinations": traffic_sql.HEAVY_DESTINATIONS,
     "sql_monthly_dashboard": combined_sql.MONTHLY_DASHBOARD,
-    "incremental_daily_costs": costs_sql.DAILY_EGRESS_COSTS,
-    "incremental_hourly_flows": traffic_sql.HOURLY_EGRESS_FLOWS,
-    "stream_hourly_flows": streams_sql.ON_TIME_HOURLY_FLOWS,
-    "late_flow_backfill": streams_sql.LATE_FLOW_REPAIRS,
-    "stream_flow_dedup": streams_sql.REDELIVERED_FLOWS,
-    "stream_new_destinations": streams_sql.KNOWN_DESTINATIONS,
-    "stream_cost_alarm": streams_sql.ALARM_STATES,
-    "stream_audit_context": response_sql.RECENT_AUDIT_EVENTS,
 }
 
-# Estimates, model scores and free wording have tests of their own.
+# Estimates, model scores and JSON of any depth have tests of their own.
 WITHOUT_SQL = {
     "approx_cost_quartiles",
     "approx_distinct_destinations",
     "approx_flow_size_percentiles",
-    "stream_alert_outbox",
-    "stream_anomaly_scores",
+    "config_setting_changes",
     *(name for name, query in QUERIES.items() if query.__module__ == "outfall.plans.detection"),
 }
 
@@ -40,12 +31,11 @@ def sql_of(name: str) -> str:
     return OTHER_NAMES.get(name) or getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
+def run_cases(request, spark, queries):
     """A future for each selected case. Queries over few rows mostly wait, so several run at a time."""
 
     def run(name: str, data_dir: str):
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+        return queries[name](spark.newSession(), data_dir).toArrow()
 
     # PySpark sets up its support for batch handlers on first use, in a way that is not thread-safe.
     spark.readStream.format("rate").load().writeStream.foreachBatch(lambda rows, number: None)
@@ -58,6 +48,11 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    yield from run_cases(request, spark, QUERIES)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
 def test_query_equals_its_sql(results, request, name, folder):

@@ -2,11 +2,16 @@
 
 import uuid
 
+import time
+
 import pytest
 
 from outfall.jobs import analysis, audit, response
 from outfall.operators.policy import Policy
+from outfall.operators.narratives import CallLimits, narrate
+from outfall.sources import stores
 from outfall.sources.readers import NoInputError, table_path
+from outfall.sources.tables import StoredTable
 from tests.builders import data_files, data_folder, event, group, permission, request, values
 
 OPEN = "0.0.0.0/0"
@@ -93,7 +98,7 @@ def test_each_event_is_narrated_and_alerted_on_once(spark, tmp_path, source):
     sources = [source(name) for name in ("workflow_events", "config_history", "audit_events", "billing_line_items")]
     for _ in range(2):
         analysis.build_prompts(spark, *sources, prompts, str(tmp_path / "template.txt"))
-        stored = analysis.write_narratives(spark, prompts, narratives, model, parallel_calls=2, backoff_seconds=0)
+        stored = analysis.write_narratives(spark, prompts, narratives, model, CallLimits(tasks=2, backoff_seconds=0))
         analysis.alert_on_narratives(spark, sources[0], narratives, outbox)
     assert sorted(path.stem for path in calls.iterdir()) == ["i-broken"] * 3 + ["i-flaky"] * 2
     assert values(stored.read(), "event_id", "analysis", "error") == [
@@ -113,3 +118,32 @@ def test_the_gate_keeps_each_runs_verdicts_apart(spark, tmp_path, odd_dir):
     assert values(audit.run_policy_gate(spark, changes, verdicts, Policy(scope="elsewhere")), "passed") == [True] * 3
     assert spark.read.parquet(f"{verdicts}/version=2").isEmpty()
     assert set(values(spark.read.parquet(verdicts), "rule_name", "passed")) == outcomes
+
+
+def test_a_stopped_narrative_run_repeats_only_its_last_slice(spark, tmp_path, monkeypatch):
+    prompts, target, calls = str(tmp_path / "prompts"), str(tmp_path / "narratives"), tmp_path / "calls"
+    stores.PROMPTS.at(spark, prompts).write(spark.range(30).selectExpr("id event_id", "NULL event_time", "id prompt"))
+    write, writes = StoredTable.write, []
+
+    def model(prompt):
+        with calls.open("a") as log:
+            print(prompt, file=log)
+        return "A made-up answer."
+
+    def stop_at_the_third(table, rows, mode):
+        writes.append(rows.count())
+        if len(writes) == 3:
+            raise InterruptedError
+        write(table, rows, mode)
+
+    monkeypatch.setattr(StoredTable, "write", stop_at_the_third)
+    with pytest.raises(InterruptedError):
+        analysis.write_narratives(spark, prompts, target, model, slice_prompts=10)
+    assert analysis.write_narratives(spark, prompts, target, model).read().count() == 30
+    assert len(calls.read_text().split()) == 30 + writes[2] < 50
+
+
+def test_a_call_that_hangs_counts_as_failed(spark):
+    prompts = spark.range(1).selectExpr("id AS event_id", "'' AS prompt")
+    answers = narrate(prompts, lambda prompt: time.sleep(20), CallLimits(timeout_seconds=0.1, attempts=1))
+    assert values(answers) == [(0, None, "TimeoutError: ")]

@@ -13,7 +13,8 @@ import pytest
 from outfall import workspace
 from outfall.operators.billing import daily_egress_costs
 from outfall.sources import readers, records
-from outfall.sources.readers import MissingColumnsError, NoInputError
+from outfall.sources.columns import MissingColumnsError
+from outfall.sources.readers import NoInputError
 from tests.builders import arrow_table, at, flow, frame, line, values, write_file
 from tests.comparison import assert_same_rows
 
@@ -34,6 +35,17 @@ def test_a_missing_required_column_is_named(spark, tmp_path):
         readers.read_billing(spark, str(tmp_path), require=["line_item_blended_cost"])
 
 
+@pytest.mark.parametrize("name", ["a", "z"])
+@pytest.mark.parametrize("column", ["line_item_usage_type", "delivered_at"])
+def test_a_column_that_only_one_file_lacks_is_named(spark, tmp_path, name, column):
+    write_file(tmp_path / "m.parquet", "billing_line_items", [line()])
+    pq.write_table(
+        arrow_table("billing_line_items", [line(cost="5")]).drop_columns(column), tmp_path / f"{name}.parquet"
+    )
+    with pytest.raises(MissingColumnsError, match=f"columns: {column}$"):
+        readers.read_billing(spark, str(tmp_path), require=["delivered_at"])
+
+
 @pytest.mark.parametrize("start", [at("2025-01-07 00:30"), datetime(2025, 1, 7, 23, 30, 0, 5)])
 def test_billing_may_come_in_native_types_and_without_optional_columns(spark, tmp_path, start):
     native = pa.Table.from_pylist([line(start, 0.25, amount=4096)])
@@ -60,7 +72,8 @@ def test_a_dataset_aligns_columns_by_name_and_needs_files(spark, tmp_path):
 def test_a_log_tree_gives_each_file_whole_under_its_key(spark, tmp_path):
     root = tmp_path / "landing zone"
     bodies = {"logs/2025/02/01/a+b c%.log.gz": "x\r\ny\n", "logs/replayed/\u00e9.gz": "", "logs/plain.log": "z"}
-    for key, body in bodies.items():
+    bodies |= {"logs/zero.log": "", "logs/2025/_d.log.gz": "hidden from Spark"}
+    for key, body in (bodies | {"logs/_SUCCESS": "", "logs/.upload": "", "logs/_temporary/part": ""}).items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(gzip.compress(body.encode()) if key.endswith(".gz") else body.encode())
     assert dict(values(readers.read_log_tree(spark, f"{root}/"), "object_key", "body")) == bodies
@@ -72,7 +85,7 @@ def test_records_survive_being_written_and_read(spark, tmp_path, format_name):
         None, "", " ", " padded ", "a,b", '"', 'say "hi"', "back\\", "a\nb", "a\r\nb", "#x", "null", "007", "\U0001f600"
     ]
     types = {"text": "string", "day": "date", "amount": "double"}
-    rows = [(text, date(2025, 1, 7), 0.1 + 0.2) for text in texts] + [(None, None, None)]
+    rows = [(text, date(2025, 1, 7), 0.1 + 0.2) for text in [*texts, "\uffff"]] + [(None, None, None)]
     written = spark.createDataFrame(rows, "text string, day date, amount double")
     records.write_records(written, str(tmp_path / "out"), format_name)
     assert_same_rows(records.read_records(spark, str(tmp_path / "out"), format_name, types).select(*types), written)

@@ -1,22 +1,25 @@
 """Streams under late data, redelivery and a stop between writing a batch and committing it."""
 
 import gzip
+import os
+import time
 from datetime import date
-from itertools import count
+from itertools import count, permutations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from outfall.jobs import aggregation, training
 from outfall.operators.billing import COST
 from outfall.operators.context import by_recency
 from outfall.operators.flows import HOURLY_FLOW_COLUMNS, hourly_egress_flows
-from outfall.plans import response_sql, streams
 from outfall.sources import stores
-from outfall.sources.schemas import FLOW_LOGS
 from outfall.streaming import deduplication, incremental, monitors, response, windows
-from outfall.streaming.runtime import await_all, file_stream, for_each_batch
-from tests.builders import at, call, data_files, event, flow, line, values, write_file
-from tests.comparison import assert_same_rows, run_sql
+from outfall.streaming.runtime import BATCH_BYTES_SETTING
+from tests.builders import arrow_table, at, call, data_files, event, flow, line, values, write_file
+from tests.comparison import assert_same_rows
 from tests.restarts import forget_last_commit
 
 
@@ -49,8 +52,11 @@ def test_billing_deliveries_count_exactly_once(spark, place, arrive):
     run_and_repeat(incremental.start_daily_costs, spark, *folders)
     written = data_files(folders[1])
     incremental.start_daily_costs(spark, *folders).awaitTermination()
-    assert values(spark.read.parquet(folders[1]), COST) == [None, 0.3, 5.0]
-    assert untouched < written == data_files(folders[1])
+    assert values(stores.DAILY_COSTS.at(spark, folders[1]).read(), COST) == [None, 0.3, 5.0]
+    assert values(training.usable_rows(spark, folders[1]), COST) == [0.3, 5.0] and written == data_files(folders[1])
+
+    aggregation.compact_table(spark, "daily-costs", folders[1])
+    assert values(spark.read.parquet(folders[1]), COST) == [None, 0.3, 5.0] and untouched < data_files(folders[1])
 
 
 def test_late_flow_files_merge_into_their_hour(spark, place, arrive):
@@ -61,6 +67,7 @@ def test_late_flow_files_merge_into_their_hour(spark, place, arrive):
 
     arrive("flow_logs", flow(vpc_id=None, packets=4, delay=900_000))
     run_and_repeat(incremental.start_hourly_flows, spark, *folders)
+    aggregation.compact_table(spark, "hourly-flows", folders[1])
     assert values(spark.read.parquet(folders[1]), "day", "total_egress_packets", "flow_count") == [(1, 4, 2), (5, 1, 1)]
     assert untouched < data_files(folders[1])
 
@@ -91,7 +98,7 @@ def test_a_second_source_with_its_own_checkpoint_adds_to_the_same_table(spark, t
     for name in ("east", "west"):
         write_file(tmp_path / name / "part.parquet", "billing_line_items", [line()])
         incremental.start_daily_costs(spark, *place(name, "costs", f"{name} checkpoint")).awaitTermination()
-    assert values(spark.read.parquet(*place("costs")), COST) == [2.0]
+    assert values(stores.DAILY_COSTS.at(spark, *place("costs")).read(), COST) == [2.0]
 
 
 def test_windows_close_once_and_the_backfill_completes_them(spark, place, arrive):
@@ -99,9 +106,9 @@ def test_windows_close_once_and_the_backfill_completes_them(spark, place, arrive
     table = stores.WINDOWED_FLOWS.at(spark, target)
 
     def run(**options):
-        queries = windows.start_hourly_windows(spark, source, target, late, checkpoint, **options)
-        await_all(queries)
-        return queries[0].lastProgress.stateOperators[0].numRowsTotal
+        query = windows.start_hourly_windows(spark, source, target, late, checkpoint, **options)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
 
     arrive(
         "flow_logs", flow("2025-02-01 01:00", packets=None), flow("2025-02-01 02:00"), flow("2025-02-01 06:00", delay=0)
@@ -113,7 +120,7 @@ def test_windows_close_once_and_the_backfill_completes_them(spark, place, arrive
     just_in_time, ahead = flow("2025-02-01 04:00", delay=7200), flow("2025-02-09 09:00", delay=-700_000)
     arrive("flow_logs", just_in_time, ahead, flow("2025-02-01 01:30", delay=20_000, packets=None))
     run(delivered_through=at("2025-02-01 09:00"))
-    forget_last_commit(f"{checkpoint}/windows")
+    forget_last_commit(checkpoint)
     run()
     assert values(table.read(), "flow_hour", "flow_count") == [(1, 1), (2, 1), (4, 1), (6, 1)]
     assert closed < data_files(target) and spark.read.parquet(late).count() == 2
@@ -131,24 +138,27 @@ def test_windows_close_once_and_the_backfill_completes_them(spark, place, arrive
     assert {path for path in closed if "hour=2" in str(path)} < repaired == data_files(target)
 
 
-def test_a_file_out_of_delivery_order_is_reported(spark, place, arrive, caplog):
-    folders = place("flow_logs", "windows", "late", "checkpoint")
-    for start in ("2025-02-02", "2025-02-01"):
-        assert "dropped rows" not in caplog.text
-        arrive("flow_logs", flow(start))
-        await_all(windows.start_hourly_windows(spark, *folders))
-    assert caplog.text.count("dropped rows") == 1
-
-
-def test_late_records_of_a_repeated_batch_are_set_aside_once(spark, tmp_path, place, arrive):
+@pytest.mark.parametrize("one_run", [False, True])
+def test_files_out_of_delivery_order_are_completed_by_the_backfill(spark, tmp_path, place, one_run):
+    session, folders = spark.newSession(), place("flow logs", "windows", "late", "checkpoint")
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    for number, hours in enumerate([(20,), (3, 17, 19), (3, 23), (19, 20, 21)]):
+        records = [flow(f"2025-02-01 {hour:02}:30") for hour in hours]
+        os.utime(
+            write_file(tmp_path / "flow logs" / f"part [{number}].parquet", "flow_logs", records), (number, number)
+        )
+        if not one_run or number == 3:
+            run_and_repeat(windows.start_hourly_windows, session, *folders)
+    repaired = windows.backfill_late_flows(spark, folders[2], folders[1])
+    assert values(repaired.read(), "flow_hour", "flow_count") == [(3, 2), (17, 1), (19, 2), (20, 2)]
+    windows.start_hourly_windows(session, *folders, delivered_through=at("2025-02-03")).awaitTermination()
+    assert_same_rows(repaired.read().select(*HOURLY_FLOW_COLUMNS), hourly_egress_flows(spark.read.parquet(folders[0])))
+
+
+def test_late_records_of_a_repeated_batch_are_set_aside_once(spark, place, arrive):
     folders = place("flow_logs", "windows", "late", "checkpoint")
     arrive("flow_logs", flow(delay=90_000), flow(delay=90_000))
-    await_all(windows.start_hourly_windows(spark, *folders))
-    forget_last_commit(f"{folders[3]}/late")
-    # The stop also came before the sink had noted its files down.
-    for note in (tmp_path / "late").glob("_spark_metadata/*"):
-        note.unlink()
-    await_all(windows.start_hourly_windows(spark, *folders))
+    run_and_repeat(windows.start_hourly_windows, spark, *folders)
     assert values(windows.backfill_late_flows(spark, folders[2], folders[1]).read(), "missed_count") == [2]
 
 
@@ -163,7 +173,7 @@ def test_copies_are_recognised_however_late_they_come(spark, place, arrive):
 
 
 def test_a_late_credit_revises_the_alarm(spark, place, arrive):
-    folders = place("billing_line_items", "states", "outbox", "checkpoint")
+    folders = place("billing_line_items", "states", "notices", "outbox", "checkpoint")
     arrive(
         "billing_line_items", line("2024-12-31 00:00:00", "150"), line("2025-01-02 00:00:00", "150"), line(account="2")
     )
@@ -173,9 +183,14 @@ def test_a_late_credit_revises_the_alarm(spark, place, arrive):
     states = values(spark.read.parquet(folders[1]), "usage_date", "blended_cost_usd", "state", "is_transition")
     assert [state[1:] for state in states] == [(100, "OK", False), (150, "ALARM", True), (1, "OK", False)]
     notices = [
-        (outcome, subject[-10:]) for outcome, subject in values(spark.read.parquet(folders[2]), "outcome", "subject")
+        (outcome, subject[-10:]) for outcome, subject in values(spark.read.parquet(folders[3]), "outcome", "subject")
     ]
     assert notices == [("ALARM", "2024-12-31"), ("ALARM", "2025-01-02"), ("OK", "2024-12-31")]
+    assert values(spark.read.parquet(folders[2]), "usage_date", "notice", "is_revision") == [
+        (date(2024, 12, 31), "entered_alarm", False),
+        (date(2024, 12, 31), "withdrawn", True),
+        (date(2025, 1, 2), "entered_alarm", True),
+    ]
 
 
 def test_a_late_record_moves_a_first_sighting_without_a_second_notice(spark, place, arrive):
@@ -184,6 +199,7 @@ def test_a_late_record_moves_a_first_sighting_without_a_second_notice(spark, pla
     monitors.start_destination_watch(spark, *folders).awaitTermination()
     arrive("flow_logs", flow("2025-02-01", vpc_id=None, interface_id="eni-9"), flow("2025-02-03"))
     run_and_repeat(monitors.start_destination_watch, spark, *folders)
+    aggregation.compact_table(spark, "destinations", folders[1])
     known = values(spark.read.parquet(folders[1]), "vpc_id", "first_seen", "last_seen", "first_interface_id")
     assert known[0] == (None, at("2025-02-01"), at("2025-02-02"), "eni-9")
     assert values(spark.read.parquet(folders[2]), "vpc_id", "first_seen") == [
@@ -203,19 +219,6 @@ def test_a_redelivered_event_adds_no_alert(spark, tmp_path, place, arrive):
     assert first < data_files(outbox)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_the_streamed_outbox_holds_the_alerts_of_triage(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    outbox = streams.stream_alert_outbox(spark, data_dir).orderBy("event_id").toArrow()
-    expected = run_sql(f"FROM ({response_sql.TRIAGE_WORKFLOW}) WHERE subject IS NOT NULL ORDER BY event_id", data_dir)
-    assert_same_rows(
-        outbox.drop_columns(["alert_id", "message"]), expected.drop_columns(["anomaly_type", "resource_id"])
-    )
-    assert len(outbox["alert_id"].unique()) == len(outbox)
-    for message, resource_id in zip(outbox["message"].to_pylist(), expected["resource_id"].to_pylist(), strict=True):
-        assert message and (resource_id or "") in message
-
-
 def test_calls_reach_their_events_in_either_order(spark, place, arrive):
     folders = place("workflow_events", "audit_events", "context", "history", "checkpoint")
     arrive("workflow_events", event(1, "2025-01-07 00:30"), event(2, resource_id="i-2"), event(3, None))
@@ -232,13 +235,71 @@ def test_calls_reach_their_events_in_either_order(spark, place, arrive):
     ]
 
 
-def test_one_failing_query_stops_those_that_run_with_it(spark, place, arrive):
-    def fail(rows, batch):
-        raise OSError("disk full")
+def test_files_that_are_a_year_old_count_once(spark, tmp_path, place, arrive):
+    for age in (0, 365 * 86_400):
+        text_file = tmp_path / "landing" / "vpc_flow_logs" / f"{age}.log"
+        text_file.parent.mkdir(parents=True, exist_ok=True)
+        text_file.write_text("bytes\n7\n")
+        for path in (text_file, arrive("flow_logs", flow())):
+            os.utime(path, (0, time.time() - age))
+        run_and_repeat(incremental.start_hourly_flows, spark, *place("flow_logs", "hourly", "merge"))
+        run_and_repeat(incremental.start_flow_text_ingest, spark, *place("landing", "typed", "quarantine", "ingest"))
+    assert values(stores.HOURLY_FLOWS.at(spark, *place("hourly")).read(), "flow_count") == [2]
+    assert values(spark.read.parquet(*place("typed")), "bytes") == [7, 7]
+
 
+def test_a_file_without_a_required_column_stops_the_stream(spark, tmp_path, place, arrive):
     arrive("flow_logs", flow())
-    records = file_stream(spark, *place("flow_logs"), FLOW_LOGS)
-    healthy = for_each_batch(records, lambda rows, batch: None, *place("healthy"), "1 hour")
-    with pytest.raises(StreamingQueryException, match="disk full"):
-        await_all([healthy, for_each_batch(records, fail, *place("failing"), "1 hour")])
-    assert not healthy.isActive
+    pq.write_table(arrow_table("flow_logs", [flow()]).drop_columns("action"), tmp_path / "flow_logs" / "short.parquet")
+    with pytest.raises(StreamingQueryException, match="short.parquet lack required columns: action"):
+        incremental.start_hourly_flows(spark, *place("flow_logs", "hourly", "checkpoint")).awaitTermination()
+
+
+def test_a_backlog_runs_as_several_batches_and_a_late_record_writes_only_itself(spark, place, arrive):
+    session, folders = spark.newSession(), place("flow_logs", "hourly", "checkpoint")
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    for part in range(3):
+        arrive("flow_logs", *(flow(dstport=port, bytes=port + 1) for port in range(part, 30_000, 3)))
+    query = incremental.start_hourly_flows(session, *folders)
+    query.awaitTermination()
+    stored = data_files(folders[1])
+
+    arrive("flow_logs", flow(delay=900_000))
+    incremental.start_hourly_flows(session, *folders).awaitTermination()
+    (added,) = data_files(folders[1]) - stored
+    assert query.lastProgress.batchId == 2 and stored < data_files(folders[1])
+    assert Path(folders[1], added).stat().st_size < 5000
+    assert values(stores.HOURLY_FLOWS.at(spark, folders[1]).read().where("destination_port = 443"), "flow_count") == [2]
+
+
+@pytest.mark.parametrize("order", [*permutations(["build", "increment", "restate"])], ids="-".join)
+def test_a_restated_date_is_the_same_whatever_the_order_of_its_writers(spark, place, arrive, order):
+    lines, reports, costs, checkpoint = place("billing_line_items", "billing_restatements", "costs", "checkpoint")
+    arrive("billing_line_items", line(cost="10"), line(cost="2", delivered="2025-01-09"))
+    arrive("billing_restatements", line(cost="9", delivered="2025-01-09"))
+    writers = {
+        "build": lambda: aggregation.build_daily_costs(spark, lines, costs),
+        "increment": lambda: incremental.start_daily_costs(spark, lines, costs, checkpoint).awaitTermination(),
+        "restate": lambda: aggregation.apply_restatements(spark, reports, costs),
+    }
+    for name in order:
+        writers[name]()
+    assert values(stores.DAILY_COSTS.at(spark, costs).read(), COST) == [9]
+
+    arrive("billing_line_items", line(cost="0.5", delivered="2025-01-10"))
+    for name in ("increment", order[0]):
+        writers[name]()
+        assert values(stores.DAILY_COSTS.at(spark, costs).read(), COST) == [9.5]
+
+
+def test_undeclared_columns_tell_records_apart_and_two_sources_share_their_tallies(spark, tmp_path, place):
+    for name, zones in [("east", ["a", "a", "b"]), ("west", ["b"])]:
+        (tmp_path / name).mkdir()
+        records = arrow_table("flow_logs", [flow()] * len(zones)).append_column("zone", [zones])
+        pq.write_table(records, tmp_path / name / "part.parquet")
+        deduplication.start_flow_deduplication(
+            spark, *place(name, "kept", "tallies", f"{name} progress")
+        ).awaitTermination()
+    assert values(
+        deduplication.redelivery_report(spark, *place("kept", "tallies")), "delivered_count", "kept_count"
+    ) == [(4, 2)]

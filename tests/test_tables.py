@@ -113,3 +113,17 @@ def test_recovery_never_undoes_a_later_write(spark, half_rewritten):
     half_rewritten.write(rows_of(spark, [("rebuilt", 99, MONDAY)]))
     half_rewritten.recover()
     assert values(half_rewritten.read(), "amount") == [11, 13, 99]
+
+
+def test_an_append_that_stops_while_moving_its_files_is_completed_once(spark, table, monkeypatch):
+    rows, move_contents = rows_of(spark, [("b", 8, MONDAY), ("b", 9, TUESDAY)]), files.move_contents
+
+    def move_one_day(session, source, target):
+        move_contents(session, f"{source}/day={MONDAY}", f"{target}/day={MONDAY}")
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "move_contents", move_one_day)
+        table.append(rows, FIRST)
+    table.append(rows, FIRST)
+    assert values(table.read(), "amount") == [1, 2, 3, 8, 9]

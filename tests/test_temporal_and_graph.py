@@ -60,7 +60,10 @@ def test_best_items_in_a_span_equal_brute_force(spark, longest):
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
 def test_nearest_origins_equal_repeated_relaxation(spark, broadcast_nodes):
     pick = random.Random(3)
-    long_chain = [(0, 100), *((node, node + 1) for node in range(100, 110))]
+    long_chain = [(0, 100), *((node, node + 1) for node in range(100, 400))]
+    # Forks, a short cut and a loop far down the chain, and a ring that no origin reaches.
+    long_chain += [(120, 500), (500, 300), (350, 130), (17, 600), *((node, node + 1) for node in range(600, 640))]
+    long_chain += [(640, 141), (900, 901), (901, 902), (902, 900), (902, 200)]
     edges = [(pick.randrange(60), pick.randrange(60)) for _ in range(100)] + long_chain * 2
     origins = [0, 5, 5, 17]
 
