@@ -67,7 +67,8 @@ class Capture:
     @property
     def record_id(self) -> str:
         """An identifier that the same record gets in every conversion."""
-        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.archive} {self.offset} {self.url} {self.payload_digest}')}>"
+        identity = f"{self.archive} {self.offset} {self.url} {self.payload_digest}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, identity).urn}>"
 
     @property
     def date(self) -> str:
@@ -123,9 +124,13 @@ def arc_records(stream: BinaryIO, archive: str) -> Iterator[Capture]:
 
 
 def warc_record(capture: Capture, original: Mapping[str, str] | None = None) -> bytes:
-    """The WARC record for a capture. Given the ``record_id``, ``url`` and ``date`` of an ``original``, it is a revisit."""
+    """A capture's WARC record: a revisit if given the ``record_id``, ``url`` and ``date`` of an ``original``."""
     block = capture.http_header if original else capture.http_header + capture.payload
-    fields = {"WARC-Type": "revisit" if original else capture.record_type, "WARC-Record-ID": capture.record_id, "WARC-Date": capture.date}
+    fields = {
+        "WARC-Type": "revisit" if original else capture.record_type,
+        "WARC-Record-ID": capture.record_id,
+        "WARC-Date": capture.date,
+    }
     if capture.record_type != "warcinfo":
         fields |= {"WARC-Target-URI": capture.url, "WARC-Payload-Digest": capture.payload_digest}
         if capture.ip not in ("-", "0", "0.0.0.0"):

@@ -17,13 +17,14 @@ from pyspark.sql.types import StructType
 
 from outfall.llm.archive_formats import arc_records, digest, split_response, warc_record, warc_records
 from outfall.llm.arrays import SLICE_BYTES
-from outfall.llm.storage import claim_folder, list_files, new_file, open_file
 from outfall.operators.joins import lookup
+from outfall.sources.task_files import claim_folder, list_files, new_file, open_file
 from outfall.workspace import materialize
 
 _CAPTURE_COLUMNS = (
-    "archive string, offset long, record_id string, record_type string, url string, date string, captured_at timestamp, "
-    "content_type string, http_header string, payload_bytes long, payload_digest string, truncated boolean"
+    "archive string, offset long, record_id string, record_type string, url string, date string, "
+    "captured_at timestamp, content_type string, http_header string, payload_bytes long, payload_digest string, "
+    "truncated boolean"
 )
 _RECORD_COLUMNS = (
     "archive string, record_id string, record_type string, url string, date string, refers_to string, "
@@ -33,7 +34,9 @@ _REPORT_COLUMNS = "archive string, records long, revisits long, truncated long,
 _GZIP = 16 + zlib.MAX_WBITS
 
 
-def _scan(archives: DataFrame, parse: Callable[[BinaryIO, str], Iterator[dict]], columns: str, with_payload: bool) -> DataFrame:
+def _scan(
+    archives: DataFrame, parse: Callable[[BinaryIO, str], Iterator[dict]], columns: str, with_payload: bool
+) -> DataFrame:
     """Stream each archive through ``parse``, a bounded number of bytes to a batch."""
     schema = StructType.fromDDL(columns + ", payload binary" * with_payload)
     arrow_schema = to_arrow_schema(schema)
@@ -55,12 +58,14 @@ def _scan(archives: DataFrame, parse: Callable[[BinaryIO, str], Iterator[dict]],
 def _capture_rows(stream: BinaryIO, archive: str) -> Iterator[dict]:
     for capture in arc_records(stream, archive):
         derived = {name: getattr(capture, name) for name in ("record_id", "record_type", "date", "payload_digest")}
-        yield vars(capture) | derived | {"http_header": capture.http_header.decode("latin-1"), "payload_bytes": len(capture.payload)}
+        derived |= {"http_header": capture.http_header.decode("latin-1"), "payload_bytes": len(capture.payload)}
+        yield vars(capture) | derived
 
 
 def _record_rows(stream: BinaryIO, archive: str) -> Iterator[dict]:
     for fields, block in warc_records(stream, archive):
-        header, payload = split_response(block) if fields.get("content-type", "").startswith("application/http") else (b"", block)
+        is_http = fields.get("content-type", "").startswith("application/http")
+        header, payload = split_response(block) if is_http else (b"", block)
         found = {"warc-block-digest": digest(block)}
         if fields.get("warc-type") != "revisit":
             found["warc-payload-digest"] = digest(payload)
@@ -107,17 +112,25 @@ def with_originals(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _revisits(captures: DataFrame, precedence: Column, min_bytes: int) -> DataFrame:
     """The ``archive`` and ``offset`` of each response that repeats a payload, with its ``original``."""
-    eligible = captures.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes) & ~F.col("truncated"))
-    ranked = F.struct(precedence.isNull(), precedence.alias("precedence"), "archive", "offset", "record_id", "url", "date")
+    eligible = captures.where(
+        (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes) & ~F.col("truncated")
+    )
+    ranked = F.struct(
+        precedence.isNull(), precedence.alias("precedence"), "archive", "offset", "record_id", "url", "date"
+    )
     responses = materialize(eligible.select("payload_digest", ranked.alias("capture")))
     firsts = responses.groupBy("payload_digest").agg(F.min("capture").alias("first"), F.count("*").alias("copies"))
-    repeats = lookup(responses, firsts.where("copies > 1"), ["payload_digest"], "inner").where("capture.record_id != first.record_id")
-    return repeats.select("capture.archive", "capture.offset", F.struct("first.record_id", "first.url", "first.date").alias("original"))
+    copies = lookup(responses, firsts.where("copies > 1"), ["payload_digest"], "inner")
+    repeats = copies.where("capture.record_id != first.record_id")
+    return repeats.select(
+        "capture.archive", "capture.offset", F.struct("first.record_id", "first.url", "first.date").alias("original")
+    )
 
 
 def _convert_file(plan: pa.Table, target: str, level: int) -> pa.Table:
     """Stream one ARC file into a WARC file, each record a GZIP member of its own."""
-    archive, originals = plan["archive"][0].as_py(), dict(zip(plan["offset"].to_pylist(), plan["original"].to_pylist(), strict=True))
+    archive = plan["archive"][0].as_py()
+    originals = dict(zip(plan["offset"].to_pylist(), plan["original"].to_pylist(), strict=True))
     report = {"archive": archive, "records": 0, "revisits": 0, "truncated": 0, "skipped_bytes": 0}
     name = re.sub(r"\.arc(\.gz)?\Z", r".warc\1", archive)
     with open_file(plan["path"][0].as_py()) as source, new_file(f"{target}/{name}") as sink:
@@ -132,22 +145,29 @@ def _convert_file(plan: pa.Table, target: str, level: int) -> pa.Table:
 
 
 def convert_archives(
-    spark: SparkSession, source: str, target: str, precedence: str = "captured_at", min_revisit_bytes: int = 100, gzip_level: int = 3
+    spark: SparkSession,
+    source: str,
+    target: str,
+    precedence: str = "captured_at",
+    min_revisit_bytes: int = 100,
+    gzip_level: int = 3,
 ) -> DataFrame:
     """Convert every ARC file below ``source`` to a WARC file in the new folder ``target``, compressed if it was.
 
     Of the responses with equal payloads of at least ``min_revisit_bytes``, the one with the least ``precedence``, an
     SQL expression over the columns of :func:`read_arc`, keeps its payload and the others become revisits of it. Null
     comes last, and a tie goes to the first archive and offset. Empty and very long payloads are converted like any
-    other, a record that the file cuts short is marked as truncated, and a folder without archives gives none.
+    other, a record that the file cuts short is marked as truncated, and a folder without archives gives none. A file
+    that is no ARC file, or whose GZIP stream is broken, is an error.
 
     Returns per ``archive`` its ``records``, ``revisits``, ``truncated`` records and unreadable ``skipped_bytes``. That
     report is stored last, as ``_report`` in the target.
     """
     archives = _arc_files(spark, source).withColumnRenamed("name", "archive")
-    claim_folder(spark, target)
+    target = claim_folder(spark, target)
     revisits = _revisits(read_arc(spark, source, with_payload=False), F.expr(precedence), min_revisit_bytes)
     # The rows are few but each file is much work, so their number is fixed against being merged into one task.
     plans = archives.join(revisits, "archive", "left").repartition(max(archives.count(), 1), "path").groupBy("path")
-    plans.applyInArrow(lambda plan: _convert_file(plan, target, gzip_level), _REPORT_COLUMNS).write.parquet(f"{target}/_report")
+    report = plans.applyInArrow(lambda plan: _convert_file(plan, target, gzip_level), _REPORT_COLUMNS)
+    report.write.parquet(f"{target}/_report")
     return spark.read.schema(_REPORT_COLUMNS).parquet(f"{target}/_report/*.parquet")

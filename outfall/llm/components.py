@@ -33,5 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     while not _only_stars(edges):
         beyond = lookup(edges, lowest(edges).withColumnRenamed("node", "root"), ["root"])
         edges = beyond.select("node", F.coalesce("lowest", "root").alias("root"))
-        edges = _downward(lookup(edges, lowest(edges), ["node"], "inner").select(F.explode(F.array("node", "root")), "lowest"))
+        edges = _downward(
+            lookup(edges, lowest(edges), ["node"], "inner").select(F.explode(F.array("node", "root")), "lowest")
+        )
     return edges

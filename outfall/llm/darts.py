@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, width: int, weigh: Callable[[np.ndarray], np.n
 def _hits(boards: np.ndarray, weights: np.ndarray, until: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """The darts that hit each element before its time ``until``: the element's index, the time, and 16 random bits.
 
-    Region ``r`` of a board spans the weights from ``2**r - 1`` to ``2**(r + 1) - 1`` and is cut into cells of unit area.
+    Region ``r`` of a board spans the weights from ``2**r - 1`` to ``2**(r + 1) - 1`` in cells of unit area.
     """
     reaching, region = np.arange(len(boards)), 0
     while len(reaching := reaching[weights[reaching] > 2**region - 1]):

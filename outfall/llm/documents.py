@@ -37,8 +37,8 @@ def _all_columns(docs: DataFrame) -> list[Column]:
 
 def row_key(docs: DataFrame) -> Column:
     """A hash of the whole row, which tells apart the rows that share a ``doc_id`` or have none."""
-    columns = _all_columns(docs)
-    return F.xxhash64(*(part for column in columns for part in (column.isNull(), column.cast("string")))).alias("row_key")
+    parts = (part for column in _all_columns(docs) for part in (column.isNull(), column.cast("string")))
+    return F.xxhash64(*parts).alias("row_key")
 
 
 def attach_rows(choices: DataFrame, docs: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def normalized(text: Column) -> Column:
 
 
 def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the runs of equal texts in one sorted range. Only its first and last row keep their text."""
+    """Number the runs of equal texts in one sorted range. Texts stay only on rows of its first and last run."""
     before_first = run = TaskContext.get().partitionId() << 40
     held = None
     for batch in filter(len, batches):
@@ -53,7 +53,9 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _group_copies(docs: DataFrame, key: Column) -> DataFrame:
     texts = docs.select(doc_id(), key.alias("row_key"), normalized(whole_text()).cast("binary").alias("text"))
-    keyed = texts.withColumns({"start": F.substring("text", 1, _SPLITTER_BYTES), "digest": F.unhex(F.sha2("text", 256))})
+    keyed = texts.withColumns(
+        {"start": F.substring("text", 1, _SPLITTER_BYTES), "digest": F.unhex(F.sha2("text", 256))}
+    )
     by_number = F.asc_nulls_last("doc_id")
     members = materialize(
         keyed.repartitionByRange("start", "digest", by_number)
@@ -62,8 +64,9 @@ def _group_copies(docs: DataFrame, key: Column) -> DataFrame:
         .mapInArrow(_number_runs, _RUNS)
     )
     borders = members.where(F.col("border_text").isNotNull())
-    continued = borders.select("run", F.min("run").over(Window.partitionBy("border_text")).alias("first_run")).distinct()
-    members = members.drop("border_text").join(continued, "run", "left").withColumn("group", F.coalesce("first_run", "run"))
+    first_run = F.min("run").over(Window.partitionBy("border_text"))
+    continued = borders.select("run", first_run.alias("first_run")).distinct()
+    members = members.join(continued, "run", "left").withColumn("group", F.coalesce("first_run", "run"))
     groups = members.groupBy("group").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["group"], "inner").select(
         "doc_id",

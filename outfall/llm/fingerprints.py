@@ -72,7 +72,7 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: one less the edit distance per symbol at a block size that both have.
+    """How alike two fingerprints are, from 0 to 1: one less the edit distance per symbol at a common block size.
 
     Equal fingerprints give 1, block sizes more than a factor of two apart 0, unrelated texts below 0.2, and null null.
     """

@@ -57,7 +57,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bin": seen, "count": count[seen].astype(np.int64)})
 
 
-def _responsibilities(likelihoods: np.ndarray, offsets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _responsibilities(
+    likelihoods: np.ndarray, offsets: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each phrase's posterior over the languages, and its likelihood, given its document's ``shares``."""
     joint = likelihoods * shares.repeat(np.diff(offsets), axis=0)
     total = np.einsum("ij->i", joint)
@@ -81,7 +83,9 @@ def select_languages(likelihoods: np.ndarray, offsets: np.ndarray, penalty: floa
     growing, size = np.ones(len(phrases), bool), 1
     while (growing := growing & (ceiling - fit > cost)).any():
         size += 1
-        wider, wider_fit = estimate_shares(likelihoods[growing.repeat(phrases)], offsets_of(phrases[growing]), rank[growing] < size)
+        wider, wider_fit = estimate_shares(
+            likelihoods[growing.repeat(phrases)], offsets_of(phrases[growing]), rank[growing] < size
+        )
         better = wider_fit - fit[growing] > cost[growing]
         growing[growing] = better
         shares[growing], fit[growing] = wider[better], wider_fit[better]
@@ -146,7 +150,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0) -> DataFrame:
-    """For every row: ``doc_id``, its main language ``lang_pred``, a ``score`` and all its ``languages`` with their shares.
+    """For every row: ``doc_id``, its main language ``lang_pred``, a ``score`` and its ``languages`` with shares.
 
     The score is the expected share of the text that is in the main language. A further language must raise the
     log-likelihood by ``penalty``, about one unmistakable phrase. A text without a letter, null included, is ``und``

@@ -6,6 +6,7 @@ tree then halves the output shards again and again, dividing each node's quotas
 draw. The shards so get what a uniform shuffle of all blocks would give them, with exact totals and no global sort.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ _LEVELS_PER_STAGE = 4
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix. The sources share ``total`` times the corpus's words, and none gives over ``max_passes`` times its own.
+    """The sources share ``total`` times the corpus's words, and none gives over ``max_passes`` times its own.
 
     A shard is ``shard_blocks`` blocks of ``block_words`` words. The table of sources is broadcast, so more than
     ``max_sources`` of them are an error.
@@ -69,7 +70,9 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     or its limit if that is less. That level is the highest of those found by assuming that the first 0, 1, 2, ...
     sources, in the order in which they fill up, are at their limits.
     """
-    sources = materialize(sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size")))
+    sources = materialize(
+        sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
+    )
     count, words = sources.agg(F.count("*"), F.sum("source_size")).first()
     if count > recipe.max_sources:
         raise ValueError(f"There are {count} sources, more than max_sources={recipe.max_sources}.")
@@ -124,19 +127,19 @@ def _split_nodes(nodes: DataFrame, half: int, recipe: Recipe) -> DataFrame:
     def draw_source(state: Column, quota: Column) -> Column:
         key = F.xxhash64(F.lit(recipe.seed), "shard", F.lit(half), F.size(state["taken"]))
         drawn = F.array(hypergeometric(state["blocks"], quota, state["wanted"], key))
+
+        def after(count: Column) -> Column:
+            return urn(state["blocks"] - quota, state["wanted"] - count, F.array_append(state["taken"], count))
+
         # Passing the draw through a function of one element evaluates it once for both of its uses.
-        return F.transform(
-            drawn, lambda count: urn(state["blocks"] - quota, state["wanted"] - count, F.array_append(state["taken"], count))
-        )[0]
+        return F.transform(drawn, after)[0]
 
     def node(shard: Column, quotas: Column, firsts: Column) -> Column:
         return F.struct(shard.alias("shard"), quotas.alias("quotas"), firsts.alias("firsts"))
 
     quotas, firsts, taken = F.col("quotas"), F.col("firsts"), F.col("taken")
     start = urn(total(quotas), F.least(total(quotas), F.lit(half * recipe.shard_blocks)), F.array().cast("array<long>"))
-    rest = node(
-        F.col("shard") + half, F.zip_with(quotas, taken, lambda a, b: a - b), F.zip_with(firsts, taken, lambda a, b: a + b)
-    )
+    rest = node(F.col("shard") + half, F.zip_with(quotas, taken, operator.sub), F.zip_with(firsts, taken, operator.add))
     children = F.filter(F.array(node(F.col("shard"), taken, firsts), rest), lambda child: total(child["quotas"]) > 0)
     return nodes.withColumn("taken", F.aggregate(quotas, start, draw_source)["taken"]).select(F.inline(children))
 
@@ -149,7 +152,9 @@ def deal_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
     """
     shards = -(-(targets.agg(F.sum("quota")).first()[0] or 0) // recipe.shard_blocks)
     root = targets.agg(F.sort_array(F.collect_list(F.struct("place", "quota")))["quota"].alias("quotas"))
-    nodes = root.select(F.lit(0).cast("long").alias("shard"), "quotas", F.transform("quotas", lambda q: q * 0).alias("firsts"))
+    nodes = root.select(
+        F.lit(0).cast("long").alias("shard"), "quotas", F.transform("quotas", lambda q: q * 0).alias("firsts")
+    )
     for done, level in enumerate(reversed(range(max(shards - 1, 0).bit_length())), 1):
         nodes = _split_nodes(nodes, 1 << level, recipe)
         if done % _LEVELS_PER_STAGE == 0:
@@ -170,7 +175,9 @@ def deal_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
 def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
     """One row for each time that a row is drawn, with its ``shard``; one with a null shard if it never is."""
     text, source = F.col("text").cast("string"), F.col("source").cast("string")
-    sizes = materialize(docs.select(doc_id(), key.alias("row_key"), source.alias("source"), word_count(text).alias("size")))
+    sizes = materialize(
+        docs.select(doc_id(), key.alias("row_key"), source.alias("source"), word_count(text).alias("size"))
+    )
     targets = materialize(source_targets(sizes, recipe))
 
     # A source of n documents is ordered in about sqrt(n) stretches of as many, so no window sees a whole source.
@@ -181,7 +188,9 @@ def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
         .withColumn("stretch", F.pmod("lot", F.ceil(F.sqrt("documents"))))
     )
     stretches = ordered.groupBy("place", "stretch").agg(F.sum("size").alias("words"))
-    starts = stretches.select("place", "stretch", _before("words", Window.partitionBy("place").orderBy("stretch")).alias("start"))
+    starts = stretches.select(
+        "place", "stretch", _before("words", Window.partitionBy("place").orderBy("stretch")).alias("start")
+    )
     within = Window.partitionBy("place", "stretch").orderBy("lot", "doc_id", "size", "row_key")
     placed = ordered.join(starts, ["place", "stretch"]).withColumns(
         {"middle": F.col("start") + _before("size", within) + F.col("size") / 2, "number": F.row_number().over(within)}
@@ -191,12 +200,16 @@ def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
     passes = F.ceil(F.try_divide(F.col("target") - F.col("middle"), "source_size"))
     repeats = F.when((F.col("size") > 0) & (passes > 0), F.sequence(F.lit(0), passes.cast("int") - 1))
     block = F.floor((F.col("repeat") * F.col("source_size") + F.col("middle")) / recipe.block_words)
-    draws = placed.withColumn("repeat", F.explode_outer(repeats)).withColumn("block", F.coalesce(block, -1 - F.col("stretch")))
+    draws = placed.withColumn("repeat", F.explode_outer(repeats)).withColumn(
+        "block", F.coalesce(block, -1 - F.col("stretch"))
+    )
     return draws.join(deal_blocks(targets, recipe), ["place", "block"], "left")
 
 
 def mix_shares(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """For every row: ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken``
+    """What the mix takes from every row.
+
+    The columns are ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken``
     from it with repeats counted, its ``source``, and the ``shards`` that it is drawn into.
 
     Documents are taken whole, so a source misses its target by at most half of one. Null is a source like any other.

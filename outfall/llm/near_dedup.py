@@ -114,7 +114,9 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     If a bucket needs several blocks, its largest class gets the last ones to itself, and those never meet each other.
     """
     classes = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(F.sum("load").alias("total"), F.max(F.struct("load", "label")).alias("largest"))
+    buckets = classes.groupBy("bucket").agg(
+        F.sum("load").alias("total"), F.max(F.struct("load", "label")).alias("largest")
+    )
     mixed = lookup(members, buckets.where("total > largest.load"), ["bucket"], "inner")
 
     crowded = F.col("total") > 2 * block_bytes
@@ -141,7 +143,10 @@ def _with_label(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _classify(docs: DataFrame, key: Column, likeness: Likeness) -> DataFrame:
     texts = docs.select(doc_id(), key.alias("row_key"), whole_text()).withColumns(
-        {"digest": F.substring(F.unhex(F.sha2("text", 256)), 1, 16), "load": F.octet_length("text").cast("long") + _SEAT_BYTES}
+        {
+            "digest": F.substring(F.unhex(F.sha2("text", 256)), 1, 16),
+            "load": F.octet_length("text").cast("long") + _SEAT_BYTES,
+        }
     )
     sketched = "doc_id long, row_key long, digest binary, load long, buckets array<long>"
     rows = texts.mapInArrow(lambda batches: _sketch(batches, likeness), sketched)
@@ -160,13 +165,14 @@ def _classify(docs: DataFrame, key: Column, likeness: Likeness) -> DataFrame:
 
     roots = components(_links(_pivot_tiles(followers, likeness.block_bytes), wanted, likeness))
     further = _links(_remaining_tiles(_with_label(followers, roots), likeness.block_bytes), wanted, likeness)
-    labelled = materialize(_with_label(rows_with_nodes, components(roots.union(further))).select("doc_id", "row_key", "row", "label"))
+    labelled = materialize(
+        _with_label(rows_with_nodes, components(roots.union(further))).select("doc_id", "row_key", "row", "label")
+    )
 
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row")
     classes = labelled.groupBy("label").agg(F.min(precedence).alias("first"), F.count("*").alias("class_size"))
-    return lookup(labelled, classes, ["label"], "inner").select(
-        "doc_id", "row_key", F.col("first.doc_id").alias("class_id"), "class_size", F.expr("row = first.row").alias("kept")
-    )
+    verdict = F.col("first.doc_id").alias("class_id"), "class_size", F.expr("row = first.row").alias("kept")
+    return lookup(labelled, classes, ["label"], "inner").select("doc_id", "row_key", *verdict)
 
 
 def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

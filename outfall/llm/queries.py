@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus written as shards in training order: each slot's place and documents, and a hash of its ids as read back."""
+    """The corpus as shards in training order: each slot's place, documents and a hash of its ids as read back."""
     vocabulary, folder = bpe.load_vocabulary(), new_folder(spark, "shards")
     layout = shards.Layout(vocabulary.size, separator=vocabulary.specials["<|endoftext|>"])
     index = shards.write_shards(bpe.encode(read_table(spark, data_dir), vocabulary), folder, layout)

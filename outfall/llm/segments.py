@@ -13,7 +13,9 @@ from outfall.llm.arrays import bytes_of, offsets_of, spread, strings_of
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 # The code points with the Unicode property White_Space.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 # The endings that byte-level tokenizers keep together with an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -61,7 +63,9 @@ def words(texts: pa.Array, letters_only: bool = True) -> Segments:
     joined[bounds] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
     coded = strings_of(data[inside], offsets_of(ends - starts)).dictionary_encode()
-    return Segments(pc.utf8_lower(coded.dictionary), coded.indices.to_numpy(), starts.searchsorted(bounds), starts, ends)
+    return Segments(
+        pc.utf8_lower(coded.dictionary), coded.indices.to_numpy(), starts.searchsorted(bounds), starts, ends
+    )
 
 
 def _special_spans(data: np.ndarray, bounds: np.ndarray, specials: Sequence[str]) -> np.ndarray:

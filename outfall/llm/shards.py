@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from outfall.llm.arrays import GOLDEN, SLICE_BYTES, lists_of, offsets_of, scramble, slices
 from outfall.llm.documents import doc_id
-from outfall.llm.storage import claim_folder, new_file, read_range
 from outfall.sources import files
+from outfall.sources.task_files import claim_folder, new_file, read_range
 from outfall.workspace import materialize
 
 _FEISTEL_ROUNDS = 6
@@ -59,7 +59,9 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     """
     half = np.uint64(((count - 1).bit_length() + 1) // 2)
     mask = (np.uint64(1) << half) - np.uint64(1)
-    round_keys = scramble(scramble(np.array([key % (1 << 64)], np.uint64)) + GOLDEN * np.arange(1, _FEISTEL_ROUNDS + 1, dtype=np.uint64))
+    round_keys = scramble(
+        scramble(np.array([key % (1 << 64)], np.uint64)) + GOLDEN * np.arange(1, _FEISTEL_ROUNDS + 1, dtype=np.uint64)
+    )
     images, walking = numbers.astype(np.uint64), np.arange(len(numbers))
     while len(walking):
         left, right = images[walking] >> half, images[walking] & mask
@@ -106,7 +108,9 @@ def _pack(batches: Iterator[pa.RecordBatch], layout: Layout, by_frequency: np.nd
                 "n_tokens": np.minimum(bounds[-1] - starts, length),
                 "doc_ids": lists_of(doc_ids.take(documents), offsets),
                 "doc_starts": lists_of(bounds[documents] - starts.repeat(np.diff(offsets)), offsets),
-                "tokens": pa.array([compressor.compress(tokens[start : start + length]) for start in starts], pa.binary()),
+                "tokens": pa.array(
+                    [compressor.compress(tokens[start : start + length]) for start in starts], pa.binary()
+                ),
             }
         )
         used, done = len(starts) * length, done + len(starts)
@@ -143,7 +147,7 @@ def write_shards(encoded: DataFrame, folder: str, layout: Layout) -> DataFrame:
     that is null or not in the vocabulary is an error.
     """
     spark = encoded.sparkSession
-    claim_folder(spark, folder)
+    folder = claim_folder(spark, folder)
     rows = encoded.select(doc_id(), F.coalesce("token_ids", F.array()).alias("token_ids"))
     by_frequency = _ids_by_frequency(rows, layout)
     packed = rows.mapInArrow(lambda batches: _pack(batches, layout, by_frequency), _SEQUENCES)
@@ -181,7 +185,7 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
     """``slot`` and ``token_ids`` of the sequences from ``first_slot`` on. No byte before that slot is read."""
     if not (manifest := files.read_json(spark, f"{folder}/manifest.json")):
         raise FileNotFoundError(f"{folder} holds no complete set of shards.")
-    layout, count = Layout(**manifest["layout"]), manifest["sequences"]
+    folder, layout, count = files.qualified_path(spark, folder), Layout(**manifest["layout"]), manifest["sequences"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (slots,) in (batch.columns for batch in batches):

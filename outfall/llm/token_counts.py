@@ -23,7 +23,10 @@ from outfall.llm.segments import pre_tokens
 from outfall.llm.vocabulary import Vocabulary
 from outfall.workspace import materialize
 
-_BLOCKS = "doc_ids array<long>, n_bytes array<long>, frequencies binary, buckets array<struct<bucket: int, pre_tokens: binary>>"
+_BLOCKS = (
+    "doc_ids array<long>, n_bytes array<long>, frequencies binary, "
+    "buckets array<struct<bucket: int, pre_tokens: binary>>"
+)
 # No UTF-8 text holds this byte.
 _SEPARATOR = 0xFF
 
@@ -64,7 +67,9 @@ def _count_bucket(uses: pa.Table, vocabulary: Vocabulary) -> pa.Table:
     listed = pc.split_pattern(uses["pre_tokens"].combine_chunks(), bytes([_SEPARATOR]))
     coded = listed.flatten().dictionary_encode()
     distinct = pa.record_batch({"pre_token": coded.dictionary.cast(pa.string())})
-    counts = [vocabulary.encode_pre_tokens(part["pre_token"]).value_lengths() for part in slices([distinct], "pre_token")]
+    counts = [
+        vocabulary.encode_pre_tokens(part["pre_token"]).value_lengths() for part in slices([distinct], "pre_token")
+    ]
     pieces = lists_of(pa.concat_arrays(counts).take(coded.indices), listed.offsets.to_numpy())
     return uses.select(["block", "bucket"]).append_column("pieces", pieces)
 

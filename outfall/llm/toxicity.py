@@ -5,7 +5,6 @@ a document is toxic, its toxic words are taken to be those whose form or stem is
 documents than in clean ones. A document's score is a logistic function of its words' marginals and its length.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +21,17 @@ from outfall.workspace import materialize
 
 # A cue is this many times as common in toxic documents, with at least this log-likelihood ratio against chance.
 _CUE_LIFT, _CUE_EVIDENCE = 8, 9.0
-_VERDICT = "score double, toxic_words double, spans array<struct<start: int, end: int>>"
+_SPANS = "array<struct<start: int, end: int>>"
+_VERDICT = f"score double, toxic_words double, spans {_SPANS}"
 
 
 def _character_bounds(texts: pa.Array, found: Segments, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
     """For the ``chosen`` words: their text, and the code points at which they start and end within it."""
     data, bounds = bytes_of(texts)
     text, trailing = found.offsets.searchsorted(chosen, "right") - 1, np.flatnonzero(data & 0xC0 == 0x80)
-    origin, start, end = (at - trailing.searchsorted(at) for at in (bounds[text], found.byte_starts[chosen], found.byte_ends[chosen]))
+    origin, start, end = (
+        at - trailing.searchsorted(at) for at in (bounds[text], found.byte_starts[chosen], found.byte_ends[chosen])
+    )
     return text, start - origin, end - origin
 
 
@@ -60,8 +62,12 @@ class ToxicityModel:
         text, start, end = _character_bounds(texts, found, toxic)
         opens = np.diff(toxic + text, prepend=-2) > 1
         ends = [start[opens].astype(np.int32), end[np.roll(opens, -1)].astype(np.int32)]
-        spans = lists_of(pa.StructArray.from_arrays(ends, ["start", "end"]), text[opens].searchsorted(np.arange(len(texts) + 1)))
-        return pa.StructArray.from_arrays([score, row_sums(marginals, found.offsets), spans], ["score", "toxic_words", "spans"])
+        spans = lists_of(
+            pa.StructArray.from_arrays(ends, ["start", "end"]), text[opens].searchsorted(np.arange(len(texts) + 1))
+        )
+        return pa.StructArray.from_arrays(
+            [score, row_sums(marginals, found.offsets), spans], ["score", "toxic_words", "spans"]
+        )
 
 
 def _is_original(found: Segments) -> np.ndarray:
@@ -93,10 +99,13 @@ def cue_words(found: Segments, toxic: np.ndarray) -> np.ndarray:
         return sum(count * np.log(np.maximum(count, 1) / max(trials, 1)) for count in (hits, trials - hits))
 
     original, cues = _is_original(found), np.zeros(len(features), bool)
-    unexplained, clean, in_clean = toxic & original, np.count_nonzero(~toxic & original), documents_with(~toxic & original)
+    unexplained = toxic & original
+    clean = np.count_nonzero(~toxic & original)
+    in_clean = documents_with(~toxic & original)
     while True:
         left, in_toxic = np.count_nonzero(unexplained), documents_with(unexplained)
-        evidence = log_likelihood(in_toxic, left) + log_likelihood(in_clean, clean) - log_likelihood(in_toxic + in_clean, left + clean)
+        apart = log_likelihood(in_toxic, left) + log_likelihood(in_clean, clean)
+        evidence = apart - log_likelihood(in_toxic + in_clean, left + clean)
         fresh = (evidence >= _CUE_EVIDENCE) & (in_toxic * clean >= _CUE_LIFT * in_clean * left) & (features != 0)
         if not fresh.any():
             return cues[column].any(axis=1)
@@ -132,22 +141,35 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray, pena
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
     """Whole labelled documents, chosen by a hash of their ids. Each ``weight`` restores its label's true share."""
     spans = F.col("spans") if "spans" in labels.columns else F.lit(None)
-    verdicts = labels.select(doc_id(), F.col("toxic").cast("boolean"), spans.cast("array<struct<start: int, end: int>>").alias("spans"))
-    verdicts = verdicts.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("spans").alias("spans"))
-    verdicts = materialize(verdicts.join(docs.select(doc_id()), "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id")))
+    verdicts = materialize(
+        labels.select(doc_id(), F.col("toxic").cast("boolean"), spans.cast(_SPANS).alias("spans"))
+        .dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"), F.max("spans").alias("spans"))
+        .join(docs.select(doc_id()), "doc_id", "left_semi")
+        .withColumn("lot", F.xxhash64("doc_id"))
+    )
     totals = {True: 0, False: 0} | dict(verdicts.groupBy("toxic").count().collect())
-    toxic, clean = (verdicts.where(F.col("toxic") == label).orderBy("lot").limit(max_documents // 2) for label in (True, False))
+    toxic, clean = (verdicts.where(label).orderBy("lot").limit(max_documents // 2) for label in ("toxic", "NOT toxic"))
 
-    texts = docs.select(doc_id(), whole_text()).join(F.broadcast(toxic.union(clean)), "doc_id")
-    texts = texts.where(F.octet_length("text") <= max_bytes // 2).groupBy("lot", "toxic", "spans").agg(F.min("text").alias("text"))
     by_label = Window.partitionBy("toxic")
-    fitting = texts.withColumn("bytes", F.sum(F.octet_length("text")).over(by_label.orderBy("lot"))).where(F.col("bytes") <= max_bytes // 2)
+    fitting = (
+        docs.select(doc_id(), whole_text())
+        .join(F.broadcast(toxic.union(clean)), "doc_id")
+        .where(F.octet_length("text") <= max_bytes // 2)
+        .groupBy("lot", "toxic", "spans")
+        .agg(F.min("text").alias("text"))
+        .withColumn("bytes", F.sum(F.octet_length("text")).over(by_label.orderBy("lot")))
+        .where(F.col("bytes") <= max_bytes // 2)
+    )
     weight = F.when(F.col("toxic"), totals[True]).otherwise(totals[False]) / F.count("*").over(by_label)
     return fitting.withColumn("weight", weight).toArrow().sort_by("lot")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_bytes: int = 12 << 20) -> ToxicityModel:
-    """Learn from ``labels``: ``doc_id``, ``toxic`` and optionally ``spans``, a list of code point ``start`` and ``end``.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_bytes: int = 12 << 20
+) -> ToxicityModel:
+    """Learn from ``labels``: ``doc_id``, ``toxic`` and optionally ``spans``, in the form that scoring gives.
 
     The model is fitted in one process on a sample of at most ``max_documents`` whole documents and ``max_bytes`` of
     text, half of each for either label. Null labels and those of absent documents are ignored, and toxic wins where
@@ -166,7 +188,9 @@ def verdict(model: ToxicityModel) -> Column:
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.judge(batch["text"]) for batch in slices([pa.record_batch({"text": texts})], "text")])
+        return pa.concat_arrays(
+            [model.judge(batch["text"]) for batch in slices([pa.record_batch({"text": texts})], "text")]
+        )
 
     return judge(whole_text())
 

@@ -70,7 +70,8 @@ class Vocabulary:
     """The tables of one tokenizer. They take a few megabytes and travel with the tasks that use them."""
 
     def __init__(self, tokens: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]], specials: Mapping[str, int]):
-        texts = {token: text for text, token in tokens.items()} | {token: text.encode() for text, token in specials.items()}
+        texts = {token: text for text, token in tokens.items()}
+        texts |= {token: text.encode() for text, token in specials.items()}
         self.specials, self.size = dict(specials), max(texts) + 1
         self.texts = pa.array([texts.get(token, b"") for token in range(self.size)], pa.binary())
         self.length = pc.binary_length(self.texts).to_numpy()
@@ -98,7 +99,9 @@ class Vocabulary:
         file = json.loads(content)
         model, splitter, added = file["model"], file.get("pre_tokenizer") or {}, file.get("added_tokens", [])
         extras = [file.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-        extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+        extras += [
+            model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        ]
         extras += [token.get(key) for token in added for key in ("single_word", "lstrip", "rstrip")]
         if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
@@ -174,7 +177,9 @@ class Vocabulary:
             at, end, prefix = at[going] + 1, end[going], prefix[going]
             state = reached[prefix]
         for start, stop, current in zip((at - depth).tolist(), end.tolist(), state.tolist(), strict=True):
-            last[start:stop] = self._finish_one(data[start:stop].tobytes(), last[start : start + depth].tolist(), current)
+            last[start:stop] = self._finish_one(
+                data[start:stop].tobytes(), last[start : start + depth].tolist(), current
+            )
         return last
 
     def _finish_one(self, text: bytes, last: list[int], state: int) -> list[int]:

@@ -36,21 +36,33 @@ def convert(spark, tmp_path, files, target="new warc", **options):
 @pytest.mark.parametrize("version", [1, 2])
 def test_declared_lengths_and_not_contents_end_a_record(version):
     decoy = record(version, "http://decoy.example/", b"\x00\xff")
-    captures = [("http://a.example/a b/é", HTTP + decoy, "199611041421", "text/html; charset=x"), ("dns:a.example", b"", "19961399")]
+    captures = [
+        ("http://a.example/a b/é", HTTP + decoy, "199611041421", "text/html; charset=x"),
+        ("dns:a.example", b"", "19961399"),
+    ]
     _, page, lookup = arc_records(io.BytesIO(arc(version, *captures)), "old.arc")
-    assert (page.url, page.date, page.content_type) == ("http://a.example/a%20b/%E9", "1996-11-04T14:21:00Z", "text/html; charset=x")
+    assert (page.url, page.date, page.content_type) == (
+        "http://a.example/a%20b/%E9", "1996-11-04T14:21:00Z", "text/html; charset=x"
+    )
     assert (page.record_type, page.http_header, page.payload) == ("response", HTTP, decoy)
     assert (lookup.record_type, lookup.payload, lookup.date) == ("resource", b"", "1970-01-01T00:00:00Z")
 
 
 def test_concatenated_files_switch_versions():
     content = arc(2, ("http://a.example/", b"x")) + arc(1, ("http://b.example/", b"y"))
-    assert [capture.content_type for capture in arc_records(io.BytesIO(content), "old.arc")] == ["text/plain", "text/html"] * 2
+    assert [
+        capture.content_type for capture in arc_records(io.BytesIO(content), "old.arc")
+    ] == ["text/plain", "text/html"] * 2
 
 
 @pytest.mark.parametrize(
     "parse, content",
-    [(arc_records, b"plain text\n"), (arc_records, arc(3)), (warc_records, b"junk"), (warc_records, b"WARC/1.0\r\nContent-Length: 9\r\n\r\nx")],
+    [
+        (arc_records, b"plain text\n"),
+        (arc_records, arc(3)),
+        (warc_records, b"junk"),
+        (warc_records, b"WARC/1.0\r\nContent-Length: 9\r\n\r\nx"),
+    ],
 )
 def test_a_file_of_another_format_is_named_in_the_error(parse, content):
     with pytest.raises(ValueError, match="some/file"):
@@ -60,13 +72,21 @@ def test_a_file_of_another_format_is_named_in_the_error(parse, content):
 def test_payloads_survive_and_repeats_refer_to_the_earliest_capture(spark, tmp_path):
     small, large = PAGE[:99], bytes(range(256)) * 20_000
     files = {
-        "a.arc.gz": arc(1, ("http://later/", HTTP + PAGE, "19990101"), ("http://small/1", HTTP + small), ("http://empty/", HTTP)),
-        "deep/b.arc": arc(2, *[("http://first/", HTTP + PAGE)] * 2, ("http://small/2", HTTP + small), ("ftp://large/", large)),
+        "a.arc.gz": arc(
+            1, ("http://later/", HTTP + PAGE, "19990101"), ("http://small/1", HTTP + small), ("http://empty/", HTTP)
+        ),
+        "deep/b.arc": arc(
+            2, *[("http://first/", HTTP + PAGE)] * 2, ("http://small/2", HTTP + small), ("ftp://large/", large)
+        ),
     }
     report, records = convert(spark, tmp_path, files)
     assert report == [("a.arc.gz", 4, 1, 0, 0), ("deep/b.arc", 5, 1, 0, 0)]
     resolved = archives.with_originals(records, ["url", "payload"])
-    found = values(resolved.selectExpr("url", "record_type", "original.url AS first", "ifnull(original.payload, payload)", "payload_digest"))
+    found = values(
+        resolved.selectExpr(
+            "url", "record_type", "original.url AS first", "ifnull(original.payload, payload)", "payload_digest"
+        )
+    )
     assert [row[:4] for row in found] == [
         ("ftp://large/", "resource", None, large),
         ("http://empty/", "response", None, b""),
@@ -85,7 +105,9 @@ def test_payloads_survive_and_repeats_refer_to_the_earliest_capture(spark, tmp_p
 
 
 def test_damage_is_reported_and_what_follows_it_is_kept(spark, tmp_path):
-    content = arc(1, ("http://a/", HTTP + PAGE)) + b"torn line\n" + record(1, "http://b/", HTTP + PAGE + b"lost end")[:-9]
+    content = arc(1, ("http://a/", HTTP + PAGE)) + b"torn line\n" + record(
+        1, "http://b/", HTTP + PAGE + b"lost end"
+    )[:-9]
     report, records = convert(spark, tmp_path, {"torn.arc": content})
     assert report == [("torn.arc", 3, 0, 1, 10)] and values(records, "payload") == [PAGE] * 2
     converted = tmp_path / "new warc" / "torn.warc"

@@ -67,7 +67,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, library):
     lists = [[*range(120, 256)], [50256, 13, 99_999], []]
-    rows = spark.createDataFrame([*enumerate(lists), (3, None), (4, [None, 13, -1])], "doc_id long, token_ids array<int>")
+    rows = spark.createDataFrame(
+        [*enumerate(lists), (3, None), (4, [None, 13, -1])], "doc_id long, token_ids array<int>"
+    )
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert values(bpe.decode(rows, vocabulary)) == [*enumerate([*expected, "", "."])]
 
@@ -90,7 +92,9 @@ def test_the_named_queries_equal_the_library(spark, small_dir, library_ids):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    rows = [(number, text, library_ids(text)) for number, text in values(read_table(spark, small_dir), "doc_id", "text")]
+    rows = [
+        (number, text, library_ids(text)) for number, text in values(read_table(spark, small_dir), "doc_id", "text")
+    ]
     assert values(queries.bpe_round_trip(spark, small_dir)) == [
         (number, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for number, text, ids in rows
     ]

@@ -13,7 +13,9 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, odd_documents, with
 
 def by_sql(docs):
     with duckdb.connect() as connection:
-        return pa.table(connection.register("documents", docs.select("doc_id", "text").toArrow()).sql(queries_sql.EXACT_COPIES))
+        return pa.table(
+            connection.register("documents", docs.select("doc_id", "text").toArrow()).sql(queries_sql.EXACT_COPIES)
+        )
 
 
 def test_the_named_query_equals_its_sql(spark, small_dir):
@@ -32,7 +34,9 @@ def test_a_hot_text_is_one_group_across_ranges(spark, batch_rows):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     start = "texts that all begin with the same long line "
-    docs = documents(session, [(number, start + str(number % 2 and number % 37)) for number in range(400)] + [(None, start + "0")])
+    docs = documents(
+        session, [(number, start + str(number % 2 and number % 37)) for number in range(400)] + [(None, start + "0")]
+    )
     assert_same_rows(exact_dedup.exact_copies(docs), by_sql(docs))
 
 

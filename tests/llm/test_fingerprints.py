@@ -31,7 +31,9 @@ def byte_by_byte(text):
 
 
 def likenesses(spark, pairs):
-    rows = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "number int, one string, other string")
+    rows = spark.createDataFrame(
+        [(number, *pair) for number, pair in enumerate(pairs)], "number int, one string, other string"
+    )
     compared = rows.select("number", likeness(fingerprint(F.col("one")), fingerprint(F.col("other"))))
     return [value for _, value in values(compared)]
 

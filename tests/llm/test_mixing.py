@@ -75,7 +75,9 @@ def test_every_block_goes_to_one_shard_and_shards_are_full_and_mixed(spark):
     quotas = [2000, 0, 1, 1000, 717]
     targets = spark.createDataFrame(enumerate(quotas), "place int, quota long")
     dealt = values(mixing.deal_blocks(targets, replace(RECIPE, shard_blocks=100)))
-    assert [row[:2] for row in dealt] == [(place, block) for place, quota in enumerate(quotas) for block in range(quota)]
+    assert [row[:2] for row in dealt] == [
+        (place, block) for place, quota in enumerate(quotas) for block in range(quota)
+    ]
     assert Counter(shard for *_, shard in dealt) == dict(enumerate([100] * 37 + [18]))
     of_first_source = Counter(shard for place, _, shard in dealt if place == 0 and shard < 37).values()
     assert 34 < min(of_first_source) < 50 and 58 < max(of_first_source) < 74
@@ -92,7 +94,9 @@ def test_named_weights_can_leave_sources_out_and_ask_for_too_much(spark):
 def test_odd_rows_no_words_and_no_rows(spark):
     docs, twice = odd_documents(spark), replace(queries.TRAINING_MIX, total=2)
     sizes = [(number, len((text or "").split())) for number, text in ODD_ROWS]
-    assert values(mixing.mix_shares(docs, twice), "doc_id", "taken") == in_order((number, 2 * size) for number, size in sizes)
+    assert values(
+        mixing.mix_shares(docs, twice), "doc_id", "taken"
+    ) == in_order((number, 2 * size) for number, size in sizes)
     mixed = mixing.mix_sources(docs, twice).select("row.*")
     assert mixed.dtypes == docs.dtypes and values(mixed, "doc_id", "text") == in_order(ODD_ROWS[3:] * 2)
     assert values(mixing.mix_shares(documents(spark, [(1, None)]), RECIPE)) == [(1, 0, 0, 0, 0, None, [])]

@@ -24,7 +24,9 @@ def brute_force_classes(rows):
     sets, label = {number: weights(text) for number, text in rows}, {number: number for number, _ in rows}
     totals = {number: sum(weight.values()) for number, weight in sets.items()}
     for one, other in combinations(sets, 2):
-        overlap = sum(min(sets[one][shingle], sets[other][shingle]) for shingle in sets[one].keys() & sets[other].keys())
+        overlap = sum(
+            min(sets[one][shingle], sets[other][shingle]) for shingle in sets[one].keys() & sets[other].keys()
+        )
         if overlap >= 0.8 * (totals[one] + totals[other] - overlap) - 1e-9:
             low, high = sorted((label[one], label[other]))
             label = {number: low if name == high else name for number, name in label.items()}

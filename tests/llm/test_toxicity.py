@@ -25,8 +25,12 @@ def sentence(seed, insults=0):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    docs = documents(spark, [(number, sentence(number, 3 * (number % 4 == 0))) for number in range(100, 400)] + ODD_ROWS)
-    labels = [(number, int(number % 4 == 0)) for number in range(100, 400)] + [(1, 0), (2, None), (None, 1), (100, 0), (999, 1)]
+    docs = documents(
+        spark, [(number, sentence(number, 3 * (number % 4 == 0))) for number in range(100, 400)] + ODD_ROWS
+    )
+    labels = [
+        (number, int(number % 4 == 0)) for number in range(100, 400)
+    ] + [(1, 0), (2, None), (None, 1), (100, 0), (999, 1)]
     return with_clashing_columns(docs), spark.createDataFrame(labels, "doc_id long, toxic int")
 
 
@@ -42,7 +46,9 @@ def test_marginals_equal_summing_over_all_taggings(coupling):
     pairs = tags[:, 1:] * tags[:, :-1] * ~np.isin(np.arange(1, 11), offsets)
     weight = np.exp(tags @ scores + coupling * pairs.sum(axis=1))
     single, double = crf.forward_backward(scores, offsets, coupling)
-    assert single == pytest.approx(weight @ tags / weight.sum()) and double == pytest.approx(weight @ pairs / weight.sum())
+    assert single == pytest.approx(weight @ tags / weight.sum()) and double == pytest.approx(
+        weight @ pairs / weight.sum()
+    )
 
 
 def test_a_million_words_neither_overflow_nor_vanish():
@@ -63,7 +69,9 @@ def test_spans_are_code_points_and_reach_the_end_of_a_long_text(spark, model):
 
 
 def test_given_spans_label_the_words(spark):
-    docs = documents(spark, [(number, f"{'you utter turnip ' * (number % 2)}{sentence(number)}") for number in range(60)])
+    docs = documents(
+        spark, [(number, f"{'you utter turnip ' * (number % 2)}{sentence(number)}") for number in range(60)]
+    )
     rows = [(number, number % 2, [(4, 16)] * (number % 2)) for number in range(60)]
     labels = spark.createDataFrame(rows, "doc_id long, toxic int, spans array<struct<start: int, end: int>>")
     scored = toxicity.score_toxicity(docs.where("doc_id < 2"), toxicity.fit_toxicity(docs, labels))
@@ -72,7 +80,9 @@ def test_given_spans_label_the_words(spark):
 
 def test_the_sample_is_bounded_and_the_same_under_any_partitioning(corpus, model):
     docs, labels = corpus
-    small, again = (toxicity.fit_toxicity(docs.repartition(parts), labels, max_documents=6, max_bytes=2000) for parts in (1, 5))
+    small, again = (
+        toxicity.fit_toxicity(docs.repartition(parts), labels, max_documents=6, max_bytes=2000) for parts in (1, 5)
+    )
     assert len(small.tagger.features) < len(model.tagger.features)
     assert small.tagger.weights.tolist() == again.tagger.weights.tolist()
 
@@ -81,7 +91,9 @@ def test_odd_rows_and_no_rows(spark, model):
     docs = odd_documents(spark)
     kept = toxicity.drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id", "text") == in_order(ODD_ROWS)
-    assert values(toxicity.score_toxicity(docs.where("doc_id <= 3"), model)) == [(number, 0, 0, []) for number in (1, 2, 3)]
+    assert values(
+        toxicity.score_toxicity(docs.where("doc_id <= 3"), model)
+    ) == [(number, 0, 0, []) for number in (1, 2, 3)]
     assert toxicity.score_toxicity(documents(spark, []), model).isEmpty()
 
 
