@@ -67,7 +67,8 @@ def ingest_flow_text(
 
 def store_flow_lines(files: DataFrame, target: str, quarantine: str, prefix: str = FLOW_PREFIX) -> None:
     """Add each line of ``files`` to the typed flow table or the quarantine, unless it is there already."""
-    _store_lines(text_logs.parse_flow_lines(files, prefix), stores.TEXT_FLOW_RECORDS, target, quarantine)
+    lines = text_logs.parse_flow_lines(files, prefix).withColumn("log_kind", F.lit("flow"))
+    _store_lines(lines, stores.TEXT_FLOW_RECORDS, target, quarantine)
 
 
 def ingest_access_logs(

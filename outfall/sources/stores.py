@@ -160,15 +160,11 @@ TEXT_FLOW_RECORDS = Layout(
     derived={"folder_date": lambda: folder_date(folder_of(F.col("object_key")))},
 )
 
-QUARANTINED_LINES = replace(
-    TEXT_FLOW_RECORDS,
-    columns={"object_key": "string", "line_no": "int", "line": "string", "reason": "string", "folder_date": "date"},
-)
+_LOG_LINE = {"object_key": "string", "line_no": "int", "log_kind": "string", "folder_date": "date"}
 
-ACCESS_REQUESTS = replace(
-    TEXT_FLOW_RECORDS,
-    columns={"object_key": "string", "line_no": "int", "log_kind": "string", **REQUEST_COLUMNS, "folder_date": "date"},
-)
+QUARANTINED_LINES = replace(TEXT_FLOW_RECORDS, columns=_LOG_LINE | _typed("string", "line", "reason"))
+
+ACCESS_REQUESTS = replace(TEXT_FLOW_RECORDS, columns=_LOG_LINE | REQUEST_COLUMNS)
 
 LOG_CATALOG = Layout(
     {

@@ -30,9 +30,9 @@ SPIKE = line("2025-01-03 00:00:00", "900", amount="900000", resource="x/spike")
 LINES = [SPIKE, *(line(f"2025-01-0{1 + n % 3} 00:00:00", f"1.{n:03}", resource=f"i-{n}") for n in range(150))]
 
 
-def run_chain(spark, folder):
+def run_chain(spark, folder, retrain=False):
     sources = (table_path(folder / "raw", name) for name in ("billing_line_items", "config_history", "audit_events"))
-    return detection.run_detection_chain(spark, *sources, str(folder), settings=SETTINGS)
+    return detection.run_detection_chain(spark, *sources, str(folder), settings=SETTINGS, retrain=retrain)
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,8 @@ def daily_of(spark, lines):
 
 def test_the_chain_raises_one_event_and_alert_however_often_it_runs(spark, chain):
     run_chain(spark, chain)
+    assert not list(chain.glob("*/version=2"))
+    run_chain(spark, chain, retrain=True)
     events = spark.read.parquet(str(chain / "events"))
     found = values(events, "details.daily_egress_cost_usd", "route", "changes.change_id", "calls.audit_id")
     assert found == [(900.0, "manual_review", [1], [7])]
