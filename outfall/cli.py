@@ -7,7 +7,7 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 
@@ -76,6 +76,7 @@ _PARSERS = {
     date: date.fromisoformat,
     Model: pkgutil.resolve_name,
     dict[str, str]: json.loads,
+    dict[str, float]: json.loads,
 }
 
 
@@ -117,13 +118,13 @@ def _query_list() -> str:
     return "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in named_queries().items())
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable], program: str, purpose: str) -> argparse.ArgumentParser:
     """The parser of all subcommands, with each job's docstring as its help."""
-    parser = argparse.ArgumentParser("outfall", description="Find, explain and respond to cloud egress spending.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    parser = argparse.ArgumentParser(program, description=purpose)
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in commands.items():
         text = inspect.getdoc(function)
-        command = commands.add_parser(
+        command = choices.add_parser(
             name,
             help=text.splitlines()[0],
             description=text,
@@ -136,17 +137,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    commands: Mapping[str, Callable] = COMMANDS,
+    program: str = "outfall",
+    purpose: str = "Find, explain and respond to cloud egress spending.",
+) -> int:
     """Run one subcommand. The exit status is 1 if the policy gate fails a plan, and 2 for unusable input."""
-    parser = build_parser()
+    parser = build_parser(commands, program, purpose)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    function = COMMANDS[options.command]
+    function = commands[options.command]
     try:
         arguments = _arguments(function, options)
-        result = function(build_session(f"outfall {options.command}"), **arguments)
-    except (ValueError, NoInputError) as error:
-        parser.exit(2, f"outfall {options.command}: error: {error}\n")
+        result = function(build_session(f"{program} {options.command}"), **arguments)
+    except (ValueError, NoInputError, FileExistsError) as error:
+        parser.exit(2, f"{program} {options.command}: error: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and options.output:
