@@ -46,9 +46,6 @@ def attach_rows(choices: DataFrame, docs: DataFrame) -> DataFrame:
 
     Operators decide on narrow rows and move the texts once, here. Repeated rows of ``docs`` count as one.
     """
-
-    def address(key: Column) -> Column:
-        return F.struct(doc_id(), key).alias("address")
-
-    rows = docs.select(address(row_key(docs)), F.struct(*_all_columns(docs)).alias("row")).dropDuplicates(["address"])
-    return choices.select("*", address(F.col("row_key"))).join(rows, "address").drop("address")
+    address, number = ["row_number", "row_key"], F.zeroifnull(doc_id()).alias("row_number")
+    rows = docs.select(number, row_key(docs), F.struct(*_all_columns(docs)).alias("row")).dropDuplicates(address)
+    return choices.select("*", number).join(rows, address).drop("row_number")
