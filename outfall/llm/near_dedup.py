@@ -1,13 +1,14 @@
 """Near-duplicate classes from banded DartMinHash signatures, with every link checked on the whole texts.
 
-Equal texts count as one. Texts that share a band are candidates, and are compared in two passes that never list
-the pairs of a bucket:
+Equal texts count as one. Texts that share a band are candidates. The first text of a bucket is its pivot, and all
+buckets with the same pivot form one group, so texts that share many bands still meet only once. Comparisons happen
+in tiles of bounded size, which skip texts that are connected already and return only links that join two classes:
 
-1. Each is compared with its bucket's pivot. That alone joins nearly all of a large group of copies.
-2. Where the rest of a bucket still falls into several classes, those classes are compared with each other.
+1. Each group is cut into blocks, and each block is a tile with the pivot. Most groups are one block and end here,
+   and nearly all of a large group of copies becomes one class.
+2. Where a group of several blocks still falls into several classes, those classes are compared with each other.
 
-Comparisons happen in tiles of bounded size, which return only the links that join two classes. The result is the
-same as if all pairs of every bucket had been compared.
+The result is as if all pairs of every group had been compared, but no pair is ever listed.
 """
 
 from collections.abc import Callable, Iterator
@@ -97,27 +98,22 @@ def _links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     return tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "node long, root long")
 
 
-def _pivot_tiles(followers: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that set each pivot against its followers from all its buckets, a block at a time."""
-    pairs = followers.select(F.col("pivot").alias("group"), "node", "load").distinct()
-    pivots = pairs.groupBy("group").agg(F.ceil(F.sum("load") / block_bytes).alias("blocks"))
-    targets = lookup(pairs, pivots, ["group"], "inner").select("group", "node", F.pmod(F.xxhash64("node"), "blocks"))
-    probes = pivots.select("group", F.col("group").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    is_pivot = F.col("node") == F.col("group")
-    roles = {"probes": F.lit(0), "label": F.col("node"), "probe": is_pivot, "target": ~is_pivot}
-    return probes.union(targets).toDF("group", "node", "targets").withColumns(roles)
+def _block_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """One tile for each block of a group's members, each with the group's pivot."""
+    dealt = lookup(members, groups, ["group"], "inner").select("group", "node", F.pmod(F.xxhash64("node"), "blocks"))
+    pivots = groups.select("group", F.col("group").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    roles = {"targets": F.col("probes"), "label": F.col("node"), "probe": F.lit(True), "target": F.lit(True)}
+    return pivots.union(dealt).toDF("group", "node", "probes").withColumns(roles)
 
 
 def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket's members with different labels.
+    """Tiles that cover every pair of a group's members with different labels.
 
-    If a bucket needs several blocks, its largest class gets the last ones to itself, and those never meet each other.
+    If a group needs several tiles, its largest class gets the last blocks to itself, and those never meet each other.
     """
-    classes = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(
-        F.sum("load").alias("total"), F.max(F.struct("load", "label")).alias("largest")
-    )
-    mixed = lookup(members, buckets.where("total > largest.load"), ["bucket"], "inner")
+    classes = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
+    sizes = F.sum("load").alias("total"), F.max(F.struct("load", "label")).alias("largest")
+    mixed = lookup(members, classes.groupBy("group").agg(*sizes).where("total > largest.load"), ["group"], "inner")
 
     crowded = F.col("total") > 2 * block_bytes
     apart = crowded & (F.col("label") == F.col("largest.label"))
@@ -126,8 +122,8 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     lot = F.xxhash64("node")
     block = F.when(apart, common_blocks + F.pmod(lot, own_blocks)).otherwise(F.pmod(lot, common_blocks))
     partners = F.sequence(F.lit(0), common_blocks + F.when(apart, 0).otherwise(own_blocks) - 1)
-    return mixed.select("bucket", "node", "label", block.alias("block"), F.explode(partners).alias("partner")).select(
-        F.col("bucket").alias("group"),
+    return mixed.select("group", "node", "label", block.alias("block"), F.explode(partners).alias("partner")).select(
+        "group",
         F.least("block", "partner").alias("probes"),
         F.greatest("block", "partner").alias("targets"),
         "node",
@@ -156,18 +152,20 @@ def _classify(docs: DataFrame, key: Column, likeness: Likeness) -> DataFrame:
 
     seats = rows_with_nodes.where("row = node").select("node", "load", F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("seats")).where("seats > 1")
-    followers = materialize(lookup(seats, shared.drop("seats"), ["bucket"], "inner").where("node != pivot"))
+    followers = lookup(seats, shared.drop("seats"), ["bucket"], "inner").where("node != pivot")
+    members = materialize(followers.select(F.col("pivot").alias("group"), "node", "load").distinct())
+    groups = members.groupBy("group").agg(F.ceil(F.sum("load") / likeness.block_bytes).alias("blocks"))
 
     address = F.struct("doc_id", "digest").alias("address")
-    candidates = rows.join(followers.select(F.explode(F.array("node", "pivot")).alias("row")).distinct(), "row")
+    candidates = rows.join(members.select(F.explode(F.array("node", "group")).alias("row")).distinct(), "row")
     wanted = texts.select(address, "text").join(candidates.select(address, F.col("row").alias("node")), "address")
     wanted = materialize(wanted.drop("address").dropDuplicates(["node"]))
 
-    roots = components(_links(_pivot_tiles(followers, likeness.block_bytes), wanted, likeness))
-    further = _links(_remaining_tiles(_with_label(followers, roots), likeness.block_bytes), wanted, likeness)
-    labelled = materialize(
-        _with_label(rows_with_nodes, components(roots.union(further))).select("doc_id", "row_key", "row", "label")
-    )
+    roots = components(_links(_block_tiles(members, groups), wanted, likeness))
+    if (large := groups.where("blocks > 1")).count():
+        unsettled = _with_label(lookup(members, large, ["group"], "left_semi"), roots)
+        roots = components(roots.union(_links(_remaining_tiles(unsettled, likeness.block_bytes), wanted, likeness)))
+    labelled = materialize(_with_label(rows_with_nodes, roots).select("doc_id", "row_key", "row", "label"))
 
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row")
     classes = labelled.groupBy("label").agg(F.min(precedence).alias("first"), F.count("*").alias("class_size"))
