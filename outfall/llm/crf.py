@@ -5,6 +5,7 @@ two tags, that one number is all that a transition matrix can add.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from outfall.llm.segments import Segments, character_offsets
 # A word's features are itself and its beginnings of these lengths, so that inflected forms share what is learned.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _MAX_LOG_ODDS = 30
+_WORDS_AT_A_TIME = 1 << 15
 
 
 def word_features(distinct: pa.Array) -> np.ndarray:
@@ -45,8 +47,7 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return values
 
 
-def forward_backward(scores: np.ndarray, offsets: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
-    """The probability that each word is toxic, and that it and the next word of its document both are."""
+def _marginals(scores: np.ndarray, offsets: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
     odds, ones = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)), np.ones(len(scores))
     linked = np.ones(len(scores) + 1, bool)
     linked[offsets] = False
@@ -57,6 +58,20 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, coupling: float) -
     return 1 / (1 + odds / (forward * backward)), linked[1:-1] * both / (1 + forward[:-1] + backward[1:] + both)
 
 
+def forward_backward(scores: np.ndarray, offsets: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each word is toxic, and that it and the next word of its document both are.
+
+    Whole documents are taken a few at a time, so that the working arrays stay small.
+    """
+    single, pairs = np.zeros((2, len(scores)))
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // _WORDS_AT_A_TIME, prepend=-1))
+    for first, last in pairwise([*firsts, len(offsets) - 1]):
+        if (start := offsets[first]) < (end := offsets[last]):
+            bounds = offsets[first : last + 1] - start
+            single[start:end], pairs[start : end - 1] = _marginals(scores[start:end], bounds, coupling)
+    return single, pairs[:-1]
+
+
 @dataclass(frozen=True)
 class Tagger:
     """The fitted field. ``weights`` has one entry per feature, and a last one of 0 for all unknown features."""

@@ -6,6 +6,7 @@ documents than in clean ones. A document's score is a logistic function of its w
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outfall.llm.arrays import SpanHasher, bytes_of, hash_strings, lists_of, row_sums, slices, spread
+from outfall.llm.arrays import SpanHasher, bytes_of, hash_strings, lists_of, row_sums, slices
 from outfall.llm.crf import Tagger, fit_tagger, word_features
 from outfall.llm.documents import doc_id, whole_text
 from outfall.llm.segments import Segments, words
@@ -72,25 +73,30 @@ class ToxicityModel:
 
 def _is_original(found: Segments) -> np.ndarray:
     """False for a document whose least word trigram is an earlier one's too, as a near copy's nearly always is."""
-    lengths = np.diff(found.offsets)
-    document, place = spread(np.maximum(lengths - 2, 1))
-    starts, least = found.offsets[document] + place, np.full(len(lengths), np.iinfo(np.uint64).max)
-    trigrams = SpanHasher(hash_strings(found.distinct)[found.codes])(starts, starts + np.minimum(lengths, 3)[document])
-    np.minimum.at(least, document, trigrams)
+    hashes, least = hash_strings(found.distinct), []
+    for start, end in pairwise(found.offsets):
+        starts = np.arange(max(end - start - 2, 1))
+        least.append(SpanHasher(hashes[found.codes[start:end]])(starts, starts + min(end - start, 3)).min())
     return ~pd.Index(least).duplicated()
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pairs = np.stack([first, second], axis=1, dtype=np.int32)
+    (keys := pairs.view(np.int64).ravel()).sort()
+    return np.delete(pairs, np.flatnonzero(keys[1:] == keys[:-1]), axis=0).T
+
+
 def cue_words(found: Segments, toxic: np.ndarray) -> np.ndarray:
     """Which of the distinct words mark the ``toxic`` documents.
 
     The search is repeated on the toxic documents that have no cue yet, among which the cues of a rarer language stand
     out. Copies of a document count once, or all its words would pass for cues.
     """
-    hashes = word_features(found.distinct)
+    original, hashes = _is_original(found), word_features(found.distinct)
     column, features = pd.factorize(hashes.ravel())
     column = column.reshape(hashes.shape)
-    document, word = np.divmod(pd.unique(spread(np.diff(found.offsets))[0] << 32 | found.codes), 1 << 32)
-    uses = [np.divmod(pd.unique(document << 32 | kind[word]), 1 << 32) for kind in column.T]
+    document, word = _distinct_pairs(np.arange(len(toxic)).repeat(np.diff(found.offsets)), found.codes)
+    uses = [_distinct_pairs(document, kind[word]) for kind in column.T]
 
     def documents_with(among: np.ndarray) -> np.ndarray:
         return sum(np.bincount(feature[among[user]], minlength=len(features)) for user, feature in uses)
@@ -98,7 +104,7 @@ def cue_words(found: Segments, toxic: np.ndarray) -> np.ndarray:
     def log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
         return sum(count * np.log(np.maximum(count, 1) / max(trials, 1)) for count in (hits, trials - hits))
 
-    original, cues = _is_original(found), np.zeros(len(features), bool)
+    cues = np.zeros(len(features), bool)
     unexplained = toxic & original
     clean = np.count_nonzero(~toxic & original)
     in_clean = documents_with(~toxic & original)
