@@ -6,6 +6,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -27,21 +28,29 @@ def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
     return Vocabulary.from_json(Path(folder, name).read_text(encoding="utf-8"))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """The ``keep`` columns of each row and the ``token_ids`` of its whole text.
 
     The ids are those of the tokenizers library without added special tokens; a special string inside a text becomes
     its id. A null or empty text has no ids, time is linear in the length of a text whatever it holds, repeated rows
     stay repeated, and other columns are ignored.
+
+    ``verify`` decodes the ids again in the same task, and adds ``lossless``: whether that gave the text.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text())
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield batch.select(["kept"]).append_column("token_ids", vocabulary.encode(batch["text"]))
+            ids = vocabulary.encode(batch["text"])
+            verdict = {"lossless": pc.equal(vocabulary.decode(ids), batch["text"])} if verify else {}
+            yield pa.record_batch({"kept": batch["kept"], "token_ids": ids, **verdict})
 
     schema = StructType([rows.schema["kept"], StructField("token_ids", ArrayType(IntegerType()))])
-    return rows.mapInArrow(encode_batches, schema).select("kept.*", "token_ids")
+    if verify:
+        schema.add("lossless", "boolean")
+    return rows.mapInArrow(encode_batches, schema).select("kept.*", *schema.names[1:])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
