@@ -1,15 +1,15 @@
 """From raw documents to token ids: drop toxic documents and copies, mix the sources, and encode.
 
 Every stage takes the documents that the one before kept, and is stored as Parquet in the shared folder. Each stage's
-docstring says what becomes of odd rows. All of them read whole texts, give no rows for no rows, and carry extra
-columns along untouched.
+docstring says what becomes of odd rows. All of them read whole texts and give no rows for no rows, and all but the last
+carry extra columns along untouched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
-from outfall.llm.documents import read_table, whole_text
+from outfall.llm.documents import read_table
 from outfall.llm.queries import TRAINING_MIX, toxicity_model
 from outfall.workspace import new_folder
 
@@ -35,15 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as just ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and whether the ids decode to its text.
+    """Each row as just ``doc_id``, ``source``, ``token_ids``, whether they decode to its text, and ``n_tokens``.
 
     A null text has no ids, and a document that was drawn twice is encoded twice.
     """
-    vocabulary, kept = bpe.load_vocabulary(), ["doc_id", "source", "text_hash"]
-    texts = docs.select("doc_id", "source", whole_text()).withColumn("text_hash", F.xxhash64("text"))
-    decoded = bpe.decode(bpe.encode(texts, vocabulary, kept), vocabulary, [*kept, "token_ids"])
-    n_tokens, lossless = F.size("token_ids").cast("long"), F.xxhash64("text") == F.col("text_hash")
-    return decoded.select("doc_id", "source", "token_ids", n_tokens.alias("n_tokens"), lossless.alias("lossless"))
+    encoded = bpe.encode(docs, bpe.load_vocabulary(), keep=["doc_id", "source"], verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
