@@ -15,9 +15,11 @@ from outfall.llm.arrays import SLICE_BYTES, slices
 from outfall.llm.documents import whole_text
 from outfall.llm.vocabulary import Vocabulary
 
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+
 
 @lru_cache(maxsize=4)
-def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Vocabulary:
+def load_vocabulary(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> Vocabulary:
     """Read a tokenizer file from a local folder, by default the one that ``TOKENIZER_DIR`` names.
 
     Only the machine that submits the job needs the file.
