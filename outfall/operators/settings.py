@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outfall.functions.times import HOUR
+from outfall.operators.temporal import SLICE_SECONDS
 from outfall.workspace import materialize
 
 
@@ -58,23 +58,23 @@ def flat_settings(configuration: Column) -> Column:
 def setting_changes(history: DataFrame) -> DataFrame:
     """One row per change and setting that differs from the resource's previous readable configuration.
 
-    Changes are ordered within each hour of a resource, and only an hour's first and last meet those of other hours,
+    Changes are ordered within slices of time, and only a slice's first and last meet those of other slices,
     so no task receives the whole history of a busy resource.
     """
     flat = history.select(
         "resource_id", "capture_time", "change_id", flat_settings(F.col("configuration")).alias("settings")
     )
-    in_hour = Window.partitionBy("resource_id", "hour").orderBy("capture_time", "change_id")
+    in_slice = Window.partitionBy("resource_id", "slice").orderBy("capture_time", "change_id")
     state = F.struct("change_id", "settings")
     ordered = materialize(
         flat.where("settings IS NOT NULL")
-        .withColumn("hour", F.floor(F.unix_seconds("capture_time") / HOUR))
-        .withColumns({"before": F.lag(state).over(in_hour), "ends_hour": F.lead(F.lit(1)).over(in_hour).isNull()})
+        .withColumn("slice", F.floor(F.unix_seconds("capture_time") / SLICE_SECONDS))
+        .withColumns({"before": F.lag(state).over(in_slice), "ends_slice": F.lead(F.lit(1)).over(in_slice).isNull()})
     )
     in_resource = Window.partitionBy("resource_id").orderBy("capture_time", "change_id")
-    outline = ordered.where("before IS NULL OR ends_hour").withColumn("carried", F.lag(state).over(in_resource))
-    first_of_hour = outline.where("before IS NULL").withColumn("before", F.col("carried")).drop("carried")
-    compared = ordered.unionByName(first_of_hour).where("before IS NOT NULL")
+    outline = ordered.where("before IS NULL OR ends_slice").withColumn("carried", F.lag(state).over(in_resource))
+    first_of_slice = outline.where("before IS NULL").withColumn("before", F.col("carried")).drop("carried")
+    compared = ordered.unionByName(first_of_slice).where("before IS NOT NULL")
 
     pairs = F.map_zip_with(
         "before.settings", "settings", lambda _, old, new: F.struct(old.alias("old_value"), new.alias("new_value"))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outfall.functions.text import has_text
-from outfall.functions.times import HOUR, MICROS
+from outfall.functions.times import MICROS
 from outfall.operators.joins import first_per_group, lookup
 
-SLICE_SECONDS = HOUR
+# Short enough to split a burst, and long enough that a year of one key's slices is a small table.
+SLICE_SECONDS = 60
 
 # How many cells of one width make a cell of the next.
 _CHILDREN = 20
