@@ -62,16 +62,24 @@ def _index_block(batch: pa.RecordBatch, specials: list[str], buckets: int) -> pa
     )
 
 
-def _count_bucket(uses: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    """Answer every block's list of one bucket's pre-tokens with the list of their piece counts."""
-    listed = pc.split_pattern(uses["pre_tokens"].combine_chunks(), bytes([_SEPARATOR]))
-    coded = listed.flatten().dictionary_encode()
-    distinct = pa.record_batch({"pre_token": coded.dictionary.cast(pa.string())})
-    counts = [
-        vocabulary.encode_pre_tokens(part["pre_token"]).value_lengths() for part in slices([distinct], "pre_token")
-    ]
-    pieces = lists_of(pa.concat_arrays(counts).take(coded.indices), listed.offsets.to_numpy())
-    return uses.select(["block", "bucket"]).append_column("pieces", pieces)
+def _count_pieces(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Answer each block's list of a bucket's pre-tokens with the list of their piece counts.
+
+    The lists come sorted by bucket, and only the distinct pre-tokens of the current bucket are remembered.
+    """
+    known, counts, current = pa.array([], pa.binary()), np.empty(0, np.int32), None
+    for batch in slices(batches, "pre_tokens"):
+        listed, buckets = pc.split_pattern(batch["pre_tokens"], bytes([_SEPARATOR])), batch["bucket"].to_numpy()
+        coded, offsets = pa.concat_arrays([known, listed.flatten()]).dictionary_encode(), listed.offsets.to_numpy()
+        fresh, places = coded.dictionary[len(known) :].cast(pa.string()), coded.indices[len(known) :].to_numpy()
+        counts = np.append(counts, vocabulary.encode_pre_tokens(fresh).value_lengths())
+        yield batch.select(["block", "bucket"]).append_column("pieces", lists_of(counts[places], offsets))
+
+        known = coded.dictionary
+        if buckets[-1] != current:
+            current = buckets[-1]
+            of_current = np.unique(places[offsets[buckets.searchsorted(current)] :])
+            known, counts = known.take(of_current), counts[of_current]
 
 
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +95,8 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, buckets_per_partition: int = 4) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, where ``n_tokens`` is the length of its BPE encoding.
 
-    A task holds one bucket of pre-tokens at a time. There are ``buckets_per_partition`` for each shuffle partition
-    or each input partition, whichever are more, so that their size does not grow with the corpus.
+    A task holds the distinct pre-tokens of one bucket at a time. There are ``buckets_per_partition`` for each shuffle
+    partition or each input partition, whichever are more, so that their size does not grow with the corpus.
 
     Null and empty texts count 0, a very long text is a block of its own, rows with null or repeated ids are counted
     like any other, and other columns are ignored.
@@ -102,8 +110,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, buckets_per_partition:
     blocks = materialize(texts.mapInArrow(index_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
     counted = (
         blocks.select("block", F.inline("buckets"))
-        .groupBy("bucket")
-        .applyInArrow(lambda uses: _count_bucket(uses, vocabulary), "block long, bucket int, pieces array<int>")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(lambda batches: _count_pieces(batches, vocabulary), "block long, bucket int, pieces array<int>")
         .groupBy("block")
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("bucket", "pieces")))["pieces"]).alias("pieces"))
     )

@@ -101,3 +101,10 @@ def test_the_named_queries_equal_the_library(spark, small_dir, library_ids):
     assert values(queries.document_token_counts(spark, small_dir)) == [
         (number, len(text.encode()), len(ids), len(ids) > 512) for number, text, ids in rows
     ]
+
+
+def test_counts_hold_when_a_bucket_spans_batches(spark, vocabulary, library_ids):
+    session, rows = spark.newSession(), [(seed, prose(seed, 80, "abc")) for seed in range(30)]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    counted = token_counts.count_tokens(documents(session, rows), vocabulary, buckets_per_partition=1)
+    assert values(counted, "doc_id", "n_tokens") == [(number, len(library_ids(text))) for number, text in rows]
