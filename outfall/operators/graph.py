@@ -7,7 +7,7 @@ from outfall.operators.joins import BROADCAST_ROWS, lookup
 from outfall.workspace import materialize
 
 # After this many steps a search counts as deep: its findings are merged, and its remaining edges shortened.
-_STEPS_PER_MERGE = 6
+_STEPS_PER_MERGE = 12
 _DOUBLINGS_PER_MERGE = 6
 
 

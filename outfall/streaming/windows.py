@@ -71,25 +71,29 @@ def start_hourly_windows(
     def store(rows: DataFrame, batch: BatchId) -> None:
         session, rows = rows.sparkSession, materialize(rows)
         closed, late = (rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("closed", "late"))
-        watermark = _watermark(rows, f"{checkpoint}/watermark", batch, lateness_seconds)
-        refused = egress_flows(_behind_watermark(rows, closed, watermark).where(on_time))
-        stores.LATE_FLOW_RECORDS.at(session, late_records).append(late.unionByName(refused), batch)
-        # An hour closes in one batch, so writing its partition again after a stop changes nothing.
-        closed = closed.withColumns(dict.fromkeys(MISSED_MEASURES, F.lit(None)))
-        stores.WINDOWED_FLOWS.at(session, target).write(with_processing_time(closed))
+        found = rows.selectExpr(
+            "count(closed) closed", "count(late) late", "min(start_epoch) earliest", "max(start_epoch) latest"
+        ).first()
+        watermark = _watermark(session, f"{checkpoint}/watermark", batch, (found.latest or 0) - lateness_seconds)
+        if out_of_order := found.earliest is not None and found.earliest // HOUR < watermark // HOUR:
+            late = late.unionByName(egress_flows(_behind_watermark(rows, closed, watermark).where(on_time)))
+        if found.late or out_of_order:
+            stores.LATE_FLOW_RECORDS.at(session, late_records).append(late, batch)
+        if found.closed:
+            # An hour closes in one batch, so writing its partition again after a stop changes nothing.
+            closed = closed.withColumns(dict.fromkeys(MISSED_MEASURES, F.lit(None)))
+            stores.WINDOWED_FLOWS.at(session, target).write(with_processing_time(closed))
 
     return for_each_batch(outputs, store, checkpoint, interval)
 
 
-def _watermark(arrivals: DataFrame, folder: str, batch: BatchId, lateness_seconds: int) -> int:
+def _watermark(spark: SparkSession, folder: str, batch: BatchId, reached: int) -> int:
     """The epoch second at which the watermark stands for this batch. Spark does not tell its handlers.
 
-    Each batch leaves the value for the next one, in two files that take turns so that a repeated batch finds its own.
+    A batch leaves what it ``reached`` for the next, in two files that take turns so that a repeated one finds its own.
     """
-    spark = arrivals.sparkSession
     current = files.read_json(spark, f"{folder}/{batch.number % 2}.json")["second"] if batch.number else 0
-    following = max(current, (arrivals.agg(F.max("start_epoch")).first()[0] or 0) - lateness_seconds)
-    files.write_json(spark, f"{folder}/{(batch.number + 1) % 2}.json", {"second": following})
+    files.write_json(spark, f"{folder}/{(batch.number + 1) % 2}.json", {"second": max(current, reached)})
     return current
 
 
