@@ -1,5 +1,4 @@
 import os
-import sys
 
 import pytest
 
@@ -15,8 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Hadoop's local file system starts a process for every file that it makes. This starts them faster.
-            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
