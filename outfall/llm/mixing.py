@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outfall.llm.documents import attach_rows, doc_id, row_key
+from outfall.llm.documents import attach_rows, doc_id, row_key, task_count
 from outfall.workspace import materialize
 
 # Gives the weight of a source from its name and its place among the sources, counted from 0.
@@ -233,4 +233,6 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     draws = _draw(docs, row_key(docs), recipe).where(F.col("shard").isNotNull())
     turn = F.xxhash64("lot", "number", "repeat").alias("turn")
     mixed = attach_rows(draws.select("doc_id", "row_key", "shard", "repeat", turn), docs)
-    return mixed.repartition("shard").sortWithinPartitions("shard", "turn").select("shard", "repeat", "row")
+    tasks = task_count(docs)
+    dealt = mixed.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "turn").select("shard", "repeat", "row")
