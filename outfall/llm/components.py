@@ -22,7 +22,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def components(links: DataFrame) -> DataFrame:
     """From links, as two columns of numbers: each ``node`` but the least of its component, with that least as ``root``.
 
-    The rounds grow with the logarithm of a component's size. Each is made of minima and joins, so no task gathers
+    The passes grow with the logarithm of a component's size. Each is made of minima and joins, so no task gathers
     the neighbours of a node.
     """
 
