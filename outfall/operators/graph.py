@@ -19,7 +19,7 @@ def _shorten(edges: DataFrame, reached: DataFrame, settled_hops: int, longest_pa
     """Drop the edges into settled nodes, and let the others skip along chains.
 
     Every path to an unreached node with one way in comes through that edge, so the edges out of the node may as well
-    start where that edge does. Each round of this doubles their length.
+    start where that edge does. Each pass of this doubles their length.
     """
     settled = reached.where(F.col("hops") <= settled_hops).select(F.col("node").alias("neighbour"))
     edges = materialize(edges.join(settled, "neighbour", "left_anti"))

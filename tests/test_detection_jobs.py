@@ -194,3 +194,8 @@ def test_streamed_scores_equal_batch_scores_despite_a_repeated_batch(spark, chai
     run()
     assert_same_rows(stores.SCORES.at(spark, scores).read(), batch)
     assert values(spark.read.parquet(events), "resource_id") == ["x/spike"]
+
+
+def test_the_feature_job_takes_its_limit_on_categories(spark, chain, tmp_path):
+    with pytest.raises(ValueError, match="More than 3 categories"):
+        training.build_features(spark, str(chain / "daily_costs"), str(tmp_path), max_categories=3)
