@@ -2,11 +2,11 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outfall.functions.amounts import total
@@ -49,8 +49,9 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, rows: DataFrame, max_categories: int = MAX_CATEGORIES) -> "Preprocessor":
-        """Learn the scaling and the categories of feature rows, which are read three times."""
-        return cls(fit_scaler(rows), fit_vocabulary(rows, max_categories))
+        """Learn the scaling and the categories of feature rows, which are read twice."""
+        summaries = summarize_columns(rows, max_categories)
+        return cls(fit_scaler(rows, summaries), fit_vocabulary(summaries))
 
     @property
     def width(self) -> int:
@@ -106,21 +107,49 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(POSITION_COLUMNS)).parquet(path)
 
 
-def fit_scaler(rows: DataFrame) -> dict[str, tuple[float, float]]:
+def summarize_columns(rows: DataFrame, max_categories: int = MAX_CATEGORIES) -> list[Row]:
+    """In one pass, a row for each scaled column and for each ``category`` of each categorical one, by ``name``.
+
+    The row of a scaled column has the ``size``, ``total``, ``least`` and ``greatest`` of its amounts. Too many
+    categories for a dense vector are an error, never a cut.
+    """
+
+    def entry(name: str, category: Column, amount: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), category.alias("category"), amount.alias("amount"))
+
+    amounts = [entry(name, F.lit(None), F.col(name)) for name in SCALED_COLUMNS]
+    categories = [entry(name, _category(name), F.lit(None)) for name in CATEGORY_TYPES]
+    max_rows = len(amounts) + max_categories
+    summaries = (
+        rows.select(F.inline(F.array(*amounts, *categories)))
+        .groupBy("name", "category")
+        .agg(
+            F.count("amount").alias("size"),
+            total("amount").alias("total"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("greatest"),
+        )
+        .take(max_rows + 1)
+    )
+    if len(summaries) > max_rows:
+        raise ValueError(f"More than {max_categories} categories in {', '.join(CATEGORY_TYPES)}")
+    return summaries
+
+
+def fit_scaler(rows: DataFrame, summaries: Sequence[Row]) -> dict[str, tuple[float, float]]:
     """The mean and population standard deviation of each scaled column; a constant column has scale 1.
 
     Sums of doubles depend on row order, and a last-digit change here would change every tree. So both
     moments are summed in fixed point, the squares in units of the column's range so that they always fit.
     """
-    summaries = [F.struct(F.count(name), total(name), F.min(name), F.max(name)) for name in SCALED_COLUMNS]
-    scaling, mean_squares = {}, {}
-    for name, (count, column_sum, least, greatest) in zip(SCALED_COLUMNS, rows.agg(*summaries).first(), strict=True):
-        if least == greatest:
-            scaling[name] = (least or 0.0, 1.0)
+    scaling, mean_squares = dict.fromkeys(SCALED_COLUMNS, (0.0, 1.0)), {}
+    for column in (summary for summary in summaries if summary.name in SCALED_COLUMNS):
+        if column.least == column.greatest:
+            scaling[column.name] = (column.least or 0.0, 1.0)
         else:
-            mean, spread = scaling[name] = (column_sum / count, greatest - least)
-            steps = (((F.col(name) - mean) / spread) ** 2 * _FIXED_POINT).cast("long")
-            mean_squares[name] = F.sum(steps.cast("decimal(28)")).cast("double") / _FIXED_POINT / count
+            mean, spread = scaling[column.name] = (column.total / column.size, column.greatest - column.least)
+            steps = (((F.col(column.name) - mean) / spread) ** 2 * _FIXED_POINT).cast("long")
+            mean_squares[column.name] = F.sum(steps.cast("decimal(28)")).cast("double") / _FIXED_POINT / column.size
     if mean_squares:
         for name, mean_square in zip(mean_squares, rows.agg(*mean_squares.values()).first(), strict=True):
             mean, spread = scaling[name]
@@ -128,14 +157,10 @@ def fit_scaler(rows: DataFrame) -> dict[str, tuple[float, float]]:
     return scaling
 
 
-def fit_vocabulary(rows: DataFrame, max_categories: int = MAX_CATEGORIES) -> dict[str, tuple[str | None, ...]]:
-    """The ordered values of each categorical column. Too many for a dense vector is an error, never a cut."""
-    pairs = [F.struct(F.lit(name).alias("name"), _category(name).alias("value")) for name in CATEGORY_TYPES]
-    found = rows.select(F.inline(F.array(*pairs))).distinct().take(max_categories + 1)
-    if len(found) > max_categories:
-        raise ValueError(f"More than {max_categories} categories in {', '.join(CATEGORY_TYPES)}")
+def fit_vocabulary(summaries: Sequence[Row]) -> dict[str, tuple[str | None, ...]]:
+    """The values of each categorical column, ascending in the column's own type, with null last."""
     vocabulary = {}
     for name, native in CATEGORY_TYPES.items():
-        values = {value for column, value in found if column == name}
+        values = {summary.category for summary in summaries if summary.name == name}
         vocabulary[name] = (*sorted(values - {None}, key=native), *(values & {None}))
     return vocabulary

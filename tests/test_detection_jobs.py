@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from outfall.jobs import detection, response, training
 from outfall.jobs.aggregation import with_processing_time
-from outfall.operators import preprocessing
 from outfall.operators.billing import daily_egress_costs
 from outfall.operators.detection import CostModel, detect_anomalies, run_summary
 from outfall.operators.forest import ForestSettings
@@ -114,7 +113,16 @@ def test_new_days_extend_the_feature_table_without_refitting(spark, tmp_path):
 
 def test_too_many_categories_are_an_error_and_never_cut(spark):
     with pytest.raises(ValueError, match="More than 5 categories"):
-        preprocessing.fit_vocabulary(daily_of(spark, LINES), max_categories=5)
+        Preprocessor.fit(daily_of(spark, LINES), max_categories=5)
+    assert Preprocessor.fit(daily_of(spark, [line()]), max_categories=5).width == 7
+
+
+def test_a_preprocessor_of_no_rows_or_of_constant_ones_has_scale_one(spark):
+    rows = daily_of(spark, [line(cost="3"), line(cost="3", resource="i-2")])
+    assert Preprocessor.fit(rows).scaling["daily_egress_cost_usd"] == (3, 1)
+    unfitted = Preprocessor.fit(rows.limit(0))
+    assert list(unfitted.scaling.values()) == [(0, 1), (0, 1)]
+    assert not any(unfitted.categories.values())
 
 
 def test_jobs_without_usable_input_fail_clearly(spark, tmp_path):

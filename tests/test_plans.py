@@ -79,14 +79,27 @@ def test_the_context_text_reads_each_table_once(spark, small_dir):
     assert plan.count("FileScan parquet") == 4 and plan.count("- Exchange") <= 20
 
 
+@pytest.mark.parametrize(
+    ("name", "max_jobs"),
+    [("cost_feature_matrix", 16), ("cost_anomaly_scores", 29), ("analysis_prompts", 40), ("refresh_daily_costs", 36)],
+)
+def test_the_costly_queries_take_few_jobs(spark, small_dir, name, max_jobs):
+    cluster, group = spark.sparkContext, f"jobs of {name}"
+    cluster.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        QUERIES[name](spark, small_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        cluster.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(cluster.statusTracker().getJobIdsForGroup(group)) <= max_jobs
+
+
 def test_a_date_range_reads_only_its_partitions(spark, tmp_path):
     for day in ("2025-01-06", "2025-01-07"):
         write_file(tmp_path / f"usage_date={day}" / "part.parquet", "billing_line_items", [line(f"{day} 00:00:00")])
     with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         lines = read_billing(spark, str(tmp_path), dates=DateRange(date(2025, 1, 7)))
-        assert re.search(
-            r"PartitionFilters: \[[^\]]*usage_date#\d+ >= 2025-01-07", final_plan(lines)
-        ) and lines.count() == 1
+        assert re.search(r"PartitionFilters: \[[^\]]*usage_date#\d+ >= 2025-01-07", final_plan(lines))
+        assert lines.count() == 1
 
 
 def test_text_lines_are_split_once_whatever_filters_follow(spark, small_dir):
@@ -129,9 +142,8 @@ class TestAKeyWithAThirdOfAllRowsIsSplit:
         )
 
     def test_when_events_find_their_changes(self, spark, rows, small_dir):
-        assert "skew=true" in final_plan(
-            context.recent_config_changes(rows, load_table(spark, small_dir, "config_history"))
-        )
+        history = load_table(spark, small_dir, "config_history")
+        assert "skew=true" in final_plan(context.recent_config_changes(rows, history))
 
     def test_when_a_history_is_searched(self, spark, rows):
         history = rows.selectExpr(
@@ -145,9 +157,8 @@ class TestAKeyWithAThirdOfAllRowsIsSplit:
 
     def test_when_requests_find_their_group(self, spark, rows, small_dir):
         requests = rows.withColumn("action", F.lit(remediation.CLOSE_GROUP))
-        assert "skew=true" in final_plan(
-            remediation.remediation_plan(requests, load_table(spark, small_dir, "security_groups"))
-        )
+        groups = load_table(spark, small_dir, "security_groups")
+        assert "skew=true" in final_plan(remediation.remediation_plan(requests, groups))
 
     def test_when_rows_find_their_regions_total(self, rows):
         daily = rows.selectExpr(
