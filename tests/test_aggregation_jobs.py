@@ -41,9 +41,8 @@ def test_hourly_flows_are_stamped_partitioned_and_ordered(spark, tmp_path):
     for _ in range(2):
         table = aggregation.build_hourly_flows(spark, source, str(tmp_path / "hourly"), RUN_TIME)
     assert values(table.read(), "processing_timestamp") == [RUN_TIME] * 3
-    assert stored_order(
-        tmp_path / "hourly/year=2025/month=2/day=1/hour=10", "total_egress_bytes"
-    ) == [(10,), (20,), (30,)]
+    hour = tmp_path / "hourly/year=2025/month=2/day=1/hour=10"
+    assert stored_order(hour, "total_egress_bytes") == [(10,), (20,), (30,)]
 
 
 def test_unreadable_billing_lines_are_kept_unchanged_with_their_reasons(spark, tmp_path):

@@ -156,6 +156,5 @@ def test_the_explained_spikes_are_the_flagged_rows(spark, data_dir, scores):
         spikes.select(*KEYS, "anomaly_score"), scores.where("is_anomaly = 1").select(*KEYS, "anomaly_score")
     )
     for row in spikes.collect():
-        assert row.route == "analyze" and row.account_id and row.prompt.endswith(
-            f"{row.context_text}\n{row.snippet_text}"
-        )
+        assert row.route == "analyze" and row.account_id
+        assert row.prompt.endswith(f"{row.context_text}\n{row.snippet_text}")

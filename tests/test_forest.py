@@ -63,9 +63,8 @@ def test_samples_are_uniform_independent_and_without_replacement(spark):
     assert Counter(tree for tree, _ in drawn) == dict.fromkeys(range(400), 256)
     # How often a row is drawn is binomial only if the trees draw uniformly and independently.
     chance = 256 / size
-    assert np.bincount([row for _, row in drawn], minlength=size).var() == pytest.approx(
-        400 * chance * (1 - chance), rel=0.1
-    )
+    times_drawn = np.bincount([row for _, row in drawn], minlength=size)
+    assert times_drawn.var() == pytest.approx(400 * chance * (1 - chance), rel=0.1)
 
 
 def test_identical_rows_are_no_anomalies(spark):

@@ -42,9 +42,8 @@ def test_amounts_of_any_size_add_up(spark):
     rows = spark.createDataFrame(
         [(case, text) for case, (texts, _) in enumerate(cases) for text in texts], "case int, cost string"
     )
-    assert sorted(
-        rows.groupBy("case").agg(amounts.total("cost")).collect()
-    ) == [(case, total) for case, (_, total) in enumerate(cases)]
+    totals = rows.groupBy("case").agg(amounts.total("cost"))
+    assert sorted(totals.collect()) == [(case, total) for case, (_, total) in enumerate(cases)]
 
 
 def test_totals_carry_no_binary_error(spark):
@@ -139,6 +138,5 @@ def test_json_values_keep_their_types(spark):
     expected |= dict.fromkeys(nothing, (None, None, None))
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     typed = (read(F.col("document"), "$.a") for read in (documents.text_at, documents.number_at, documents.boolean_at))
-    assert dict(
-        documents.with_document(texts, "document", F.col("text")).select("text", F.struct(*typed)).collect()
-    ) == expected
+    parsed = documents.with_document(texts, "document", F.col("text"))
+    assert dict(parsed.select("text", F.struct(*typed)).collect()) == expected

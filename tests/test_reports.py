@@ -58,9 +58,8 @@ def test_box_plot(spark):
 
 def test_equal_spenders_rank_by_id(spark):
     lines = [line(cost=cost, resource=name) for name, cost in [("c", "0.3"), ("b", "0.1"), ("b", "0.2"), ("a", "0.3")]]
-    assert values(
-        cost_reports.top_spenders(daily_of(spark, lines), k=2), "place", "resource_id"
-    ) == [(1, "a"), (2, "b")]
+    top = cost_reports.top_spenders(daily_of(spark, lines), k=2)
+    assert values(top, "place", "resource_id") == [(1, "a"), (2, "b")]
 
 
 def test_a_breakdown_of_nothing_still_has_a_total(spark):

@@ -300,6 +300,5 @@ def test_undeclared_columns_tell_records_apart_and_two_sources_share_their_talli
         deduplication.start_flow_deduplication(
             spark, *place(name, "kept", "tallies", f"{name} progress")
         ).awaitTermination()
-    assert values(
-        deduplication.redelivery_report(spark, *place("kept", "tallies")), "delivered_count", "kept_count"
-    ) == [(4, 2)]
+    report = deduplication.redelivery_report(spark, *place("kept", "tallies"))
+    assert values(report, "delivered_count", "kept_count") == [(4, 2)]
