@@ -172,19 +172,16 @@ def deal_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
-    """One row for each time that a row is drawn, with its ``shard``; one with a null shard if it never is."""
-    text, source = F.col("text").cast("string"), F.col("source").cast("string")
-    sizes = materialize(
-        docs.select(doc_id(), key.alias("row_key"), source.alias("source"), word_count(text).alias("size"))
-    )
-    targets = materialize(source_targets(sizes, recipe))
+def _place_in_streams(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each row with its source's targets and ``middle``, the place of its middle word in that source's stream.
 
-    # A source of n documents is ordered in about sqrt(n) stretches of as many, so no window sees a whole source.
+    A source of n documents is ordered in about sqrt(n) stretches of as many, so no window sees a whole source. A row
+    is named by its source's ``place``, its ``stretch`` and its ``number`` within that.
+    """
     named = F.broadcast(targets.withColumnRenamed("source", "name"))
     ordered = (
         sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("lot", F.xxhash64(F.lit(recipe.seed), "doc_id", "size"))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "size"))
         .withColumn("stretch", F.pmod("lot", F.ceil(F.sqrt("documents"))))
     )
     stretches = ordered.groupBy("place", "stretch").agg(F.sum("size").alias("words"))
@@ -192,17 +189,31 @@ def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
         "place", "stretch", _before("words", Window.partitionBy("place").orderBy("stretch")).alias("start")
     )
     within = Window.partitionBy("place", "stretch").orderBy("lot", "doc_id", "size", "row_key")
-    placed = ordered.join(starts, ["place", "stretch"]).withColumns(
+    return ordered.join(starts, ["place", "stretch"]).withColumns(
         {"middle": F.col("start") + _before("size", within) + F.col("size") / 2, "number": F.row_number().over(within)}
     )
 
-    # A document is drawn whole each time that its middle word comes up before the target, into that word's block.
+
+def _with_blocks(placed: DataFrame, block_words: int) -> DataFrame:
+    """A row for each ``repeat`` at which a document's middle word comes up before the target, with its ``block``.
+
+    A document that never comes up keeps one row, in a negative block that varies so that these make no hot key.
+    """
     passes = F.ceil(F.try_divide(F.col("target") - F.col("middle"), "source_size"))
     repeats = F.when((F.col("size") > 0) & (passes > 0), F.sequence(F.lit(0), passes.cast("int") - 1))
-    block = F.floor((F.col("repeat") * F.col("source_size") + F.col("middle")) / recipe.block_words)
-    draws = placed.withColumn("repeat", F.explode_outer(repeats)).withColumn(
-        "block", F.coalesce(block, -1 - F.col("stretch"))
+    block = F.floor((F.col("repeat") * F.col("source_size") + F.col("middle")) / block_words)
+    repeated = placed.withColumn("repeat", F.explode_outer(repeats))
+    return repeated.withColumn("block", F.coalesce(block, -1 - F.col("stretch")))
+
+
+def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
+    """One row for each time that a row is drawn, with its ``shard``; one with a null shard if it never is."""
+    text, source = F.col("text").cast("string"), F.col("source").cast("string")
+    sizes = materialize(
+        docs.select(doc_id(), key.alias("row_key"), source.alias("source"), word_count(text).alias("size"))
     )
+    targets = materialize(source_targets(sizes, recipe))
+    draws = _with_blocks(_place_in_streams(sizes, targets, recipe.seed), recipe.block_words)
     return draws.join(deal_blocks(targets, recipe), ["place", "block"], "left")
 
 

@@ -52,6 +52,7 @@ class Likeness:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its ``buckets``, the hashes of its signature's bands."""
     for run in slices(batches, "text"):
         for start in range(0, len(run), _TEXTS_PER_SKETCH):
             batch = run.slice(start, _TEXTS_PER_SKETCH)
@@ -94,6 +95,7 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
 
 
 def _links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Bring the texts to their ``seats`` in the tiles, and return the links that the tiles find."""
     tiles = seats.join(texts, "node").groupBy("group", "probes", "targets")
     return tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "node long, root long")
 
@@ -134,45 +136,72 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _with_label(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``label``: the root of the node's class, or the node itself if nothing lower is linked to it."""
     return nodes.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
-def _classify(docs: DataFrame, key: Column, likeness: Likeness) -> DataFrame:
-    texts = docs.select(doc_id(), key.alias("row_key"), whole_text()).withColumns(
-        {
-            "digest": F.substring(F.unhex(F.sha2("text", 256)), 1, 16),
-            "load": F.octet_length("text").cast("long") + _SEAT_BYTES,
-        }
-    )
-    sketched = "doc_id long, row_key long, digest binary, load long, buckets array<long>"
-    rows = texts.mapInArrow(lambda batches: _sketch(batches, likeness), sketched)
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    originals = rows.groupBy("digest").agg(F.min("row").alias("node"))
-    rows_with_nodes = lookup(rows, originals, ["digest"], "inner")
+def _sketched_rows(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every row without its text, but with its ``buckets`` and a number ``row`` that stays the same on retries."""
+    schema = "doc_id long, row_key long, digest binary, load long, buckets array<long>"
+    rows = texts.mapInArrow(lambda batches: _sketch(batches, likeness), schema)
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _with_node(rows: DataFrame) -> DataFrame:
+    """Add ``node``, the first row with the same text, which stands for all of them."""
+    return lookup(rows, rows.groupBy("digest").agg(F.min("row").alias("node")), ["digest"], "inner")
 
-    seats = rows_with_nodes.where("row = node").select("node", "load", F.explode("buckets").alias("bucket"))
+
+def _group_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with every pivot that it shares a bucket with, as ``group``."""
+    seats = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("seats")).where("seats > 1")
     followers = lookup(seats, shared.drop("seats"), ["bucket"], "inner").where("node != pivot")
-    members = materialize(followers.select(F.col("pivot").alias("group"), "node", "load").distinct())
-    groups = members.groupBy("group").agg(F.ceil(F.sum("load") / likeness.block_bytes).alias("blocks"))
+    return materialize(followers.select(F.col("pivot").alias("group"), "node", "load").distinct())
+
 
+def _candidate_texts(texts: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that is a member or a pivot."""
     address = F.struct("doc_id", "digest").alias("address")
     candidates = rows.join(members.select(F.explode(F.array("node", "group")).alias("row")).distinct(), "row")
     wanted = texts.select(address, "text").join(candidates.select(address, F.col("row").alias("node")), "address")
-    wanted = materialize(wanted.drop("address").dropDuplicates(["node"]))
+    return materialize(wanted.drop("address").dropDuplicates(["node"]))
 
-    roots = components(_links(_block_tiles(members, groups), wanted, likeness))
-    if (large := groups.where("blocks > 1")).count():
-        unsettled = _with_label(lookup(members, large, ["group"], "left_semi"), roots)
-        roots = components(roots.union(_links(_remaining_tiles(unsettled, likeness.block_bytes), wanted, likeness)))
-    labelled = materialize(_with_label(rows_with_nodes, roots).select("doc_id", "row_key", "row", "label"))
 
+def _class_roots(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the texts within each group, and give each linked ``node`` the ``root`` of its class."""
+    groups = members.groupBy("group").agg(F.ceil(F.sum("load") / likeness.block_bytes).alias("blocks"))
+    roots = components(_links(_block_tiles(members, groups), texts, likeness))
+    large = groups.where("blocks > 1")
+    if not large.count():
+        return roots
+    unsettled = _with_label(lookup(members, large, ["group"], "left_semi"), roots)
+    return components(roots.union(_links(_remaining_tiles(unsettled, likeness.block_bytes), texts, likeness)))
+
+
+def _name_classes(labelled: DataFrame) -> DataFrame:
+    """Name each class after its first row, which is the one that is kept."""
+    labelled = materialize(labelled.select("doc_id", "row_key", "row", "label"))
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row")
     classes = labelled.groupBy("label").agg(F.min(precedence).alias("first"), F.count("*").alias("class_size"))
     verdict = F.col("first.doc_id").alias("class_id"), "class_size", F.expr("row = first.row").alias("kept")
     return lookup(labelled, classes, ["label"], "inner").select("doc_id", "row_key", *verdict)
 
 
+def _classify(docs: DataFrame, key: Column, likeness: Likeness) -> DataFrame:
+    texts = docs.select(doc_id(), key.alias("row_key"), whole_text()).withColumns(
+        {
+            "digest": F.substring(F.unhex(F.sha2("text", 256)), 1, 16),
+            "load": F.octet_length("text").cast("long") + _SEAT_BYTES,
+        }
+    )
+    sketched = _sketched_rows(texts, likeness)
+    rows = _with_node(sketched)
+    members = _group_members(rows.where("row = node"))
+    roots = _class_roots(members, _candidate_texts(texts, sketched, members), likeness)
+    return _name_classes(_with_label(rows, roots))
+
+
 def near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For every row: ``doc_id``, ``class_id``, ``class_size`` and whether it is ``kept``.
 

@@ -23,9 +23,8 @@ def test_estimated_shares_have_the_highest_likelihood():
     shares, fit = languages.estimate_shares(likelihoods, np.array([0, 200]), np.ones((1, 2), bool))
     grid = np.linspace(0.001, 0.999, 999)
     fits = np.log(likelihoods @ np.stack([grid, 1 - grid])).sum(axis=0)
-    assert shares[0, 0] == pytest.approx(
-        grid[fits.argmax()], abs=0.002
-    ) and fit[0] == pytest.approx(fits.max(), abs=0.01)
+    assert shares[0, 0] == pytest.approx(grid[fits.argmax()], abs=0.002)
+    assert fit[0] == pytest.approx(fits.max(), abs=0.01)
 
 
 def test_mixed_documents_get_their_languages_and_shares(spark, model):
@@ -47,9 +46,8 @@ def test_the_penalty_decides_whether_a_short_quotation_counts(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert values(
-        languages.identify_languages(docs, languages.fit_languages(docs)), "lang_pred", "score"
-    ) == [("a", 0.5)] * 2
+    tied = languages.identify_languages(docs, languages.fit_languages(docs))
+    assert values(tied, "lang_pred", "score") == [("a", 0.5)] * 2
     with pytest.raises(ValueError, match="max_languages"):
         languages.fit_languages(docs, max_languages=1)
 
@@ -57,16 +55,14 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_odd_rows_and_no_rows(spark, model):
     found = languages.identify_languages(odd_documents(spark), model).collect()
     assert len(found) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in found)
-    assert sorted(
-        row for row in found if row.lang_pred not in LETTERS
-    ) == [(number, "und", 0, []) for number in (1, 2, 3)]
+    undetermined = sorted(row for row in found if row.lang_pred not in LETTERS)
+    assert undetermined == [(number, "und", 0, []) for number in (1, 2, 3)]
     assert values(languages.identify_languages(documents(spark, [(1, "12 + 3!")]), model), "lang_pred") == ["und"]
 
     nothing = documents(spark, [])
     assert languages.identify_languages(nothing, model).isEmpty()
-    assert values(
-        languages.identify_languages(documents(spark, [(1, "words")]), languages.fit_languages(nothing)), "lang_pred"
-    ) == ["und"]
+    untaught = languages.fit_languages(nothing)
+    assert values(languages.identify_languages(documents(spark, [(1, "words")]), untaught), "lang_pred") == ["und"]
 
 
 def test_the_named_query_is_accurate_on_held_out_documents(spark, medium_dir):

@@ -94,9 +94,8 @@ def test_named_weights_can_leave_sources_out_and_ask_for_too_much(spark):
 def test_odd_rows_no_words_and_no_rows(spark):
     docs, twice = odd_documents(spark), replace(queries.TRAINING_MIX, total=2)
     sizes = [(number, len((text or "").split())) for number, text in ODD_ROWS]
-    assert values(
-        mixing.mix_shares(docs, twice), "doc_id", "taken"
-    ) == in_order((number, 2 * size) for number, size in sizes)
+    shares = mixing.mix_shares(docs, twice)
+    assert values(shares, "doc_id", "taken") == in_order((number, 2 * size) for number, size in sizes)
     mixed = mixing.mix_sources(docs, twice).select("row.*")
     assert mixed.dtypes == docs.dtypes and values(mixed, "doc_id", "text") == in_order(ODD_ROWS[3:] * 2)
     assert values(mixing.mix_shares(documents(spark, [(1, None)]), RECIPE)) == [(1, 0, 0, 0, 0, None, [])]

@@ -27,9 +27,8 @@ def test_slots_are_a_permutation(count):
 def test_the_key_decides_the_order_and_neighbours_part():
     first, second = (shards.permute(np.arange(10_000), 10_000, key) for key in (1, -1))
     assert (first == second).mean() < 0.01
-    assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.05 and abs(
-        np.corrcoef(first, np.arange(10_000))[0, 1]
-    ) < 0.05
+    assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.05
+    assert abs(np.corrcoef(first, np.arange(10_000))[0, 1]) < 0.05
     assert shards.permute(np.array([5, 10**15]), 10**15 + 1, key=1).max() <= 10**15
 
 
@@ -72,12 +71,10 @@ def test_a_failed_write_cannot_be_read_or_overwritten(spark, tmp_path):
 def test_odd_rows_and_no_rows(spark, tmp_path, vocabulary, library_ids):
     layout, odd, empty = shards.Layout(vocabulary.size, 50256), str(tmp_path / "odd rows"), str(tmp_path / "empty")
     rows = bpe.encode(odd_documents(spark), vocabulary, keep=["doc_id", "shard", "number"])
-    assert sum(
-        values(shards.write_shards(rows, odd, layout), "n_tokens")
-    ) == sum(len(library_ids(text)) + 1 for _, text in ODD_ROWS)
-    assert shards.write_shards(
-        encoded(spark, []), empty, layout
-    ).isEmpty() and shards.read_shards(spark, empty).isEmpty()
+    index = shards.write_shards(rows, odd, layout)
+    assert sum(values(index, "n_tokens")) == sum(len(library_ids(text)) + 1 for _, text in ODD_ROWS)
+    assert shards.write_shards(encoded(spark, []), empty, layout).isEmpty()
+    assert shards.read_shards(spark, empty).isEmpty()
 
 
 def test_the_named_query_covers_the_corpus(spark, small_dir, library_ids):

@@ -46,9 +46,8 @@ def test_marginals_equal_summing_over_all_taggings(coupling):
     pairs = tags[:, 1:] * tags[:, :-1] * ~np.isin(np.arange(1, 11), offsets)
     weight = np.exp(tags @ scores + coupling * pairs.sum(axis=1))
     single, double = crf.forward_backward(scores, offsets, coupling)
-    assert single == pytest.approx(weight @ tags / weight.sum()) and double == pytest.approx(
-        weight @ pairs / weight.sum()
-    )
+    assert single == pytest.approx(weight @ tags / weight.sum())
+    assert double == pytest.approx(weight @ pairs / weight.sum())
 
 
 def test_a_million_words_neither_overflow_nor_vanish():
@@ -91,9 +90,8 @@ def test_odd_rows_and_no_rows(spark, model):
     docs = odd_documents(spark)
     kept = toxicity.drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id", "text") == in_order(ODD_ROWS)
-    assert values(
-        toxicity.score_toxicity(docs.where("doc_id <= 3"), model)
-    ) == [(number, 0, 0, []) for number in (1, 2, 3)]
+    wordless = toxicity.score_toxicity(docs.where("doc_id <= 3"), model)
+    assert values(wordless) == [(number, 0, 0, []) for number in (1, 2, 3)]
     assert toxicity.score_toxicity(documents(spark, []), model).isEmpty()
 
 
