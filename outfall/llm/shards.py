@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outfall.llm.arrays import GOLDEN, SLICE_BYTES, lists_of, offsets_of, scramble, slices
+from outfall.llm.arrays import GOLDEN, SLICE_BYTES, lists_of, offsets_of, scramble, slices, spread
 from outfall.llm.documents import doc_id
 from outfall.sources import files
 from outfall.sources.task_files import claim_folder, new_file, read_range
@@ -72,66 +72,104 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return images.astype(np.int64)
 
 
-def _ids_by_frequency(rows: DataFrame, layout: Layout) -> np.ndarray:
-    """All ids, most frequent first as far as the first rows show.
+class _Transport:
+    """The compressed form in which sequences wait for their slots and travel to their shards.
 
-    Sequences travel to their shards as places in this list, which compress better than ids. No result depends on it.
+    Ids become their ranks by frequency, whose high bytes are mostly zero, and each plane of bytes is compressed apart.
+    The ranks are estimated from the first rows. They affect only how well this compresses, never a result.
     """
-    sample = [token for (ids,) in rows.select(F.slice("token_ids", 1, _SAMPLE_IDS)).take(_SAMPLE_ROWS) for token in ids]
-    known = np.array([token for token in sample if token in range(layout.vocabulary_size)], np.int64)
-    return np.argsort(-np.bincount(known, minlength=layout.vocabulary_size), kind="stable").astype(layout.id_type)
-
-
-def _pack(batches: Iterator[pa.RecordBatch], layout: Layout, by_frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut one partition's documents into numbered sequences, compressed for the way to their shards."""
-    length, compressor, done = layout.sequence_length, zstandard.ZstdCompressor(), 0
-    tokens, doc_ids, bounds = np.empty(0, layout.id_type), pa.array([], pa.int64()), np.zeros(1, np.int64)
-    place_of = np.argsort(by_frequency).astype(layout.id_type)
-    for batch in chain(slices(batches, "token_ids", SLICE_BYTES // 4), [None]):
-        if batch is None:
-            tokens = np.pad(tokens, (0, -len(tokens) % length), constant_values=place_of[layout.separator])
-        else:
-            sizes = batch["token_ids"].value_lengths().to_numpy()
-            ids = np.insert(batch["token_ids"].flatten().fill_null(-1).to_numpy(), np.cumsum(sizes), layout.separator)
-            if ids.min() < 0 or ids.max() >= layout.vocabulary_size:
-                raise ValueError(f"A token id is null or outside the vocabulary of {layout.vocabulary_size}.")
-            tokens, doc_ids = np.concatenate([tokens, place_of.take(ids)]), pa.concat_arrays([doc_ids, batch["doc_id"]])
-            bounds = np.append(bounds, bounds[-1] + np.cumsum(sizes + 1))
-
-        starts = np.arange(len(tokens) // length) * length
-        first = bounds[1:].searchsorted(starts, "right")
-        offsets = offsets_of(bounds[:-1].searchsorted(starts + length) - first)
-        documents = np.arange(offsets[-1]) + (first - offsets[:-1]).repeat(np.diff(offsets))
-        yield pa.record_batch(
-            {
-                "number": done + np.arange(len(starts)),
-                "n_tokens": np.minimum(bounds[-1] - starts, length),
-                "doc_ids": lists_of(doc_ids.take(documents), offsets),
-                "doc_starts": lists_of(bounds[documents] - starts.repeat(np.diff(offsets)), offsets),
-                "tokens": pa.array(
-                    [compressor.compress(tokens[start : start + length]) for start in starts], pa.binary()
-                ),
-            }
-        )
-        used, done = len(starts) * length, done + len(starts)
+
+    def __init__(self, rows: DataFrame, layout: Layout):
+        sample = rows.select(F.slice("token_ids", 1, _SAMPLE_IDS)).take(_SAMPLE_ROWS)
+        known = np.array([token for (ids,) in sample for token in ids if token in range(layout.vocabulary_size)], int)
+        counts = np.bincount(known, minlength=layout.vocabulary_size)
+        self.ids = np.argsort(-counts, kind="stable").astype(layout.id_type)
+        self.ranks = np.argsort(self.ids).astype(layout.id_type)
+
+    def compress(self, sequences: np.ndarray) -> pa.Array:
+        """One value for each row of a matrix of ids."""
+        compressor = zstandard.ZstdCompressor()
+        planes = self.ranks.take(sequences)[:, :, None].view(np.uint8).swapaxes(1, 2).copy()
+        return pa.array([b"".join(map(compressor.compress, sequence)) for sequence in planes], pa.binary())
+
+    def expand(self, values: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each value in turn."""
+        decompressor = zstandard.ZstdDecompressor()
+        for value in values:
+            planes = decompressor.decompressobj(read_across_frames=True).decompress(value.as_buffer())
+            ranks = np.stack(np.frombuffer(planes, np.uint8).reshape(self.ids.itemsize, -1), axis=1)
+            yield self.ids.take(ranks.view(self.ids.dtype).ravel())
+
+
+class _Packer:
+    """Cuts a stream of documents into numbered sequences, and holds what is too little for another one."""
+
+    def __init__(self, layout: Layout, transport: _Transport):
+        self.layout, self.transport, self.next_number = layout, transport, 0
+        self.tokens = np.empty(0, layout.id_type)
+        # Document i spans the tokens from bounds[i] to bounds[i + 1]. The first may have begun before token 0.
+        self.doc_ids, self.bounds = pa.array([], pa.int64()), np.zeros(1, np.int64)
+
+    def add(self, documents: pa.RecordBatch) -> None:
+        """Append the documents, each followed by the separator."""
+        sizes = documents["token_ids"].value_lengths().to_numpy()
+        ids = documents["token_ids"].flatten().fill_null(-1).to_numpy()
+        ids = np.insert(ids, np.cumsum(sizes), self.layout.separator)
+        if ids.min() < 0 or ids.max() >= self.layout.vocabulary_size:
+            raise ValueError(f"A token id is null or outside the vocabulary of {self.layout.vocabulary_size}.")
+        self.tokens = np.concatenate([self.tokens, ids.astype(self.layout.id_type)])
+        self.doc_ids = pa.concat_arrays([self.doc_ids, documents["doc_id"]])
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes + 1))
+
+    def fill_up(self) -> None:
+        """Complete the last sequence with separators."""
+        missing = -len(self.tokens) % self.layout.sequence_length
+        self.tokens = np.pad(self.tokens, (0, missing), constant_values=self.layout.separator)
+
+    def cut(self) -> pa.RecordBatch:
+        """Remove and return all complete sequences."""
+        length, bounds = self.layout.sequence_length, self.bounds
+        count = len(self.tokens) // length
+        starts, used = np.arange(count) * length, count * length
+        first_document = bounds[1:].searchsorted(starts, "right")
+        document_counts = bounds[:-1].searchsorted(starts + length) - first_document
+        sequence, place = spread(document_counts)
+        documents, offsets = first_document[sequence] + place, offsets_of(document_counts)
+        columns = {
+            "number": self.next_number + np.arange(count),
+            "n_tokens": np.minimum(bounds[-1] - starts, length),
+            "doc_ids": lists_of(self.doc_ids.take(documents), offsets),
+            "doc_starts": lists_of(bounds[documents] - starts[sequence], offsets),
+            "tokens": self.transport.compress(self.tokens[:used].reshape(count, length)),
+        }
         finished = bounds[1:].searchsorted(used, "right")
-        tokens, doc_ids, bounds = tokens[used:], doc_ids[finished:], bounds[finished:] - used
+        self.tokens, self.doc_ids, self.bounds = self.tokens[used:], self.doc_ids[finished:], bounds[finished:] - used
+        self.next_number += count
+        return pa.record_batch(columns)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], layout: Layout, transport: _Transport) -> Iterator[pa.RecordBatch]:
+    """The sequences of one partition's documents."""
+    packer = _Packer(layout, transport)
+    for documents in slices(batches, "token_ids", SLICE_BYTES // 4):
+        packer.add(documents)
+        yield packer.cut()
+    packer.fill_up()
+    yield packer.cut()
 
 
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/tokens/{shard:07d}.bin"
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, by_frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, transport: _Transport) -> Iterator[pa.RecordBatch]:
     """Write the one shard whose sorted sequences this partition holds, and pass on their index rows."""
     if (first := next(batches, None)) is None:
         return
-    decompressor = zstandard.ZstdDecompressor()
     with new_file(_shard_path(folder, first["shard"][0].as_py())) as file:
         for batch in chain([first], batches):
-            for packed in batch["tokens"]:
-                places = np.frombuffer(decompressor.decompress(packed.as_buffer()), by_frequency.dtype)
-                file.write(by_frequency.take(places))
+            for ids in transport.expand(batch["tokens"]):
+                file.write(ids)
             yield batch.drop_columns("tokens")
 
 
@@ -149,8 +187,8 @@ def write_shards(encoded: DataFrame, folder: str, layout: Layout) -> DataFrame:
     spark = encoded.sparkSession
     folder = claim_folder(spark, folder)
     rows = encoded.select(doc_id(), F.coalesce("token_ids", F.array()).alias("token_ids"))
-    by_frequency = _ids_by_frequency(rows, layout)
-    packed = rows.mapInArrow(lambda batches: _pack(batches, layout, by_frequency), _SEQUENCES)
+    transport = _Transport(rows, layout)
+    packed = rows.mapInArrow(lambda batches: _pack(batches, layout, transport), _SEQUENCES)
     sequences = materialize(packed.withColumn("part", F.spark_partition_id()))
     sizes = dict(sequences.groupBy("part").count().collect())
     firsts = offsets_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)]))
@@ -164,7 +202,7 @@ def write_shards(encoded: DataFrame, folder: str, layout: Layout) -> DataFrame:
         "slot", f"int(slot div {layout.shard_sequences}) AS shard", "n_tokens", "doc_ids", "doc_starts", "tokens"
     )
     ranges = placed.repartitionById(max(-(-count // layout.shard_sequences), 1), "shard").sortWithinPartitions("slot")
-    index = ranges.mapInArrow(lambda batches: _write_shard(batches, folder, by_frequency), placed.drop("tokens").schema)
+    index = ranges.mapInArrow(lambda batches: _write_shard(batches, folder, transport), placed.drop("tokens").schema)
     index.write.parquet(f"{folder}/index")
     manifest = {"layout": dataclasses.asdict(layout), "id_type": layout.id_type.str, "sequences": count}
     files.write_json(spark, f"{folder}/manifest.json", manifest)
