@@ -3,10 +3,15 @@
 A text is cut wherever a rolling hash of its last seven bytes is low enough, and each piece gives one character. Cuts
 depend on content alone, so an edit changes only the characters of the pieces that it touches. A fingerprint is
 ``block size:signature:signature at twice that size``. The block size, the mean length of a piece, is the smallest of
-3, 6, 12, ... at which the whole text has at most 64 pieces.
+3, 6, 12, ... from which on the whole text has at most 64 pieces.
+
+A repeated piece counts once, where it first occurs, so that a repeated word or line cannot crowd out the rest of its
+text. If the block size leaves fewer than 16 pieces, the one below is taken, and neighbouring pieces share a character.
+A text of which a quarter or more is repetition gets a fourth part, which tells what is repeated and how much it fills.
 """
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outfall.llm.arrays import GOLDEN, SLICE_BYTES, bytes_of, scramble, slices, strings_of
+from outfall.llm.arrays import GOLDEN, SLICE_BYTES, bytes_of, row_sums, scramble, slices, spread, strings_of
 from outfall.llm.documents import doc_id
 
 _WINDOW = 7
 _MIN_BLOCK = 3
+_MIN_PIECES = 16
 _MAX_PIECES = 64
-_LEVELS = 61
+_PROBES = 32
+_PROBE_BYTES = 16
 _SYMBOLS = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
 
 
@@ -34,30 +41,89 @@ def _rolling_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return scramble(windows + GOLDEN)
 
 
-def _signatures(cuts: np.ndarray, sums: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One symbol for each piece, where pieces end after the ``cuts`` and with their texts."""
-    edges = np.union1d(cuts + 1, bounds)
-    return strings_of(_SYMBOLS[scramble(np.diff(sums[edges])) >> np.uint64(58)], edges.searchsorted(bounds))
+def _edges(hashes: np.ndarray, bounds: np.ndarray, level: np.ndarray, wanted: np.ndarray | bool = True) -> np.ndarray:
+    """The offsets of the pieces at each text's block size, ``3 << level``. Texts that are not ``wanted`` stay uncut."""
+    ceilings = (np.uint64((1 << 64) // _MIN_BLOCK) >> level.astype(np.uint64)) * wanted
+    is_edge = np.append(True, hashes < ceilings.repeat(np.diff(bounds)))
+    is_edge[bounds] = True
+    return np.flatnonzero(is_edge)
+
+
+def _pieces(edges: np.ndarray, sums: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each piece, and whether it repeats an earlier piece of its text."""
+    pieces, text = scramble(np.diff(sums[edges])), bounds.searchsorted(edges[:-1], "right")
+    order, is_repeat = pieces.argsort(kind="stable"), np.zeros(len(pieces), bool)
+    is_repeat[order[1:]] = (np.diff(pieces[order]) == 0) & (np.diff(text[order]) == 0)
+    return pieces, is_repeat
+
+
+def _distinct_pieces(edges: np.ndarray, sums: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's pieces in order, without their repeats, as a ragged array."""
+    pieces, is_repeat = _pieces(edges, sums, bounds)
+    return pieces[~is_repeat], edges[:-1][~is_repeat].searchsorted(bounds)
+
+
+def _levels(hashes: np.ndarray, sums: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each text's block size is doubled."""
+
+    def distinct(level: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        return np.diff(_distinct_pieces(_edges(hashes, bounds, level, wanted), sums, bounds)[1])
+
+    # Longer pieces can be more varied, so only a level that fits with its repeats shows that all above it fit too.
+    level = np.log2(np.maximum(4 * np.diff(bounds) / (_MAX_PIECES * _MIN_BLOCK), 1)).astype(np.int64)
+    while (crowded := np.diff(_edges(hashes, bounds, level).searchsorted(bounds)) > _MAX_PIECES).any():
+        level += crowded
+
+    falling = level > 0
+    count = distinct(level, falling)
+    while falling.any():
+        below = distinct(level - falling, falling)
+        level -= falling & ((below <= _MAX_PIECES) | (count < _MIN_PIECES))
+        falling &= (below <= _MAX_PIECES) & (level > 0)
+        count = below
+    return level
+
+
+def _signatures(pieces: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One symbol for each piece, or with too many for each group of neighbours. Those that hash lowest start one."""
+    text, place = spread(np.diff(offsets))
+    starts = np.sort(np.lexsort((scramble(pieces), place > 0, text))[place < _MAX_PIECES])
+    groups = row_sums(pieces, np.append(starts, len(pieces)))
+    return strings_of(_SYMBOLS[groups >> np.uint64(58)], starts.searchsorted(offsets))
+
+
+def _repetitions(text: bytes, sums: np.ndarray) -> str | None:
+    """One symbol for each evenly spaced probe at which a passage follows itself, or None if under a quarter find one.
+
+    The hashes of one period have the same sum wherever it starts, so the symbols do not depend on where probes fall.
+    """
+    if len(text) <= _PROBE_BYTES:
+        return None
+    periods = []
+    for odd in range(1, 2 * _PROBES, 2):
+        at = (len(text) - _PROBE_BYTES) * odd // (2 * _PROBES)
+        earlier = text.rfind(text[at : at + _PROBE_BYTES], max(2 * at - len(text), 0), at + _PROBE_BYTES - 1)
+        if earlier >= 0 and text.startswith(text[earlier:at], at):
+            periods.append((earlier + _PROBE_BYTES, at + _PROBE_BYTES))
+    if len(periods) < _PROBES // 4:
+        return None
+    passages = np.diff(sums[np.array(periods)]).ravel()
+    # Numbering the probes of each passage keeps one chance match of symbols from matching them all.
+    numbers = np.tril(passages == passages[:, None]).sum(axis=1, dtype=np.uint64)
+    return _SYMBOLS[scramble(passages + numbers) >> np.uint64(58)].tobytes().decode()
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     data, bounds = bytes_of(texts)
-    hashes, lengths, sums = _rolling_hashes(data, bounds), np.diff(bounds), np.zeros(len(data) + 1, np.uint64)
+    hashes, sums = _rolling_hashes(data, bounds), np.zeros(len(data) + 1, np.uint64)
     np.cumsum(hashes, out=sums[1:])
-    ceilings = np.uint64((1 << 64) // _MIN_BLOCK) >> np.arange(_LEVELS, dtype=np.uint64)
-
-    # A cut at one level is a cut at all below it. Start from a level at which a text of its length has too many,
-    # or from the bottom for a text so repetitive that it has not.
-    start = np.log2(np.maximum(lengths / (2 * _MAX_PIECES * _MIN_BLOCK), 1)).astype(np.int64)
-    cuts = np.flatnonzero(hashes < ceilings[start].repeat(lengths))
-    if (sparse := (np.diff(cuts.searchsorted(bounds)) < _MAX_PIECES) & (start > 0)).any():
-        cuts = np.flatnonzero(hashes < ceilings[np.where(sparse, 0, start)].repeat(lengths))
-    text, top = bounds.searchsorted(cuts, "right") - 1, _LEVELS - 1 - ceilings[::-1].searchsorted(hashes[cuts], "right")
-    tops = np.bincount(text * _LEVELS + top, minlength=len(texts) * _LEVELS).reshape(-1, _LEVELS)
-    level = (tops[:, ::-1].cumsum(axis=1) >= _MAX_PIECES).sum(axis=1)
-
-    fine, coarse = (_signatures(cuts[top >= level[text] + step], sums, bounds) for step in (0, 1))
-    return pc.binary_join_element_wise(pa.array(_MIN_BLOCK << level).cast(pa.string()), fine, coarse, ":")
+    level = _levels(hashes, sums, bounds)
+    fine, coarse = (
+        _signatures(*_distinct_pieces(_edges(hashes, bounds, level + step), sums, bounds)) for step in (0, 1)
+    )
+    size = pa.array(_MIN_BLOCK << level).cast(pa.string())
+    repeated = [_repetitions(data[start:end].tobytes(), sums[start:]) for start, end in pairwise(bounds.tolist())]
+    return pc.binary_join_element_wise(size, fine, coarse, pa.array(repeated, pa.string()), ":", null_handling="skip")
 
 
 def fingerprint(text: Column) -> Column:
@@ -75,22 +141,26 @@ def likeness(first: Column, second: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1: one less the edit distance per symbol at a common block size.
 
     Equal fingerprints give 1, block sizes more than a factor of two apart 0, unrelated texts below 0.2, and null null.
+    Whatever their block sizes, two repetitive texts get at least the share that the same repetition fills in both.
     """
 
-    def parts(value: Column) -> tuple[Column, Column, Column]:
-        size, fine, coarse = (F.split_part(value, F.lit(":"), F.lit(place)) for place in (1, 2, 3))
-        return size.cast("long"), fine, coarse
+    def parts(value: Column) -> tuple[Column, Column, Column, Column]:
+        size, fine, coarse, repeated = (F.split_part(value, F.lit(":"), F.lit(place)) for place in (1, 2, 3, 4))
+        return size.cast("long"), fine, coarse, repeated
 
     def similarity(one: Column, other: Column) -> Column:
         return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
 
-    (size, fine, coarse), (other_size, other_fine, other_coarse) = parts(first), parts(second)
-    return (
+    size, fine, coarse, repeated = parts(first)
+    other_size, other_fine, other_coarse, other_repeated = parts(second)
+    of_pieces = (
         F.when(size == other_size, similarity(fine, other_fine))
         .when(2 * size == other_size, similarity(coarse, other_fine))
         .when(size == 2 * other_size, similarity(fine, other_coarse))
         .when(size != other_size, 0.0)
     )
+    shared = F.greatest(F.length(repeated), F.length(other_repeated)) - F.levenshtein(repeated, other_repeated)
+    return F.greatest(of_pieces, shared / _PROBES)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fingerprints against a byte-by-byte version, and their likeness under edits."""
 
+import random
 import string
 from itertools import count, pairwise
 
@@ -14,20 +15,51 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, with_clashin
 SYMBOLS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
 
+def scrambled(value):
+    return scramble(np.array([value % (1 << 64)], np.uint64)).item()
+
+
 def byte_by_byte(text):
     data = bytes(6) + (text or "").encode()
     windows = [int.from_bytes(data[at : at + 7], "little") for at in range(len(data) - 6)]
     hashes = scramble(np.array(windows, np.uint64) + GOLDEN).tolist()
 
-    def cuts(level):
-        return [at + 1 for at, value in enumerate(hashes) if value < (1 << 64) // 3 >> level]
+    def spans(level):
+        cuts = [at + 1 for at, value in enumerate(hashes) if value < (1 << 64) // 3 >> level]
+        return list(pairwise(sorted({0, *cuts, len(hashes)})))
+
+    def piece(start, end):
+        return sum(hashes[start:end]) % (1 << 64)
+
+    def distinct(level):
+        return list(dict.fromkeys(piece(*span) for span in spans(level)))
 
     def signature(level):
-        sums = [sum(hashes[start:end]) % (1 << 64) for start, end in pairwise(sorted({0, *cuts(level), len(hashes)}))]
-        return "".join(SYMBOLS[value >> 58] for value in scramble(np.array(sums, np.uint64)).tolist())
+        pieces = [scrambled(value) for value in distinct(level)]
+        starts = sorted(range(1, len(pieces)), key=lambda at: scrambled(pieces[at]))[:63]
+        groups = pairwise(sorted({0, *starts, len(pieces)}))
+        return "".join(SYMBOLS[sum(pieces[start:end]) % (1 << 64) >> 58] for start, end in groups)
 
-    level = next(level for level in count() if len(cuts(level)) < 64)
-    return f"{3 << level}:{signature(level)}:{signature(level + 1)}"
+    def repetitions(body):
+        passages, symbols = [], ""
+        for at in [(len(body) - 16) * odd // 64 for odd in range(1, 64, 2)]:
+            probe = body[at : at + 16]
+            start = next((start for start in reversed(range(at)) if body.startswith(probe, start)), None)
+            if start is not None and body[start:at] == body[at : 2 * at - start]:
+                passages.append(piece(start + 16, at + 16))
+                symbols += SYMBOLS[scrambled(passages[-1] + passages.count(passages[-1])) >> 58]
+        return f":{symbols}" if len(symbols) >= 8 else ""
+
+    top = next(level for level in count() if len(spans(level)) <= 64)
+    level = next((level + 1 for level in reversed(range(top)) if len(distinct(level)) > 64), 0)
+    if level and len(distinct(level)) < 16:
+        level -= 1
+    return f"{3 << level}:{signature(level)}:{signature(level + 1)}{repetitions(data[6:])}"
+
+
+def few_words(seed, length, order=0):
+    """``length`` words drawn from only six."""
+    return " ".join(random.Random(order).choices(prose(seed, 6).split(), k=length))
 
 
 def likenesses(spark, pairs):
@@ -58,3 +90,35 @@ def test_likeness_is_symmetric_and_defined_for_empty_texts(spark):
     short, long = prose(0, 500), prose(0, 1000)
     forth, back, *empties = likenesses(spark, [(short, long), (long, short), (None, ""), ("", "a")])
     assert forth == back > 0.3 and empties == [1, 0]
+
+
+def test_fingerprints_of_repetitive_texts_equal_the_plain_version(spark):
+    # Made-up texts that repeat a line or draw on a few words, each followed by an empty one.
+    texts = [prose(seed, 20 * seed) + f"\n{prose(-seed, 1 + seed)}" * 90 + prose(99, seed) for seed in range(12)]
+    texts += [few_words(seed, 3000) for seed in range(12)]
+    rows = list(enumerate(one for text in texts for one in (text, "")))
+    found = fingerprint_documents(documents(spark, rows, partitions=1))
+    assert values(found) == [(number, byte_by_byte(text)) for number, text in rows]
+
+
+def test_a_repeated_word_or_line_does_not_hide_the_prose_around_it(spark):
+    # Made-up prose, padded with a made-up word or line.
+    text, lines = prose(0, 400), [f"\n{prose(seed, 1 + seed % 8)}" for seed in range(1, 17)]
+    assert min(likenesses(spark, [(text, text + line * times) for line in lines for times in (64, 2000)])) > 0.85
+    quarter = len(text) // 4
+    assert min(likenesses(spark, [(text, text[:-quarter] + (line * quarter)[:quarter]) for line in lines])) > 0.6
+
+
+def test_repetitive_texts_are_like_their_edits_and_unlike_each_other(spark):
+    # Made-up texts of one repeated word or line, and of eight words that are repeated in turn.
+    texts = [(f"{prose(seed, 1 + seed % 8)}\n" * 2000)[:4000] for seed in range(24)]
+    texts += ["".join((f"{word} " * 200)[:500] for word in prose(seed, 8).split()) for seed in range(30, 38)]
+    assert min(likenesses(spark, [(text, text[:3000] + prose(99, 400)[:1000]) for text in texts])) > 0.6
+    assert min(likenesses(spark, [(text, prose(99, 100) + text[5:]) for text in texts])) > 0.7
+    assert max(likenesses(spark, pairwise(texts))) < 0.2
+
+
+def test_texts_of_few_words_keep_enough_pieces_to_be_compared(spark):
+    pairs = [(few_words(seed, 6000), few_words(seed, 6000, order=1)) for seed in range(12)]
+    assert min(likenesses(spark, [(text, text[:-2000] + other[:2000]) for text, other in pairs])) > 0.6
+    assert max(likenesses(spark, pairwise(text for text, _ in pairs))) < 0.2
