@@ -206,19 +206,27 @@ def _with_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     return repeated.withColumn("block", F.coalesce(block, -1 - F.col("stretch")))
 
 
-def _draw(docs: DataFrame, key: Column, recipe: Recipe) -> DataFrame:
+def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row for each time that a row is drawn, with its ``shard``; one with a null shard if it never is."""
     text, source = F.col("text").cast("string"), F.col("source").cast("string")
-    sizes = materialize(
-        docs.select(doc_id(), key.alias("row_key"), source.alias("source"), word_count(text).alias("size"))
-    )
+    sizes = materialize(docs.select(doc_id(), row_key(docs), source.alias("source"), word_count(text).alias("size")))
     targets = materialize(source_targets(sizes, recipe))
     draws = _with_blocks(_place_in_streams(sizes, targets, recipe.seed), recipe.block_words)
     return draws.join(deal_blocks(targets, recipe), ["place", "block"], "left")
 
 
+def _deliver(draws: DataFrame, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Move the drawn documents to their shards and shuffle each shard. The draws' columns in ``keep`` come along."""
+    drawn = draws.where(F.col("shard").isNotNull())
+    turn = F.xxhash64("lot", "number", "repeat").alias("turn")
+    mixed = attach_rows(drawn.select("doc_id", "row_key", "shard", "repeat", turn, *keep), docs)
+    tasks = task_count(docs)
+    dealt = mixed.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "turn").select("shard", "repeat", "row", *keep)
+
+
 def mix_shares(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """What the mix takes from every row.
+    """What the mix takes from every row, counted in the texts that reach the shards, as in :func:`mix_sources`.
 
     The columns are ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken``
     from it with repeats counted, its ``source``, and the ``shards`` that it is drawn into.
@@ -227,13 +235,18 @@ def mix_shares(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Rows without words are never drawn, rows with null or repeated ids are drawn like any other, other columns are
     ignored, and an empty table gives no rows. The result depends on the rows and the recipe alone.
     """
-    facts = ["doc_id", "size", "source_size", "target"]
-    return (
-        _draw(docs, F.lit(0), recipe)
-        .groupBy("place", "stretch", "number", "source", *facts)
-        .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-        .select(*facts, (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
+    name, facts = ["place", "stretch", "number"], ["doc_id", "size", "source_size", "target"]
+    draws = materialize(_draw(docs, recipe).select(*name, *facts, "source", "row_key", "lot", "repeat", "shard"))
+    words = word_count(F.col("row.text").cast("string")).alias("words")
+    delivered = (
+        _deliver(draws, docs, keep=name)
+        .select(*name, "shard", words)
+        .groupBy(*name)
+        .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
     )
+    rows = draws.where(F.zeroifnull("repeat") == 0).join(delivered, name, "left")
+    shards = F.coalesce("shards", F.array().cast("array<long>")).alias("shards")
+    return rows.select(*facts, F.zeroifnull("taken").alias("taken"), "source", shards)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -241,9 +254,4 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A shard's rows lie together in one partition, in a random order. Odd rows are treated as in :func:`mix_shares`.
     """
-    draws = _draw(docs, row_key(docs), recipe).where(F.col("shard").isNotNull())
-    turn = F.xxhash64("lot", "number", "repeat").alias("turn")
-    mixed = attach_rows(draws.select("doc_id", "row_key", "shard", "repeat", turn), docs)
-    tasks = task_count(docs)
-    dealt = mixed.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    return dealt.sortWithinPartitions("shard", "turn").select("shard", "repeat", "row")
+    return _deliver(_draw(docs, recipe), docs)

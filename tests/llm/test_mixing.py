@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outfall.llm import mixing, queries
-from outfall.llm.documents import read_table
+from outfall.llm.documents import attach_rows, read_table
 from tests.builders import values
 from tests.llm.corpora import ODD_ROWS, documents, in_order, odd_documents
 
@@ -56,6 +57,18 @@ def test_the_mix_is_its_shares_under_any_partitioning(spark):
     assert values(mixed, "row.doc_id", "shard") == sorted((row.doc_id, shard) for row in shares for shard in row.shards)
 
 
+def test_shares_are_counted_in_the_moved_and_shuffled_texts(spark, monkeypatch, capsys):
+    def attach_one_word(choices, docs):
+        shortened = F.col("row").withField("text", F.substring("row.text", 1, 4))
+        return attach_rows(choices, docs).withColumn("row", shortened)
+
+    monkeypatch.setattr(mixing, "attach_rows", attach_one_word)
+    shares = mixing.mix_shares(documents(spark, ROWS), queries.TRAINING_MIX)
+    assert {(row.taken, len(row.shards)) for row in shares.collect()} == {(0, 0), (1, 1), (2, 2)}
+    shares.explain()
+    assert re.search(r"Sort \[shard#.*, turn#", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("population, marked, drawn", [(20, 7, 12), (10, 9, 8), (3000, 4, 1500), (5, 0, 3), (0, 0, 0)])
 def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, drawn):
     draw = mixing.hypergeometric(*(F.lit(number).cast("long") for number in (population, marked, drawn)), F.col("id"))
