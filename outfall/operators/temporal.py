@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outfall.functions.text import has_text
 from outfall.functions.times import MICROS
-from outfall.operators.joins import first_per_group, lookup
+from outfall.operators.joins import BROADCAST_ROWS, broadcast_if_small, first_per_group, lookup
 
 # Short enough to split a burst, and long enough that a year of one key's slices is a small table.
 SLICE_SECONDS = 60
@@ -79,7 +79,9 @@ def _preceding(timeline: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return timeline.withColumn("items", F.array_compact(F.array(*previous))).where("is_request")
 
 
-def best_in_span(spans: DataFrame, items: DataFrame, n: int, longest_span: int) -> DataFrame:
+def best_in_span(
+    spans: DataFrame, items: DataFrame, n: int, longest_span: int, broadcast_cells: int = BROADCAST_ROWS
+) -> DataFrame:
     """For each distinct span, the ``n`` least items of its key that lie in it, numbered as ``place``.
 
     ``spans`` has the columns ``key``, ``first`` and ``last`` (epoch seconds, both included, at most
@@ -88,6 +90,9 @@ def best_in_span(spans: DataFrame, items: DataFrame, n: int, longest_span: int)
     Time is cut into cells of a second, and into ever wider cells above those. Each cell keeps only its
     ``n`` least items. A span is covered by the widest cells that fit into it, which are always children
     of the cells that hold its two ends, so it meets a few hundred items at most however busy its key is.
+
+    Spark takes the cells of the spans for no larger than the spans, and would gather them all on the driver. So
+    only the widest are broadcast, to drop items early, and only if they number ``broadcast_cells`` at most.
     """
     widths = [1]
     while widths[-1] * _CHILDREN <= longest_span + 1:
@@ -109,11 +114,11 @@ def best_in_span(spans: DataFrame, items: DataFrame, n: int, longest_span: int)
     searched = parents.where(width == widths[-1]).select("key", "parent").distinct()
     cells = (
         items.withColumn("parent", F.floor(F.col("second") / (widths[-1] * _CHILDREN)))
-        .join(searched, ["key", "parent"], "left_semi")
+        .join(broadcast_if_small(searched, broadcast_cells), ["key", "parent"], "left_semi")
         .withColumn("width", each_width)
         .select("key", "width", F.floor(F.col("second") / width).alias("cell"), "item")
     )
     leaders = first_per_group(cells, ("cell", "width", "key"), ["item"], n)
     leaders = leaders.withColumn("parent", F.floor(F.col("cell") / _CHILDREN))
-    candidates = parents.join(leaders, ["key", "width", "parent"]).where(fits("cell", width))
+    candidates = parents.hint("merge").join(leaders, ["key", "width", "parent"]).where(fits("cell", width))
     return first_per_group(candidates.select("key", "first", "last", "item"), ("first", "last", "key"), ["item"], n)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from outfall.functions.times import DateRange
 from outfall.operators import context, features, remediation
 from outfall.operators.joins import broadcast_if_small
+from outfall.operators.temporal import best_in_span
 from outfall.plans.catalog import named_queries
 from outfall.sources.readers import load_table, read_billing
-from tests.builders import event, frame, line, write_file
+from tests.builders import event, frame, line, values, write_file
 
 QUERIES = named_queries()
 
@@ -112,6 +113,22 @@ def test_a_table_is_broadcast_by_its_count_and_not_by_sparks_estimate(spark, max
     assert join in final_plan(spark.range(2_000_000).join(broadcast_if_small(exploded, max_rows), "id", "left_semi"))
 
 
+@pytest.mark.parametrize(("name", "searches"), [("anomaly_log_snippets", 2), ("flow_context", 1)])
+def test_the_cells_around_every_event_are_not_broadcast(spark, small_dir, name, searches):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(QUERIES[name](spark, small_dir))
+    assert re.findall(r"(\w+Join) \[key#\d+, width#", plan) == ["SortMergeJoin"] * searches
+
+
+@pytest.mark.parametrize(("broadcast_cells", "broadcasts"), [(50, 1), (49, 0)])
+def test_the_searched_cells_are_broadcast_only_if_they_are_few(spark, broadcast_cells, broadcasts):
+    spans = spark.range(50).selectExpr("id AS key", "10L AS first", "70L AS last")
+    items = spark.range(6000).selectExpr("id DIV 100 AS key", "id % 100 AS second", "id AS item")
+    best = best_in_span(spans, items, 1, 60, broadcast_cells)
+    assert final_plan(best).count("BroadcastExchange") == broadcasts
+    assert values(best, "key", "item") == [(key, 100 * key + 10) for key in range(50)]
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Thresholds under which a few thousand rows are treated as billions would be."""
