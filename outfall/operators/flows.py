@@ -97,15 +97,24 @@ def hourly_flows_by_source(typed: DataFrame, from_text: DataFrame) -> DataFrame:
     return egress_traffic(records).groupBy(*FLOW_KEYS).agg(*sums(*MEASURES, "text_flow_count"))
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """The earliest of each set of records that differ only in ``delivered_at``.
+def first_deliveries(records: DataFrame, known: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
+    """The earliest of each set of records that differ only in ``delivered_at``, unless it is ``known`` already.
 
     Records are told apart by a 128-bit digest, which is kept so that later copies can be recognised
     without reading whole records again. A trillion records collide with a chance of about 1e-15.
+    ``known`` holds earlier results, of which only the start times and digests are read.
+
+    Records are shuffled once, into ``tasks`` ranges of start time that are about equal in size, and stay in that
+    order. The digest divides even a single busy second.
     """
     content = [name for name in records.columns if name != "delivered_at"]
     digested = records.withColumns({name: row_hash(seed, content) for seed, name in enumerate(DIGEST)})
-    return first_per_group(digested, DIGEST, ["delivered_at"], 1).drop("place")
+    rows, identity = digested.withColumn("_is_new", F.lit(True)), ("start_epoch", *DIGEST)
+    if known is not None:
+        # Sorted in ahead of their copies, since a join would shuffle the whole records a second time.
+        rows = rows.unionByName(known.select(*identity, F.lit(False).alias("_is_new")), allowMissingColumns=True)
+    ranges = rows.repartitionByRange(tasks, *identity) if tasks else rows.repartitionByRange(*identity)
+    return first_per_group(ranges, identity, ["_is_new", "delivered_at"], 1).where("_is_new").drop("place", "_is_new")
 
 
 def address_classes(records: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from outfall.sources.tables import BatchId
 from outfall.streaming.runtime import file_stream, for_each_batch
 from outfall.workspace import materialize
 
+# About a hundred megabytes of whole records, which a task sorts in memory.
+RECORDS_PER_TASK = 250_000
+
 
 def _hourly_tally(records: DataFrame, name: str) -> DataFrame:
     start = F.col("start_epoch")
@@ -21,13 +24,21 @@ def _hourly_tally(records: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _task_count(tally: DataFrame, known: DataFrame) -> int:
+    """Enough tasks to sort a batch without spilling. A small one gets at most one per hour, and so makes few files."""
+    hours, delivered = tally.agg(F.count("*"), F.zeroifnull(F.sum("delivered_count"))).first()
+    cores = tally.sparkSession.sparkContext.defaultParallelism
+    return max(min(hours, cores), (delivered + known.count()) // RECORDS_PER_TASK + 1)
+
+
 def start_flow_deduplication(
     spark: SparkSession, source: str, target: str, tallies: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the first delivery of each flow record, and tally all deliveries by hour.
 
     A copy may come at any time, so no watermark could expire it. Copies share their start time, though,
-    so a batch is compared only with the stored digests of the hours that it touches.
+    so a batch is compared only with the stored digests of the hours that it touches. The one shuffle that brings
+    copies together also groups the records by hour for writing.
     """
 
     def keep_first(records: DataFrame, batch: BatchId) -> None:
@@ -35,7 +46,8 @@ def start_flow_deduplication(
         stores.DELIVERY_TALLIES.at(records.sparkSession, tallies).append(tally, batch)
         hours = tally.select(F.unix_seconds("hour_start").alias("start_epoch"))
         kept = stores.UNIQUE_FLOW_RECORDS.at(records.sparkSession, target)
-        kept.append_new(first_deliveries(records), made_from=hours)
+        known = kept.read(kept.partitions_of(hours))
+        kept.write(first_deliveries(records, known, _task_count(tally, known)), mode="append", clustered=True)
 
     return for_each_batch(file_stream(spark, source, FLOW_LOGS, with_others=True), keep_first, checkpoint, interval)
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from outfall.jobs import aggregation, training
 from outfall.operators.billing import COST
@@ -172,6 +173,36 @@ def test_copies_are_recognised_however_late_they_come(spark, place, arrive):
     assert values(deduplication.redelivery_report(spark, *folders[1:3])) == [(at("2025-02-01 10:00"), 5, 3, 200, 200)]
 
 
+def test_kept_records_are_shuffled_once_and_not_sorted_before(spark, place, arrive, monkeypatch):
+    folders, plans, write = place("flow_logs", "kept", "tallies", "checkpoint"), [], DataFrameWriter.parquet
+
+    def note_plan(writer, path, *arguments):
+        if path == folders[1]:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    for port in (80, 81):
+        arrive("flow_logs", flow(), flow(dstport=port))
+        deduplication.start_flow_deduplication(spark, *folders).awaitTermination()
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert not any("Sort" in plan.partition("Exchange")[2] for plan in plans)
+    assert values(spark.read.parquet(folders[1]), "dstport") == [80, 81, 443]
+
+
+def test_a_busy_second_is_divided_among_tasks_and_copies_still_meet(spark, place, arrive, monkeypatch):
+    monkeypatch.setattr(deduplication, "RECORDS_PER_TASK", 100)
+    folders = place("flow_logs", "kept", "tallies", "checkpoint")
+    arrive("flow_logs", *(flow(dstport=port, delay=delay) for port in range(200) for delay in (600, 300)))
+    deduplication.start_flow_deduplication(spark, *folders).awaitTermination()
+    assert len(data_files(folders[1])) == 5
+    arrive("flow_logs", *(flow(dstport=port, delay=900) for port in range(100, 300)))
+    deduplication.start_flow_deduplication(spark, *folders).awaitTermination()
+    assert values(spark.read.parquet(folders[1]), "dstport", "delivered_at") == [
+        (port, at("2025-02-01 10:05" if port < 200 else "2025-02-01 10:15")) for port in range(300)
+    ]
+
+
 def test_a_late_credit_revises_the_alarm(spark, place, arrive):
     folders = place("billing_line_items", "states", "notices", "outbox", "checkpoint")
     arrive(
