@@ -1,13 +1,17 @@
 """From raw flow records to hourly egress traffic."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outfall.functions.addresses import PRIVATE_RANGES, address_class, is_private, is_public
 from outfall.functions.identifiers import row_hash
-from outfall.functions.times import epoch_date, epoch_hour
+from outfall.functions.times import HOUR, epoch_date, epoch_hour
 from outfall.operators.joins import first_per_group
 
 FLOW_KEYS = (
@@ -28,6 +32,9 @@ MEASURES = (BYTES, PACKETS, FLOWS)
 HOURLY_FLOW_COLUMNS = (*FLOW_KEYS, *MEASURES)
 DIGEST = ("digest_high", "digest_low")
 
+# How finely the records of one hour can be divided among tasks.
+_HOUR_PARTS = 1 << 20
+
 
 def is_accepted() -> Column:
     """Whether a record's traffic was let through and carried any bytes."""
@@ -97,7 +104,31 @@ def hourly_flows_by_source(typed: DataFrame, from_text: DataFrame) -> DataFrame:
     return egress_traffic(records).groupBy(*FLOW_KEYS).agg(*sums(*MEASURES, "text_flow_count"))
 
 
-def first_deliveries(records: DataFrame, known: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
+def _in_ranges(rows: DataFrame, tasks: int, hour_sizes: Mapping[int, int]) -> DataFrame:
+    """Shuffle digested rows into equal ranges of hour and digest, numbered as ``_task``."""
+    hours = sorted(hour_sizes)
+    rows_through = list(accumulate(hour_sizes[hour] for hour in hours))
+
+    def end_of(task: int) -> float:
+        row = rows_through[-1] * (task + 1) / tasks
+        at = bisect_left(rows_through, row)
+        return hours[at] + HOUR * (1 - (rows_through[at] - row) / hour_sizes[hours[at]])
+
+    # The digest spreads an hour's rows evenly over it, wherever in the hour they start.
+    start = F.col("start_epoch")
+    hour = F.when(epoch_date(start).isNotNull(), start - F.pmod(start, HOUR)).otherwise(0)
+    placed = rows.withColumn("_position", hour + HOUR * F.pmod(DIGEST[0], _HOUR_PARTS) / _HOUR_PARTS)
+    ranges = Bucketizer(splits=[-inf, *map(end_of, range(tasks)), inf], inputCol="_position", outputCol="_task")
+    numbered = ranges.transform(placed).withColumn("_task", F.col("_task").cast("int"))
+    return numbered.drop("_position").repartitionById(tasks, "_task")
+
+
+def first_deliveries(
+    records: DataFrame,
+    known: DataFrame | None = None,
+    tasks: int | None = None,
+    hour_sizes: Mapping[int, int] | None = None,
+) -> DataFrame:
     """The earliest of each set of records that differ only in ``delivered_at``, unless it is ``known`` already.
 
     Records are told apart by a 128-bit digest, which is kept so that later copies can be recognised
@@ -105,7 +136,8 @@ def first_deliveries(records: DataFrame, known: DataFrame | None = None, tasks:
     ``known`` holds earlier results, of which only the start times and digests are read.
 
     Records are shuffled once, into ``tasks`` ranges of start time that are about equal in size, and stay in that
-    order. The digest divides even a single busy second.
+    order. The digest divides even a single busy second. Spark reads all rows once more to find those ranges, unless
+    ``hour_sizes`` counts both kinds by the first epoch second of their hour, which is 0 for rows without one.
     """
     content = [name for name in records.columns if name != "delivered_at"]
     digested = records.withColumns({name: row_hash(seed, content) for seed, name in enumerate(DIGEST)})
@@ -113,8 +145,12 @@ def first_deliveries(records: DataFrame, known: DataFrame | None = None, tasks:
     if known is not None:
         # Sorted in ahead of their copies, since a join would shuffle the whole records a second time.
         rows = rows.unionByName(known.select(*identity, F.lit(False).alias("_is_new")), allowMissingColumns=True)
-    ranges = rows.repartitionByRange(tasks, *identity) if tasks else rows.repartitionByRange(*identity)
-    return first_per_group(ranges, identity, ["_is_new", "delivered_at"], 1).where("_is_new").drop("place", "_is_new")
+    if tasks and hour_sizes:
+        ranges, identity = _in_ranges(rows, tasks, hour_sizes), (*identity, "_task")
+    else:
+        ranges = rows.repartitionByRange(tasks, *identity) if tasks else rows.repartitionByRange(*identity)
+    earliest = first_per_group(ranges, identity, ["_is_new", "delivered_at"], 1)
+    return earliest.where("_is_new").drop("place", "_is_new", "_task")
 
 
 def address_classes(records: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Removing flow records that were delivered more than once."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +26,16 @@ def _hourly_tally(records: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _task_count(tally: DataFrame, known: DataFrame) -> int:
+def _hour_sizes(tally: DataFrame, known: DataFrame) -> dict[int, int]:
+    """How many delivered and stored records each hour has. Folder names and file footers tell the stored ones."""
+    stored = known.select(start_of(F.col("flow_date"), F.col("flow_hour")), F.lit(1))
+    counts = tally.select("hour_start", F.col("delivered_count").alias("records")).union(stored)
+    return dict(counts.groupBy(F.zeroifnull(F.unix_seconds("hour_start"))).sum("records").collect())
+
+
+def _task_count(hour_sizes: Mapping[int, int], cores: int) -> int:
     """Enough tasks to sort a batch without spilling. A small one gets at most one per hour, and so makes few files."""
-    hours, delivered = tally.agg(F.count("*"), F.zeroifnull(F.sum("delivered_count"))).first()
-    cores = tally.sparkSession.sparkContext.defaultParallelism
-    return max(min(hours, cores), (delivered + known.count()) // RECORDS_PER_TASK + 1)
+    return max(min(len(hour_sizes), cores), sum(hour_sizes.values()) // RECORDS_PER_TASK + 1)
 
 
 def start_flow_deduplication(
@@ -46,8 +53,10 @@ def start_flow_deduplication(
         stores.DELIVERY_TALLIES.at(records.sparkSession, tallies).append(tally, batch)
         hours = tally.select(F.unix_seconds("hour_start").alias("start_epoch"))
         kept = stores.UNIQUE_FLOW_RECORDS.at(records.sparkSession, target)
-        known = kept.read(kept.partitions_of(hours))
-        kept.write(first_deliveries(records, known, _task_count(tally, known)), mode="append", clustered=True)
+        known = kept.scan(kept.partitions_of(hours))
+        sizes = _hour_sizes(tally, known)
+        tasks = _task_count(sizes, spark.sparkContext.defaultParallelism)
+        kept.write(first_deliveries(records, known, tasks, sizes), mode="append", clustered=True)
 
     return for_each_batch(file_stream(spark, source, FLOW_LOGS, with_others=True), keep_first, checkpoint, interval)
 

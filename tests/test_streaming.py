@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from outfall.jobs import aggregation, training
 from outfall.operators.billing import COST
 from outfall.operators.context import by_recency
-from outfall.operators.flows import HOURLY_FLOW_COLUMNS, hourly_egress_flows
+from outfall.operators.flows import HOURLY_FLOW_COLUMNS, first_deliveries, hourly_egress_flows
 from outfall.sources import stores
 from outfall.streaming import deduplication, incremental, monitors, response, windows
 from outfall.streaming.runtime import BATCH_BYTES_SETTING
@@ -203,6 +204,38 @@ def test_a_busy_second_is_divided_among_tasks_and_copies_still_meet(spark, place
     ]
 
 
+def test_a_batch_is_read_only_to_tally_it_and_to_keep_its_records(spark, place, arrive):
+    folders = place("flow_logs", "kept", "tallies", "checkpoint")
+    arrive("flow_logs", *(flow(f"2025-02-01 {hour}:00:00") for hour in range(10, 20)))
+    query = deduplication.start_flow_deduplication(spark, *folders)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 10
+
+
+def test_counted_hours_give_even_tasks_despite_a_busy_second(spark):
+    start = F.when(F.col("id") < 4000, F.col("id") * 9).otherwise(7200)
+    records = spark.range(8000).withColumns({"start_epoch": start, "delivered_at": F.lit(0)})
+    sizes = dict.fromkeys(range(0, 36_000, 3600), 400) | {7200: 4400}
+    by_task = first_deliveries(records, tasks=8, hour_sizes=sizes).groupBy(F.spark_partition_id()).count()
+    assert values(by_task, "count") == pytest.approx([1000] * 8, rel=0.1)
+
+
+def test_copies_without_an_hour_are_recognised_across_an_empty_batch(spark, place, arrive):
+    folders = place("flow_logs", "kept", "tallies", "checkpoint")
+    # Made up for the test: start times that are missing, beyond the calendar, or at the edge of 1970.
+    starts = (None, -(2**63), -1, 0, 2**63 - 1)
+    for delays in ((600, 300), (), (900,)):
+        arrive("flow_logs", *(flow(start_epoch=start, delay=delay) for start in starts for delay in delays))
+        deduplication.start_flow_deduplication(spark, *folders).awaitTermination()
+    kept = stores.UNIQUE_FLOW_RECORDS.at(spark, folders[1]).read()
+    assert values(kept, "start_epoch", "delivered_at") == [(start, at("2025-02-01 10:05")) for start in starts]
+    assert values(deduplication.redelivery_report(spark, *folders[1:3])) == [
+        (None, 9, 3, 300, 600),
+        (at("1969-12-31 23:00"), 3, 1, 100, 200),
+        (at("1970-01-01 00:00"), 3, 1, 100, 200),
+    ]
+
+
 def test_a_late_credit_revises_the_alarm(spark, place, arrive):
     folders = place("billing_line_items", "states", "notices", "outbox", "checkpoint")
     arrive(
