anomaly_context_text: slice only busy resources by time

Symptom: finding each anomaly's latest changes and API calls shuffled about five times the bytes of the input.
Evidence: at 10 times sf0.1, changes went through four shuffles and calls through five almost undiminished, 122 of 186 MB written.
Fix: the first join drops items that no anomaly can want, before copies are removed; only resources with many anomalies go on through the time slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 499 s, shuffle 1.58 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 97 -> 97 MB; at 6 GB of input CPU 1347 -> 1300 s, shuffle 11.60 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.23 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 461 -> 429 s, shuffle 1.42 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 97 -> 97 MB.

@@ -65,7 +65,7 @@ def with_recent_changes(
         F.col("change_id").alias("sequence"),
         F.struct("change_id", "capture_time", "change_type", "status").alias("item"),
     )
-    events = with_latest(events, "changes", changes, F.col("resource_id"), F.col("event_time"), n)
+    events = with_latest(events, "changes", changes, F.col("resource_id"), F.col("event_time"), n, lookback=lookback)
     return events if lookback is None else events.withColumn("changes", _within("changes", "capture_time", lookback))
 
 
@@ -77,16 +77,14 @@ def with_recent_calls(
     asking: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``calls``: the ``n`` latest API calls on the resource's name within ``lookback`` of the event."""
-    once = audit.select("audit_id", "resource_name", "event_time", "event_name", "username").distinct()
-    calls = once.select(
+    calls = audit.select(
         F.col("resource_name").alias("key"),
         F.col("event_time").alias("time"),
         F.col("audit_id").alias("sequence"),
         F.struct("audit_id", F.col("event_time").alias("call_time"), "event_name", "username").alias("item"),
     )
-    events = with_latest(
-        events, "calls", calls, resource_name(F.col("resource_id")), F.col("event_time"), n, asking=asking
-    )
+    name, time = resource_name(F.col("resource_id")), F.col("event_time")
+    events = with_latest(events, "calls", calls, name, time, n, asking=asking, lookback=lookback, distinct=True)
     return events.withColumn("calls", _within("calls", "call_time", lookback))
 
 

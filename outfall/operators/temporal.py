@@ -6,6 +6,7 @@ that no task receives all of it.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from outfall.operators.joins import BROADCAST_ROWS, broadcast_if_small, first_pe
 # Short enough to split a burst, and long enough that a year of one key's slices is a small table.
 SLICE_SECONDS = 60
 
+# Each item is compared with its key's requests if they are this many at most. A key with more is busy.
+_FEW_REQUESTS = 32
+
 # How many cells of one width make a cell of the next.
 _CHILDREN = 20
 
@@ -30,31 +34,60 @@ def with_latest(
     n: int,
     slice_seconds: int = SLICE_SECONDS,
     asking: DataFrame | None = None,
+    lookback: timedelta | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``name``: the ``n`` latest items of ``history`` with a row's ``key`` at or before ``at``.
 
     ``history`` has the columns ``key``, ``time``, ``sequence`` (the greater is the later among equal
     times) and ``item``. The array is latest first. It is null where the key is null or empty, or the
     time is null. ``asking`` may be a table with the same keys and times as ``rows`` that is cheaper to read.
+    Items more than ``lookback`` before a row may be left out for it. With ``distinct``, repeated items count once.
 
-    Requests and history are sorted together within slices of time, and each request takes the items that
-    precede it in its slice. A second scan, over a few rows per slice, supplies those of earlier slices.
+    A key with few requests keeps only the last ``n`` items between one request and the next, which are few enough
+    to sort together however long its history is. Only busy keys need the further shuffles of :func:`_by_slices`.
     """
     rows, asking = (table.withColumns({"_key": key, "_time": F.unix_micros(at)}) for table in (rows, asking or rows))
-    requests = asking.select("_key", "_time").where(has_text(F.col("_key")) & F.col("_time").isNotNull()).distinct()
-    items = history.where(F.col("time").isNotNull()).select(
+    requests = asking.select("_key", "_time").where(has_text(F.col("_key")) & F.col("_time").isNotNull())
+    items = history.where(has_text(F.col("key")) & F.col("time").isNotNull()).select(
         F.col("key").alias("_key"), F.unix_micros("time").alias("_time"), "sequence", "item"
     )
-    items = lookup(items, requests.select("_key").distinct(), ["_key"], "left_semi")
-    # No slice can divide items of the same instant, but only the last n of those can ever be wanted.
-    timeline = (
-        first_per_group(items, ("_time", "_key"), [F.desc("sequence")], n)
-        .drop("place")
-        .unionByName(requests, allowMissingColumns=True)
-        .withColumn("slice", F.col("_time") - F.pmod("_time", slice_seconds * MICROS))
-        .withColumn("is_request", F.col("item").isNull())
-        .repartition("_key", "slice")
+    timeline = _wanted_timeline(requests, items, n, lookback, distinct)
+    quiet = _preceding(timeline.where(~F.col("is_busy")), ("_key",), n).select("_key", "_time", "items")
+    answers = quiet.unionByName(_by_slices(timeline.where("is_busy"), n, slice_seconds))
+    return lookup(rows, answers.withColumnRenamed("items", name), ("_key", "_time")).drop("_key", "_time")
+
+
+def _wanted_timeline(
+    requests: DataFrame, items: DataFrame, n: int, lookback: timedelta | None, distinct: bool
+) -> DataFrame:
+    """Each request once and the items that any may want, with ``is_request`` and whether the key ``is_busy``."""
+    time, is_request = F.col("_time"), F.col("is_request")
+    asked = (
+        first_per_group(requests, ("_key",), [time], _FEW_REQUESTS + 1)
+        .groupBy("_key")
+        .agg(F.collect_set(time).alias("times"), (F.count("*") > _FEW_REQUESTS).alias("is_busy"))
     )
+    both = lookup(items.unionByName(requests, allowMissingColumns=True), asked, ["_key"], "inner")
+
+    # Of the items that wait for the same request, or on a busy key share an instant, only the last n can be wanted.
+    next_request = F.array_min(F.filter("times", lambda asked_at: asked_at >= time))
+    both = both.withColumn("due", F.when(F.col("is_busy"), time).otherwise(next_request)).drop("times")
+    wait = F.col("due") - time
+    both = both.where(wait.isNotNull() if lookback is None else wait <= lookback // timedelta(microseconds=1))
+    both = (both.distinct() if distinct else both).withColumn("is_request", F.col("item").isNull())
+    latest = first_per_group(both, ("_key", "due", "is_request"), [time.desc(), F.desc("sequence")], n)
+    return latest.where(~is_request | (F.col("place") == 1)).drop("due", "place")
+
+
+def _by_slices(timeline: DataFrame, n: int, slice_seconds: int) -> DataFrame:
+    """:func:`_preceding` for keys whose timeline may be too long for one task.
+
+    Requests and items are sorted together within slices of time, and each request takes the items that
+    precede it in its slice. A second scan, over a few rows per slice, supplies those of earlier slices.
+    """
+    start = F.col("_time") - F.pmod("_time", slice_seconds * MICROS)
+    timeline = timeline.withColumn("slice", start).repartition("_key", "slice")
     within = _preceding(timeline, ("_key", "slice"), n).select("_key", "slice", "_time", "items")
 
     # The outline of a slice is its last n items, and one request just before it starts if it has any.
@@ -68,8 +101,7 @@ def with_latest(
     before = _preceding(outline, ("_key",), n).select("_key", "slice", F.col("items").alias("earlier"))
 
     latest = F.slice(F.concat("items", "earlier"), 1, n)
-    answers = lookup(within, before, ("_key", "slice")).select("_key", "_time", latest.alias(name))
-    return lookup(rows, answers, ("_key", "_time")).drop("_key", "_time")
+    return lookup(within, before, ("_key", "slice")).select("_key", "_time", latest.alias("items"))
 
 
 def _preceding(timeline: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

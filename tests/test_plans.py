@@ -2,7 +2,7 @@
 
 import re
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +23,19 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows) -> int:
+    """How many rows all shuffles of the final plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def configured(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}
@@ -145,6 +158,18 @@ def nothing_is_small(spark):
         yield
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_history_of_resources_with_few_events_is_shuffled_about_once(spark):
+    events = spark.range(200).selectExpr(
+        "id AS event_id", "string(id % 100) AS resource_id", "timestamp_seconds(id * 100) AS event_time"
+    )
+    rows = spark.range(20_000, numPartitions=2).selectExpr("id", "string(id % 100)", "timestamp_seconds(id)", "1", "2")
+    history = rows.toDF("change_id", "resource_id", "capture_time", "change_type", "status")
+    audit = rows.toDF("audit_id", "resource_name", "event_time", "event_name", "username")
+    assert 20_000 <= shuffled_rows(context.recent_config_changes(events, history)) < 30_000
+    assert 20_000 <= shuffled_rows(context.recent_audit_events(events, audit, lookback=timedelta(minutes=15))) < 30_000
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 class TestAKeyWithAThirdOfAllRowsIsSplit:
     @pytest.fixture

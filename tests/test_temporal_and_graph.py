@@ -1,13 +1,15 @@
 """The time joins and the graph search, against brute force on random rows with one dominant key."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from outfall.operators import context
 from outfall.operators.graph import nearest_origins
 from outfall.operators.temporal import best_in_span, with_latest
-from tests.builders import values
+from tests.builders import at, call, change, event, frame, values
 
 KEYS = ["hot"] * 6 + ["warm", "warm", "rare", "", None]
 
@@ -33,6 +35,41 @@ def test_latest_items_equal_brute_force(spark, n, slice_seconds):
     ]
 
 
+def test_recent_calls_equal_brute_force_on_repeated_rows_of_quiet_and_busy_keys(spark):
+    pick, names = random.Random(5), [*KEYS, *(f"i-{number}" for number in range(10))]
+
+    def time(minute):
+        return minute and at("2025-01-07") + timedelta(minutes=minute)
+
+    made = [(number, pick.choice(names), pick.choice([None, *range(1, 300)])) for number in range(2000)]
+    asked = [(number, pick.choice(names), pick.choice([None, *range(1, 300, 7)])) for number in range(300)]
+
+    def latest(name, minute):
+        known = [(when, number) for number, other, when in made if name and other == name and when and minute]
+        return [number for when, number in sorted(known, reverse=True) if minute - 15 <= when <= minute][:5]
+
+    calls = [call(number, "2025-01-07", name, event_time=time(minute)) for number, name, minute in made]
+    events = [event(number, resource_id=name, event_time=time(minute)) for number, name, minute in asked]
+    found = context.with_recent_calls(
+        frame(spark, "workflow_events", events + events[::3]),
+        frame(spark, "audit_events", calls + calls[::2]),
+        lookback=timedelta(minutes=15),
+    )
+    assert values(found, "event_id", "calls.audit_id") == [
+        (number, latest(name, minute) if name and minute else None)
+        for number, name, minute in sorted(asked + asked[::3], key=lambda row: row[0])
+    ]
+
+
+@pytest.mark.parametrize("event_count", [0, 1, 32, 33])
+def test_a_repeated_change_takes_two_places_however_many_events_ask(spark, event_count):
+    changes = [change(1, "2025-01-07 12:00"), *[change(2, "2020-01-01")] * 2, change(3, "2025-01-07 12:00:00.000001")]
+    events = frame(spark, "workflow_events", map(event, range(event_count)))
+    for history, expected in ((changes, [1, 2, 2]), ([], [])):
+        found = context.with_recent_changes(events, frame(spark, "config_history", history))
+        assert values(found, "changes.change_id") == [expected] * event_count
+
+
 @pytest.mark.parametrize("longest", [0, 19, 399, 7200])
 def test_best_items_in_a_span_equal_brute_force(spark, longest):
     pick, reach = random.Random(longest), 2 * longest + 10
