anomaly_log_snippets: use cells only where anomalies crowd

Symptom: finding the largest flows and requests around each anomaly shuffled far more bytes than the input holds.
Evidence: at 10 times sf0.1, items copied into cells of three widths and shuffled twice, and the cells of every anomaly, made 89 of 117 MB.
Fix: where few anomalies overlap, rank items directly for the spans they lie in, so only the best leave a task; crowded blocks of time keep the cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 411 s, shuffle 1.67 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 371 -> 321 MB; at 6 GB of input CPU 1183 -> 958 s, shuffle 9.68 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 810 -> 843 MB; with hot keys, at 1 GB of input CPU 408 -> 386 s, shuffle 1.50 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 371 -> 321 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from outfall.functions.text import has_text
 from outfall.functions.times import MICROS
 from outfall.operators.joins import BROADCAST_ROWS, broadcast_if_small, first_per_group, lookup
+from outfall.workspace import materialize
 
 # Short enough to split a burst, and long enough that a year of one key's slices is a small table.
 SLICE_SECONDS = 60
@@ -119,38 +120,66 @@ def best_in_span(
     ``spans`` has the columns ``key``, ``first`` and ``last`` (epoch seconds, both included, at most
     ``longest_span`` apart). ``items`` has ``key``, ``second`` and a sortable ``item``.
 
-    Time is cut into cells of a second, and into ever wider cells above those. Each cell keeps only its
+    Time is cut into blocks over twice as long as any span, so that most spans reach only one. Where few spans of a
+    key overlap in a block, its items are simply ranked for each span that they lie in.
+
+    A crowded block is cut into cells of a second, and into ever wider cells above those. Each cell keeps only its
     ``n`` least items. A span is covered by the widest cells that fit into it, which are always children
     of the cells that hold its two ends, so it meets a few hundred items at most however busy its key is.
 
-    Spark takes the cells of the spans for no larger than the spans, and would gather them all on the driver. So
-    only the widest are broadcast, to drop items early, and only if they number ``broadcast_cells`` at most.
+    Spark takes the blocks and cells of the spans for no larger than the spans, and would gather them all on the
+    driver. So only the blocks are broadcast, to drop items early, and only up to ``broadcast_cells`` rows.
     """
     widths = [1]
     while widths[-1] * _CHILDREN <= longest_span + 1:
         widths.append(widths[-1] * _CHILDREN)
-    width, first, last = F.col("width"), F.col("first"), F.col("last")
+    block_seconds, all_widths = 2 * widths[-1] * _CHILDREN, F.lit(widths).cast("array<long>")
+    width, first, last, second = map(F.col, ("width", "first", "last", "second"))
+    parent_width = width * _CHILDREN
 
-    def fits(cell: str, seconds: Column) -> Column:
-        return (F.col(cell) * seconds >= first) & ((F.col(cell) + 1) * seconds - 1 <= last)
+    def each_end(seconds: Column | int) -> Column:
+        return F.explode(F.array_distinct(F.array(F.floor(first / seconds), F.floor(last / seconds))))
 
-    each_width = F.explode(F.lit(widths).cast("array<long>"))
-    ends = F.array_distinct(F.array(*(F.floor(end / (width * _CHILDREN)) for end in (first, last))))
-    parents = (
+    def fits(start: Column, seconds: Column) -> Column:
+        return (start >= first) & (start + seconds - 1 <= last)
+
+    # A block is crowded if an item could lie in more spans than there are widths, so none is copied more often.
+    by_block = Window.partitionBy("key", "block")
+    reached = materialize(
         spans.select("key", "first", "last")
+        .dropna()
         .distinct()
-        .withColumn("width", each_width)
-        .withColumn("parent", F.explode(ends))
-        .where(~fits("parent", width * _CHILDREN))
+        .withColumn("block", each_end(block_seconds))
+        .withColumn("gap", first - F.lag(first, len(widths)).over(by_block.orderBy(first)))
+        .withColumn("is_crowded", F.count_if(F.col("gap") <= longest_span).over(by_block) > 0)
+        .drop("gap")
+    )
+    crowded = reached.where("is_crowded")
+    extents = crowded.groupBy("key", "block", "is_crowded").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    searched = reached.where("NOT is_crowded").unionByName(extents)
+
+    # Items are ranked from ``start`` to ``end``. That is a cell if they have a width, and else a span.
+    cell_start = second - F.pmod(second, width)
+    copies = (
+        items.withColumn("block", F.floor(second / block_seconds))
+        .join(broadcast_if_small(searched, broadcast_cells), ["key", "block"])
+        .where(second.between(first, last))
+        .withColumn("width", F.explode_outer(F.when(F.col("is_crowded"), all_widths)))
+        .withColumns({"start": F.coalesce(cell_start, first), "end": F.coalesce(cell_start + width - 1, last)})
+        .select("key", "width", "start", "end", "item")
+    )
+    leaders = first_per_group(copies, ("start", "end", "width", "key"), ["item"], n)
+
+    parent_start = F.col("parent") * parent_width
+    parents = (
+        crowded.withColumn("width", F.explode(all_widths))
+        .withColumn("parent", each_end(parent_width))
+        .where(~fits(parent_start, parent_width) & (F.floor(parent_start / block_seconds) == F.col("block")))
     )
-    searched = parents.where(width == widths[-1]).select("key", "parent").distinct()
-    cells = (
-        items.withColumn("parent", F.floor(F.col("second") / (widths[-1] * _CHILDREN)))
-        .join(broadcast_if_small(searched, broadcast_cells), ["key", "parent"], "left_semi")
-        .withColumn("width", each_width)
-        .select("key", "width", F.floor(F.col("second") / width).alias("cell"), "item")
+    candidates = (
+        leaders.withColumn("parent", F.floor(F.col("start") / parent_width))
+        .join(parents.hint("merge"), ["key", "width", "parent"], "left")
+        .where(width.isNull() | fits(F.col("start"), width))
+        .select("key", F.coalesce(first, "start").alias("first"), F.coalesce(last, "end").alias("last"), "item")
     )
-    leaders = first_per_group(cells, ("cell", "width", "key"), ["item"], n)
-    leaders = leaders.withColumn("parent", F.floor(F.col("cell") / _CHILDREN))
-    candidates = parents.hint("merge").join(leaders, ["key", "width", "parent"]).where(fits("cell", width))
-    return first_per_group(candidates.select("key", "first", "last", "item"), ("first", "last", "key"), ["item"], n)
+    return first_per_group(candidates, ("first", "last", "key"), ["item"], n)

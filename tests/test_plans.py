@@ -170,6 +170,13 @@ def test_the_history_of_resources_with_few_events_is_shuffled_about_once(spark):
     assert 20_000 <= shuffled_rows(context.recent_audit_events(events, audit, lookback=timedelta(minutes=15))) < 30_000
 
 
+@pytest.mark.parametrize(("broadcast_cells", "joined_by_shuffle"), [(100, 0), (0, 20_000)])
+def test_of_the_items_in_a_lone_span_only_the_best_go_on(spark, broadcast_cells, joined_by_shuffle):
+    spans = spark.range(10).selectExpr("id AS key", "4000L AS first", "11200L AS last")
+    items = spark.range(20_000, numPartitions=2).selectExpr("id % 10 AS key", "id AS second", "id AS item")
+    assert shuffled_rows(best_in_span(spans, items, 5, 7200, broadcast_cells)) < joined_by_shuffle + 1000
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 class TestAKeyWithAThirdOfAllRowsIsSplit:
     @pytest.fixture

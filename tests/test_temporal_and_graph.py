@@ -94,6 +94,27 @@ def test_best_items_in_a_span_equal_brute_force(spark, longest):
     assert values(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_cells", [0, 1000])
+def test_best_items_equal_brute_force_where_lone_and_crowded_spans_meet(spark, broadcast_cells):
+    pick = random.Random(7)
+    items = [(pick.choice(KEYS), pick.randrange(-200_000, 200_000, 10), pick.randrange(500)) for _ in range(8000)]
+    items += items[::4]
+    starts = (pick.randrange(-200_000, 200_000, 100) for _ in range(250))
+    spans = [(pick.choice(KEYS), first, first + pick.choice([-1, 0, 19, 399, 7200, 7200, 7200])) for first in starts]
+
+    expected = [
+        (key, first, last, item, place)
+        for key, first, last in set(spans)
+        if key is not None
+        for place, item in enumerate(sorted(i for k, second, i in items if k == key and first <= second <= last)[:5], 1)
+    ]
+    open_ended = [("hot", None, 100), ("hot", 100, None), ("warm", None, None)]
+    span_rows = spark.createDataFrame(spans + spans[::3] + open_ended, "key string, first long, last long")
+    item_rows = spark.createDataFrame([*items, ("hot", None, -1)], "key string, second long, item int")
+    assert values(best_in_span(span_rows, item_rows, 5, 7200, broadcast_cells)) == sorted(expected)
+    assert values(best_in_span(span_rows.limit(0), item_rows, 5, 7200, broadcast_cells)) == []
+
+
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000])
 def test_nearest_origins_equal_repeated_relaxation(spark, broadcast_nodes):
     pick = random.Random(3)
